@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.campaigns.calls import DO_NOT_CALL, sheet_entries
-from dialbook.functions.text import COUNTRY_CODE, cpf_key, line_type, national_number
+from dialbook.functions.text import cpf_key, dial_number, line_type, national_number
 from dialbook.operators.joins import join_spread
 from dialbook.operators.staging import materialize
 from dialbook.plans.contacts import contacts
@@ -42,27 +42,25 @@ def household_contacts(spark: SparkSession, source: Source, rules: Rules = DEFAU
     usable, age = F.col("usable"), F.col("idade")
     may_answer = usable & (is_holder() | (age >= ADULT_AGE))
     precedence = F.when(may_answer, F.struct(~is_holder(), "data_nascimento", "id"))
-    owner = F.struct(F.col("telefone").alias("best_phone"), F.col("tipo").alias("best_tipo"), F.col("id").alias("best_id"))
     # A household is eligible if its holder's row is among the persons, so no join is needed.
     households = persons.groupBy("cliente_id").agg(
         F.bool_or(is_holder()).alias("eligible"),
         F.count_if(~is_holder()).alias("dependents"),
         F.count_if(~is_holder() & age.between(0, ADULT_AGE - 1)).alias("minors"),
         F.count_distinct(F.when(usable, F.col("telefone"))).alias("phones"),
-        F.min_by(owner, precedence).alias("best"),
+        F.min_by(F.struct("telefone", "tipo", "id"), precedence).alias("best"),
     )
-    return households.where("eligible").select("cliente_id", "dependents", "minors", "phones", "best.*")
+    counts = ("cliente_id", "dependents", "minors", "phones")
+    return households.where("eligible").select(*counts, "best.*").toDF(*counts, "best_phone", "best_tipo", "best_id")
 
 
 def dial_numbers(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each contact's phone as a dialler needs it, with country code, and whether it is a mobile."""
     tables = open_tables(spark, source)
     listed = contacts(tables, rules, eligible(tables, rules)).withColumn("national", national_number("telefone"))
-    kind = line_type(F.col("national"))
-    number = F.when(kind != "invalid", F.concat(F.lit(COUNTRY_CODE), "national"))
-    return listed.select("tipo", "id", "telefone", kind, number).toDF(
-        "TIPO", "ID", "TELEFONE", "line_type", "dial_number"
-    )
+    national = F.col("national")
+    dialable = listed.select("tipo", "id", "telefone", line_type(national), dial_number(national))
+    return dialable.toDF("TIPO", "ID", "TELEFONE", "line_type", "dial_number")
 
 
 def opt_out_suppression(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

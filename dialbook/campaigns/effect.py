@@ -55,7 +55,7 @@ def campaign_conversion(
     it and the use after it instead of being paired with all of them.
     """
     tables = open_tables(spark, source)
-    calls = holder_calls(spark, tables)
+    calls = materialize(holder_calls(spark, tables))
     use_days = dated_service_conversations(tables, rules).select("cliente_id", "day").distinct()
     timeline = calls.unionByName(use_days, allowMissingColumns=True)
     # A use has no outcome, so it sorts before the calls of its own day and never converts them.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialbook.changes.feed import last_changes
 from dialbook.operators.joins import join_spread
 from dialbook.operators.skew import fits_broadcast
-from dialbook.operators.staging import materialize, target_or_scratch
+from dialbook.operators.staging import materialize, materialize_counted, target_or_scratch
 from dialbook.plans.contacts import LIST_COLUMNS, LIST_KEY, contact_list_with_households
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.table import DELETE, KeyedTable
@@ -31,11 +31,12 @@ def contact_list_incremental(
     touched = changed.select(F.col("id").alias("CLIENTE_ID"))
     old = join_spread(table.read(), touched, ["CLIENTE_ID"], "left_semi", spread_by="ID")
     new = contact_list_with_households(_narrowed_to(tables, changed.where(~F.col("deleted"))), rules)
-    differences = materialize(_differences(old, new))
+    differences, count = materialize_counted(_differences(old, new))
 
     before, after = F.col("old"), F.col("new")
-    merged = differences.select(F.coalesce(after, before).alias("row"), after.isNull().alias(DELETE))
-    table.merge(merged.select("row.*", DELETE))
+    if count:
+        updates = differences.select(F.coalesce(after, before).alias("row"), after.isNull().alias(DELETE))
+        table.merge(updates.select("row.*", DELETE))
     in_both = before.isNotNull() & after.isNotNull()
     differing = (F.when(in_both & ~before[name].eqNullSafe(after[name]), name) for name in LIST_COLUMNS)
     return differences.select(

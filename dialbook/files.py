@@ -49,6 +49,7 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):
+            self._system.delete(draft._path, False)
             raise FileExistsError(f"another run has already written {self.path}")
 
 

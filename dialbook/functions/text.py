@@ -47,6 +47,11 @@ def line_type(national: Column) -> Column:
     )
 
 
+def dial_number(national: Column) -> Column:
+    """A national number with the country code in front, or null if it cannot be dialled."""
+    return F.when(line_type(national) != "invalid", F.concat(F.lit(COUNTRY_CODE), national))
+
+
 def tidy(text: Column | str) -> Column:
     """The text without any tab and then without outer spaces."""
     return F.trim(F.replace(text, F.lit("\t")))

@@ -2,6 +2,7 @@
 
 from dialbook.campaigns.call_lists import dial_numbers, household_contacts, non_user_call_list, opt_out_suppression
 from dialbook.campaigns.effect import campaign_control_group, campaign_conversion
+from dialbook.campaigns.queue import call_queue
 from dialbook.campaigns.reports import district_coverage, plan_revenue, usage_rate_cube
 from dialbook.changes.contacts import contact_list_incremental
 from dialbook.changes.holders import holder_state_history, holders_merge
@@ -27,6 +28,7 @@ from dialbook.quality.exclusions import contact_rejects, eligibility_rule_overla
 from dialbook.quality.lateness import late_arrival_report
 from dialbook.quality.profile import contact_list_profile
 from dialbook.quality.repairs import city_spelling_repair, stored_age_audit
+from dialbook.quality.sheets import sheet_header_audit
 from dialbook.sketches.users import approx_service_users, approx_usage_flags
 from dialbook.sketches.values import approx_duration_quantiles, approx_placeholder_values
 from dialbook.sources.sheets import sheet_read
@@ -38,7 +40,7 @@ from dialbook.streaming.ingest import stream_history_ingest
 from dialbook.streaming.sessions import stream_conversation_sessions
 from dialbook.streaming.totals import stream_topic_hourly, stream_usage_flags
 from dialbook.usage.attribution import usage_by_plan_in_force
-from dialbook.usage.holders import first_use_cohorts, usage_recency
+from dialbook.usage.holders import contact_preferences, first_use_cohorts, usage_recency
 from dialbook.usage.topics import frequent_topic_sets, top_topics_per_plan, topic_transitions
 from dialbook.usage.trends import daily_usage_trend, monthly_user_flow
 
@@ -68,6 +70,7 @@ JOBS = {
         dial_numbers,
         opt_out_suppression,
         campaign_control_group,
+        call_queue,
         campaign_conversion,
         usage_rate_cube,
         plan_revenue,
@@ -80,8 +83,10 @@ JOBS = {
         stored_age_audit,
         city_spelling_repair,
         late_arrival_report,
+        sheet_header_audit,
         usage_recency,
         first_use_cohorts,
+        contact_preferences,
         monthly_user_flow,
         top_topics_per_plan,
         daily_usage_trend,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.operators.graphs import connected_components, nearest_sources
+from dialbook.operators.graphs import connected_components
 from dialbook.operators.joins import join_spread
+from dialbook.operators.paths import nearest_sources
 from dialbook.operators.staging import materialize
 from dialbook.plans.people import members, people, with_dependent_count
 from dialbook.plans.service_use import user_ids

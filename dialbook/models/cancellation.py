@@ -1,6 +1,6 @@
 """Who looks like the holders who have cancelled."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.models.features import holder_features
@@ -25,23 +25,27 @@ def cancellation_risk(spark: SparkSession, source: Source, rules: Rules = DEFAUL
     Holders are dealt into ``folds``, and each fold is scored by a model trained on the others, so no
     holder's own status leaks into their risk. The active holders with the highest risk are called first.
     """
-    tables = open_tables(spark, source)
-    status, fold = F.col("status_cliente_id"), F.pmod(F.xxhash64("id"), F.lit(folds))
+    examples, fold = _examples(open_tables(spark, source), rules), F.pmod(F.xxhash64("id"), F.lit(folds))
+
+    def risk_in(held_out: int) -> Column:
+        model = LogisticModel.fit(examples.where(fold != held_out), _RIDGE)
+        return F.when(fold == held_out, model.probability(F.col("features")))
+
+    risk = F.coalesce(*map_concurrently(spark, risk_in, range(folds)))
+    return examples.select("id", F.col("label").alias("cancelled"), risk.alias("risk"))
+
+
+def _examples(tables: Tables, rules: Rules) -> DataFrame:
+    """Each holder's ``label`` and ``features``. The many topic features are stored as a sparse map."""
+    status = F.col("status_cliente_id")
     holders = with_dependent_count(tables[HOLDERS].where(status.isin(ACTIVE_STATUS, CANCELLED_STATUS)), tables)
-    described = materialize(
-        holders.join(_conversation_counts(tables, rules), "id", "left").select(
-            "id",
-            (status == CANCELLED_STATUS).alias("label"),
-            feature_array(F.log1p("uses"), F.log1p("other_matters"), *holder_features(F.lit(rules.as_of))).alias("general"),
-            "topics",
-        )
+    general = feature_array(F.log1p("uses"), F.log1p("other_matters"), *holder_features(F.lit(rules.as_of)))
+    described = holders.join(_conversation_counts(tables, rules), "id", "left").select(
+        "id", (status == CANCELLED_STATUS).alias("label"), general.alias("general"), "topics"
     )
     slots = F.sequence(F.lit(0), F.lit(_TOPIC_FEATURES - 1))
     by_topic = F.transform(slots, lambda slot: F.coalesce(F.col("topics")[slot], F.lit(0.0)))
-    examples = described.withColumn("features", F.concat("general", by_topic))
-    models = map_concurrently(spark, lambda held: LogisticModel.fit(examples.where(fold != held), _RIDGE), range(folds))
-    risk = F.coalesce(*(F.when(fold == held, model.probability(F.col("features"))) for held, model in enumerate(models)))
-    return examples.select("id", F.col("label").alias("cancelled"), risk.alias("risk"))
+    return materialize(described).select("id", "label", F.concat("general", by_topic).alias("features"))
 
 
 def _conversation_counts(tables: Tables, rules: Rules) -> DataFrame:

@@ -92,7 +92,8 @@ def _compared(records: DataFrame) -> DataFrame:
 
 
 def _agreement(left: Column, right: Column, edits: int) -> Column:
-    return F.when(left == right, "same").when(F.levenshtein(left, right, edits) > 0, "close").when(left != right, "different")
+    is_close = F.levenshtein(left, right, edits) > 0
+    return F.when(left == right, "same").when(is_close, "close").when(left != right, "different")
 
 
 def _tax_id_evidence(patterns: DataFrame, log_odds: Column) -> Column:

@@ -11,7 +11,7 @@ from dialbook.models.logistic import LogisticModel, feature_array
 from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.holders import eligible
 from dialbook.plans.people import with_dependent_count
-from dialbook.plans.service_use import marked_conversations
+from dialbook.plans.service_use import marked_conversations, once_each
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.tables import Source, Tables, open_tables
 
@@ -46,9 +46,11 @@ def usage_propensity(
 
 def _periods(tables: Tables, rules: Rules, days: int, **starts: date) -> DataFrame:
     """Each eligible holder with a struct of ``features`` and ``label`` per named period, in one pass."""
-    history = marked_conversations(tables, rules).select("id", "cliente_id", "is_service", F.to_date("data_conversa").alias("day"))
-    activity = history.dropna().distinct().groupBy(F.col("cliente_id").alias("id")).agg(
-        *(_activity(start, days).alias(name) for name, start in starts.items())
+    history = marked_conversations(tables, rules).withColumn("day", F.to_date("data_conversa"))
+    activity = (
+        once_each(history.dropna(subset=["cliente_id", "day"]), "cliente_id", "is_service", "day")
+        .groupBy(F.col("cliente_id").alias("id"))
+        .agg(*(_activity(start, days).alias(name) for name, start in starts.items()))
     )
     holders = with_dependent_count(eligible(tables, rules), tables).select("id", *HOLDER_INPUTS)
     examples = (_example(F.col(name), start, days).alias(name) for name, start in starts.items())

@@ -30,7 +30,7 @@ def holder_segments(
     the youngest to the oldest, and do not depend on how the input is laid out.
     """
     tables = open_tables(spark, source)
-    known = eligible(tables, rules).where(F.col("data_inicio_plano").isNotNull() & (F.col("idade") <= OLDEST_PLAUSIBLE_AGE))
+    known = eligible(tables, rules).where(F.col("idade") <= OLDEST_PLAUSIBLE_AGE).dropna(subset="data_inicio_plano")
     holders, count = materialize_counted(
         with_dependent_count(known, tables)
         .join(usage_counts(spark, tables, rules).toDF("id", "uses"), "id", "left")

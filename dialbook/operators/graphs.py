@@ -1,4 +1,4 @@
-"""Connected components and shortest paths. Every pass is stored, so a lost executor costs one pass."""
+"""Connected components. Every pass is stored, so a lost executor costs one pass."""
 
 from collections.abc import Iterator
 from functools import reduce
@@ -29,25 +29,6 @@ def connected_components(edges: DataFrame, edges_per_step: int = 1_000_000) -> D
             return reduce(_followed, reversed(passes)).toDF("node", "component")
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach one of ``sources``, the ``hops`` to the nearest and lowest ``source``.
-
-    ``links`` ties each ``node`` to a ``hub``, and nodes that share a hub are one hop apart. Searching
-    through the hubs, breadth first, avoids listing those pairs. ``links`` is read twice per hop, so it
-    should be a stored table; no hub may be heavy, but a node may.
-    """
-    level, found = materialize_counted(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    levels = [level]
-    while found:
-        entered = join_spread(links, level, ["node"], spread_by="hub")
-        hubs = entered.groupBy("hub").agg(F.min("source").alias("source"))
-        reached = links.join(hubs, "hub").groupBy("node").agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
-        # Links run both ways, so a neighbour that was reached before is in one of the last two levels.
-        level, found = materialize_counted(reached.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
-        levels.append(level)
-    return reduce(DataFrame.union, levels)
-
-
 def _leaders(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
     """For each ``node``, the connected ``leader`` of lowest rank that any task can see."""
 

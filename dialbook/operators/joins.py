@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from dialbook.operators.skew import fits_broadcast, heavy_keys, input_bytes, key_hash
 
-# A lookup table stored in more bytes than this is not a lookup any more and is joined by shuffle.
-LOOKUP_BYTES = 8 << 20
+# A table beyond both of these limits is not a lookup any more and is joined by shuffle.
+_LOOKUP_BYTES = 8 << 20
+_LOOKUP_ROWS = 10_000
 
 
 def join_spread(
@@ -48,6 +49,8 @@ def join_pairs(
     Each side's heavy keys are dealt out by its own ``spread_by``, so a key that is heavy in both is
     joined as a grid of tasks.
     """
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
     heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
     if heavy_left:
         left, right = _salt(left, right, on, heavy_left, spread_by[0], "_row")
@@ -59,7 +62,8 @@ def join_pairs(
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: Column | str) -> DataFrame:
     """Left join to a lookup table: broadcast while it is as small as expected, spread if it is not."""
-    if input_bytes(lookup) <= LOOKUP_BYTES:
+    # A database does not tell a table's size in bytes, so there the rows are counted.
+    if input_bytes(lookup) <= _LOOKUP_BYTES or lookup.limit(_LOOKUP_ROWS + 1).count() <= _LOOKUP_ROWS:
         return rows.join(F.broadcast(lookup), on, "left")
     return join_spread(rows, lookup, [on], "left", spread_by=spread_by)
 

@@ -1,9 +1,10 @@
 """Ordered computations that never sort a heavy key, or a whole table, in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_on
@@ -87,10 +88,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, so both the window and the broadcast are bounded.
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    rows_before = F.coalesce(F.sum("size").over(_earlier_rows([], ["_slice"])), F.lit(0))
-    shifts = slices.select("_slice", (rows_before - F.col("first")).alias("_shift"))
+    # One row per shuffle partition, which bounds what is collected and broadcast.
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last")).toArrow()
+    slices = slices.sort_by("_slice")
+    last_positions = slices["size"].to_numpy().cumsum() - 1
+    shifts = rows.sparkSession.createDataFrame(
+        pa.table({"_slice": slices["_slice"], "_shift": last_positions - slices["last"].to_numpy()})
+    )
     position = F.col("_serial") + F.col("_shift")
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
 
@@ -150,5 +154,5 @@ def _running_in_slices(
     return join_on(sliced, F.broadcast(carried), part, "inner", null_safe=True).select(*rows.columns, *stitched)
 
 
-def _earlier_rows(keys, order):
+def _earlier_rows(keys: Sequence[str], order: Iterable[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

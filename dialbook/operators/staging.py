@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -33,9 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike a row checkpoint, the Parquet
     table lets later steps prune columns, and its true size decides whether it may be broadcast.
     """
-    path = scratch_folder(rows.sparkSession, "stage").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -44,6 +44,21 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block only, so that a stream's batches do not pile up."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _stored(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

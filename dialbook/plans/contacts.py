@@ -57,4 +57,5 @@ def contacts(tables: Tables, rules: Rules, holders: DataFrame, inherited: Sequen
 
     Reports that need only part of the list start here, and so skip the joins that they have no use for.
     """
-    return members(people(tables, rules).where("usable"), holders, inherited)
+    everybody = people(tables, rules)
+    return members(everybody.where("usable"), holders, inherited, keys_like=everybody)

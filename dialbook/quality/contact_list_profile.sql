@@ -11,6 +11,7 @@ SELECT column_name, column_no::INT AS column_no, (SELECT count(*) FROM sheet) AS
        first(value ORDER BY times DESC, value) AS top_value, coalesce(max(times), 0) AS top_count
 FROM unnest(['TIPO', 'ID', 'DATA_INICIO_PLANO', 'DATA_NASCIMENTO', 'IDADE', 'FAIXA_ETARIA', 'NOME', 'GENERO',
              'TELEFONE', 'CPF', 'EMAIL', 'CEP', 'BAIRRO', 'CIDADE', 'STATUS', 'FORMA_PAGAMENTO', 'PLANO',
-             'TEMPO_DE_CASA', 'DESCONTO_VALOR', 'TIPO_CONTRATO', 'USO']) WITH ORDINALITY AS header(column_name, column_no)
+             'TEMPO_DE_CASA', 'DESCONTO_VALOR', 'TIPO_CONTRATO', 'USO'])
+     WITH ORDINALITY AS header(column_name, column_no)
 LEFT JOIN frequency USING (column_name)
 GROUP BY column_name, column_no

@@ -1,6 +1,5 @@
 """The Spark session that the command line uses."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Master, sizing and spark.checkpoint.dir are left to spark-submit.
@@ -13,4 +12,4 @@ _SETTINGS = {
 
 def build_session(name: str) -> SparkSession:
     """The running session, or a new one."""
-    return SparkSession.builder.appName(name).config(conf=SparkConf().setAll(_SETTINGS.items())).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()

@@ -52,34 +52,50 @@ class KeyedTable(StoredTable):
     A merge writes only the rows that change, so it costs little however large the table is. Reading
     lays these updates over the base. When there are many they are folded into one, and the base is
     rewritten only once they have reached a quarter of its size.
+
+    With a ``schema``, the table reads as empty before its first write. Files are kept ``sorted_by`` a
+    column if one is named, so that a filter on that column skips most of their pages.
     """
 
-    def __init__(self, location: Location, keys: Sequence[str]):
+    def __init__(
+        self, location: Location, keys: Sequence[str], schema: str | None = None, sorted_by: str | None = None
+    ):
         super().__init__(location)
         self.keys = list(keys)
+        self._schema = schema
+        self._sorted_by = sorted_by
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its key columns."""
+        if self._schema and not self.exists():
+            return no_rows(self.spark, self._schema)
         base, updates = self._parts(self.current(), matching)
         return base if updates is None else self._overlay(base, updates)
 
-    def merge(self, changes: DataFrame, batch: int | None = None) -> None:
+    def merge(self, changes: DataFrame, batch: int = -1) -> None:
         """Insert or replace one row per key of ``changes``; delete it where the column ``DELETE`` is true.
 
-        ``batch`` is recorded in the same step as the rows, for ``has_batch`` to find after a restart.
+        A stream's ``batch`` is recorded in the same step as the rows, for ``has_batch`` after a restart.
         """
-        current = self.current()
         if DELETE not in changes.columns:
             changes = changes.withColumn(DELETE, F.lit(False))
+        if not self.exists():
+            rows = _surviving(changes)
+            self._commit(1, [self._write(rows)], schema=rows.schema.jsonValue(), batch=batch)
+            return
+        current = self.current()
         folders = [*current["folders"], self._write(changes.to(_update_schema(current)))]
         if len(folders) > 1 + _MOST_UPDATE_FOLDERS:
             folders = self._compacted({**current, "folders": folders})
-        batch = current.get("batch", -1) if batch is None else batch
+        batch = max(batch, current.get("batch", -1))
         self._commit(current["version"] + 1, folders, schema=current["schema"], batch=batch)
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch of a stream has already been merged."""
-        return self.current().get("batch", -1) >= batch
+        return self.exists() and self.current().get("batch", -1) >= batch
+
+    def _write(self, rows: DataFrame) -> str:
+        return super()._write(rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows)
 
     def _parts(self, record: dict[str, Any], matching: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the newest update of each key if there are updates."""
@@ -100,7 +116,7 @@ class KeyedTable(StoredTable):
 
     def _overlay(self, base: DataFrame, updates: DataFrame) -> DataFrame:
         untouched = join_on(base, updates.select(*self.keys), self.keys, "left_anti", null_safe=True)
-        return untouched.unionByName(updates.where(~F.col(DELETE)).drop(DELETE))
+        return untouched.unionByName(_surviving(updates))
 
     def _compacted(self, record: dict[str, Any]) -> list[str]:
         base, updates = self._parts(record, None)
@@ -109,5 +125,9 @@ class KeyedTable(StoredTable):
         return [self._write(self._overlay(base, updates))]
 
 
+def _surviving(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(DELETE)).drop(DELETE)
+
+
 def _update_schema(record: dict[str, Any]) -> StructType:
     return StructType.fromJson(record["schema"]).add(DELETE, "boolean").toNullable()

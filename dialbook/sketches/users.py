@@ -30,8 +30,10 @@ def approx_service_users(
     spark: SparkSession, source: Source, target: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store a HyperLogLog sketch of each month's users at ``target``; return ``users_from_sketches``."""
-    months = dated_service_conversations(open_tables(spark, source), rules).groupBy(month_start("day").alias("month"))
-    sketches = months.agg(F.count("*").alias("deliveries"), F.hll_sketch_agg("cliente_id", _HLL_PRECISION).alias("sketch"))
+    uses = dated_service_conversations(open_tables(spark, source), rules)
+    sketches = uses.groupBy(month_start("day").alias("month")).agg(
+        F.count("*").alias("deliveries"), F.hll_sketch_agg("cliente_id", _HLL_PRECISION).alias("sketch")
+    )
     folder = target_or_scratch(spark, target)
     StoredTable(folder).replace(sketches)
     return users_from_sketches(spark, folder.path)

@@ -14,7 +14,8 @@ class Database:
     """A JDBC connection. ``url`` and ``properties`` may hold a password, so they are never printed.
 
     A table is read over one connection per ``ids_per_connection`` ids, and over ``connections`` at most.
-    Spark pushes filters and column lists down to the database; joins and aggregates run in Spark.
+    Spark pushes filters and column lists down to the database; joins and aggregates run in Spark. A job
+    may read a table more than once, so take a ``source_snapshot`` first if the database is busy.
     """
 
     url: str = field(repr=False)

@@ -1,22 +1,27 @@
 """Cancellations beside the conversations that led up to them."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dialbook.changes.feed import is_delete
 from dialbook.functions.dates import month_start, time_slot
 from dialbook.operators.concurrency import map_concurrently
 from dialbook.operators.joins import join_pairs
-from dialbook.operators.staging import target_or_scratch
+from dialbook.operators.staging import materialized, target_or_scratch
 from dialbook.plans.service_use import conversations
 from dialbook.rules import CANCELLED_STATUS
 from dialbook.sinks.ledger import BATCH, Ledger
-from dialbook.sinks.table import no_rows
 from dialbook.sources.schemas import CHANGES, HISTORY
+from dialbook.sources.tables import Tables
 from dialbook.streaming.feeds import CATCH_UP, Pace, open_streams, run_stream
 
+_SIDES = ("cancellations", "conversations")
+
 _MATCH_SCHEMA = """
     alteracao_id BIGINT, conversation_id BIGINT, cliente_id BIGINT,
     alterado_em TIMESTAMP_NTZ, data_conversa TIMESTAMP_NTZ, topic_id BIGINT, month DATE
@@ -37,41 +42,45 @@ def stream_cancellation_contacts(
     arrive, and a match is written in the batch that brings its second half, however late that is.
     """
     tables, state = open_streams(spark, source, pace, CHANGES, HISTORY), target_or_scratch(spark, target)
-    cancelling = tables[CHANGES].where((F.col("status_cliente_id") == cancelled_status) & ~is_delete())
-    talking = conversations(tables).dropna(subset=["cliente_id", "data_conversa"])
-    events = (
-        talking.select(F.lit("conversations"), "id", "cliente_id", "data_conversa", "topic_id")
-        .union(cancelling.select(F.lit("cancellations"), "alteracao_id", "cliente_id", "alterado_em", F.lit(None)))
-        .toDF("side", "id", "cliente_id", "moment", "topic_id")
-        .withColumn("month", month_start("moment"))
-    )
-    sides = {
-        side: Ledger(state / side, events.drop("side").schema, ["id"], "month")
-        for side in ("cancellations", "conversations")
-    }
-    matches = Ledger(state / "matches", no_rows(spark, _MATCH_SCHEMA).schema, ["alteracao_id", "conversation_id"], "month")
+    events = _events(tables, cancelled_status)
+    sides = {side: Ledger(state / side, events.drop("side").schema, ["id"], "month") for side in _SIDES}
+    matches = Ledger(state / "matches", StructType.fromDDL(_MATCH_SCHEMA), ["alteracao_id", "conversation_id"], "month")
 
     def match(rows: DataFrame, batch: int) -> None:
-        def remember(side: str) -> list:
+        def remember(side: str) -> list[date]:
             return sides[side].append(rows.where(F.col("side") == side).drop("side"), batch)
 
-        touched = {month for months in map_concurrently(spark, remember, sides) for month in months}
-        reach = range(-lead_up.days - 1, lead_up.days + 32)
-        nearby = {_month_at(month, days) for month in touched for days in reach}
-        cancellations, talks = (ledger.read(nearby) for ledger in sides.values())
+        months = _months_near(chain(*map_concurrently(spark, remember, sides)), lead_up)
+        cancellations, talks = (sides[side].read(months) for side in _SIDES)
         is_new = F.col(BATCH) == batch
-        found = _matches(cancellations.where(is_new), talks, lead_up)
-        if batch:
-            found = found.union(_matches(cancellations.where(~is_new), talks.where(is_new), lead_up))
-        matches.append(found, batch)
+        # Once stored, the new cancellations have a known size, and a few meet the history without a shuffle.
+        with materialized(cancellations.where(is_new)) as new_cancellations:
+            found = _matches(new_cancellations, talks, lead_up)
+            if batch > 0:
+                found = found.union(_matches(cancellations.where(~is_new), talks.where(is_new), lead_up))
+            with materialized(found) as stored:
+                matches.append(stored, batch)
 
     run_stream(events, state, pace, match)
     return matches.read().drop("month", BATCH)
 
 
-def _month_at(start: date, days: int) -> date:
-    """The first day of the month that lies ``days`` from ``start``, kept within the calendar."""
-    return date.fromordinal(min(max(start.toordinal() + days, 1), date.max.toordinal())).replace(day=1)
+def _events(tables: Tables, cancelled_status: int) -> DataFrame:
+    """Both streams as one, so that a single checkpoint covers them; ``side`` tells the rows apart."""
+    cancellations = tables[CHANGES].where((F.col("status_cliente_id") == cancelled_status) & ~is_delete())
+    talks = conversations(tables).dropna(subset=["cliente_id", "data_conversa"])
+    return (
+        cancellations.select(F.lit(_SIDES[0]), "alteracao_id", "cliente_id", "alterado_em", F.lit(None))
+        .union(talks.select(F.lit(_SIDES[1]), "id", "cliente_id", "data_conversa", "topic_id"))
+        .toDF("side", "id", "cliente_id", "moment", "topic_id")
+        .withColumn("month", month_start("moment"))
+    )
+
+
+def _months_near(months: Iterable[date], reach: timedelta) -> set[date]:
+    """Every month that can hold a time within ``reach`` of one of ``months``."""
+    days = {month.toordinal() + step for month in months for step in range(-reach.days - 1, reach.days + 32)}
+    return {date.fromordinal(day).replace(day=1) for day in days if 1 <= day <= date.max.toordinal()}
 
 
 def _matches(cancellations: DataFrame, talks: DataFrame, lead_up: timedelta) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from dialbook.files import Location
 from dialbook.functions.dates import month_start
+from dialbook.operators.staging import materialized
 from dialbook.sinks.ledger import Ledger
 from dialbook.sinks.table import KeyedTable
 from dialbook.streaming.feeds import Pace, run_stream
@@ -16,19 +17,23 @@ def fold_conversations(
     state: Location,
     pace: Pace,
     table: KeyedTable,
+    summarise: Callable[[DataFrame], DataFrame],
     changes_from: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Merge ``changes_from(conversations not seen before)`` into ``table`` per batch; return the table.
+    """Per batch, ``summarise`` the conversations not seen before and merge ``changes_from`` that summary.
 
     ``stream`` has ``id`` and ``data_conversa``. A replayed batch is skipped if the table has it, and
-    otherwise finds the same conversations new as it did the first time.
+    otherwise finds the same conversations new as it did the first time. Returns the table.
     """
     stream = stream.withColumn("month", month_start("data_conversa"))
     seen = Ledger(state / "seen", stream.schema, ["id"], "month")
 
     def fold(rows: DataFrame, batch: int) -> None:
-        if not table.has_batch(batch):
-            table.merge(changes_from(seen.admit(rows, batch)), batch)
+        if table.has_batch(batch):
+            return
+        # Once stored, the summary has a known size, and a small one looks up its rows without a shuffle.
+        with materialized(summarise(seen.admit(rows, batch))) as summary:
+            table.merge(changes_from(summary), batch)
 
     run_stream(stream, state, pace, fold)
     return table.read()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.dates import month_start
+from dialbook.operators.concurrency import map_concurrently
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.staging import target_or_scratch
 from dialbook.sinks.ledger import Ledger
@@ -29,13 +31,13 @@ def stream_history_ingest(
         .when(F.col("known_topic").isNull(), "bad_topic")
         .otherwise(_ACCEPTED)
     )
-    day = F.to_date("data_conversa")
+    day, month = F.to_date("data_conversa"), month_start("data_conversa")
 
     def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         judged = join_lookup(rows, topics, TOPIC_COLUMN, spread_by="id")
         sound = judged.where(verdict == _ACCEPTED).select(*rows.columns, day.alias("conversation_day"))
         faulty = judged.where(verdict != _ACCEPTED).select(
-            *rows.columns, verdict.alias("verdict"), F.trunc(day, "month").alias("conversation_month")
+            *rows.columns, verdict.alias("verdict"), month.alias("conversation_month")
         )
         return sound, faulty
 
@@ -45,8 +47,8 @@ def stream_history_ingest(
 
     def store(rows: DataFrame, batch: int) -> None:
         sound, faulty = split(rows)
-        history.append(quarantine.unseen(sound, F.trunc(day, "month")), batch)
-        quarantine.append(history.unseen(faulty, day), batch)
+        due = {history: quarantine.unseen(sound, month), quarantine: history.unseen(faulty, day)}
+        map_concurrently(spark, lambda ledger: ledger.append(due[ledger], batch), due)
 
     run_stream(tables[HISTORY], state, pace, store)
     shown = ("id", "cliente_id", F.col(TOPIC_COLUMN).alias("topic_id"), "data_conversa", day.alias("conversation_day"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.dates import is_later_by_over, time_slot
 from dialbook.operators.staging import target_or_scratch
-from dialbook.sinks.table import DELETE, KeyedTable, no_rows
+from dialbook.sinks.table import DELETE, KeyedTable
 from dialbook.sources.schemas import HISTORY
 from dialbook.streaming.feeds import CATCH_UP, Pace, open_streams
 from dialbook.streaming.folding import fold_conversations
@@ -29,17 +29,16 @@ def stream_conversation_sessions(
     A late conversation takes its place in time, and may extend a stored session or join two into one.
     """
     tables, state = open_streams(spark, source, pace, HISTORY), target_or_scratch(spark, target)
-    sessions = KeyedTable(state / "sessions", ["cliente_id", "session_start"])
-    if not sessions.exists():
-        sessions.replace(no_rows(spark, _SCHEMA))
+    sessions = KeyedTable(state / "sessions", ["cliente_id", "session_start"], _SCHEMA, sorted_by="session_end")
 
-    def changed_sessions(fresh: DataFrame) -> DataFrame:
-        pieces = _pieces(fresh, gap)
-        stored = sessions.read(matching=pieces.select("cliente_id").distinct())
-        return _joined(stored, pieces, gap)
+    def changed_sessions(pieces: DataFrame) -> DataFrame:
+        # Sessions that ended well before this batch's earliest conversation need not even be read.
+        (horizon,) = pieces.select((F.min("session_start") - F.lit(gap)).cast("string")).first()
+        stored = sessions.read(matching=pieces.select("cliente_id"))
+        return _joined(stored.where(F.col("session_end") >= F.lit(horizon).cast("timestamp_ntz")), pieces, gap)
 
     stream = tables[HISTORY].select("id", "data_conversa", "cliente_id").dropna()
-    return fold_conversations(stream, state, pace, sessions, changed_sessions)
+    return fold_conversations(stream, state, pace, sessions, lambda fresh: _pieces(fresh, gap), changed_sessions)
 
 
 def _pieces(fresh: DataFrame, gap: timedelta) -> DataFrame:

@@ -10,7 +10,7 @@ from dialbook.operators.staging import target_or_scratch
 from dialbook.plans.holders import eligible
 from dialbook.plans.service_use import conversations, service_conversations
 from dialbook.rules import DEFAULT_RULES, NOT_USED, USED, Rules
-from dialbook.sinks.table import KeyedTable, no_rows
+from dialbook.sinks.table import KeyedTable
 from dialbook.sources.schemas import HISTORY
 from dialbook.streaming.feeds import CATCH_UP, Pace, open_streams
 from dialbook.streaming.folding import fold_conversations
@@ -30,16 +30,12 @@ def stream_usage_flags(
     flags = KeyedTable(state / "flags", ["id"])
     if not flags.exists():
         never = F.lit(None).cast("timestamp_ntz")
-        unused = {"uso": F.lit(NOT_USED), "conversations": F.lit(0).cast("long"), "first_use": never, "last_use": never}
-        flags.replace(eligible(tables, rules).select("id").withColumns(unused))
-
-    def raised_flags(fresh: DataFrame) -> DataFrame:
-        gains = fresh.groupBy(F.col("cliente_id").alias("id")).agg(
-            F.count("*").alias("gained"),
-            F.min("data_conversa").alias("earliest"),
-            F.max("data_conversa").alias("latest"),
-        )
-        return flags.read(matching=gains.select("id")).join(gains, "id").select(
+        unused = eligible(tables, rules).select("id", F.lit(NOT_USED), F.lit(0).cast("long"), never, never)
+        flags.replace(unused.toDF("id", "uso", "conversations", "first_use", "last_use"))
+
+    def raised_flags(gains: DataFrame) -> DataFrame:
+        touched = flags.read(matching=gains.select("id")).join(gains, "id")
+        return touched.select(
             "id",
             F.lit(USED).alias("uso"),
             (F.col("conversations") + F.col("gained")).alias("conversations"),
@@ -48,7 +44,7 @@ def stream_usage_flags(
         )
 
     uses = service_conversations(tables, rules).select("id", "data_conversa", "cliente_id")
-    return fold_conversations(uses, state, pace, flags, raised_flags)
+    return fold_conversations(uses, state, pace, flags, _per_holder, raised_flags)
 
 
 def stream_topic_hourly(
@@ -63,24 +59,34 @@ def stream_topic_hourly(
     A late conversation is counted in its own hour, however long ago that was.
     """
     tables, state = open_streams(spark, source, pace, HISTORY), target_or_scratch(spark, target)
-    hours = KeyedTable(state / "hours", ["hour_start", "topic_id"])
-    if not hours.exists():
-        hours.replace(no_rows(spark, _HOURLY_SCHEMA))
-
-    def corrected_hours(fresh: DataFrame) -> DataFrame:
-        gains = fresh.groupBy(hour_start("data_conversa").alias("hour_start"), "topic_id").agg(
-            F.count("*").alias("conversations"),
-            F.count_if("is_late").alias("late"),
-            F.sum("seconds").alias("total_seconds"),
-        )
+    hours = KeyedTable(state / "hours", ["hour_start", "topic_id"], _HOURLY_SCHEMA)
+
+    def corrected_hours(gains: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in gains.columns if name not in hours.keys)
         return hours.read(matching=gains.select(*hours.keys)).unionByName(gains).groupBy(*hours.keys).agg(*sums)
 
-    dated = conversations(tables).where(F.col("data_conversa").isNotNull()).select(
+    dated = conversations(tables).where(F.col("data_conversa").isNotNull())
+    timed = dated.select(
         "id",
         "data_conversa",
         "topic_id",
         is_later_by_over(F.col("data_conversa"), F.col("data_registro"), late_after).alias("is_late"),
         F.greatest("duracao_segundos", F.lit(0)).alias("seconds"),
     )
-    return fold_conversations(dated, state, pace, hours, corrected_hours)
+    return fold_conversations(timed, state, pace, hours, _per_hour_and_topic, corrected_hours)
+
+
+def _per_holder(uses: DataFrame) -> DataFrame:
+    return uses.groupBy(F.col("cliente_id").alias("id")).agg(
+        F.count("*").alias("gained"),
+        F.min("data_conversa").alias("earliest"),
+        F.max("data_conversa").alias("latest"),
+    )
+
+
+def _per_hour_and_topic(timed: DataFrame) -> DataFrame:
+    return timed.groupBy(hour_start("data_conversa").alias("hour_start"), "topic_id").agg(
+        F.count("*").alias("conversations"),
+        F.count_if("is_late").alias("late"),
+        F.sum("seconds").alias("total_seconds"),
+    )

@@ -1,4 +1,4 @@
-"""Use of the service over a holder's life: how soon it starts, and how recent it is."""
+"""Each holder's habits: how soon use starts, how recent it is, and how they get in touch."""
 
 from datetime import timedelta
 
@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import days_until, month_start, starts_before
+from dialbook.functions.text import lower_trimmed
 from dialbook.plans.holders import eligible
-from dialbook.plans.service_use import dated_service_conversations, once_each
+from dialbook.plans.service_use import conversations, dated_service_conversations, once_each
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.schemas import HISTORY, HOLDERS
 from dialbook.sources.tables import Source, open_tables
 
 _RECENT_DAYS = (30, 90, 365)
 
+# The first and last clock hour of each part of the day.
+_DAY_PARTS = {"morning": (0, 11), "afternoon": (12, 17), "evening": (18, 23)}
+
 
 def usage_recency(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, lapse_days: int = 90
@@ -64,3 +68,30 @@ def first_use_cohorts(spark: SparkSession, source: Source, rules: Rules = DEFAUL
         F.count_if(wait <= 90).alias("within_90"),
         F.median(wait).alias("median_wait_days"),
     )
+
+
+def contact_preferences(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The channel and part of the day that each eligible holder chooses most, and so is likely to answer.
+
+    Conversations on any topic count. Ties go to the first channel by name and to the earlier part of
+    the day; either is null if none of the holder's conversations says.
+    """
+    tables = open_tables(spark, source)
+    hour, channel, count = F.col("hour"), F.col("channel"), F.col("conversations")
+    history = conversations(tables).withColumns({"channel": lower_trimmed("canal"), "hour": F.hour("data_conversa")})
+    busiest = F.greatest(*map(F.sum, _DAY_PARTS), F.lit(1))
+    habits = (
+        once_each(history, "cliente_id", "channel", "hour")
+        .groupBy("cliente_id", channel)
+        .agg(
+            F.count("*").alias("conversations"),
+            *(F.count_if(hour.between(*hours)).alias(part) for part, hours in _DAY_PARTS.items()),
+        )
+        .groupBy(F.col("cliente_id").alias("id"))
+        .agg(
+            F.sum(count).alias("conversations"),
+            F.min_by(channel, F.when(channel != "", F.struct(-count, channel))).alias("channel"),
+            F.coalesce(*(F.when(F.sum(part) == busiest, part) for part in _DAY_PARTS)).alias("day_part"),
+        )
+    )
+    return eligible(tables, rules).select("id").join(habits, "id", "left").fillna(0, "conversations")

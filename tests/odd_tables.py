@@ -28,11 +28,18 @@ _PHONES = [
     None, "", " ( ) - ", "(51)", "(51) 99999-9999", "00000-0000", "51\t9", "não tem", "+55 (52) 3333-4444",
     "052 91234-5678", "55 91234-5678", "5555912345678", "52 6333–4444", "٥٢٩١٢٣٤٥٦٧٨",
 ]
-_TAX_IDS = [None, "", "000.000.000-00", "11111111111", "111111111", "12345678", "123456789012", "001.234.567-89", "123456789"]
+_TAX_IDS = [
+    None, "", "000.000.000-00", "11111111111", "111111111", "12345678", "123456789012", "001.234.567-89", "123456789",
+]
 _EMAILS = [None, "", "none", "Ana@Example.com ", "ana@example.com"]
 _PRICES = [None, None, *map(Decimal, ["0", "0", "-5", "0.01", "49.9", "1234.5", "20000", "9999999999.99"])]
-_TYPED_DAYS = ["2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "2024-3-1", " 2024-03-01", "2024-03-01\n", "01/03/2024", "", None]
-_TYPED_PRICES = ["2.675", "0.125", "-0.001", " 1.5e2 ", "+.5", "5.", "89,90", "R$ 5", "NaN", "1e999", "1d", "0x10", "5\n", "", None]
+_TYPED_DAYS = [
+    "2024-02-29", "2023-02-29", "0000-01-01", "0001-01-01", "2024-3-1", " 2024-03-01", "2024-03-01\n", "01/03/2024",
+    "", None,
+]
+_TYPED_PRICES = [
+    "2.675", "0.125", "-0.001", " 1.5e2 ", "+.5", "5.", "89,90", "R$ 5", "NaN", "1e999", "1d", "0x10", "5\n", "", None,
+]
 _OUTCOMES = ["ATENDEU", " atendeu", "AGENDOU", "NÃO LIGAR", "", None]
 _HEADER = [
     "NOME", "TELEFONE", "CPF", "DATA_NASCIMENTO", "DATA_INICIO_PLANO", "DESCONTO_VALOR", "DATA_CONTATO", "RESULTADO",
@@ -134,10 +141,11 @@ class _Dice(Random):
         }
 
     def address(self):
+        misspelt = self.choice(["\tsão zé ", "Sao Ze", "x" * 300])
         return {
             "cep": self.mostly("00100-000", [None, "", "0010000", "\t 00.100-001 "], f"0020{self.randrange(9)}123"),
             "bairro": self.mostly("Centro", [None, *AWKWARD_TEXTS], f" Vila\t {self.randrange(20)}"),
-            "cidade": self.mostly("São Zé", [None, " \t ", *AWKWARD_TEXTS], self.choice(["\tsão zé ", "Sao Ze", "x" * 300])),
+            "cidade": self.mostly("São Zé", [None, " \t ", *AWKWARD_TEXTS], misspelt),
         }
 
     def conversation(self, number):

@@ -1,8 +1,13 @@
-"""The control group, which no SQL statement can state."""
+"""The control group and the call queue, which depend on a draw that no SQL statement can repeat."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from datetime import date
+
+import pytest
 
 from dialbook.campaigns.effect import campaign_control_group
+from dialbook.campaigns.queue import call_queue
 from dialbook.crosscheck import duckdb_sql
 from dialbook.sources.tables import open_tables
 from tests.support import duck, holder, rows_of, write_tables
@@ -33,3 +38,39 @@ def test_the_draw_is_fair_and_depends_only_on_the_seed(spark, tmp_path):
     shuffled = tables.replacing({"clientes": tables["clientes"].repartition(5, "telefone")})
     assert rows_of(campaign_control_group(spark, shuffled)) == rows_of(arms)
     assert rows_of(campaign_control_group(spark, source, seed=1)) != rows_of(arms)
+
+
+@pytest.mark.parametrize("tables", ["medium", "odd"])
+def test_call_queue_by_brute_force(spark, request, as_if_large, tables):
+    source = request.getfixturevalue(tables)
+
+    def stated(name):
+        return duck(source, duckdb_sql(name)).to_pylist()
+
+    arms = dict(campaign_control_group(spark, source).select("id", "arm").collect())
+    prices = {row["id"]: row["desconto_valor"] for row in stated("effective_price")}
+    persons = {(row["tipo"], row["id"]): row for row in stated("people")}
+    listed, call_days, refused = defaultdict(list), defaultdict(set), set()
+    for contact in stated("dial_numbers"):
+        listed[contact["dial_number"]].append(persons[contact["TIPO"], contact["ID"]])
+    for entry in stated("sheet_entries"):
+        typed = re.sub("[^0-9]", "", entry["phone"] or "").lstrip("0")
+        number = typed if len(typed) > 11 else f"55{typed}"
+        call_days[number] |= {entry["day"]} - {None}
+        if entry["outcome"] == "NAO LIGAR":
+            refused |= {number, entry["cpf_key"]} - {None}
+
+    due = []
+    for number, sharers in listed.items():
+        adults = [person for person in sharers if (person["idade"] or 0) >= 18]
+        willing = all(arms.get(one["cliente_id"]) == "contact" and one["cpf_key"] not in refused for one in sharers)
+        rested = all(day <= date(2025, 1, 29) for day in call_days[number])
+        if number and number not in refused and adults and willing and rested:
+            asked = min(adults, key=lambda person: (person["tipo"] != "TITULAR", -person["idade"], person["id"]))
+            price = prices[asked["cliente_id"]]
+            due.append((number, asked["tipo"], asked["id"], asked["nome"], price, len(call_days[number])))
+    due.sort(key=lambda call: (call[5], call[4] is None, -(call[4] or 0), call[0]))
+    assert len(due) > 3
+    assert rows_of(call_queue(spark, source, callers=3)) == Counter(
+        (place % 3 + 1, place // 3 + 1, *call) for place, call in enumerate(due)
+    )

@@ -23,11 +23,8 @@ def check(spark):
 
 
 def test_phone_loses_only_its_mask(check):
-    check(
-        text.clean_phone,
-        "STRING",
-        {"(51) 99999-8888": "51999998888", " ( ) - ": "", "+55 51 3333.4444": "+55513333.4444", "51\t9": "51\t9", None: None},
-    )
+    check(text.clean_phone, "STRING", {"(51) 99999-8888": "51999998888", " ( ) - ": "", None: None})
+    check(text.clean_phone, "STRING", {"+55 51 3333.4444": "+55513333.4444", "51\t9": "51\t9"})
 
 
 def test_missing_and_dummy_phones_are_unusable(check):
@@ -108,13 +105,15 @@ def test_times_ignore_daylight_saving(check):
     skipped = datetime(2024, 3, 10, 2, 30)
     check(dates.hour_start, "TIMESTAMP_NTZ", {skipped: datetime(2024, 3, 10, 2)})
     midnight = F.lit("2024-03-10").cast("timestamp_ntz")
-    check(lambda end: dates.seconds_between(midnight, end), "TIMESTAMP_NTZ", {skipped: 9000, datetime(2024, 3, 11): 86400})
+    elapsed = {skipped: 9000, datetime(2024, 3, 11): 86400}
+    check(lambda end: dates.seconds_between(midnight, end), "TIMESTAMP_NTZ", elapsed)
 
 
 def test_time_slots_are_equally_long(check):
     first, length = datetime(1, 1, 1), timedelta(minutes=30)
     times = [first, datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1), datetime(2024, 3, 10, 2, 30)]
-    check(lambda time: dates.time_slot(time, length), "TIMESTAMP_NTZ", {time: (time - first) // length for time in times})
+    slots = {time: (time - first) // length for time in times}
+    check(lambda time: dates.time_slot(time, length), "TIMESTAMP_NTZ", slots)
 
 
 def test_date_text_for_any_year(check):

@@ -29,7 +29,8 @@ FIXED_PARTS = {
     "usage_propensity": f"""
         SELECT id, id IN (SELECT cliente_id FROM ({USES}) WHERE day BETWEEN '2024-12-01' AND '2025-02-28') AS used
         FROM ({ELIGIBLE})""",
-    "cancellation_risk": "SELECT id, status_cliente_id = 5 AS cancelled FROM clientes WHERE status_cliente_id IN (3, 5)",
+    "cancellation_risk": """
+        SELECT id, status_cliente_id = 5 AS cancelled FROM clientes WHERE status_cliente_id IN (3, 5)""",
     "conversation_topic_model": f"""
         SELECT DISTINCT note.id, topic.id AS topic_id,
                CASE WHEN topic.id IS NULL THEN 'unlabelled' WHEN data_conversa < '2024-12-01' THEN 'train'
@@ -106,7 +107,8 @@ def test_cancellation_risk_does_not_know_the_holders_own_status(spark, medium):
 
     tables, active = open_tables(spark, medium), int(rows.index[~rows.cancelled].min())
     status = F.when(F.col("id") == active, 5).otherwise(F.col("status_cliente_id"))
-    flipped = cancellation_risk(spark, tables.replacing({HOLDERS: tables[HOLDERS].withColumn("status_cliente_id", status)}))
+    holders = tables[HOLDERS].withColumn("status_cliente_id", status)
+    flipped = cancellation_risk(spark, tables.replacing({HOLDERS: holders}))
     assert flipped.where(F.col("id") == active).first() == (active, True, rows.risk[active])
 
 
@@ -115,11 +117,15 @@ def test_topics_are_read_from_notes_alone(spark, medium):
     tested = predicted.where("split = 'test'").toPandas()
     assert (tested.topic_id == tested.predicted_topic_id).mean() > 0.6
     notes = predicted.join(open_tables(spark, medium)[HISTORY], "id")
-    assert notes.groupBy(F.lower("descricao")).agg(F.count_distinct("predicted_topic_id").alias("n")).where("n > 1").isEmpty()
+    per_text = notes.groupBy(F.lower("descricao")).agg(F.count_distinct("predicted_topic_id").alias("topics"))
+    assert per_text.where("topics > 1").isEmpty()
 
 
 def test_notes_without_any_word_still_get_a_topic(spark, tmp_path):
-    history = [conversation(1, 1, 2**60 + 1, datetime(2024, 1, 1), descricao="?"), conversation(2, 1, None, None, descricao="new")]
+    history = [
+        conversation(1, 1, 2**60 + 1, datetime(2024, 1, 1), descricao="?"),
+        conversation(2, 1, None, None, descricao="new"),
+    ]
     source = write_tables(tmp_path, historico_conversa=history, historico_conversa_tipo_assunto=[{"id": 2**60 + 1}])
     assert [row.predicted_topic_id for row in conversation_topic_model(spark, source).collect()] == [2**60 + 1] * 2
 
@@ -137,7 +143,8 @@ def test_segments_are_compact(spark, medium):
 
 def test_recommendations_beat_the_most_popular_services(spark, medium):
     tried, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
-    for holder_id, topic, day in rows_of(duck(medium, f"SELECT cliente_id, topic_id, day FROM ({USES}) WHERE day NOT NULL")):
+    uses = duck(medium, f"SELECT cliente_id, topic_id, day FROM ({USES}) WHERE day IS NOT NULL")
+    for holder_id, topic, day in rows_of(uses):
         (tried if day < date(2024, 12, 1) else later)[holder_id].add(topic)
     for holder_id, _, topic in service_recommendations(spark, medium).collect():
         offered[holder_id].add(topic)
@@ -145,15 +152,18 @@ def test_recommendations_beat_the_most_popular_services(spark, medium):
 
     popular = [topic for topic, _ in Counter(topic for own in tried.values() for topic in own).most_common()]
     plain = {holder_id: {*[topic for topic in popular if topic not in own][:3]} for holder_id, own in tried.items()}
-    hits, plain_hits = (sum(bool(offers[holder_id] & later[holder_id]) for holder_id in tried) for offers in (offered, plain))
-    assert hits > 3 * plain_hits
+
+    def hits(offers):
+        return sum(bool(offers[holder_id] & later[holder_id]) for holder_id in tried)
+
+    assert hits(offered) > 3 * hits(plain)
 
 
 def test_forecast_beats_the_recent_mean_without_seeing_the_month(spark, medium):
     forecast = conversation_volume_forecast(spark, medium)
     daily = forecast.toPandas().groupby("forecast_day")[["actual", "forecast"]].sum()
-    recent = "SELECT count(DISTINCT id) / 28 FROM historico_conversa WHERE data_conversa::DATE BETWEEN '2025-01-04' AND '2025-01-31'"
-    ((mean,),) = rows_of(duck(medium, recent))
+    recent = "data_conversa::DATE BETWEEN '2025-01-04' AND '2025-01-31'"
+    ((mean,),) = rows_of(duck(medium, f"SELECT count(DISTINCT id) / 28 FROM historico_conversa WHERE {recent}"))
     assert (daily.forecast - daily.actual).abs().mean() < 0.65 * (mean - daily.actual).abs().mean()
 
     blind = conversation_volume_forecast(spark, with_history_before(spark, medium, date(2025, 2, 1)))
@@ -194,8 +204,11 @@ def test_matching_tells_second_registrations_from_relatives(spark, tmp_path):
     dice, holders, dependents = Random(0), [], []
 
     def person():
-        name, born = "".join(dice.choices("abcdefghilmnoprstu", k=14)), date(1950, 1, 1) + timedelta(dice.randrange(9000))
-        return {"nome": name, "data_nascimento": born, "cpf": str(dice.randrange(10**10, 10**11))}
+        return {
+            "nome": "".join(dice.choices("abcdefghilmnoprstu", k=14)),
+            "data_nascimento": date(1950, 1, 1) + timedelta(dice.randrange(9000)),
+            "cpf": str(dice.randrange(10**10, 10**11)),
+        }
 
     for id in range(900):
         first = holder(id, **person(), endereco_id=id)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dialbook.operators.graphs import connected_components, nearest_sources
+from dialbook.operators.graphs import connected_components
 from dialbook.operators.itemsets import frequent_sets
 from dialbook.operators.joins import join_lookup, join_on, join_pairs, join_spread
 from dialbook.operators.ordering import first_after, last_before, nth_smallest, number_rows, total_before, with_running
+from dialbook.operators.paths import nearest_sources
 from dialbook.operators.similarity import near_texts
 from dialbook.operators.skew import heavy_keys
 from dialbook.operators.staging import materialize
@@ -71,7 +72,8 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
 def test_running_values_cross_slices(skewed, as_if_large):
     rows = skewed.withColumns({"place": F.hash("id") % 3, "rare": F.when(F.col("id") % 701 == 0, F.col("id"))})
     rare, ordered = F.col("rare"), Window.partitionBy("key").orderBy("place", "id")
-    before, after = ordered.rowsBetween(Window.unboundedPreceding, -1), ordered.rowsBetween(1, Window.unboundedFollowing)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    after = ordered.rowsBetween(1, Window.unboundedFollowing)
     running = {
         "previous": last_before(F.col("id")),
         "last": last_before(rare),
@@ -123,7 +125,8 @@ def test_components_of_a_chain_a_star_and_loops(spark, as_if_large, edges_per_st
     assert sorted(map(sorted, found.values())) == [[*chain], [900], [901, 902], [*star]]
 
 
-def test_nearest_source_by_brute_force(spark):
+@pytest.mark.parametrize("hops_by_join, links_per_task", [(99, 0), (1, 1000), (2, 12)])
+def test_nearest_source_by_brute_force(spark, hops_by_join, links_per_task):
     dice = Random(3)
     links = {(dice.randrange(120), f"hub {dice.randrange(110)}") for _ in range(230)}
     sources = [5, 17, 60, 500]
@@ -133,11 +136,19 @@ def test_nearest_source_by_brute_force(spark):
             for here, there in ((a, b), (b, a)):
                 if hub_a == hub_b and here in best:
                     best[there] = min(best.get(there, (999, 0)), (best[here][0] + 1, best[here][1]))
-    found = nearest_sources(frame(spark, links, "node BIGINT, hub STRING"), frame(spark, zip(sources), "node BIGINT"))
+    graph, starts = frame(spark, links, "node BIGINT, hub STRING"), frame(spark, zip(sources), "node BIGINT")
+    found = nearest_sources(graph, starts, hops_by_join, links_per_task)
     assert rows_of(found) == Counter((node, *nearest) for node, nearest in best.items())
     assert max(hops for hops, _ in best.values()) > 4
 
 
+def test_a_long_chain_is_followed_to_its_end(spark):
+    first = 2**60
+    links = [(first + step + side, f"hub {step}") for step in range(3000) for side in (0, 1)]
+    found = nearest_sources(frame(spark, links, "node BIGINT, hub STRING"), frame(spark, [(first,)], "node BIGINT"))
+    assert rows_of(found) == Counter((first + hops, hops, first) for hops in range(3001))
+
+
 @pytest.mark.parametrize("group_size", [150, 900])
 def test_near_texts_misses_no_pair(spark, group_size):
     dice = Random(group_size)

@@ -67,7 +67,7 @@ def test_any_stored_query_is_published(spark, small, tmp_path, as_url):
         encoding="utf-8-sig",
     )
     published = stored_query_publish(spark, small, query_file=file.as_uri() if as_url else str(file))
-    assert [row.asDict() for row in published.collect()] == [{"a.b": "{ação}", "DESCONTO_VALOR": "12,50", "count(1)": "1"}]
+    assert published.toArrow().to_pylist() == [{"a.b": "{ação}", "DESCONTO_VALOR": "12,50", "count(1)": "1"}]
 
 
 def test_a_stored_query_must_exist_and_be_a_query(spark, small, tmp_path, target):

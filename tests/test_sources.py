@@ -33,9 +33,8 @@ def test_missing_and_mistyped_columns_are_named(spark, small):
 
 def test_database_spellings_and_types_are_accepted(spark, small):
     tables = open_tables(spark, small)
-    retyped = tables["clientes"].withColumns(
-        {"id": F.col("id").cast("int"), "data_nascimento": F.col("data_nascimento").cast("timestamp_ntz"), "x": F.lit(1)}
-    )
+    casts = {"id": F.col("id").cast("int"), "data_nascimento": F.col("data_nascimento").cast("timestamp_ntz")}
+    retyped = tables["clientes"].withColumns({**casts, "extra": F.lit(1)})
     stored = retyped.select(*(F.col(name).alias(name.upper()) for name in reversed(retyped.columns)))
     read = tables.replacing({"clientes": stored})["clientes"]
     assert read.dtypes == tables["clientes"].dtypes
