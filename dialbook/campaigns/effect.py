@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dialbook.campaigns.calls import holder_calls
 from dialbook.functions.dates import month_start
+from dialbook.functions.numbers import quotient
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.ordering import first_after, last_before, nth_smallest, with_running
 from dialbook.operators.staging import materialize
@@ -26,12 +27,12 @@ def campaign_control_group(
     tables = open_tables(spark, source)
     non_users = eligible(tables, rules).join(user_ids(tables, rules), "id", "left_anti")
     drawn = materialize(non_users.select("id", "plano_id")).withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-    control_size = F.call_function("div", F.col("total"), F.lit(one_in))
+    control_size = quotient(F.col("total"), one_in)
     last_controls = nth_smallest(
         drawn,
         ["plano_id"],
         "draw",
-        rank=lambda total: F.greatest(F.call_function("div", total, F.lit(one_in)), F.lit(1)),
+        rank=lambda total: F.greatest(quotient(total, one_in), F.lit(1)),
         bucket=F.shiftright("draw", 52),
         weight=F.lit(1),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dialbook.campaigns.calls import DO_NOT_CALL, sheet_entries
 from dialbook.campaigns.effect import campaign_control_group
+from dialbook.functions.numbers import quotient
 from dialbook.functions.text import cpf_key, dial_number, national_number
 from dialbook.operators.joins import join_spread
 from dialbook.operators.ordering import number_rows
@@ -50,7 +51,7 @@ def call_queue(
     position = F.col("position")
     return number_rows(due, order, "position").select(
         (position % callers + 1).cast("int").alias("caller"),
-        (F.call_function("div", position, F.lit(callers)) + 1).alias("turn"),
+        (quotient(position, callers) + 1).alias("turn"),
         *due.columns,
     )
 

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dialbook.functions.numbers import quotient
+
 
 def age_on(birth: Column | str, day: date) -> Column:
     """Completed years on ``day``; negative before birth. February 29 birthdays fall back to the 28th."""
@@ -33,15 +35,15 @@ def hour_start(moment: Column | str) -> Column:
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact time from ``start`` to ``end``, as decimal seconds."""
-    return (end - start).cast("decimal(18,6)")
+def microseconds_between(start: Column, end: Column) -> Column:
+    """The exact time from ``start`` to ``end``."""
+    return quotient(end - start, timedelta(microseconds=1))
 
 
 def time_slot(moment: Column, length: timedelta) -> Column:
     """The number of the slot that a time falls in, when time is cut into slots of equal length."""
     elapsed = moment - F.lit("0001-01-01").cast("timestamp_ntz")
-    return F.call_function("div", elapsed, F.lit(length))
+    return quotient(elapsed, length)
 
 
 def is_later_by_over(start: Column, end: Column, limit: timedelta) -> Column:

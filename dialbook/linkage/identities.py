@@ -21,7 +21,7 @@ def similar_name_pairs(spark: SparkSession, source: Source, fewest_letters: int
     everybody = comparable_records(open_tables(spark, source), DEFAULT_RULES)
     named = everybody.select("birth", F.col("name").alias("text"), "record").where(F.col("birth").isNotNull())
     records = materialize(named).where(F.length("text") >= fewest_letters)
-    spellings = records.groupBy("birth", "text").count()
+    spellings = materialize(records.groupBy("birth", "text").count())
     equal = spellings.where(F.col("count") > 1).select("birth", "text", "text", F.lit(0))
     pairs = materialize(near_texts(spellings.drop("count"), "birth").union(equal))
     for side, spread_by in (("a", "text_b"), ("b", "a")):

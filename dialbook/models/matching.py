@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from dialbook.functions.text import digits, national_number
 from dialbook.linkage.records import comparable_records, record_columns
 from dialbook.models.logistic import LogisticModel, feature_array, sigmoid
+from dialbook.operators.joins import join_spread
 from dialbook.operators.ordering import last_before, with_running
+from dialbook.operators.similarity import near_texts
 from dialbook.operators.staging import materialize
 from dialbook.plans.holders import with_address
 from dialbook.plans.people import members
@@ -34,7 +36,8 @@ def person_match_model(spark: SparkSession, source: Source, rules: Rules = DEFAU
     relatives share phone and address. The pairs that those fields settle then teach, in turn, how much
     an equal, nearly equal or different tax id is worth. An agreement is null if a value is missing.
     """
-    pairs = materialize(_compared(materialize(_records(open_tables(spark, source), rules))))
+    records = materialize(_records(open_tables(spark, source), rules))
+    pairs = materialize(_compared(_block_chains(records).unionByName(_misspellings(records))))
     # Pairs that only a tax id brought together would teach that anything agrees with it.
     patterns = materialize(pairs.where("found_without_cpf").groupBy(*_CLOSE_EDITS).agg(F.count("*").alias("weight")))
     features = feature_array(*(F.col(field) == level for field in _CLOSE_EDITS if field != "cpf" for level in _LEVELS))
@@ -61,34 +64,43 @@ def _records(tables: Tables, rules: Rules) -> DataFrame:
     return housed.withColumns(cleaned).select("record", *_CLOSE_EDITS)
 
 
-def _compared(records: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` that are neighbours in some block, and the agreement in each field.
+def _block_chains(records: DataFrame) -> DataFrame:
+    """Each record (``this``) with the one before it (``other``) among those that share one of its values.
 
-    A block is the records that share one value, lined up by a second so that lookalikes stand side by
-    side. Each record is compared with the one before it, which chains a block of any size together with
-    one comparison per record. Names are lined up from both ends, since a typo can be at either.
+    Such a block is lined up by name and birth date, so that lookalikes stand side by side. A block of
+    any size is thus chained together with one pair per record.
     """
-    name, birth = F.col("name"), F.col("birth")
-    blockings = [("cpf", name), ("phone", name), ("email", name), ("address", name), ("name", birth)]
-    blockings += [("birth", name), ("birth", F.reverse(name))]
-    blocks = (F.struct(F.col(field).alias("block"), by.alias("place")) for field, by in blockings)
-    lined_up = (
-        records.select("record", F.struct("*").alias("this"), F.posexplode(F.array(*blocks)).alias("blocking", "at"))
-        .select("record", "this", "blocking", "at.*")
-        .where(F.col("at.block").isNotNull())
+    values = F.posexplode(F.array(*_CLOSE_EDITS)).alias("field", "value")
+    blocks = records.select(F.struct("*").alias("this"), values).dropna(subset="value")
+    order = ["name", "birth", "record"]
+    lined_up = blocks.select("*", *(f"this.{column}" for column in order))
+    chained = with_running(lined_up, ["field", "value"], order, {"other": last_before(F.col("this"))})
+    by_cpf = F.col("field") == [*_CLOSE_EDITS].index("cpf")
+    return chained.dropna(subset="other").select("this", "other", by_cpf.alias("by_cpf"))
+
+
+def _misspellings(records: DataFrame) -> DataFrame:
+    """The first records of every two close spellings on one birth date, however far apart they line up."""
+    spellings = materialize(
+        records.dropna(subset=["birth", "name"])
+        .groupBy("birth", F.col("name").alias("text"))
+        .agg(F.min_by(F.struct(*records.columns), "record").alias("first"))
     )
+    pairs = materialize(near_texts(spellings.drop("first"), "birth"))
+    for text, partner, name in (("text_a", "text_b", "this"), ("text_b", "text_a", "other")):
+        pairs = join_spread(pairs, spellings.toDF("birth", text, name), ["birth", text], spread_by=partner)
+    return pairs.select("this", "other", F.lit(False).alias("by_cpf"))
+
+
+def _compared(candidates: DataFrame) -> DataFrame:
+    """Each candidate pair once, as records ``a`` and ``b``, with the agreement in each field."""
     this, other = F.col("this"), F.col("other")
-    neighbours = with_running(lined_up, ["blocking", "block"], ["place", "record"], {"other": last_before(this)})
     ends = this["record"], other["record"]
-    return (
-        neighbours.where(other.isNotNull())
-        .groupBy(
-            F.least(*ends).alias("a"),
-            F.greatest(*ends).alias("b"),
-            *(_agreement(this[field], other[field], edits).alias(field) for field, edits in _CLOSE_EDITS.items()),
-        )
-        .agg(F.bool_or(F.col("blocking") > 0).alias("found_without_cpf"))
-    )
+    return candidates.groupBy(
+        F.least(*ends).alias("a"),
+        F.greatest(*ends).alias("b"),
+        *(_agreement(this[field], other[field], edits).alias(field) for field, edits in _CLOSE_EDITS.items()),
+    ).agg(F.bool_or(~F.col("by_cpf")).alias("found_without_cpf"))
 
 
 def _agreement(left: Column, right: Column, edits: int) -> Column:

@@ -49,7 +49,8 @@ def _unsettled_components(links: DataFrame, levels: list[DataFrame]) -> DataFram
     """
     unsettled = join_spread(links.select("node", "hub"), _union(levels[:-1]), ["node"], "left_anti", spread_by="hub")
     marked = materialize(join_spread(unsettled, levels[-1].drop("hops"), ["node"], "left", spread_by="hub"))
-    edges = materialize(marked.select("node", F.min("node").over(Window.partitionBy("hub"))).toDF("a", "b"))
+    first_at_hub = F.min("node").over(Window.partitionBy("hub"))
+    edges = materialize(marked.select("node", first_at_hub).toDF("a", "b").distinct())
     placed = materialize(join_spread(marked, connected_components(edges), ["node"], spread_by="hub"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("links"), F.count("source").alias("entries"))
     return materialize(join_spread(placed, sizes.where(F.col("entries") > 0), ["component"], spread_by="hub"))

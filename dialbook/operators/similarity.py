@@ -1,5 +1,6 @@
 """An exact join of texts that are at most two edits apart."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,14 @@ from dialbook.operators.staging import materialize
 
 MOST_EDITS = 2
 
-# More segments mean more signatures per text, but each then covers more of it and matches fewer others.
-_LARGEST_SMALL_GROUP = 256
-_SEGMENTS_IN_SMALL_GROUPS = 3
-_SEGMENTS_IN_LARGE_GROUPS = 6
+# From how many texts in a group on, how many segments they are cut into. More segments mean more
+# signatures per text, but each then covers more of it and matches fewer others.
+_SEGMENTS_BY_GROUP_SIZE = ((20_000, 6), (500, 4), (0, 3))
 
 
-def near_texts(texts: DataFrame, group: str) -> DataFrame:
+def near_texts(
+    texts: DataFrame, group: str, segments: Sequence[tuple[int, int]] = _SEGMENTS_BY_GROUP_SIZE
+) -> DataFrame:
     """Every pair ``text_a``, ``text_b`` of one ``group`` at an edit ``distance`` of 1 or 2, once.
 
     ``texts`` holds each ``text`` of a group once. If the shorter text of a pair is cut into segments,
@@ -26,11 +28,12 @@ def near_texts(texts: DataFrame, group: str) -> DataFrame:
     """
     sizes = texts.groupBy(group).count().where(F.col("count") > 1)
     sized = materialize(join_spread(texts, sizes, [group], spread_by="text"))
-    shorter = _signed(sized, group, most_extra=0).withColumnRenamed("text", "text_a")
-    longer = _signed(sized, group, most_extra=MOST_EDITS).withColumnRenamed("text", "text_b")
+    # Spark's estimate overlooks that signing multiplies the rows, so it must not choose a broadcast.
+    shorter = _signed(sized, group, segments, most_extra=0).withColumnRenamed("text", "text_a").hint("merge")
+    longer = _signed(sized, group, segments, most_extra=MOST_EDITS).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        join_pairs(shorter, longer, [group, "signature"], spread_by=("text_a", "text_b"))
+        join_pairs(shorter, longer, ["signature", group], spread_by=("text_a", "text_b"))
         .where((F.length(a) < F.length(b)) | (a < b))
         .select(group, a, b, F.levenshtein(a, b, MOST_EDITS).alias("distance"))
         .where(F.col("distance") > 0)
@@ -38,12 +41,9 @@ def near_texts(texts: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _signed(texts: DataFrame, group: str, most_extra: int) -> DataFrame:
+def _signed(texts: DataFrame, group: str, segments: Sequence[tuple[int, int]], most_extra: int) -> DataFrame:
     """Each text with the signatures of all texts that it could match and exceed by ``most_extra`` letters."""
-    small = F.col("count") <= _LARGEST_SMALL_GROUP
-    cuts = F.when(small, _cuts(_SEGMENTS_IN_SMALL_GROUPS, most_extra)).otherwise(
-        _cuts(_SEGMENTS_IN_LARGE_GROUPS, most_extra)
-    )
+    cuts = F.coalesce(*(F.when(F.col("count") >= size, _cuts(count, most_extra)) for size, count in segments))
     text, first, second = F.col("text"), F.col("first"), F.col("second")
     length = F.col("length") - F.col("extra")
 

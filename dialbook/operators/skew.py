@@ -6,7 +6,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SAMPLE_BYTES = 32 << 20
+# The sample takes about this much input for each shuffle task; the fraction covers input of unknown size.
+_SAMPLE_BYTES_PER_TASK = 64 << 10
 _SMALLEST_FRACTION = 0.001
 
 # A key seen less often than this in the sample is noise, whatever its share.
@@ -49,7 +50,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if size <= max(broadcast_limit(spark), 0):
         return {}
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(_SAMPLE_BYTES / size, _SMALLEST_FRACTION))
+    fraction = min(1.0, max(tasks * _SAMPLE_BYTES_PER_TASK / size, _SMALLEST_FRACTION))
     counts = (
         rows.select(*keys)
         .sample(fraction, seed=0)

@@ -1,4 +1,3 @@
 -- The eligible holders, with every column of their table.
 FROM clientes
-WHERE idade > 17 AND status_cliente_id = 3 AND forma_pagamento_id BETWEEN 13 AND 14
-  AND NOT list_contains([10, 19, 20], plano_id)
+WHERE status_cliente_id = 3 AND forma_pagamento_id IN (13, 14) AND plano_id NOT IN (10, 19, 20) AND idade >= 18

@@ -2,8 +2,9 @@
 -- everybody born in January or February has had their birthday.
 SELECT *,
        regexp_replace(telefone_raw, '[ ()-]', '', 'g') AS telefone,
-       coalesce(NOT regexp_full_match(telefone, '|0{9,11}|51(|0{6}|0{9}|90{8}|9{4}8{5}|9{9})|9{11}'), false)
-           AS usable,
+       -- The dummy phones.
+       coalesce(telefone, '') NOT IN ('', '000000000', '0000000000', '00000000000', '51', '51000000', '51000000000',
+                                      '51900000000', '51999988888', '51999999999', '99999999999') AS usable,
        regexp_replace(cpf, '[^0-9]', '', 'g') AS cpf_digits,
        CASE WHEN length(cpf_digits) BETWEEN 9 AND 11 AND try_cast(cpf_digits AS BIGINT) % 11111111111 <> 0
             THEN lpad(cpf_digits, 11, '0') END AS cpf_key

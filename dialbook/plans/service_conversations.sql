@@ -3,7 +3,7 @@ SELECT id, cliente_id, historico_conversa_tipo_assunto_id AS topic_id, data_conv
 FROM historico_conversa
 WHERE cliente_id IS NOT NULL AND topic_id IN (
     SELECT id FROM historico_conversa_tipo_assunto
-    WHERE list_contains(
-        [1, 2] || range(4, 12) || range(14, 22) || [24] || range(27, 31) || [33, 34, 36, 39] || range(41, 48)
-        || [55, 61, 62, 64, 65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97], id)
+    -- The ids of the service topics.
+    WHERE id IN (1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16, 17, 18, 19, 20, 21, 24, 27, 28, 29, 30, 33, 34, 36, 39,
+                 41, 42, 43, 44, 45, 46, 47, 55, 61, 62, 64, 65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97)
 )

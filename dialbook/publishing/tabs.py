@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.files import Location
+from dialbook.functions.numbers import quotient
 from dialbook.functions.text import unaccented
 from dialbook.operators.ordering import number_rows
 from dialbook.operators.staging import target_or_scratch
-from dialbook.plans.contacts import contact_list
+from dialbook.plans.contacts import LIST_COLUMNS, contact_list
 from dialbook.publishing.publish import refresh
 from dialbook.publishing.render import render_text
 from dialbook.rules import DEFAULT_RULES, HOLDER, NOT_USED, Rules
@@ -32,16 +33,15 @@ def contact_list_tabs(
     if tab_size < 1:
         raise ValueError("tab_size must be at least 1")
     order = [F.asc_nulls_last(name) for name in ("CIDADE", "NOME", "TIPO", "ID")]
-    position = F.col("position")
-    placed = number_rows(contact_list(spark, source, rules), order, "position").withColumns(
-        {
-            TAB: F.call_function("div", position, F.lit(tab_size)) + 1,
-            "position": (position % tab_size + _FIRST_DATA_ROW).cast("int"),
-        }
+    numbered, position = number_rows(contact_list(spark, source, rules), order, "position"), F.col("position")
+    placed = numbered.select(
+        *LIST_COLUMNS,
+        (quotient(position, tab_size) + 1).alias(TAB),
+        (position % tab_size + _FIRST_DATA_ROW).cast("int").alias("sheet_row"),
     )
-    text = render_text(placed.repartition(TAB)).withColumn("position", position.cast("int"))
-    refresh(Sheet(target_or_scratch(spark, target)), text, tabbed=True, order_by="position")
-    return placed.select("TIPO", "ID", "CIDADE", "NOME", F.col(TAB).alias("tab_no"), position.alias("sheet_row"))
+    text = render_text(placed.repartition(TAB)).withColumn("sheet_row", F.col("sheet_row").cast("int"))
+    refresh(Sheet(target_or_scratch(spark, target)), text, tabbed=True, order_by="sheet_row")
+    return placed.select("TIPO", "ID", "CIDADE", "NOME", F.col(TAB).alias("tab_no"), "sheet_row")
 
 
 def contact_list_by_city(

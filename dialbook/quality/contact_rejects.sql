@@ -1,7 +1,7 @@
 SELECT tipo, person.id, cliente_id,
        CASE WHEN clientes.id IS NULL THEN 'no_holder'
             WHEN status_cliente_id IS DISTINCT FROM 3 THEN 'status'
-            WHEN coalesce(forma_pagamento_id, 0) NOT BETWEEN 13 AND 14 THEN 'payment'
+            WHEN coalesce(forma_pagamento_id, 0) NOT IN (13, 14) THEN 'payment'
             WHEN coalesce(plano_id, 10) IN (10, 19, 20) THEN 'plan'
             WHEN coalesce(idade, 0) < 18 THEN 'age'
             WHEN coalesce(person.telefone, '') = '' THEN 'no_phone'

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import is_later_by_over, seconds_between
+from dialbook.functions.dates import is_later_by_over, microseconds_between
 from dialbook.sources.schemas import HISTORY
 from dialbook.sources.tables import Source, open_tables
 
@@ -16,6 +16,7 @@ def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     This tells how stale the use flag can be on the day of a run. Undated rows form one row of their own.
     """
     held, stored = F.col("data_conversa"), F.col("data_registro")
+    longest = F.max(microseconds_between(held, stored)).cast("decimal(20,0)")
     deliveries = open_tables(spark, source)[HISTORY].groupBy("id", held, stored).count()
     return deliveries.groupBy(F.to_date(held).alias("conversation_day")).agg(
         F.sum("count").alias("deliveries"),
@@ -23,5 +24,5 @@ def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(stored < held).alias("early"),
         F.count_if(is_later_by_over(held, stored, timedelta(days=1))).alias("over_1_day"),
         F.count_if(is_later_by_over(held, stored, timedelta(days=7))).alias("over_7_days"),
-        F.floor(F.max(seconds_between(held, stored))).cast("long").alias("max_delay_seconds"),
+        F.floor(longest / 1_000_000).cast("long").alias("max_delay_seconds"),
     )

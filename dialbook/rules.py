@@ -24,8 +24,8 @@ DUMMY_DATE = date(1900, 1, 1)
 
 # Ids of the conversation topics that mean the holder made use of the service.
 SERVICE_TOPICS = (
-    1, 2, *range(4, 12), *range(14, 22), 24, *range(27, 31), 33, 34, 36, 39, *range(41, 48),
-    55, 61, 62, 64, 65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97,
+    1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 14, 15, 16, 17, 18, 19, 20, 21, 24, 27, 28, 29, 30, 33, 34, 36, 39,
+    41, 42, 43, 44, 45, 46, 47, 55, 61, 62, 64, 65, 66, 71, 77, 78, 81, 82, 84, 87, 90, 94, 96, 97,
 )
 
 # Dummy phone numbers, as they read after cleaning.

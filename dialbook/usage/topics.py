@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import seconds_between
+from dialbook.functions.dates import microseconds_between
 from dialbook.operators.itemsets import frequent_sets
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.ordering import last_before, with_running
@@ -51,7 +51,7 @@ def topic_transitions(spark: SparkSession, source: Source) -> DataFrame:
         {"from_topic_id": last_before(F.col("topic_id")), "from_time": last_before(F.col("data_conversa"))},
         keys_like=history,
     )
-    gap = seconds_between(F.col("from_time"), F.col("data_conversa")).cast("double")
+    gap = microseconds_between(F.col("from_time"), F.col("data_conversa")) / 1e6
     pairs = (
         steps.where(F.col("from_topic_id").isNotNull())
         .groupBy("from_topic_id", F.col("topic_id").alias("to_topic_id"))

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state, against that statement run by DuckDB."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -17,8 +18,11 @@ def test_on_the_sample_tables(spark, medium, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_and_skewed_tables_without_broadcasts(spark, odd, as_if_large, name):
-    assert assert_matches_sql(JOBS[name](spark, odd), odd, name) > 0
+def test_on_odd_and_skewed_tables_without_broadcasts(spark, odd, as_if_large, capsys, name):
+    result = JOBS[name](spark, odd)
+    assert assert_matches_sql(result, odd, name) > 0
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", JOBS)

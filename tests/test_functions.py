@@ -105,8 +105,8 @@ def test_times_ignore_daylight_saving(check):
     skipped = datetime(2024, 3, 10, 2, 30)
     check(dates.hour_start, "TIMESTAMP_NTZ", {skipped: datetime(2024, 3, 10, 2)})
     midnight = F.lit("2024-03-10").cast("timestamp_ntz")
-    elapsed = {skipped: 9000, datetime(2024, 3, 11): 86400}
-    check(lambda end: dates.seconds_between(midnight, end), "TIMESTAMP_NTZ", elapsed)
+    elapsed = {skipped: 9000 * 10**6, datetime(2024, 3, 11): 86400 * 10**6}
+    check(lambda end: dates.microseconds_between(midnight, end), "TIMESTAMP_NTZ", elapsed)
 
 
 def test_time_slots_are_equally_long(check):

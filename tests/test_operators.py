@@ -23,12 +23,13 @@ from tests.support import frame, rows_of
 def skewed(spark):
     """A third of the rows have key 7 and a sixth have none."""
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 6 != 1, F.col("id") % 500)
-    return spark.range(6000).withColumn("key", key)
+    return spark.range(6000, numPartitions=8).withColumn("key", key)
 
 
 def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+    # All columns are fetched, or Spark would drop the very steps whose balance is in question.
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
 
 
 def test_heavy_keys_are_found(skewed, as_if_large):
@@ -47,13 +48,13 @@ def test_spread_join_equals_plain_join(spark, skewed, as_if_large, how, null_saf
 
 
 def test_spread_join_splits_the_heavy_key(spark, skewed, as_if_large):
-    joined = join_spread(skewed, spark.range(500).toDF("key"), ["key"], spread_by="id")
+    joined = join_spread(skewed, spark.range(500, numPartitions=8).toDF("key"), ["key"], spread_by="id")
     tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 7").select("task").distinct()
     assert tasks.count() >= 5
 
 
 def test_pair_join_splits_a_key_that_is_heavy_on_both_sides(spark, as_if_large):
-    side = spark.range(300).withColumn("key", F.greatest(F.col("id"), F.lit(199)))
+    side = spark.range(300, numPartitions=8).withColumn("key", F.greatest(F.col("id"), F.lit(199)))
     left, right = side.toDF("a", "key"), side.toDF("b", "key")
     joined = join_pairs(left, right, ["key"], spread_by=("a", "b"))
     assert rows_of(joined) == rows_of(left.join(right, "key"))
@@ -149,11 +150,11 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(found) == Counter((first + hops, hops, first) for hops in range(3001))
 
 
-@pytest.mark.parametrize("group_size", [150, 900])
-def test_near_texts_misses_no_pair(spark, group_size):
-    dice = Random(group_size)
+@pytest.mark.parametrize("segments", [3, 4, 6])
+def test_near_texts_misses_no_pair(spark, segments):
+    dice = Random(segments)
     texts = {"a", "abcabcabcabcabcabcabc", "bbcacb", "c" * 300}
-    while len(texts) < group_size:
+    while len(texts) < 900:
         original = dice.choice(sorted(texts))
         place = dice.randrange(len(original) + 1)
         texts.add(original[:place] + dice.choice(["", "a", "b", "c"]) + original[place + dice.randrange(2) :])
@@ -161,7 +162,7 @@ def test_near_texts_misses_no_pair(spark, group_size):
     a, b = F.col("a"), F.col("b")
     every_pair = rows.toDF("block", "a").join(rows.toDF("block", "b"), "block").where(a < b)
     expected = every_pair.withColumn("distance", F.levenshtein(a, b, 2)).where("distance > 0")
-    found = near_texts(rows, "block").toDF("block", "a", "b", "distance")
+    found = near_texts(rows, "block", [(0, segments)]).toDF("block", "a", "b", "distance")
     assert rows_of(found.select("block", F.least(a, b), F.greatest(a, b), "distance")) == rows_of(expected)
 
 

@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut, ordered, repeated or interrupted."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from dialbook.files import Location
 from dialbook.jobs import JOBS
 from dialbook.sinks.ledger import Ledger
 from dialbook.sinks.table import KeyedTable
@@ -77,6 +80,26 @@ def test_a_late_conversation_joins_two_sessions(spark, tmp_path, target):
     )
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", **{HISTORY: [conversation(1, 1, 1, NOON)]})
+    sessions = KeyedTable(Location(spark, target) / "sessions", ["cliente_id", "session_start"])
+    write_rows(tmp_path / "late.parquet", HISTORY, [conversation(2, 1, 1, NOON)])
+
+    def await_batch(batch):
+        while not (sessions.has_batch(batch) or running.done()):
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_conversation_sessions, spark, source, target, Pace(interval="1 second"))
+        await_batch(0)
+        (tmp_path / "late.parquet").rename(Path(source, f"{HISTORY}.parquet", "late.parquet"))
+        await_batch(1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert rows_of(running.result()) == Counter([(1, NOON, NOON, 2, 1)])
+
+
 def test_an_older_change_does_not_bring_a_holder_back(spark, tmp_path, target):
     source = write_tables(tmp_path / "source", clientes=[holder(1), holder(2), holder(3)])
     earlier, later = NOON - timedelta(days=1), NOON + timedelta(days=1)
