@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from dialbook.functions.text import lower_trimmed
 from dialbook.operators.staging import materialize
+from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.schemas import HISTORY
 from dialbook.sources.tables import Source, open_tables
 
@@ -16,14 +17,16 @@ _LEVEL_DAYS = 4 * 7
 
 
 def conversation_volume_forecast(
-    spark: SparkSession, source: Source, start: date = date(2025, 2, 1), days: int = 28
+    spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, start: date | None = None, days: int = 28
 ) -> DataFrame:
     """Each channel's forecast and actual conversations on each of the ``days`` from ``start``.
 
     A forecast is the channel's level over the last four weeks times the weekday's weight. The weights
     are learned from the last year of all channels together, which keeps them steady for small channels.
-    Nothing from ``start`` on enters a forecast.
+    Nothing from ``start`` on enters a forecast. By default the period ends with the as-of date, so that
+    the forecast can be judged; start after that date to plan ahead.
     """
+    start = start or rules.start_of_last(days)
     day, volume = F.col("day"), F.col("volume")
     daily = materialize(
         open_tables(spark, source)[HISTORY]

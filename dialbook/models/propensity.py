@@ -23,16 +23,18 @@ def usage_propensity(
     source: Source,
     model: str | None = None,
     rules: Rules = DEFAULT_RULES,
-    start: date = date(2024, 12, 1),
+    start: date | None = None,
     days: int = 90,
 ) -> DataFrame:
     """Each eligible holder's ``score``: the probability of use in the ``days`` from ``start``.
 
-    ``used`` says what the history shows for that period, so the scores can be judged. They draw only on
-    conversations before ``start``: the model learns from the period before, as seen from its own start.
-    It is saved in the folder ``model``, and a run that finds one there scores without training.
+    By default the period ends with the as-of date, and ``used`` says what the history shows for it, so
+    the scores can be judged. They draw only on conversations before ``start``: the model learns from the
+    period before, as seen from its own start. It is saved in the folder ``model``, and a run that finds
+    one there scores without training.
     """
     tables, folder = open_tables(spark, source), target_or_scratch(spark, model)
+    start = start or rules.start_of_last(days)
     learned = LogisticModel.load(folder)
     if learned:
         periods = _periods(tables, rules, days, coming=start)

@@ -1,7 +1,5 @@
 """Services that a household has not tried but similar households use."""
 
-from datetime import date
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +17,17 @@ def service_recommendations(
     spark: SparkSession,
     source: Source,
     rules: Rules = DEFAULT_RULES,
-    before: date = date(2024, 12, 1),
+    held_out_days: int = 90,
     places: int = 3,
 ) -> DataFrame:
-    """For each holder who used the service ``before`` that day, the best untried services, best first.
+    """For each holder who has used the service, the best untried services, best first.
 
     Two services are alike to the degree that the same holders use both (cosine similarity), and a
     service is as good for a holder as it is like all those that they have used. The similarities are
-    one small matrix, bounded by the list of services, so scoring needs no join.
+    one small matrix, bounded by the list of services, so scoring needs no join. The
+    ``held_out_days`` up to the as-of date are ignored, so that the suggestions can be judged by them.
     """
+    before = rules.start_of_last(held_out_days)
     uses = service_conversations(open_tables(spark, source), rules).where(starts_before("data_conversa", before))
     baskets = materialize(topic_baskets(uses))
     topics, similarity = _similarities(baskets, rules.service_topics)

@@ -12,6 +12,7 @@ from dialbook.functions.dates import starts_before
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.staging import materialize_counted, target_or_scratch
 from dialbook.plans.service_use import conversations, once_each
+from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.versions import VersionedOutput
 from dialbook.sources.schemas import TOPICS
 from dialbook.sources.tables import Source, Tables, open_tables
@@ -33,15 +34,20 @@ class _SavedPipeline(VersionedOutput):
 
 
 def conversation_topic_model(
-    spark: SparkSession, source: Source, model: str | None = None, test_from: date = date(2024, 12, 1)
+    spark: SparkSession,
+    source: Source,
+    model: str | None = None,
+    rules: Rules = DEFAULT_RULES,
+    held_out_days: int = 90,
 ) -> DataFrame:
     """Each conversation that has a note, with its stored topic and the topic that the note suggests.
 
-    Naive Bayes learns from the words of the 'train' rows: those with a known topic, dated before
-    ``test_from``. The other known rows are the 'test' split, and those whose topic is missing or deleted
-    are 'unlabelled'. The model is saved in the folder ``model``, and used without training if it is there.
+    Naive Bayes learns from the words of the 'train' rows: those with a known topic, dated before the
+    ``held_out_days`` up to the as-of date. The other known rows are the 'test' split, and those whose
+    topic is missing or deleted are 'unlabelled'. The model is saved in the folder ``model``, and used
+    without training if it is there.
     """
-    notes = _notes(open_tables(spark, source), test_from)
+    notes = _notes(open_tables(spark, source), rules.start_of_last(held_out_days))
     saved = _SavedPipeline(target_or_scratch(spark, model))
     pipeline = saved.load() or _trained(notes.where(F.col("split") == "train"), saved)
     if pipeline:

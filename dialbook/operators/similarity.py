@@ -13,7 +13,7 @@ MOST_EDITS = 2
 
 # From how many texts in a group on, how many segments they are cut into. More segments mean more
 # signatures per text, but each then covers more of it and matches fewer others.
-_SEGMENTS_BY_GROUP_SIZE = ((20_000, 6), (500, 4), (0, 3))
+_SEGMENTS_BY_GROUP_SIZE = ((1_000_000, 6), (100_000, 5), (10_000, 4), (0, 3))
 
 
 def near_texts(

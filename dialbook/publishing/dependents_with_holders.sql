@@ -1,4 +1,5 @@
--- Every dependent beside their holder, if there is one.
+-- Every dependent beside their holder, if there is one. Both sides are plain scans, so adaptive
+-- execution can split the join's partition for a holder with very many dependents.
 SELECT dependent.id AS ID,
        dependent.nome AS NOME,
        dependent.data_nascimento AS DATA_NASCIMENTO,

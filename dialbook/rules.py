@@ -1,7 +1,7 @@
 """The business rules that decide who is contacted, and the labels that the outputs use."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 # Labels of the TIPO and USO columns, and the contract type of holders who have none stored.
 HOLDER = "TITULAR"
@@ -58,5 +58,9 @@ class Rules:
     service_topics: tuple[int, ...] = SERVICE_TOPICS
     blocked_phones: tuple[str, ...] = BLOCKED_PHONES
 
+    def start_of_last(self, days: int) -> date:
+        """The first of the ``days`` that end with the as-of date."""
+        return self.as_of - timedelta(days - 1)
+
 
 DEFAULT_RULES = Rules()

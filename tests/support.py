@@ -49,8 +49,12 @@ def frame(spark, rows, schema):
     return spark.createDataFrame(table, fields)
 
 
-def duck(folder, sql):
-    """What DuckDB makes of ``sql`` over a source folder."""
+def duck(folder, name):
+    """What DuckDB makes of the library's statement ``name`` over a source folder."""
+    return run_in_duckdb(folder, duckdb_sql(name))
+
+
+def run_in_duckdb(folder, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = Path(folder) / f"{name}.parquet"
@@ -72,7 +76,7 @@ def rows_of(result):
 
 def assert_matches_sql(result, folder, name):
     """Compare a result with the statement ``name``, and return the number of rows."""
-    expected = duck(folder, duckdb_sql(name))
+    expected = duck(folder, name)
     assert result.columns == expected.column_names
     assert rows_of(result) == rows_of(expected)
     return len(expected)

@@ -8,18 +8,13 @@ import pytest
 
 from dialbook.campaigns.effect import campaign_control_group
 from dialbook.campaigns.queue import call_queue
-from dialbook.crosscheck import duckdb_sql
 from dialbook.sources.tables import open_tables
-from tests.support import duck, holder, rows_of, write_tables
+from tests.support import assert_matches_sql, duck, holder, rows_of, write_tables
 
 
 def test_exactly_a_tenth_of_each_plan_is_held_back(spark, odd, as_if_large):
     arms = campaign_control_group(spark, odd)
-    expected = f"""
-        SELECT id, plano_id, count(*) OVER (PARTITION BY plano_id) AS size, size // 10
-        FROM ({duckdb_sql("eligible_holders")}) ANTI JOIN ({duckdb_sql("usage_counts")}) ON id = cliente_id
-    """
-    assert rows_of(arms.drop("arm")) == rows_of(duck(odd, expected))
+    assert_matches_sql(arms.drop("arm"), odd, "control_strata")
     controls = dict(arms.where("arm = 'control'").groupBy("plano_id").count().collect())
     assert controls == dict(arms.where("control_size > 0").select("plano_id", "control_size").collect()) != {}
 
@@ -45,7 +40,7 @@ def test_call_queue_by_brute_force(spark, request, as_if_large, tables):
     source = request.getfixturevalue(tables)
 
     def stated(name):
-        return duck(source, duckdb_sql(name)).to_pylist()
+        return duck(source, name).to_pylist()
 
     arms = dict(campaign_control_group(spark, source).select("id", "arm").collect())
     prices = {row["id"]: row["desconto_valor"] for row in stated("effective_price")}

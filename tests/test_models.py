@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dialbook.crosscheck import duckdb_sql
 from dialbook.jobs import JOBS
 from dialbook.models.cancellation import cancellation_risk
 from dialbook.models.forecast import conversation_volume_forecast
@@ -18,43 +17,19 @@ from dialbook.models.recommendations import service_recommendations
 from dialbook.models.segments import holder_segments
 from dialbook.models.topics import conversation_topic_model
 from dialbook.models.uplift import call_uplift_model
-from dialbook.sources.schemas import DEPENDENTS, HISTORY, HOLDERS, TOPIC_COLUMN
+from dialbook.sources.schemas import DEPENDENTS, HISTORY, HOLDERS
 from dialbook.sources.tables import open_tables
 from tests.support import conversation, duck, holder, rows_of, write_tables
 
-ELIGIBLE, USES = duckdb_sql("eligible_holder_rows"), duckdb_sql("service_conversations")
-
-# What each model returns apart from the columns that it learns.
+# The statement for what each model returns apart from the columns that it learns.
 FIXED_PARTS = {
-    "usage_propensity": f"""
-        SELECT id, id IN (SELECT cliente_id FROM ({USES}) WHERE day BETWEEN '2024-12-01' AND '2025-02-28') AS used
-        FROM ({ELIGIBLE})""",
-    "cancellation_risk": """
-        SELECT id, status_cliente_id = 5 AS cancelled FROM clientes WHERE status_cliente_id IN (3, 5)""",
-    "conversation_topic_model": f"""
-        SELECT DISTINCT note.id, topic.id AS topic_id,
-               CASE WHEN topic.id IS NULL THEN 'unlabelled' WHEN data_conversa < '2024-12-01' THEN 'train'
-                    ELSE 'test' END AS split
-        FROM historico_conversa AS note LEFT JOIN historico_conversa_tipo_assunto AS topic ON topic.id = {TOPIC_COLUMN}
-        WHERE trim(descricao, ' ') <> ''""",
-    "holder_segments": f"""
-        SELECT id, idade, greatest(DATE '2025-02-28' - data_inicio_plano, 0) AS tenure_days,
-               (SELECT count(*) FROM dependentes WHERE cliente_id = holder.id) AS dependents,
-               (SELECT count(*) FROM ({USES}) WHERE cliente_id = holder.id) AS uses
-        FROM ({ELIGIBLE}) AS holder WHERE idade <= 120 AND data_inicio_plano IS NOT NULL""",
-    "service_recommendations": f"""
-        WITH early AS (FROM ({USES}) WHERE day < '2024-12-01')
-        SELECT cliente_id, unnest(generate_series(1, least(3, untried))) AS place
-        FROM (SELECT cliente_id, (SELECT count(DISTINCT topic_id) FROM early) - count(DISTINCT topic_id) AS untried
-              FROM early GROUP BY cliente_id)""",
-    "conversation_volume_forecast": """
-        WITH dated AS (SELECT DISTINCT id, lower(trim(coalesce(canal, ''), ' ')) AS channel,
-                              data_conversa::DATE AS forecast_day FROM historico_conversa)
-        SELECT channel, forecast_day, count(id) AS actual
-        FROM (SELECT DISTINCT channel, DATE '2025-02-01' + unnest(range(28))::INT AS forecast_day
-              FROM dated WHERE dated.forecast_day < '2025-02-01')
-        LEFT JOIN dated USING (channel, forecast_day) GROUP BY ALL""",
-    "call_uplift_model": f"SELECT id FROM ({ELIGIBLE}) WHERE id NOT IN (SELECT cliente_id FROM ({USES}))",
+    "usage_propensity": "use_in_last_quarter",
+    "cancellation_risk": "cancellation_labels",
+    "conversation_topic_model": "note_splits",
+    "holder_segments": "segment_inputs",
+    "service_recommendations": "recommendation_places",
+    "conversation_volume_forecast": "actual_volume",
+    "call_uplift_model": "eligible_non_users",
 }
 
 
@@ -143,8 +118,7 @@ def test_segments_are_compact(spark, medium):
 
 def test_recommendations_beat_the_most_popular_services(spark, medium):
     tried, later, offered = defaultdict(set), defaultdict(set), defaultdict(set)
-    uses = duck(medium, f"SELECT cliente_id, topic_id, day FROM ({USES}) WHERE day IS NOT NULL")
-    for holder_id, topic, day in rows_of(uses):
+    for _, holder_id, topic, _, day in rows_of(duck(medium, "service_conversations").drop_null()):
         (tried if day < date(2024, 12, 1) else later)[holder_id].add(topic)
     for holder_id, _, topic in service_recommendations(spark, medium).collect():
         offered[holder_id].add(topic)
@@ -162,8 +136,8 @@ def test_recommendations_beat_the_most_popular_services(spark, medium):
 def test_forecast_beats_the_recent_mean_without_seeing_the_month(spark, medium):
     forecast = conversation_volume_forecast(spark, medium)
     daily = forecast.toPandas().groupby("forecast_day")[["actual", "forecast"]].sum()
-    recent = "data_conversa::DATE BETWEEN '2025-01-04' AND '2025-01-31'"
-    ((mean,),) = rows_of(duck(medium, f"SELECT count(DISTINCT id) / 28 FROM historico_conversa WHERE {recent}"))
+    times = duck(medium, "distinct_conversations")["data_conversa"].to_pandas()
+    mean = times.between("2025-01-04", "2025-02-01", inclusive="left").sum() / 28
     assert (daily.forecast - daily.actual).abs().mean() < 0.65 * (mean - daily.actual).abs().mean()
 
     blind = conversation_volume_forecast(spark, with_history_before(spark, medium, date(2025, 2, 1)))

@@ -150,7 +150,7 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(found) == Counter((first + hops, hops, first) for hops in range(3001))
 
 
-@pytest.mark.parametrize("segments", [3, 4, 6])
+@pytest.mark.parametrize("segments", [3, 4, 5, 6])
 def test_near_texts_misses_no_pair(spark, segments):
     dice = Random(segments)
     texts = {"a", "abcabcabcabcabcabcabc", "bbcacb", "c" * 300}

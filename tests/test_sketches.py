@@ -4,9 +4,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from dialbook.crosscheck import duckdb_sql
 from dialbook.sketches.users import approx_service_users, approx_usage_flags, flags_from_filter, users_from_sketches
 from dialbook.sketches.values import approx_duration_quantiles, approx_placeholder_values
+from dialbook.sources.tables import open_tables
 from tests.support import duck, rows_of
 
 
@@ -16,25 +16,20 @@ def source(request, samples, odd):
 
 
 def test_users_per_period(spark, source, target):
-    exact = f"""
-        SELECT period, count(*), count(DISTINCT cliente_id)
-        FROM (SELECT cliente_id, unnest([strftime(day, '%Y-%m'), strftime(day, '%Y'), 'all']) AS period
-              FROM ({duckdb_sql("service_conversations")}) WHERE day IS NOT NULL)
-        GROUP BY period
-    """
+    exact = duck(source, "exact_service_users")
     estimates = rows_of(approx_service_users(spark, source, target))
     assert sorted(estimates) == [
         (period, deliveries, pytest.approx(users, rel=0.02, abs=1))
-        for period, deliveries, users in sorted(rows_of(duck(source, exact)))
+        for period, deliveries, users in sorted(rows_of(exact))
     ]
     assert rows_of(users_from_sketches(spark, target)) == estimates
 
 
 def test_no_user_is_missed_by_the_filter(spark, source, target):
-    users = {id for id, _ in rows_of(duck(source, duckdb_sql("usage_counts")))}
+    users = {id for id, _ in rows_of(duck(source, "usage_counts"))}
     result = approx_usage_flags(spark, source, target)
     flags = result.collect()
-    assert rows_of(result.select("id")) == rows_of(duck(source, "SELECT id FROM clientes"))
+    assert rows_of(result.select("id")) == rows_of(open_tables(spark, source)["clientes"].select("id"))
     assert {flag for id, flag in flags if id in users} == {"USOU"}
     others = [flag for id, flag in flags if id not in users]
     assert others.count("N.USOU") >= 0.996 * len(others)
@@ -42,11 +37,7 @@ def test_no_user_is_missed_by_the_filter(spark, source, target):
 
 
 def test_duration_quantiles(spark, source):
-    exact = f"""
-        SELECT topic_id, list(duracao_segundos ORDER BY duracao_segundos)
-        FROM ({duckdb_sql("distinct_conversations")}) WHERE duracao_segundos > 0 GROUP BY topic_id
-    """
-    lengths_of = dict(rows_of(duck(source, exact)).keys())
+    lengths_of = dict(rows_of(duck(source, "sorted_durations")).keys())
     for topic, count, *estimates in approx_duration_quantiles(spark, source).collect():
         lengths = lengths_of.pop(topic)
         assert count == len(lengths)
@@ -58,15 +49,8 @@ def test_duration_quantiles(spark, source):
 
 
 def test_placeholder_values(spark, source):
-    exact = f"""
-        SELECT field, value, count(*), sum(count(*)) OVER (PARTITION BY field)::BIGINT
-        FROM (SELECT telefone, cpf_digits AS cpf, lower(trim(email, ' ')) AS email FROM ({duckdb_sql("people")}))
-        UNPIVOT (value FOR field IN (telefone, cpf, email))
-        WHERE value <> ''
-        GROUP BY field, value
-    """
     reported = {row[:2]: row[2:] for row in approx_placeholder_values(spark, source).collect()}
-    for field, value, count, total in rows_of(duck(source, exact)):
+    for field, value, count, total in rows_of(duck(source, "exact_value_counts")):
         if (field, value) in reported:
             assert count >= 0.001 * total
             assert reported.pop((field, value)) == (total, pytest.approx(count, abs=0.00025 * total))
