@@ -10,7 +10,7 @@ from dialbook.operators.staging import materialize, materialize_counted, target_
 from dialbook.plans.contacts import LIST_COLUMNS, LIST_KEY, contact_list_with_households
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.table import DELETE, KeyedTable
-from dialbook.sources.schemas import CHANGES, HISTORY, HOLDERS
+from dialbook.sources.schemas import ADDRESSES, CHANGES, DEPENDENTS, HISTORY, HOLDERS
 from dialbook.sources.tables import Source, Tables, open_tables
 
 
@@ -49,11 +49,17 @@ def contact_list_incremental(
 
 
 def _narrowed_to(tables: Tables, holders: DataFrame) -> Tables:
-    """The tables with only these holders. If they are few, others' history is dropped at the scan."""
-    history, ids = tables[HISTORY], holders.select(F.col("id").alias("cliente_id"))
-    if fits_broadcast(ids):
-        history = history.join(F.broadcast(ids), "cliente_id", "left_semi")
-    return tables.replacing({HOLDERS: holders, HISTORY: history})
+    """The tables with only these holders. If they are few, all that belongs to others is dropped at the scan."""
+    narrowed = {HOLDERS: holders}
+    for table, column, holder_column in (
+        (HISTORY, "cliente_id", "id"),
+        (DEPENDENTS, "cliente_id", "id"),
+        (ADDRESSES, "id", "endereco_id"),
+    ):
+        wanted = holders.select(F.col(holder_column).alias(column))
+        if fits_broadcast(wanted):
+            narrowed[table] = tables[table].join(F.broadcast(wanted), column, "left_semi")
+    return tables.replacing(narrowed)
 
 
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialbook.files import Location
+from dialbook.operators.skew import broadcast_limit
 from dialbook.sinks.table import no_rows
 
 BATCH = "batch_no"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_BYTES_PER_KEY = 16
 
 
 class Ledger:
@@ -66,16 +68,16 @@ class Ledger:
         return self.read(self.append(rows, batch)).where(F.col(BATCH) == batch).drop(BATCH)
 
     def _spans(self, rows: DataFrame, period: Column) -> list[Row]:
-        """The range of keys in each period that occurs; the calendar bounds this list."""
-        ends = F.min(self.keys[0]).alias("lowest"), F.max(self.keys[0]).alias("highest")
-        return rows.groupBy(period.alias("period")).agg(*ends).collect()
+        """The range of keys and the number of rows in each period; the calendar bounds this list."""
+        key = self.keys[0]
+        return rows.groupBy(period.alias("period")).agg(F.min(key), F.max(key), F.count("*")).collect()
 
     def _without_stored(self, rows: DataFrame, spans: list[Row]) -> DataFrame:
         if not spans:
             return rows
-        periods, lowest, highest = zip(*spans)
+        periods, lowest, highest, sizes = zip(*spans)
         stored = self.read(periods).select(*self.keys).where(F.col(self.keys[0]).between(min(lowest), max(highest)))
-        arrived = rows.distinct()
-        # Going through a semi join lets a small batch be broadcast, so stored keys need no shuffle.
-        repeated = stored.join(arrived.select(*self.keys), self.keys, "left_semi")
-        return arrived.join(repeated, self.keys, "left_anti")
+        if sum(sizes) * len(self.keys) * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
+            # A small batch picks its keys out of the stored ones, so those are scanned but not shuffled.
+            stored = stored.join(F.broadcast(rows.select(*self.keys)), self.keys, "left_semi")
+        return rows.distinct().join(stored, self.keys, "left_anti")

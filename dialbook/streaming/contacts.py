@@ -35,7 +35,8 @@ def stream_holder_contacts(
 
     def apply(changes: DataFrame, batch: int) -> None:
         if not contacts.has_batch(batch):
-            contacts.merge(newer_than_stored(_as_contacts(last_changes(changes), tables, rules), contacts), batch)
+            news = newer_than_stored(last_changes(changes), contacts)
+            contacts.merge(_as_contacts(news, tables, rules), batch)
 
     run_stream(tables[CHANGES], state, pace, apply)
     return contacts.read().where("listed").select("id", *_DETAILS)

@@ -33,10 +33,15 @@ def open_streams(spark: SparkSession, folder: str, pace: Pace, *streamed: str) -
 
 def run_stream(stream: DataFrame, state: Location, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch and its number to ``apply``, which may see its last batch again after a stop."""
+    checkpoint, started = state / "checkpoint", state / "_started"
+    if started.exists() and not checkpoint.exists():
+        # Batches would be numbered from 0 again, and the tables would skip them as already merged.
+        raise FileNotFoundError(f"{checkpoint.path} is gone; start over with a new target")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    query = writer.option("checkpointLocation", (state / "checkpoint").path).start()
+    query = stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint.path)
     try:
+        if not started.exists():
+            started.create_text(query.id)
         query.awaitTermination()
     finally:
         query.stop()

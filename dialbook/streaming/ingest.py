@@ -8,7 +8,8 @@ from dialbook.operators.concurrency import map_concurrently
 from dialbook.operators.joins import join_lookup
 from dialbook.operators.staging import target_or_scratch
 from dialbook.sinks.ledger import Ledger
-from dialbook.sources.schemas import HISTORY, TOPIC_COLUMN, TOPICS
+from dialbook.sinks.table import no_rows
+from dialbook.sources.schemas import HISTORY, SCHEMAS, TOPIC_COLUMN, TOPICS
 from dialbook.streaming.feeds import CATCH_UP, Pace, open_streams, run_stream
 
 _ACCEPTED = "accepted"
@@ -41,9 +42,9 @@ def stream_history_ingest(
         )
         return sound, faulty
 
-    sound_stream, faulty_stream = split(tables[HISTORY])
-    history = Ledger(state / "history", sound_stream.schema, ["id"], "conversation_day")
-    quarantine = Ledger(state / "quarantine", faulty_stream.schema, ["id"], "conversation_month")
+    sound_schema, faulty_schema = (part.schema for part in split(no_rows(spark, SCHEMAS[HISTORY])))
+    history = Ledger(state / "history", sound_schema, ["id"], "conversation_day")
+    quarantine = Ledger(state / "quarantine", faulty_schema, ["id"], "conversation_month")
 
     def store(rows: DataFrame, batch: int) -> None:
         sound, faulty = split(rows)

@@ -5,6 +5,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -138,6 +139,14 @@ def test_a_conversation_keeps_its_first_verdict(spark, tmp_path, target):
     assert spark.read.parquet(f"{target}/history/conversation_day=2024-05-01").first().descricao == "kept"
 
 
+def test_a_stream_refuses_a_target_without_its_checkpoint(spark, tmp_path, target):
+    source = write_tables(tmp_path / "source", **{HISTORY: [conversation(1, 1, 1, NOON)]})
+    stream_conversation_sessions(spark, source, target)
+    moved = copytree(target, tmp_path / "moved", ignore=ignore_patterns("checkpoint"))
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        stream_conversation_sessions(spark, source, str(moved))
+
+
 def test_a_stream_refuses_files_that_lack_a_column(spark, tmp_path, target):
     pq.write_table(pa.table({"id": [1]}), tmp_path / f"{HISTORY}.parquet")
     with pytest.raises(SourceError, match="column cliente_id is missing"):
