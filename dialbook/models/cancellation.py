@@ -36,19 +36,19 @@ def cancellation_risk(spark: SparkSession, source: Source, rules: Rules = DEFAUL
 
 
 def _examples(tables: Tables, rules: Rules) -> DataFrame:
-    """Each holder's ``label`` and ``features``. The many topic features are stored as a sparse map."""
+    """Each holder's ``label`` and ``features``. They are stored, as every fold reads them several times."""
     status = F.col("status_cliente_id")
     holders = with_dependent_count(tables[HOLDERS].where(status.isin(ACTIVE_STATUS, CANCELLED_STATUS)), tables)
     general = feature_array(F.log1p("uses"), F.log1p("other_matters"), *holder_features(F.lit(rules.as_of)))
-    described = holders.join(_conversation_counts(tables, rules), "id", "left").select(
-        "id", (status == CANCELLED_STATUS).alias("label"), general.alias("general"), "topics"
-    )
     slots = F.sequence(F.lit(0), F.lit(_TOPIC_FEATURES - 1))
     by_topic = F.transform(slots, lambda slot: F.coalesce(F.col("topics")[slot], F.lit(0.0)))
-    return materialize(described).select("id", "label", F.concat("general", by_topic).alias("features"))
+    described = holders.join(_conversation_counts(tables, rules), "id", "left")
+    label, features = status == CANCELLED_STATUS, F.concat(general, by_topic)
+    return materialize(described.select("id", label.alias("label"), features.alias("features")))
 
 
 def _conversation_counts(tables: Tables, rules: Rules) -> DataFrame:
+    """Each holder's counts in all, and as a map that has one entry per topic feature at most."""
     slot = F.coalesce(F.pmod("topic_id", F.lit(_TOPIC_FEATURES)).cast("int"), F.lit(0)).alias("slot")
     per_slot = (
         marked_conversations(tables, rules)
