@@ -61,11 +61,12 @@ def approx_usage_flags(
     aggregate and probed by a join, so it never has to fit in one machine's memory.
     """
     tables, folder = open_tables(spark, source), target_or_scratch(spark, target)
+    holders = tables[HOLDERS]
     users, count = materialize_counted(user_ids(tables, rules))
     words = max(count * _FILTER_BITS_PER_USER // 64, _FEWEST_FILTER_WORDS)
     bloom = users.groupBy(_word(words).alias("word")).agg(F.bit_or(_bits()).alias("bits"))
     StoredTable(folder).replace(bloom.withColumn("words", F.lit(words).cast("long")))
-    return flags_from_filter(tables[HOLDERS], folder.path)
+    return flags_from_filter(holders, folder.path)
 
 
 def flags_from_filter(holders: DataFrame, bloom_filter: str) -> DataFrame:
