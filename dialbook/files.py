@@ -41,11 +41,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode("utf-8"))
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. An existing file is never replaced."""
         draft = Location(self.spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft._path, self._path):

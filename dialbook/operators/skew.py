@@ -49,7 +49,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     spark, size = rows.sparkSession, input_bytes(rows)
     if size <= max(broadcast_limit(spark), 0):
         return {}
-    tasks = _shuffle_tasks(spark)
+    tasks = shuffle_tasks(spark)
     fraction = min(1.0, max(tasks * _SAMPLE_BYTES_PER_TASK / size, _SMALLEST_FRACTION))
     counts = (
         rows.select(*keys)
@@ -68,6 +68,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with in this session."""
     adaptive_start = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive_start or spark.conf.get("spark.sql.shuffle.partitions"))
