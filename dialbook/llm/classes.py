@@ -28,7 +28,7 @@ def labelled_sample(labels: DataFrame, id_column: str, label: str, most: int) ->
 
 @dataclass(frozen=True)
 class ClassModel:
-    """For each of the classes ``names``, the log-probability of every feature bucket."""
+    """Log-probabilities with a row per feature bucket and a column per class. Bucket 0 stands for no feature."""
 
     names: list[str]
     log_likelihoods: np.ndarray
@@ -48,7 +48,7 @@ class ClassModel:
             cells = totals.select(number.cast("short").alias("class"), F.col("bucket").cast("int"), "n").toArrow()
         counts = np.zeros((len(names), 1 << BUCKET_BITS), np.float32)
         counts[cells["class"].to_numpy(), cells["bucket"].to_numpy()] = cells["n"].to_numpy()
-        return cls(names, _smoothed(counts) if names else counts)
+        return cls(names, _smoothed(counts) if names else counts.T)
 
 
 def _count(batches: Batches, buckets_of: Callable[[list[bytes]], np.ndarray]) -> Batches:
@@ -64,11 +64,13 @@ def _count(batches: Batches, buckets_of: Callable[[list[bytes]], np.ndarray]) ->
             for part in slices(texts):
                 counts[label] += np.bincount(buckets_of(texts[part].to_pylist()), minlength=1 << BUCKET_BITS)
     for label, of_label in counts.items():
-        met = np.flatnonzero(of_label)
+        met = np.flatnonzero(of_label[1:]) + 1
         yield pa.record_batch({"label": pa.repeat(label, len(met)), "bucket": met, "n": of_label[met]})
 
 
 def _smoothed(counts: np.ndarray) -> np.ndarray:
     """Each class's shares, mixed with the mean of all classes so that a feature that none has seen favours none."""
     shares = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(0.98 * shares + 0.01 * shares.mean(axis=0) + 0.01 / counts.shape[1])
+    logs = np.log(0.98 * shares + 0.01 * shares.mean(axis=0) + 0.01 / counts.shape[1])
+    logs[:, 0] = 0
+    return np.ascontiguousarray(logs.T)

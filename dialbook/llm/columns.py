@@ -1,6 +1,6 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,3 +50,10 @@ def whole_row(rows: DataFrame) -> Column:
 def row_digest(row: Column) -> Column:
     """A number that orders different rows repeatably, whatever the types of their columns."""
     return F.xxhash64(row.cast("string"))
+
+
+def unwrapped(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns of the ``whole_row`` in column ``row``, with ``added`` ones replacing any of the same name."""
+    name = spare_name(rows.select("row.*"), "_added")
+    both = rows.select("row.*", F.struct(*(value.alias(field) for field, value in added.items())).alias(name))
+    return both.withColumns({field: F.col(name)[field] for field in added}).drop(name)

@@ -5,6 +5,8 @@ Expectation-maximisation finds the proportions that explain a document best, and
 document's set only if it raises the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, 2014).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
@@ -19,8 +21,6 @@ UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
-# The bucket of n-grams that do not lie within one word and its two borders.
-_NO_GRAM = 1 << BUCKET_BITS
 
 _MOST_ITERATIONS = 50
 _SETTLED = 2e-3
@@ -76,7 +76,7 @@ def identify(texts: list[bytes], model: ClassModel, penalty: float) -> tuple[lis
     return names, scores, mixtures
 
 
-def estimate_proportions(likelihoods: np.ndarray, sizes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_proportions(likelihoods: np.ndarray, sizes: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
     """Expectation-maximisation for all texts at once: their proportions and log-likelihoods.
 
     ``likelihoods`` has a row per language and a column per word, and ``sizes`` gives each text's number of words.
@@ -121,32 +121,22 @@ def _select_languages(likelihoods: np.ndarray, sizes: np.ndarray, alone: np.ndar
 
 def _word_likelihoods(words: Words, model: ClassModel) -> np.ndarray:
     """Each word's likelihood in each language, relative to its likeliest one."""
-    grams = _grams(words.codes)
-    sums = np.stack(
-        [
-            np.add.reduceat(np.append(of_language, np.float32(0)).take(grams).sum(axis=0), words.starts)
-            for of_language in model.log_likelihoods
-        ]
-    )
+    of_characters = sum(model.log_likelihoods.take(buckets, axis=0) for buckets in _grams(words.codes))
+    sums = np.ascontiguousarray(np.add.reduceat(of_characters, words.starts).T)
     # Each character ends an n-gram of every length, so its evidence is counted that many times over.
     return np.exp(np.maximum((sums - sums.max(axis=0)) / _LONGEST_GRAM, -30))
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """The bucket of the n-gram that ends at each character, with one row for each length."""
+def _grams(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length, the bucket of the n-gram that ends at each character; 0 if it reaches into another word."""
     inside = codes != 0
-    buckets = np.empty((_LONGEST_GRAM, len(codes)), np.intp)
     hashes, valid = (codes + 1) * _GRAM_MULTIPLIER, inside
-    for earlier in range(_LONGEST_GRAM):
-        buckets[earlier] = np.where(valid, hashes >> (32 - BUCKET_BITS), _NO_GRAM)
-        hashes = (np.roll(hashes ^ (hashes >> 15), 1) + codes) * _GRAM_MULTIPLIER
-        if earlier == 0:
-            valid = inside | np.roll(inside, 1)
-        else:
-            valid = np.roll(valid & inside, 1)
-    return buckets
+    for length in range(1, _LONGEST_GRAM + 1):
+        if length > 1:
+            hashes = (np.roll(hashes ^ (hashes >> 15), 1) + codes) * _GRAM_MULTIPLIER
+            valid = inside | np.roll(inside, 1) if length == 2 else np.roll(valid & inside, 1)
+        yield (hashes >> (32 - BUCKET_BITS)) * valid
 
 
 def _training_grams(texts: list[bytes]) -> np.ndarray:
-    grams = _grams(Words.of(texts, LETTERS).codes)
-    return grams[grams != _NO_GRAM]
+    return np.concatenate(list(_grams(Words.of(texts, LETTERS).codes)))

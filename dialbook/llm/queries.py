@@ -7,15 +7,29 @@ Each report has one row per document. Where a model is learned, a fold of the id
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.llm.byte_bpe import ByteBpe
+from dialbook.llm.classes import ClassModel
 from dialbook.llm.columns import in_fold
+from dialbook.llm.encoding import encode_documents, token_count
 from dialbook.llm.language import fit_languages, with_languages
+from dialbook.llm.mixing import fit_domains, fit_mixture, with_domains, with_rates
+from dialbook.llm.quality import language_profiles, with_quality
 from dialbook.llm.sharding import rendezvous_shard, with_shards
 from dialbook.llm.simhash import near_duplicate_groups
 from dialbook.llm.tasks import text_bytes
+from dialbook.llm.token_counts import with_token_counts
+from dialbook.llm.toxicity import fit_toxicity, with_toxicity
+from dialbook.operators.staging import materialize
 from dialbook.sources.tables import table_path
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+CONTEXT_TOKENS = 1024
+
+# The training mix: good text by language, and a little of the rest. It takes this share of the tokens, none twice.
+LOW_QUALITY = "low quality"
+DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.19, "fr": 0.19, "es": 0.12, LOW_QUALITY: 0.02}
+MIX_SETTINGS = {"token_share": 0.6, "highest_rate": 1.0}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,11 +43,42 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return with_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "languages")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, learned from the labels of two thirds of the documents."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold("doc_id", 3, 1)
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    return with_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over three-word shingles, and its group of documents linked within two bits."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, most_bits=2)
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's repetition counts, its distances from its language's profile, and whether it is kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return with_quality(documents, language_profiles(documents)).drop("text", "lang")
+
+
+def encoding_digests(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The SHA-256 of each document's token ids and of the text that they decode to, to audit an encoded corpus."""
+    encoded = encode_documents(read_table(spark, folder, "documents"), ByteBpe.load(tokenizer), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        token_count(F.col("token_ids")).alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "shared_bytes",
+    )
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is longer than the model's context."""
+    counted = with_token_counts(read_table(spark, folder, "documents"), ByteBpe.load(tokenizer))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
 def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place among 40 equal shards, and the shard that it would have among 41."""
     records = read_table(spark, folder, "documents").select(
@@ -44,3 +89,20 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
     grown = rendezvous_shard(F.col("doc_id"), [1] * (SHARDS + 1))
     return with_shards(records, "doc_id", [1] * SHARDS).withColumn("grown_shard", grown)
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's domain posteriors, its rate in the training mix, and how many copies of it are drawn."""
+    documents = read_table(spark, folder, "documents")
+    model = fit_labelled_domains(documents, read_table(spark, folder, "labels"))
+    classified = materialize(with_domains(documents.select("doc_id", "source", "text"), model).drop("text"))
+    rated = with_rates(classified, fit_mixture(classified, model.names, DOMAIN_WEIGHTS, **MIX_SETTINGS))
+    return rated.withColumn("posteriors", F.map_from_arrays(F.lit(model.names).cast("array<string>"), "posteriors"))
+
+
+def fit_labelled_domains(documents: DataFrame, labels: DataFrame) -> ClassModel:
+    """The classifier of the training mix. A labelled document's domain is its language, unless it is of low quality."""
+    judged = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    languages = documents.groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") > 0, F.col("lang"))
+    return fit_domains(documents, judged.join(languages, "doc_id").withColumn("domain", domain))

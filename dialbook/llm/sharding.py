@@ -10,7 +10,7 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.llm.columns import let, row_digest, spare_name, whole_row
+from dialbook.llm.columns import let, row_digest, unwrapped, whole_row
 from dialbook.operators.staging import materialize, materialized
 
 # A draw uses this many bits of the hash, which a double holds exactly along with a half.
@@ -62,10 +62,8 @@ def with_shards(rows: DataFrame, key: str, weights: Sequence[float]) -> DataFram
     before = F.sum("size").over(Window.partitionBy("shard").orderBy("range")) - F.col("size")
     shifts = ranges.select("shard", "range", (before - F.col("first")).alias("shift"))
 
-    name = spare_name(rows, "_place")
-    place = F.struct("shard", (F.col("serial") + F.col("shift")).alias("slot")).alias(name)
-    numbered = ranged.join(F.broadcast(shifts), ["shard", "range"]).select("row.*", place)
-    return numbered.withColumns({field: F.col(name)[field] for field in ("shard", "slot")}).drop(name)
+    numbered = ranged.join(F.broadcast(shifts), ["shard", "range"])
+    return unwrapped(numbered, {"shard": F.col("shard"), "slot": F.col("serial") + F.col("shift")})
 
 
 def write_shards(rows: DataFrame, key: str, weights: Sequence[float], target: str) -> None:
