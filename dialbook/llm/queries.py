@@ -11,6 +11,7 @@ from dialbook.llm.byte_bpe import ByteBpe
 from dialbook.llm.classes import ClassModel
 from dialbook.llm.columns import in_fold
 from dialbook.llm.encoding import encode_documents, token_count
+from dialbook.llm.katz import fit_and_score
 from dialbook.llm.language import fit_languages, with_languages
 from dialbook.llm.mixing import fit_domains, fit_mixture, with_domains, with_rates
 from dialbook.llm.quality import language_profiles, with_quality
@@ -73,6 +74,13 @@ def encoding_digests(spark: SparkSession, folder: str, tokenizer: str | None = N
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a Katz backoff model of nine tenths of the documents."""
+    model, scores = fit_and_score(read_table(spark, folder, "documents"), ~in_fold("doc_id", 10, 0))
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it is longer than the model's context."""
     counted = with_token_counts(read_table(spark, folder, "documents"), ByteBpe.load(tokenizer))
