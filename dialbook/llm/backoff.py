@@ -18,6 +18,8 @@ from dialbook.llm.words import MULTIPLIER, scrambled
 # Counts above this are reliable and stay as they are.
 MOST_DISCOUNTED = 5
 
+SUMS = ("total", "spared", "shorter")
+
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, by which it is found within a shard."""
@@ -73,24 +75,23 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class OrderCounts:
-    """A shard's n-grams of one order that keep a count, and its share of the sums of all their ``contexts``.
+    """A shard's n-grams of one order that keep a count, and all their ``contexts`` with a row of ``sums`` each.
 
-    The rows of ``sums`` are the contexts' total count, the count spared for backing off, and the discounted count
-    that the kept words have after the shorter context. ``divided`` marks contexts that other shards have too, and
-    ``needed`` those with a kept n-gram here.
+    ``sums`` is indexed by key and has this shard's share of the ``SUMS``: the context's total count, the count
+    spared for backing off, and the discounted count that the kept words have after the shorter context, whose key
+    is ``suffix``. ``pieces`` is the number of shards that share the context, and ``needed`` says whether any of its
+    n-grams is kept here.
     """
 
     grams: np.ndarray
     counts: np.ndarray
     contexts: np.ndarray
-    sums: np.ndarray
-    divided: np.ndarray
-    needed: np.ndarray
+    sums: pd.DataFrame
 
 
 def counts_by_order(shard: list[np.ndarray], smoothing: Smoothing) -> Iterator[OrderCounts]:
-    """Orders 2 and up, from a shard's longest n-grams with their counts, unigram counts and ``divided`` marks."""
-    *words, counts, word_counts, divided = shard
+    """Orders 2 and up, from a shard's longest n-grams with their counts, unigram counts and numbers of pieces."""
+    *words, counts, word_counts, pieces = shard
     longest, shorter = np.array(words), smoothing.unigram_probability(word_counts)
     for order in range(2, len(longest) + 1):
         numbers, places = distinct(longest[-order:]) if order < len(longest) else [np.arange(len(counts))] * 2
@@ -98,34 +99,40 @@ def counts_by_order(shard: list[np.ndarray], smoothing: Smoothing) -> Iterator[O
         discounted = smoothing.discounted(seen, order)
         kept = discounted > 0
         context, first = distinct(grams[:-1])
-        sums = np.array([np.bincount(context, part) for part in (seen, seen - discounted, shorter[places] * kept)])
-        marks = divided[places[first]] == 1, np.bincount(context, kept) > 0
-        yield OrderCounts(grams.compress(kept, axis=1), seen[kept], grams[:-1].take(first, axis=1), sums, *marks)
+        contexts = grams[:-1].take(first, axis=1)
+        shares = zip(SUMS, (seen, seen - discounted, shorter[places] * kept))
+        sums = {
+            **{name: np.bincount(context, share) for name, share in shares},
+            "suffix": gram_keys(contexts[1:]),
+            "pieces": pieces[places[first]],
+            "needed": np.bincount(context, kept) > 0,
+        }
+        yield OrderCounts(grams.compress(kept, axis=1), seen[kept], contexts, pd.DataFrame(sums, gram_keys(contexts)))
         shorter = discounted[numbers]
 
 
-def model_tables(shard: list[np.ndarray], smoothing: Smoothing, whole_sums: pd.DataFrame) -> Iterator[list[np.ndarray]]:
-    """The columns that a shard stores for each order. ``whole_sums`` has the sums of divided contexts by their key.
+def model_tables(shard: list[np.ndarray], smoothing: Smoothing, divided: pd.DataFrame) -> Iterator[list[np.ndarray]]:
+    """The columns that a shard stores for each order. ``divided`` has the whole sums of contexts that shards share.
 
-    Order 1 has the words predicted here and their counts. The others have the kept n-grams and their counts, and
-    then the contexts with their totals and the bits of the logarithms of their backoff weights.
+    Order 1 has the words predicted here and their counts. The others have the kept n-grams and their counts, the
+    keys of contexts besides theirs, and for all contexts the total and the bits of the backoff weight's logarithm.
     """
     predicted, places = np.unique(shard[-4], return_index=True)
     yield [predicted, shard[-2][places]]
 
-    shorter_totals = None
-    for counted in counts_by_order(shard, smoothing):
-        contexts, sums = (rows.compress(counted.needed, axis=1) for rows in (counted.contexts, counted.sums))
-        keys, divided = gram_keys(contexts), counted.divided[counted.needed]
-        sums[:, divided] = whole_sums.loc[keys[divided]].to_numpy().T
-        total, spared, shorter = sums
+    totals = None
+    for order, counted in enumerate(counts_by_order(shard, smoothing), 2):
+        own, shared = counted.sums[counted.sums["pieces"] == 1], divided[divided["order"] == order]
+        used = pd.unique(gram_keys(counted.grams[:-1]))
+        others = np.setdiff1d(shared.index, used, assume_unique=True)
+        rows = own.index.append(shared.index).get_indexer(np.append(used, others))
+        total, spared, shorter, suffix = (np.append(own[name], shared[name])[rows] for name in (*SUMS, "suffix"))
         # A context that spares nothing would rule out all other words, so it is given one more count to spare.
         total, spared = total + (spared == 0), spared + (spared == 0)
-        if shorter_totals is not None:
-            shorter = shorter / shorter_totals.loc[gram_keys(contexts[1:])].to_numpy()
-        weights = np.log10(spared / total / (1 - shorter))
-        yield [*counted.grams, counted.counts, *contexts, total, weights.view(np.int64)]
-        shorter_totals = pd.Series(total, keys)
+        taken = shorter if totals is None else shorter / totals.loc[suffix].to_numpy()
+        weights = np.log10(spared / total / (1 - taken))
+        yield [*counted.grams, counted.counts, others, total, weights.view(np.int64)]
+        totals = pd.Series(total, np.append(used, others))
 
 
 class ShardModel:
@@ -135,13 +142,11 @@ class ShardModel:
         (words, word_counts), *longer = tables
         unigrams = pd.Series(smoothing.unigram_probability(word_counts), words)
         self._lifts, self._weights = {}, {}
-        for order, columns in enumerate(longer, 2):
-            grams, counts = np.array(columns[:order]), columns[order]
-            contexts = pd.Index(gram_keys(np.array(columns[order + 1 : -2])))
-            totals = columns[-2][contexts.get_indexer(gram_keys(grams[:-1]))]
-            ratios = smoothing.discounted(counts, order) / totals / unigrams.reindex(grams[-1]).to_numpy()
-            self._lifts[order] = pd.Series(np.log10(ratios), gram_keys(grams))
-            self._weights[order] = pd.Series(columns[-1].view(np.float64), contexts)
+        for order, (*grams, counts, others, totals, weights) in enumerate(longer, 2):
+            context, used = pd.factorize(gram_keys(np.array(grams[:-1])))
+            ratios = smoothing.discounted(counts, order) / totals[context] / unigrams.reindex(grams[-1]).to_numpy()
+            self._lifts[order] = pd.Series(np.log10(ratios), gram_keys(np.array(grams)))
+            self._weights[order] = pd.Series(weights.view(np.float64), np.append(used, others))
 
     def lifts(self, grams: np.ndarray) -> np.ndarray:
         """The stored value of each n-gram, or else its context's weight plus the value of its shorter form."""

@@ -4,13 +4,16 @@ As rows of their own, n-grams would take five times the space of the text that t
 """
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+# Blocks travel between a batch of documents and a shard of a table.
+BLOCK_ROWS = "batch long, shard long, block binary"
+
 _HEADER = struct.Struct("<qB")
 
 
@@ -51,11 +54,7 @@ def places_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-# Blocks travel between a batch of documents and a shard of a table.
-BLOCK_ROWS = "batch long, shard long, block binary"
-
-
-def block_rows(rows: Iterator[tuple[int, int, bytes]]) -> pa.RecordBatch:
+def block_rows(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
     schema = pa.schema({"batch": pa.int64(), "shard": pa.int64(), "block": pa.binary()})
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 

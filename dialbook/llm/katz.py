@@ -3,7 +3,8 @@
 N-grams are sharded by the word before the predicted one, which every order above the first shares, so a token's
 whole chain of backoffs is in one shard (after Brants et al., 2007). A frequent word is divided over several shards
 by the word that follows it, and only the sums of such contexts are exchanged between shards. To score, batches of
-documents send their n-grams to the shards and get one partial sum per document back. Nothing is broadcast.
+documents send their n-grams to the shards and get one partial sum per document back.
+No part of the model is broadcast.
 """
 
 import json
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dialbook.files import Location
 from dialbook.llm import backoff
-from dialbook.llm.backoff import MOST_DISCOUNTED, ShardModel, Smoothing
+from dialbook.llm.backoff import MOST_DISCOUNTED, SUMS, OrderCounts, ShardModel, Smoothing
 from dialbook.llm.blocks import BLOCK_ROWS, block_rows, pack, places_by_shard, unpack_each
 from dialbook.llm.tasks import Batches, map_batches
 from dialbook.llm.vocabulary import BEGIN, UNKNOWN, NumberedBatch, Vocabulary, word_batches
@@ -30,7 +31,6 @@ from dialbook.operators.staging import materialize, materialized
 # Partial sums travel as whole multiples of this, so that their total does not depend on the order of arrival.
 _SCORE_UNIT = 2.0**-28
 _TABLE_ROWS = "shard long, order int, block binary"
-_SUMS = ["total", "spared", "shorter"]
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -102,9 +102,10 @@ def fit_and_score(
         with materialized(word_batches(documents, id_column, text, training)) as batches:
             words = Vocabulary.count(batches, settings.tokens_per_shard)
             corpus = words.number(batches)
-        with materialized(_count_grams(corpus, _Router.of(settings, words))) as counts:
+        router = _Router.of(settings, words)
+        with materialized(_count_grams(corpus, router)) as counts:
             smoothing = _estimate_discounts(counts, words, settings)
-            model = KatzModel(settings, words, smoothing, materialize(_weigh(counts, smoothing)))
+            model = KatzModel(settings, words, smoothing, materialize(_weigh(counts, smoothing, router)))
         return model, _scores(corpus, model).withColumnRenamed("id", id_column)
 
 
@@ -128,12 +129,29 @@ class _Router:
             words.insert(0, batch.shifted(words[0], BEGIN))
         return np.array(words)
 
-    def shard_numbers(self, batch: NumberedBatch) -> np.ndarray:
-        """After an unknown word only the unigram applies, so such a token gets the number after the last shard."""
-        hashes = (scrambled(batch.numbers.view(np.uint64)) >> 2).view(np.int64)[batch.tokens]
-        pieces = 1 + batch.shifted(batch.counts[batch.tokens], self.training_texts) // self.tokens_per_piece
-        shards = (batch.shifted(hashes, 0) + hashes % pieces) % self.shards
-        return np.where(batch.shifted(batch.numbers[batch.tokens], BEGIN) == UNKNOWN, self.shards, shards)
+    def pieces(self, batch: NumberedBatch) -> np.ndarray:
+        """Over how many shards the word before each token is divided."""
+        return 1 + batch.shifted(batch.counts[batch.tokens], self.training_texts) // self.tokens_per_piece
+
+    def shard_of(self, word: np.ndarray, neighbour: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """A word's pieces lie in consecutive shards, and its neighbour picks one."""
+        first, pick = ((scrambled(numbers.view(np.uint64)) >> 2).view(np.int64) for numbers in (word, neighbour))
+        return (first + pick % pieces) % self.shards
+
+    def questions(self, batch: NumberedBatch) -> tuple[np.ndarray, ...]:
+        """What a batch asks of the model, in document order: the shard, document, n-gram and whether it is relative.
+
+        After an unknown word only the unigram applies, so nothing is asked. The weight of a long context that ends in
+        a divided word is not in every piece. Such a token asks its own piece for its lift relative to a word that
+        never follows, and asks for that word's lift in the piece that the context's previous word picks.
+        """
+        grams, pieces = self.grams(batch), self.pieces(batch)
+        twice = (pieces > 1) & (self.order > 2)
+        token = np.repeat(np.arange(len(pieces)), np.where(grams[-2] == UNKNOWN, 0, 1 + twice))
+        grams, second = grams.take(token, axis=1), np.diff(token, prepend=-1) == 0
+        grams[-1, second] = BEGIN
+        shards = self.shard_of(grams[-2], np.where(second, grams[-3:][0], grams[-1]), pieces[token])
+        return shards, batch.owners()[token], grams, twice[token] & ~second
 
 
 def _count_grams(corpus: DataFrame, router: _Router) -> DataFrame:
@@ -141,24 +159,23 @@ def _count_grams(corpus: DataFrame, router: _Router) -> DataFrame:
 
     def dealt(batch: NumberedBatch) -> Iterator[tuple[int, int, bytes]]:
         trained = np.flatnonzero(np.repeat(batch.training, batch.lengths))
-        grams, word_counts = router.grams(batch), batch.counts[batch.tokens]
-        divided = batch.shifted(word_counts, router.training_texts) >= router.tokens_per_piece
+        grams, word_counts, pieces = router.grams(batch), batch.counts[batch.tokens], router.pieces(batch)
         numbers, places = backoff.distinct(grams.take(trained, axis=1))
         order = _by_last_words(grams.take(trained[places], axis=1))
         counts, places = np.bincount(numbers)[order], trained[places[order]]
-        for shard, own in places_by_shard(router.shard_numbers(batch)[places]):
+        for shard, own in places_by_shard(router.shard_of(*grams[-2:], pieces)[places]):
             at = places[own]
-            yield batch.batch, shard, pack([*grams[:, at], counts[own], word_counts[at], divided[at]])
+            yield batch.batch, shard, pack([*grams[:, at], counts[own], word_counts[at], pieces[at]])
 
     def total(blocks: pa.Table) -> pa.Table:
-        *words, counts, word_counts, divided = map(np.concatenate, zip(*unpack_each(blocks["block"])))
+        *words, counts, word_counts, pieces = map(np.concatenate, zip(*unpack_each(blocks["block"])))
         numbers, places = backoff.distinct(np.array(words))
         grams = np.array([position[places] for position in words])
         order = _by_last_words(grams)
         grams, counts, places = grams.take(order, axis=1), np.bincount(numbers, counts)[order], places[order]
         shorter = (np.bincount(backoff.distinct(grams[-length:])[0], counts) for length in range(2, router.order))
         having = [backoff.count_of_counts(of_order) for of_order in (*shorter, counts)]
-        block = pack([*grams, counts, word_counts[places], divided[places]])
+        block = pack([*grams, counts, word_counts[places], pieces[places]])
         return pa.table({"shard": blocks["shard"][:1], "having": [np.concatenate(having)], "block": [block]})
 
     blocks = map_batches(corpus, lambda rows: map(block_rows, map(dealt, NumberedBatch.each(rows))), BLOCK_ROWS)
@@ -176,27 +193,44 @@ def _estimate_discounts(counts: DataFrame, words: Vocabulary, settings: KatzSett
     return Smoothing(given_away, settings.fewest_long, total, (spared or 1) / total / (words.size + 1))
 
 
-def _weigh(counts: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """The model's tables. The shards that divide a context first add up its sums."""
+def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFrame:
+    """The model's tables. The sums of a divided context are first added up, and sent where they will be asked for."""
+
+    def shares(shard: int, counted: OrderCounts) -> pa.RecordBatch:
+        divided = counted.sums["pieces"].to_numpy() > 1
+        sums, contexts = counted.sums[divided], counted.contexts.compress(divided, axis=1)
+        # A word's own weight is at home in all its pieces, and a longer context's in one of them.
+        pieces, single = sums["pieces"].to_numpy(), np.ones(len(sums), np.int64)
+        choice, homes = (single, pieces) if len(contexts) == 1 else (pieces, single)
+        address = {
+            "shard": single * shard,
+            "order": single * len(counted.grams),
+            "suffix": sums["suffix"].to_numpy(),
+            "home": router.shard_of(contexts[-1], contexts[-2:][0], choice),
+            "homes": homes,
+        }
+        if_needed = {name: pa.array(values, mask=~sums["needed"].to_numpy()) for name, values in address.items()}
+        return pa.record_batch({"key": sums.index, **{name: sums[name] for name in SUMS}, **if_needed})
 
-    def shares(stored: Batches) -> Batches:
+    def share(stored: Batches) -> Batches:
         for rows in stored:
             for shard, columns in zip(rows["shard"].to_pylist(), unpack_each(rows["block"])):
-                for counted in backoff.counts_by_order(columns, smoothing):
-                    keys, needed = backoff.gram_keys(counted.contexts)[counted.divided], counted.needed[counted.divided]
-                    askers = pa.array(np.full(len(keys), shard), mask=~needed)
-                    yield pa.record_batch([keys, askers, *counted.sums[:, counted.divided]], ["key", "shard", *_SUMS])
-
-    def tables(stored: pa.Table, whole: pa.Table) -> pa.Table:
-        whole_sums = whole.to_pandas().set_index("key")[_SUMS]
-        blocks = list(map(pack, backoff.model_tables(next(unpack_each(stored["block"])), smoothing, whole_sums)))
-        orders = np.arange(1, len(blocks) + 1, dtype=np.int32)
-        return pa.table({"shard": pa.repeat(stored["shard"][0], len(blocks)), "order": orders, "block": blocks})
-
-    parts = map_batches(counts, shares, "key long, shard long, total double, spared double, shorter double")
-    sums = (F.sum(name).alias(name) for name in _SUMS)
-    summed = parts.groupBy("key").agg(F.collect_list("shard").alias("shard"), *sums)
-    delivered = summed.withColumn("shard", F.explode("shard"))
+                yield from (shares(shard, counted) for counted in backoff.counts_by_order(columns, smoothing))
+
+    def tables(key: tuple, stored: pa.Table, divided: pa.Table) -> pa.Table:
+        shard = next(unpack_each(stored["block"]), np.empty((router.order + 3, 0), np.int64))
+        blocks = list(map(pack, backoff.model_tables(shard, smoothing, divided.to_pandas().set_index("key"))))
+        orders = np.arange(1, router.order + 1, dtype=np.int32)
+        return pa.table({"shard": pa.repeat(key[0], router.order), "order": orders, "block": blocks})
+
+    schema = "key long, total double, spared double, shorter double, shard long, order long, suffix long, home long"
+    summed = map_batches(counts, share, f"{schema}, homes long").groupBy("key").agg(
+        *(F.sum(name).alias(name) for name in SUMS),
+        *(F.max(name).alias(name) for name in ("order", "suffix", "home", "homes")),
+        F.collect_list("shard").alias("needing"),
+    )
+    homes = F.transform(F.sequence("home", F.col("home") + F.col("homes") - 1), lambda home: home % router.shards)
+    delivered = summed.select("key", "order", "suffix", *SUMS, F.explode(F.array_union("needing", homes)).alias("shard"))
     return counts.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(tables, _TABLE_ROWS)
 
 
@@ -233,24 +267,28 @@ def _lifts(corpus: DataFrame, model: KatzModel) -> DataFrame:
     router, smoothing = _Router.of(model.settings, model.vocabulary), model.smoothing
 
     def loads(batch: NumberedBatch) -> pa.RecordBatch:
-        shards, tokens = np.unique(router.shard_numbers(batch), return_counts=True)
+        shards, tokens = np.unique(router.questions(batch)[0], return_counts=True)
         return pa.record_batch({"shard": shards, "load": tokens})
 
     def asked(batch: NumberedBatch) -> Iterator[tuple[int, int, bytes]]:
-        grams, owners = router.grams(batch), batch.owners()
-        for shard, at in places_by_shard(router.shard_numbers(batch)):
-            if shard < router.shards:
-                yield batch.batch, shard, pack([np.diff(owners[at], prepend=0), *grams[:, at]])
+        shards, owners, grams, relative = router.questions(batch)
+        for shard, at in places_by_shard(shards):
+            yield batch.batch, shard, pack([np.diff(owners[at], prepend=0), relative[at], *grams[:, at]])
+
+    def partial_sums(shard: ShardModel, gaps: np.ndarray, relative: np.ndarray, *words: np.ndarray) -> bytes:
+        lifts, never_seen = shard.lifts(np.array(words)), np.array(words).compress(relative, axis=1)
+        never_seen[-1] = BEGIN
+        lifts[relative == 1] -= shard.lifts(never_seen)
+        starts = np.append(0, np.flatnonzero(gaps[1:]) + 1)
+        sums = np.rint(np.add.reduceat(lifts, starts) / _SCORE_UNIT)
+        return pack([gaps[starts], sums < 0, np.abs(sums)])
 
     def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
-        answers = []
-        if len(tables):
-            shard = ShardModel(list(unpack_each(tables.sort_by("order")["block"])), smoothing)
-            for batch, (gaps, *words) in zip(questions["batch"].to_pylist(), unpack_each(questions["block"])):
-                starts = np.append(0, np.flatnonzero(gaps[1:]) + 1)
-                sums = np.rint(np.add.reduceat(shard.lifts(np.array(words)), starts) / _SCORE_UNIT)
-                answers.append((batch, None, pack([gaps[starts], sums < 0, np.abs(sums)])))
-        return pa.table(block_rows(answers))
+        if not len(tables):
+            return pa.table(block_rows([]))
+        shard = ShardModel(list(unpack_each(tables.sort_by("order")["block"])), smoothing)
+        blocks = zip(questions["batch"].to_pylist(), unpack_each(questions["block"]))
+        return pa.table(block_rows((batch, None, partial_sums(shard, *columns)) for batch, columns in blocks))
 
     def add_up(answers: pa.Table) -> pa.Table:
         parts = [(gaps.cumsum(), np.where(minus, -size, size)) for gaps, minus, size in unpack_each(answers["block"])]
