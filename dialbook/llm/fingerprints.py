@@ -11,7 +11,7 @@ A table is held as the array of its non-empty cells, so that a large one costs n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.llm.columns import SPACES, let, whole_text, with_fields
+from dialbook.llm.columns import SPACES, let, unwrapped, whole_row, whole_text
 
 # A digest has one cell in each of three sections. The stored width resolves up to about 15 differing paragraphs.
 SECTIONS = 3
@@ -21,6 +21,7 @@ _GROWTH = 16
 _MOST_PEELINGS = 24
 
 _CELLS = "array<struct<cell: long, count: long, digest: long, checksum: long>>"
+_ATTEMPT = "struct<difference: struct<removed: array<long>, added: array<long>, complete: boolean>, width: long>"
 _FOUND = "array<struct<digest: long, count: long>>"
 
 
@@ -32,7 +33,7 @@ def paragraph_digests(text: Column) -> Column:
 
 def sketch(digests: Column, width: Column | int = SECTION_WIDTH) -> Column:
     """The table of a set of digests, with ``width`` cells in each section."""
-    return _combined(F.flatten(F.transform(digests, lambda digest: _entries(digest, F.lit(1), width))))
+    return _combined(_scattered(digests, width))
 
 
 def fingerprint(table: Column) -> Column:
@@ -88,20 +89,26 @@ def compare(old: Column, new: Column) -> Column:
     """
 
     def attempt(difference: Column, width: Column) -> Column:
-        return F.struct(difference.alias("difference"), width.cast("long").alias("width"))
+        return F.struct(difference.alias("difference"), width.alias("width"))
 
-    def retried(last: Column, width: Column) -> Column:
-        larger = peel_difference(sketch(old["digests"], width), sketch(new["digests"], width), width)
-        return F.when(last["difference"]["complete"], last).otherwise(attempt(larger, width))
+    def tried(last: Column, width: Column) -> Column:
+        def table(each: Column) -> Column:
+            return F.when(width == SECTION_WIDTH, each["table"]).otherwise(_scattered(each["digests"], width))
+
+        done = last["difference"]["complete"]
+        return F.when(done, last).otherwise(attempt(peel_difference(table(old), table(new), width), width))
 
     def summary(last: Column) -> Column:
         removed, added, size = last["difference"]["removed"], last["difference"]["added"], F.size(old["digests"])
-        likeness = F.coalesce(F.try_divide(size - F.size(removed), size + F.size(added)), F.lit(1.0))
-        cells = last["width"] * SECTIONS
-        return F.struct(removed.alias("removed"), added.alias("added"), likeness.alias("likeness"), cells.alias("cells"))
+        return F.struct(
+            removed.alias("removed"),
+            added.alias("added"),
+            F.coalesce(F.try_divide(size - F.size(removed), size + F.size(added)), F.lit(1.0)).alias("likeness"),
+            (last["width"] * SECTIONS).alias("cells"),
+        )
 
-    widths = F.array(*(F.lit(SECTION_WIDTH * _GROWTH**times).cast("long") for times in range(1, 15)))
-    return F.aggregate(widths, attempt(peel_difference(old["table"], new["table"]), F.lit(SECTION_WIDTH)), retried, summary)
+    widths = F.array(*(F.lit(SECTION_WIDTH * _GROWTH**times).cast("long") for times in range(15)))
+    return F.aggregate(widths, F.lit(None).cast(_ATTEMPT), tried, summary)
 
 
 def with_fingerprints(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -115,8 +122,10 @@ def with_fingerprints(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def with_changes(versions: DataFrame, old: str, new: str) -> DataFrame:
     """Add the fields of ``compare`` for two text columns; a null text has no paragraphs."""
-    both = F.array(version(whole_text(old)), version(whole_text(new)))
-    return with_fields(versions, let(both, lambda pair: compare(pair[0], pair[1])))
+    both = F.struct(version(whole_text(old)).alias("old"), version(whole_text(new)).alias("new"))
+    sketched = versions.select(whole_row(versions).alias("row"), F.inline(F.array(both)))
+    compared = sketched.select("row", F.inline(F.array(compare(F.col("old"), F.col("new")))))
+    return unwrapped(compared, {name: F.col(name) for name in compared.columns[1:]})
 
 
 def _cell(cell: Column, count: Column, digest: Column, checksum: Column) -> Column:
@@ -134,10 +143,16 @@ def _checksum(digest: Column) -> Column:
 def _entries(digest: Column, count: Column, width: Column | int) -> Column:
     """What a digest adds to its cell in each section."""
 
-    def cell(section: int) -> Column:
-        return F.pmod(F.xxhash64(digest, F.lit(section)), F.lit(width)) * SECTIONS + section
+    def entry(section: int) -> Column:
+        cell = F.pmod(F.xxhash64(digest, F.lit(section)), F.lit(width)) * SECTIONS + section
+        return _cell(cell, count.cast("long"), digest, _checksum(digest))
+
+    return F.array(*map(entry, range(SECTIONS)))
+
 
-    return F.array(*(_cell(cell(section), count.cast("long"), digest, _checksum(digest)) for section in range(SECTIONS)))
+def _scattered(digests: Column, width: Column | int) -> Column:
+    """A table whose entries for the same cell are not added up yet. Subtracting tables adds them up anyway."""
+    return F.flatten(F.transform(digests, lambda digest: _entries(digest, F.lit(1), width)))
 
 
 def _pure(cells: Column) -> Column:
