@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import log
-from operator import add
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,18 @@ from dialbook.operators.joins import join_lookup
 from dialbook.operators.staging import materialize, materialized
 
 REPEAT_WINDOW = 5
+_PLACE_BITS = 31
 
-# The character classes besides white space, letters that are not capitals, and a last one for all that is left.
-_MINOR_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\p{P}&&[^#*%&@_\\]]+")
-_PLAIN_LETTERS = r"\p{Ll}+|[\p{Lo}\p{Lm}\p{M}]+"
-_CLASS_COUNT = len(_MINOR_CLASSES) + 3
+# The character classes between white space, which comes first, and all other letters, which come last:
+# capitals, digits, punctuation, and symbols with control characters.
+_SYMBOL_LIKE = r"#*%&@_\\"
+_MINOR_CLASSES = (
+    r"\p{Lu}\p{Lt}",
+    r"\p{N}",
+    rf"[\p{{P}}&&[^{_SYMBOL_LIKE}]]",
+    rf"\p{{S}}{_SYMBOL_LIKE}[\p{{C}}&&[^{SPACES}]]",
+)
+_CLASS_COUNT = len(_MINOR_CLASSES) + 2
 
 
 @dataclass(frozen=True)
@@ -64,9 +71,8 @@ def language_profiles(
     with materialized(words.groupBy("language", "word").count()) as vocabulary:
         place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
         leading = vocabulary.withColumn("place", place).where(F.col("place") <= common_words)
-        tops = leading.groupBy("language").agg(
-            F.sort_array(F.collect_list(F.struct("place", "word", "count"))).alias("top"), F.sum("count").alias("in_top")
-        )
+        ranking = F.sort_array(F.collect_list(F.struct("place", "word", "count")))
+        tops = leading.groupBy("language").agg(ranking.alias("top"), F.sum("count").alias("in_top"))
         totals = vocabulary.groupBy("language").agg(F.sum("count").alias("words"))
         word_counts = F.array_append(F.col("top.count"), F.col("words") - F.col("in_top"))
         profiles = classes.join(totals, "language").join(tops, "language")
@@ -139,29 +145,34 @@ def jensen_shannon(counts: Column, other: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """The number of words that lie in a run of five which the array holds more than once.
 
-    Sorting hashes finds the places that may start such a run, and only those are compared word for word.
+    Most texts have no two runs with the same hash. In the others, sorting the hashes finds the places that may start
+    a repeated run, and only those are compared word for word.
     """
 
     def hashed_runs(hashes: Column) -> Column:
-        def entry(place: Column) -> Column:
-            run = F.xxhash64(*(hashes[place + offset] for offset in range(REPEAT_WINDOW)))
-            return F.shiftleft(run, 31).bitwiseOR(place)
+        def run(place: Column) -> Column:
+            later = (F.shiftleft(hashes[place + offset], 7 * offset) for offset in range(1, REPEAT_WINDOW))
+            return reduce(lambda done, word: done.bitwiseXOR(word), later, hashes[place])
 
-        return F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), entry)
+        return F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), run)
 
     def spelled(entry: Column) -> Column:
-        place = entry.bitwiseAND((1 << 31) - 1).cast("int")
+        place = entry.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
         run = F.concat_ws(" ", *(words[place + offset] for offset in range(REPEAT_WINDOW)))
         return F.struct(run.alias("run"), place.alias("place"))
 
     def covered(places: Column) -> Column:
-        steps = F.transform(places, lambda place, index: F.least(place - F.get(places, index - 1), F.lit(REPEAT_WINDOW)))
-        return _total(steps)
+        gaps = F.transform(places, lambda place, index: F.least(place - F.get(places, index - 1), F.lit(REPEAT_WINDOW)))
+        return _total(gaps)
+
+    def counted(runs: Column) -> Column:
+        entries = F.transform(runs, lambda run, place: F.shiftleft(run, _PLACE_BITS).bitwiseOR(place))
+        suspects = F.transform(_with_equals(entries, lambda entry: F.shiftright(entry, _PLACE_BITS)), spelled)
+        places = F.sort_array(_with_equals(suspects, lambda entry: entry["run"])["place"])
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), let(places, covered)).otherwise(0)
 
-    hashed = let(F.transform(words, lambda word: F.hash(word)), hashed_runs)
-    suspects = F.transform(_with_equals(hashed, lambda entry: F.shiftright(entry, 31)), spelled)
-    places = F.sort_array(_with_equals(suspects, lambda entry: entry["run"])["place"])
-    return F.when(F.size(words) > REPEAT_WINDOW, let(places, covered)).otherwise(0).cast("long")
+    runs = let(F.transform(words, lambda word: F.crc32(word)), hashed_runs)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(runs, counted)).otherwise(0).cast("long")
 
 
 def _with_equals(entries: Column, key: Callable[[Column], Column]) -> Column:
@@ -199,20 +210,21 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """The ``counts`` by character class, white space first, and the number of ``symbols``."""
-
-    def counted(visible: Column, rest: Column) -> Column:
-        minor = [F.length(rest) - F.length(F.regexp_replace(rest, pattern, "")) for pattern in _MINOR_CLASSES]
-        spaces, plain = F.length(text) - F.length(visible), F.length(visible) - F.length(rest)
-        return F.struct(
-            F.array(spaces, plain, *minor, F.length(rest) - reduce(add, minor)).alias("counts"),
-            F.length(F.regexp_replace(rest, "[^#*$%&|<>]+", "")).cast("long").alias("symbols"),
-        )
+    """The ``counts`` by character class, and the number of ``symbols``.
+
+    Spaces and the letters a to z are most of most texts, so they are taken out before Unicode classes are looked up.
+    """
+
+    def counted(rest: Column) -> Column:
+        def among_rest(members: str) -> Column:
+            return F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
 
-    def of_visible(visible: Column) -> Column:
-        return let(F.regexp_replace(visible, _PLAIN_LETTERS, ""), lambda rest: counted(visible, rest))
+        spaces = F.size(F.split(text, " ")) - 1 + among_rest(SPACES)
+        minor = F.array(spaces, *map(among_rest, _MINOR_CLASSES))
+        counts = let(minor, lambda known: F.array_append(known, F.length(text) - _total(known).cast("int")))
+        return F.struct(counts.alias("counts"), among_rest("#*$%&|<>").cast("long").alias("symbols"))
 
-    return let(F.replace(_spaced(text), F.lit(" "), F.lit("")), of_visible)
+    return let(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), counted)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -224,7 +236,8 @@ def _word_counts(words: Column, common: Column) -> Column:
 
     longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
     short = let(longest, lambda limit: F.filter(words, lambda word: F.octet_length(word) <= limit))
-    return let(F.array_remove(F.transform(short, lambda word: F.array_position(common, word).cast("int")), 0), histogram)
+    places = F.transform(short, lambda word: F.array_position(common, word).cast("int"))
+    return let(F.array_remove(places, 0), histogram)
 
 
 def _judge(counts: Column, profile: str, fewest: int, limit: float, rules: QualityRules) -> Column:

@@ -57,7 +57,7 @@ def test_distances_equal_brute_force(spark, profiles):
     assert sum(profile.word_counts) == corpus.total()
 
     common = [words_of(text).count(word) for word in profile.common]
-    classes = [sum(map(str.isspace, text)), sum(map(str.isalpha, text)), 0, 0, text.count("."), 0]
+    classes = [sum(map(str.isspace, text)), 0, 0, text.count("."), 0, sum(map(str.isalpha, text))]
     judged = with_quality(documents(spark, [(1, text, "bb")]), profiles).first()
     assert judged.word_distance == pytest.approx(plain_distance([*common, 200 - sum(common)], profile.word_counts))
     assert judged.character_distance == pytest.approx(plain_distance(classes, profile.class_shares))
