@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialbook.operators.skew import fits_broadcast, heavy_keys, input_bytes, key_hash
+from dialbook.operators.skew import fits_broadcast, heavy_keys, heavy_pairings, input_bytes, key_hash, shuffle_tasks
 
 # A table beyond both of these limits is not a lookup any more and is joined by shuffle.
 _LOOKUP_BYTES = 8 << 20
@@ -44,20 +44,18 @@ def join_spread(
 def join_pairs(
     left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: tuple[Column | str, Column | str]
 ) -> DataFrame:
-    """Inner join in which either side, or both, may be heavy in a key.
+    """Inner join in which a key may have many rows on either side, or make many pairs from both.
 
-    Each side's heavy keys are dealt out by its own ``spread_by``, so a key that is heavy in both is
-    joined as a grid of tasks.
+    Such a key is joined as a grid of tasks, each side being dealt out along one edge by its own ``spread_by``.
     """
-    if fits_broadcast(left) or fits_broadcast(right):
+    grids = heavy_pairings(left, right, on)
+    if not grids:
         return left.join(right, list(on))
-    heavy_left, heavy_right = heavy_keys(left, on), heavy_keys(right, on)
-    if heavy_left:
-        left, right = _salt(left, right, on, heavy_left, spread_by[0], "_row")
-    if heavy_right:
-        right, left = _salt(right, left, on, heavy_right, spread_by[1], "_column")
-    salts = [salt for salt in ("_row", "_column") if salt in left.columns]
-    return left.join(right, [*on, *salts]).drop(*salts)
+    left, right = _salt(left, right, on, {key: grid[0] for key, grid in grids.items()}, spread_by[0], "_row")
+    right, left = _salt(right, left, on, {key: grid[1] for key, grid in grids.items()}, spread_by[1], "_column")
+    # Adaptive execution sizes tasks by their input and would put the grid back together, so the count is fixed.
+    cell, tasks = [*on, "_row", "_column"], shuffle_tasks(left.sparkSession)
+    return left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell).drop("_row", "_column")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, *, spread_by: Column | str) -> DataFrame:
@@ -90,4 +88,4 @@ def _salt(
         return marked.select(*side.columns, salt.alias(name))
 
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    return salted(dealt, F.pmod(F.xxhash64(spread_by), pieces).cast("int")), salted(copied, every_salt)
+    return salted(dealt, F.pmod(F.xxhash64(spread_by), pieces)), salted(copied, every_salt)

@@ -1,7 +1,8 @@
 """Size checks, and the search for keys that are too heavy for one task."""
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ _FEWEST_SIGHTINGS = 20
 # A heavy key is cut into pieces of a quarter of a task, so that pieces which hash together do no harm.
 _PIECES_PER_TASK = 4
 
+# The cells of a grid are smaller still, because their number costs only its square root in copied rows.
+_CELLS_PER_TASK = 24
+_FEWEST_HEAVY_PAIRS = 5_000
+
+# A session remembers its latest searches, so that joins on the same table and key scan it once.
+_MOST_REMEMBERED = 64
+_answers: WeakKeyDictionary[SparkSession, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of ``rows`` is within the broadcast limit. An unknown size is not."""
@@ -46,26 +55,58 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     They are found in a sample, but the answer only steers where rows go, never what a job returns.
     Input below the broadcast limit fits any task as a whole, so it is not searched.
     """
-    spark, size = rows.sparkSession, input_bytes(rows)
-    if size <= max(broadcast_limit(spark), 0):
+    spark = rows.sparkSession
+    if input_bytes(rows) <= max(broadcast_limit(spark), 0):
         return {}
-    tasks = shuffle_tasks(spark)
-    fraction = min(1.0, max(tasks * _SAMPLE_BYTES_PER_TASK / size, _SMALLEST_FRACTION))
-    counts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .select(key_hash(keys).alias("key"))
-        .rollup("key")
-        .count()
-        .where(F.col("count") >= _FEWEST_SIGHTINGS)
+    tasks, remembered = shuffle_tasks(spark), _answers.setdefault(spark, {})
+    question = rows.select(*keys)._jdf.queryExecution().optimizedPlan().semanticHash(), input_bytes(rows), tasks
+    if question not in remembered:
+        if len(remembered) >= _MOST_REMEMBERED:
+            remembered.clear()
+        counts = _sampled_keys(rows, keys)[0].rollup("key").count().where(F.col("count") >= _FEWEST_SIGHTINGS)
+        sightings = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
+        per_task = sightings.pop(None, 0) / tasks
+        remembered[question] = {
+            key: ceil(_PIECES_PER_TASK * count / per_task) for key, count in sightings.items() if count > per_task / 2
+        }
+    return remembered[question]
+
+
+def heavy_pairings(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> dict[int, tuple[int, int]]:
+    """Like ``heavy_keys`` for the pairs that a join makes: into how many pieces to cut each side of a key.
+
+    A key that is a small part of both sides can still make most of the pairs, so small inputs are searched too.
+    """
+    tasks = shuffle_tasks(left.sparkSession)
+    (left_keys, left_fraction), (right_keys, right_fraction) = (_sampled_keys(side, keys) for side in (left, right))
+    both = left_keys.withColumn("is_left", F.lit(True)).union(right_keys.withColumn("is_left", F.lit(False)))
+
+    def rows(sightings: Column, fraction: float) -> Column:
+        # In a thin sample, a key that is seen once or twice is most likely one of the very many light ones.
+        return F.when((sightings > 2) | F.lit(fraction == 1), sightings / fraction).otherwise(1.0)
+
+    seen_left, seen_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    pairs = rows(seen_left, left_fraction) * rows(seen_right, right_fraction)
+    per_key = both.groupBy("key").agg(
+        (pairs + seen_left / left_fraction + seen_right / right_fraction).alias("work"),
+        (rows(seen_left, left_fraction) / F.greatest(rows(seen_right, right_fraction), F.lit(1))).alias("ratio"),
     )
-    sightings = dict(counts.orderBy(F.desc("count")).take(2 * tasks + 1))
-    per_task = sightings.pop(None, 0) / tasks
-    return {
-        key: ceil(_PIECES_PER_TASK * count / per_task)
-        for key, count in sightings.items()
-        if count > per_task / 2
-    }
+    totals = per_key.rollup("key").agg(F.sum("work").alias("work"), F.max("ratio"))
+    heaviest = {key: (work, ratio) for key, work, ratio in totals.orderBy(F.desc("work")).take(2 * tasks + 1)}
+    per_task, grids = heaviest.pop(None, (0, 0))[0] / tasks, {}
+    for key, (work, ratio) in heaviest.items():
+        if work > max(per_task / 2, _FEWEST_HEAVY_PAIRS):
+            cells = ceil(_CELLS_PER_TASK * work / per_task)
+            left_pieces = min(max(round(sqrt(cells * ratio)), 1), cells)
+            grids[key] = left_pieces, ceil(cells / left_pieces)
+    return grids
+
+
+def _sampled_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, float]:
+    """The ``key`` hashes of a sample of the rows, and the fraction that it takes."""
+    wanted = shuffle_tasks(rows.sparkSession) * _SAMPLE_BYTES_PER_TASK
+    fraction = min(1.0, max(wanted / max(input_bytes(rows), 1), _SMALLEST_FRACTION))
+    return rows.select(*keys).sample(fraction, seed=0).select(key_hash(keys).alias("key")), fraction
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
