@@ -20,13 +20,24 @@ def connected_components(edges: DataFrame, edges_per_step: int = 1_000_000) -> D
     shrinks by a constant factor and even a long chain takes a logarithmic number of passes. Tasks speed
     that up by first contracting the edges that they hold, ``edges_per_step`` at a time.
     """
+    return _contract_fully(edges, edges_per_step).select("node", F.col("leader").alias("component"))
+
+
+def neighbourly_order(edges: DataFrame, edges_per_step: int = 1_000_000) -> DataFrame:
+    """A ``place`` for each ``node``, in whose order the nodes that any step of the contraction merged are adjacent."""
+    place = F.concat(F.array("leader"), "lineage")
+    return _contract_fully(edges, edges_per_step).select("node", place.alias("place"))
+
+
+def _contract_fully(edges: DataFrame, edges_per_step: int) -> DataFrame:
+    """Each ``node`` with its last ``leader``, and as ``lineage`` its position in each merger, the last first."""
     passes = []
     while True:
         leaders = materialize(_leaders(edges, len(passes), edges_per_step))
         passes.append(leaders)
-        edges, remaining = materialize_counted(_contracted(edges, leaders))
+        edges, remaining = materialize_counted(_contracted(edges, leaders.drop("lineage")))
         if not remaining:
-            return reduce(_followed, reversed(passes)).toDF("node", "component")
+            return reduce(_followed, reversed(passes))
 
 
 def _leaders(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
@@ -42,12 +53,16 @@ def _leaders(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
         _, first, ends = np.unique(np.concatenate([rank_a, rank_b]), return_index=True, return_inverse=True)
         nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
         root = np.arange(len(nodes))
+        mergers = [root.copy()]
         while (ends[0] != ends[1]).any():
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root[root] != root).any():
                 root = root[root]
             ends = root[ends]
-        return pa.record_batch({"node": nodes, "leader": nodes[root]})
+            mergers.append(root.copy())
+        # The high bits keep apart the positions that different steps give under one leader.
+        position = (np.bitwise_xor.reduce(rank_a + rank_b) << 32) + np.lexsort(mergers).argsort()
+        return pa.record_batch({"node": nodes, "leader": nodes[root], "position": position})
 
     def contract_in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -60,8 +75,10 @@ def _leaders(edges: DataFrame, seed: int, edges_per_step: int) -> DataFrame:
             yield contract(held)
 
     ranked = edges.select(F.col("a").cast("long"), F.col("b").cast("long")).select("*", rank("a"), rank("b"))
-    proposals = ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(contract_in_steps, "node long, leader long")
-    return proposals.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("leader"))
+    schema = "node long, leader long, position long"
+    proposals = ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(contract_in_steps, schema)
+    leader, position = (F.min_by(name, rank("leader")) for name in ("leader", "position"))
+    return proposals.groupBy("node").agg(leader.alias("leader"), F.array(position).alias("lineage"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -76,5 +93,6 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """The nodes of an ``earlier`` pass with the leaders that their own leaders end up under."""
-    moved = join_spread(earlier, later.toDF("leader", "final"), ["leader"], "left", spread_by="node")
-    return materialize(moved.select("node", F.coalesce("final", "leader").alias("leader")))
+    moved = join_spread(earlier, later.toDF("leader", "final", "above"), ["leader"], "left", spread_by="node")
+    lineage = F.coalesce(F.concat("above", "lineage"), "lineage")
+    return materialize(moved.select("node", F.coalesce("final", "leader").alias("leader"), lineage.alias("lineage")))

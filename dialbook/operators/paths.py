@@ -1,83 +1,93 @@
-"""Shortest paths from many sources at once. Every hop is stored, so a lost executor costs one hop."""
+"""Shortest paths from many sources at once. Every exchange is stored, so a lost executor costs one exchange."""
 
-from collections import defaultdict, deque
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialbook.operators.graphs import connected_components
+from dialbook.operators.graphs import neighbourly_order
 from dialbook.operators.joins import join_spread
 from dialbook.operators.staging import materialize, materialize_counted
 
 
-def nearest_sources(
-    links: DataFrame, sources: DataFrame, hops_by_join: int = 8, links_per_task: int = 500_000
-) -> DataFrame:
+def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``, the ``hops`` to the nearest and lowest ``source``.
 
-    ``links`` ties each integer ``node`` to a ``hub``, and nodes that share a hub are one hop apart.
-    Searching breadth first through the hubs avoids listing those pairs. ``links`` is read twice per hop,
-    so it should be a stored table; no hub may be heavy, but a node may.
-
-    What is still open after ``hops_by_join`` hops is long and thin, and would cost a Spark job per hop.
-    Those of its components that have up to ``links_per_task`` links are then finished in one step each.
-    """
-    frontier, found = materialize_counted(sources.select("node", F.lit(0), "node").toDF("node", "hops", "source"))
-    levels, tails = [frontier], []
-    while found:
-        if len(levels) == hops_by_join + 1:
-            unsettled = _unsettled_components(links, levels)
-            fits_task = F.col("links") <= links_per_task
-            tails.append(_searched_per_component(unsettled.where(fits_task), hops_by_join))
-            links = unsettled.where(~fits_task).select("node", "hub")
-        entered = join_spread(links, frontier, ["node"], spread_by="hub")
-        hubs = entered.groupBy("hub").agg(F.min("source").alias("source"))
-        reached = links.join(hubs, "hub").groupBy("node").agg(F.lit(len(levels)), F.min("source"))
-        # Links run both ways, so a neighbour that was reached before is in one of the last two levels.
-        new = reached.toDF(*frontier.columns).join(_union(levels[-2:]), "node", "left_anti")
-        frontier, found = materialize_counted(new)
-        levels.append(frontier)
-    return _union(levels + tails)
-
-
-def _unsettled_components(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The links that the search can still reach, with their ``component`` and its number of ``links``.
-
-    Links of the last level's nodes carry that node's ``source``.
+    ``links`` ties each integer ``node`` to a ``hub``, and nodes that share a hub are one hop apart. No hub may
+    be heavy, but a node may. The graph is cut into blocks of even size that keep neighbours together. Each block
+    relaxes its distances to a fixed point, and blocks then exchange only the nodes on their borders. The number
+    of exchanges is that of the borders which a path crosses, however many hops it has.
     """
-    unsettled = join_spread(links.select("node", "hub"), _union(levels[:-1]), ["node"], "left_anti", spread_by="hub")
-    marked = materialize(join_spread(unsettled, levels[-1].drop("hops"), ["node"], "left", spread_by="hub"))
-    first_at_hub = F.min("node").over(Window.partitionBy("hub"))
-    edges = materialize(marked.select("node", first_at_hub).toDF("a", "b").distinct())
-    placed = materialize(join_spread(marked, connected_components(edges), ["node"], spread_by="hub"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("links"), F.count("source").alias("entries"))
-    return materialize(join_spread(placed, sizes.where(F.col("entries") > 0), ["component"], spread_by="hub"))
-
-
-def _searched_per_component(links: DataFrame, hops_so_far: int) -> DataFrame:
-    # Nested, so that executors receive it by value and need not have this package.
-    def search(component: pa.Table) -> pa.Table:
-        hubs_of, nodes_of, best = defaultdict(list), defaultdict(list), {}
-        for node, hub, source in zip(*(component[name].to_pylist() for name in ("node", "hub", "source"))):
-            hubs_of[node].append(hub)
-            nodes_of[hub].append(node)
-            if source is not None:
-                best[node] = (hops_so_far, source)
-        # Starting with the lowest source keeps each level of the queue in that order, so it wins ties.
-        queue, found = deque(sorted(best, key=best.get)), []
-        while queue:
-            here = queue.popleft()
-            hops, source = best[here]
-            for node in {node for hub in hubs_of[here] for node in nodes_of.pop(hub, ()) if node not in best}:
-                best[node] = (hops + 1, source)
-                found.append({"node": node, "hops": hops + 1, "source": source})
-                queue.append(node)
-        return pa.Table.from_pylist(found, pa.schema({"node": pa.int64(), "hops": pa.int32(), "source": pa.int64()}))
-
-    return links.groupBy("component").applyInArrow(search, "node long, hops int, source long")
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, tables)
+    blocks = _cut_into_blocks(links)
+    members = blocks.select("block", "node").distinct()
+    on_border = members.groupBy("node").count().where(F.col("count") > 1).select("node")
+    border = materialize(join_spread(members, on_border, ["node"], "left_semi", spread_by="block"))
+
+    way, best = F.col("way"), F.min("way").alias("way")
+    found = [sources.select("node", F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("way"))]
+    known = border.withColumn("way", F.lit(None).cast(found[0].schema["way"].dataType))
+    offers, pending = materialize_counted(join_spread(members, found[0], ["node"], spread_by="block"))
+    while pending:
+        reached = materialize(_relaxed(blocks, offers))
+        found.append(reached.drop("block"))
+        news = reached.join(border, ["block", "node"], "left_semi")
+        known = materialize(known.unionByName(news).groupBy("block", "node").agg(best))
+        shortest = known.groupBy("node").agg(best)
+        compared = join_spread(known.withColumnRenamed("way", "own"), shortest, ["node"], spread_by="block")
+        offers, pending = materialize_counted(compared.where(~way.eqNullSafe(F.col("own"))).drop("own"))
+    return reduce(DataFrame.unionByName, found).groupBy("node").agg(best).select("node", "way.*")
+
+
+def _cut_into_blocks(links: DataFrame) -> DataFrame:
+    """The links with a ``block`` each. A hub's links stay together, at the place of its first node."""
+    anchored = materialize(links.select("node", "hub", F.min("node").over(Window.partitionBy("hub")).alias("anchor")))
+    places = neighbourly_order(anchored.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
+    placed = join_spread(anchored, places.toDF("anchor", "place"), ["anchor"], spread_by="hub")
+    ranges = placed.repartitionByRange("place", "hub").withColumn("block", F.spark_partition_id())
+    return materialize(ranges.select("block", "node", "hub"))
+
+
+def _relaxed(blocks: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best ``way`` to every node that the offered nodes lead to within their own block."""
+
+    # Both helpers are nested so that executors receive them by value and need not have this package.
+    def link_finder(ends: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        order, sizes = np.argsort(ends), np.bincount(ends)
+        stops = sizes.cumsum()
+
+        def links_at(chosen: np.ndarray) -> np.ndarray:
+            counts = sizes[chosen]
+            return order[np.repeat(stops[chosen] - counts.cumsum(), counts) + np.arange(counts.sum())]
+
+        return links_at
+
+    def relax(links: pa.Table, offered: pa.Table) -> pa.Table:
+        nodes, node = np.unique(links["node"].to_numpy(), return_inverse=True)
+        hub = links["hub"].combine_chunks().dictionary_encode().indices.to_numpy()
+        sources, source = np.unique(offered["source"].to_numpy(), return_inverse=True)
+        at_nodes, at_hubs = link_finder(node), link_finder(hub)
+
+        # One number orders ways by their hops and then by their source.
+        hop, unreached = len(sources), np.iinfo(np.int64).max
+        to_node, to_hub = np.full(len(nodes), unreached), np.full(len(hub), unreached)
+        improved = np.searchsorted(nodes, offered["node"].to_numpy())
+        to_node[improved] = offered["hops"].to_numpy().astype(np.int64) * hop + source
+        while len(improved):
+            entering = at_nodes(improved)
+            np.minimum.at(to_hub, hub[entering], to_node[node[entering]])
+            leaving = at_hubs(np.unique(hub[entering]))
+            leaving = leaving[to_hub[hub[leaving]] + hop < to_node[node[leaving]]]
+            np.minimum.at(to_node, node[leaving], to_hub[hub[leaving]] + hop)
+            improved = np.unique(node[leaving])
+        hops, nearest = np.divmod(to_node[to_node < unreached], hop)
+        columns = {"node": nodes[to_node < unreached], "hops": hops.astype(np.int32), "source": sources[nearest]}
+        return pa.table({"block": pa.repeat(links["block"][0], len(hops)), **columns})
+
+    # There are no more blocks than shuffle partitions, which bounds the broadcast.
+    active = blocks.join(F.broadcast(offers.select("block").distinct()), "block", "left_semi")
+    paired = active.groupBy("block").cogroup(offers.select("block", "node", "way.*").groupBy("block"))
+    relaxed = paired.applyInArrow(relax, "block int, node long, hops int, source long")
+    return relaxed.select("block", "node", F.struct("hops", "source").alias("way"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dialbook.operators import paths
 from dialbook.operators.graphs import connected_components
 from dialbook.operators.itemsets import frequent_sets
 from dialbook.operators.joins import join_lookup, join_on, join_pairs, join_spread
@@ -16,7 +17,7 @@ from dialbook.operators.paths import nearest_sources
 from dialbook.operators.similarity import near_texts
 from dialbook.operators.skew import heavy_keys
 from dialbook.operators.staging import materialize
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 
 @pytest.fixture
@@ -61,6 +62,19 @@ def test_pair_join_splits_a_key_that_is_heavy_on_both_sides(spark, as_if_large):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_pair_join_splits_a_light_key_that_makes_most_pairs(spark, broadcast_limit):
+    side = spark.range(82_000, numPartitions=8).withColumn("key", F.greatest(F.col("id"), F.lit(1999)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        joined = join_pairs(side.toDF("a", "key"), side.toDF("b", "key"), ["key"], spread_by=("a", "b"))
+        assert joined.count() == joined.distinct().count() == 2000**2 + 80_000
+        assert largest_task_share(joined) < 2 / 8
+
+
+def test_heavy_keys_are_searched_once(skewed, as_if_large):
+    assert heavy_keys(skewed, ["key"]) is heavy_keys(skewed.withColumn("more", F.lit(1)), ["key"])
+
+
 def test_lookup_is_broadcast_only_while_it_is_small(spark, skewed):
     def plan(lookup_rows):
         joined = join_lookup(skewed, spark.range(lookup_rows).toDF("key"), "key", spread_by="id")
@@ -126,8 +140,10 @@ def test_components_of_a_chain_a_star_and_loops(spark, as_if_large, edges_per_st
     assert sorted(map(sorted, found.values())) == [[*chain], [900], [901, 902], [*star]]
 
 
-@pytest.mark.parametrize("hops_by_join, links_per_task", [(99, 0), (1, 1000), (2, 12)])
-def test_nearest_source_by_brute_force(spark, hops_by_join, links_per_task):
+@pytest.mark.parametrize("in_many_blocks", [False, True])
+def test_nearest_source_by_brute_force(spark, request, in_many_blocks):
+    if in_many_blocks:
+        request.getfixturevalue("as_if_large")
     dice = Random(3)
     links = {(dice.randrange(120), f"hub {dice.randrange(110)}") for _ in range(230)}
     sources = [5, 17, 60, 500]
@@ -138,7 +154,7 @@ def test_nearest_source_by_brute_force(spark, hops_by_join, links_per_task):
                 if hub_a == hub_b and here in best:
                     best[there] = min(best.get(there, (999, 0)), (best[here][0] + 1, best[here][1]))
     graph, starts = frame(spark, links, "node BIGINT, hub STRING"), frame(spark, zip(sources), "node BIGINT")
-    found = nearest_sources(graph, starts, hops_by_join, links_per_task)
+    found = nearest_sources(graph, starts)
     assert rows_of(found) == Counter((node, *nearest) for node, nearest in best.items())
     assert max(hops for hops, _ in best.values()) > 4
 
@@ -150,6 +166,16 @@ def test_a_long_chain_is_followed_to_its_end(spark):
     assert rows_of(found) == Counter((first + hops, hops, first) for hops in range(3001))
 
 
+def test_a_chain_over_many_blocks_takes_far_fewer_exchanges_than_hops(spark, as_if_large, monkeypatch):
+    nodes, exchanges, relaxed = Random(0).sample(range(10**9), 3001), [], paths._relaxed
+    monkeypatch.setattr(paths, "_relaxed", lambda blocks, offers: exchanges.append(blocks) or relaxed(blocks, offers))
+    links = [(nodes[step + side], f"hub {step}") for step in range(3000) for side in (0, 1)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        found = nearest_sources(frame(spark, links, "node BIGINT, hub STRING"), frame(spark, [nodes[:1]], "node BIGINT"))
+    assert rows_of(found) == Counter((node, hops, nodes[0]) for hops, node in enumerate(nodes))
+    assert exchanges[0].select("block").distinct().count() == 3 <= len(exchanges) < 30
+
+
 @pytest.mark.parametrize("segments", [3, 4, 5, 6])
 def test_near_texts_misses_no_pair(spark, segments):
     dice = Random(segments)
