@@ -52,6 +52,16 @@ def dial_number(national: Column) -> Column:
     return F.when(line_type(national) != "invalid", F.concat(F.lit(COUNTRY_CODE), national))
 
 
+def upper_case(text: Column | str) -> Column:
+    """Upper case by Unicode's rules. Spark's plain ``upper`` follows the locale of the JVM."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def lower_case(text: Column | str) -> Column:
+    """Lower case by Unicode's rules, whatever the locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def tidy(text: Column | str) -> Column:
     """The text without any tab and then without outer spaces."""
     return F.trim(F.replace(text, F.lit("\t")))
@@ -59,12 +69,12 @@ def tidy(text: Column | str) -> Column:
 
 def place_name(text: Column | str) -> Column:
     """A district or city as the list shows it: tidy and in upper case."""
-    return F.upper(tidy(text))
+    return upper_case(tidy(text))
 
 
 def lower_trimmed(text: Column | str) -> Column:
     """The form in which e-mail addresses and channels are compared."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))
 
 
 def cpf_key(cpf: Column | str) -> Column:
@@ -79,7 +89,7 @@ def cpf_key(cpf: Column | str) -> Column:
 
 def unaccented(text: Column | str) -> Column:
     """The text in lower case, with plain letters for the accented ones."""
-    return F.translate(F.lower(text), _ACCENTED, _PLAIN)
+    return F.translate(lower_case(text), _ACCENTED, _PLAIN)
 
 
 def folded_name(name: Column | str) -> Column:

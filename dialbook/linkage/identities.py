@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dialbook.linkage.records import comparable_records, record_columns
 from dialbook.operators.graphs import connected_components
-from dialbook.operators.joins import join_pairs, join_spread
-from dialbook.operators.similarity import near_texts
+from dialbook.operators.joins import join_spread
+from dialbook.operators.similarity import near_records
 from dialbook.operators.staging import materialize
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.tables import Source, open_tables
@@ -21,16 +21,9 @@ def similar_name_pairs(spark: SparkSession, source: Source, fewest_letters: int
     everybody = comparable_records(open_tables(spark, source), DEFAULT_RULES)
     named = everybody.select("birth", F.col("name").alias("text"), "record").where(F.col("birth").isNotNull())
     records = materialize(named).where(F.length("text") >= fewest_letters)
-    spellings = materialize(records.groupBy("birth", "text").count())
-    equal = spellings.where(F.col("count") > 1).select("birth", "text", "text", F.lit(0))
-    pairs = materialize(near_texts(spellings.drop("count"), "birth").union(equal))
-    for side, spread_by in (("a", "text_b"), ("b", "a")):
-        ends = records.toDF("birth", f"text_{side}", side)
-        pairs = join_pairs(pairs, ends, ["birth", f"text_{side}"], spread_by=(spread_by, side))
-    a, b = F.col("a"), F.col("b")
-    return pairs.where((F.col("distance") > 0) | (a < b)).select(
-        *record_columns(F.least(a, b), "a_"),
-        *record_columns(F.greatest(a, b), "b_"),
+    return near_records(records, "birth").select(
+        *record_columns(F.col("a"), "a_"),
+        *record_columns(F.col("b"), "b_"),
         F.col("birth").alias("data_nascimento"),
         "distance",
     )

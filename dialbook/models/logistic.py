@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from datetime import date
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
@@ -42,14 +43,16 @@ class LogisticModel:
         return cls(rounded[0], rounded[1:])
 
     @classmethod
-    def load(cls, folder: Location) -> LogisticModel | None:
-        """The model last saved in ``folder``, if there is one."""
+    def load(cls, folder: Location, cut_off: date) -> LogisticModel | None:
+        """The model last saved in ``folder``, unless there is none or it has learned from days from ``cut_off`` on."""
         saved = Journal(folder)
-        return cls(**saved.read(len(saved))) if len(saved) else None
+        record = saved.read(len(saved)) if len(saved) else {}
+        return cls(**record) if record.pop("cut_off", date.max.isoformat()) <= cut_off.isoformat() else None
 
-    def save(self, folder: Location) -> None:
+    def save(self, folder: Location, cut_off: date) -> None:
+        """Save this model, which has learned only from days before ``cut_off``."""
         saved = Journal(folder)
-        saved.write(len(saved) + 1, asdict(self))
+        saved.write(len(saved) + 1, {**asdict(self), "cut_off": cut_off.isoformat()})
 
     def log_odds(self, features: Column) -> Column:
         if not self.weights:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from dialbook.functions.text import digits, national_number
 from dialbook.linkage.records import comparable_records, record_columns
 from dialbook.models.logistic import LogisticModel, feature_array, sigmoid
-from dialbook.operators.joins import join_spread
+from dialbook.operators.joins import join_pairs, join_spread
 from dialbook.operators.ordering import last_before, with_running
-from dialbook.operators.similarity import near_texts
+from dialbook.operators.similarity import near_records
 from dialbook.operators.staging import materialize
 from dialbook.plans.holders import with_address
 from dialbook.plans.people import members
@@ -31,13 +31,16 @@ _SETTLED_LOG_ODDS = log(9)
 def person_match_model(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs of records that may be one person, with how each field agrees and a ``match_probability``.
 
+    Every pair is scored that shares a tax id, or a birth date and a close name, phone or e-mail. So are
+    neighbours among records that share any one value, which shows the model relatives and namesakes.
+
     Nobody has labelled pairs, so the tax id stands in as the teacher: among pairs that both have one,
     a logistic model learns how the other fields foretell that it agrees. It thus learns, for one, that
     relatives share phone and address. The pairs that those fields settle then teach, in turn, how much
     an equal, nearly equal or different tax id is worth. An agreement is null if a value is missing.
     """
     records = materialize(_records(open_tables(spark, source), rules))
-    pairs = materialize(_compared(_block_chains(records).unionByName(_misspellings(records))))
+    pairs = materialize(_compared(_block_chains(records).unionByName(_likely_pairs(records))))
     # Pairs that only a tax id brought together would teach that anything agrees with it.
     patterns = materialize(pairs.where("found_without_cpf").groupBy(*_CLOSE_EDITS).agg(F.count("*").alias("weight")))
     features = feature_array(*(F.col(field) == level for field in _CLOSE_EDITS if field != "cpf" for level in _LEVELS))
@@ -79,17 +82,22 @@ def _block_chains(records: DataFrame) -> DataFrame:
     return chained.dropna(subset="other").select("this", "other", by_cpf.alias("by_cpf"))
 
 
-def _misspellings(records: DataFrame) -> DataFrame:
-    """The first records of every two close spellings on one birth date, however far apart they line up."""
-    spellings = materialize(
-        records.dropna(subset=["birth", "name"])
-        .groupBy("birth", F.col("name").alias("text"))
-        .agg(F.min_by(F.struct(*records.columns), "record").alias("first"))
-    )
-    pairs = materialize(near_texts(spellings.drop("first"), "birth"))
-    for text, partner, name in (("text_a", "text_b", "this"), ("text_b", "text_a", "other")):
-        pairs = join_spread(pairs, spellings.toDF("birth", text, name), ["birth", text], spread_by=partner)
-    return pairs.select("this", "other", F.lit(False).alias("by_cpf"))
+def _likely_pairs(records: DataFrame) -> DataFrame:
+    """Every two records with the same tax id, or with the same birth date and a close name, phone or e-mail."""
+    taxed = records.select("cpf", "record").dropna()
+    same_tax_id = join_pairs(taxed.toDF("cpf", "a"), taxed.toDF("cpf", "b"), ["cpf"], spread_by=("a", "b"))
+
+    values = records.unpivot(["record", "birth"], ["name", "phone", "email"], "field", "text").dropna()
+    blocks = materialize(values.select(F.struct("field", "birth").alias("block"), "text", "record"))
+    allowed = F.coalesce(*(F.when(F.col("block.field") == field, edits) for field, edits in _CLOSE_EDITS.items()))
+    close = near_records(blocks, "block").where(F.col("distance") <= allowed)
+
+    by_tax_id = same_tax_id.where("a < b").select("a", "b", F.lit(True).alias("by_cpf"))
+    pairs = stored = materialize(by_tax_id.union(close.select("a", "b", F.lit(False))))
+    for end, partner, name in (("a", "b", "this"), ("b", "a", "other")):
+        whole = records.select(F.col("record").alias(end), F.struct("*").alias(name))
+        pairs = join_spread(pairs, whole, [end], spread_by=partner, keys_like=stored)
+    return pairs.select("this", "other", "by_cpf")
 
 
 def _compared(candidates: DataFrame) -> DataFrame:

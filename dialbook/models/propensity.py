@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dialbook.functions.dates import days_until
 from dialbook.models.features import HOLDER_INPUTS, holder_features
 from dialbook.models.logistic import LogisticModel, feature_array
+from dialbook.operators.skew import fits_broadcast
 from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.holders import eligible
 from dialbook.plans.people import with_dependent_count
@@ -25,23 +26,24 @@ def usage_propensity(
     rules: Rules = DEFAULT_RULES,
     start: date | None = None,
     days: int = 90,
+    retrain: bool = False,
 ) -> DataFrame:
     """Each eligible holder's ``score``: the probability of use in the ``days`` from ``start``.
 
     By default the period ends with the as-of date, and ``used`` says what the history shows for it, so
     the scores can be judged. They draw only on conversations before ``start``: the model learns from the
     period before, as seen from its own start. It is saved in the folder ``model``, and a run that finds
-    one there scores without training.
+    one there scores without training, unless it has learned from days from ``start`` on or ``retrain`` is set.
     """
     tables, folder = open_tables(spark, source), target_or_scratch(spark, model)
     start = start or rules.start_of_last(days)
-    learned = LogisticModel.load(folder)
+    learned = None if retrain else LogisticModel.load(folder, start)
     if learned:
         periods = _periods(tables, rules, days, coming=start)
     else:
         periods = materialize(_periods(tables, rules, days, coming=start, past=start - timedelta(days)))
         learned = LogisticModel.fit(periods.select("past.*"), _RIDGE)
-        learned.save(folder)
+        learned.save(folder, start)
     score = learned.probability(F.col("coming.features"))
     return periods.select("id", F.col("coming.label").alias("used"), score.alias("score"))
 
@@ -49,6 +51,9 @@ def usage_propensity(
 def _periods(tables: Tables, rules: Rules, days: int, **starts: date) -> DataFrame:
     """Each eligible holder with a struct of ``features`` and ``label`` per named period, in one pass."""
     history = marked_conversations(tables, rules).withColumn("day", F.to_date("data_conversa"))
+    scored = eligible(tables, rules).select(F.col("id").alias("cliente_id"))
+    if fits_broadcast(scored):
+        history = history.join(F.broadcast(scored), "cliente_id", "left_semi")
     activity = (
         once_each(history.dropna(subset=["cliente_id", "day"]), "cliente_id", "is_service", "day")
         .groupBy(F.col("cliente_id").alias("id"))

@@ -4,33 +4,38 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import starts_before
+from dialbook.functions.text import lower_case, upper_case
 from dialbook.operators.joins import join_lookup
-from dialbook.operators.staging import materialize_counted, target_or_scratch
+from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.service_use import conversations, once_each
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.versions import VersionedOutput
 from dialbook.sources.schemas import TOPICS
 from dialbook.sources.tables import Source, Tables, open_tables
 
-# Every task holds a weight per topic and word, so this bounds the model at about 25 MB.
-_VOCABULARY_SIZE = 1 << 15
+# Words are hashed, so every word counts however many there are. Each task holds a weight per topic and bucket,
+# and the number of buckets keeps that to 32 MB.
+_BUCKETS_PER_WORD = 8
+_MOST_WEIGHTS = 1 << 22
 
 
 class _SavedPipeline(VersionedOutput):
     """A fitted pipeline that a later run finds whole or not at all."""
 
-    def save(self, model: PipelineModel) -> None:
+    def save(self, model: PipelineModel, cut_off: date) -> None:
         with self._new_folder() as folder:
             model.save(folder.path)
-        self._commit(self.version + 1, [folder.name])
+        self._commit(self.version + 1, [folder.name], cut_off=cut_off.isoformat())
 
-    def load(self) -> PipelineModel | None:
-        return PipelineModel.load(*self.current_folders()) if self.exists() else None
+    def load(self, cut_off: date) -> PipelineModel | None:
+        """The saved model, unless it has learned from days from ``cut_off`` on."""
+        usable = self.exists() and self.current().get("cut_off", date.max.isoformat()) <= cut_off.isoformat()
+        return PipelineModel.load(*self.current_folders()) if usable else None
 
 
 def conversation_topic_model(
@@ -39,17 +44,20 @@ def conversation_topic_model(
     model: str | None = None,
     rules: Rules = DEFAULT_RULES,
     held_out_days: int = 90,
+    retrain: bool = False,
 ) -> DataFrame:
     """Each conversation that has a note, with its stored topic and the topic that the note suggests.
 
     Naive Bayes learns from the words of the 'train' rows: those with a known topic, dated before the
     ``held_out_days`` up to the as-of date. The other known rows are the 'test' split, and those whose
-    topic is missing or deleted are 'unlabelled'. The model is saved in the folder ``model``, and used
-    without training if it is there.
+    topic is missing or deleted are 'unlabelled'. The model is saved in the folder ``model``. A run that
+    finds one there uses it, unless it has learned from this run's test days or ``retrain`` is set.
     """
-    notes = _notes(open_tables(spark, source), rules.start_of_last(held_out_days))
-    saved = _SavedPipeline(target_or_scratch(spark, model))
-    pipeline = saved.load() or _trained(notes.where(F.col("split") == "train"), saved)
+    cut_off, saved = rules.start_of_last(held_out_days), _SavedPipeline(target_or_scratch(spark, model))
+    notes = _notes(open_tables(spark, source), cut_off)
+    pipeline = None if retrain else saved.load(cut_off)
+    if not pipeline and (pipeline := _trained(notes.where(F.col("split") == "train"))):
+        saved.save(pipeline, cut_off)
     if pipeline:
         topics, *stages = pipeline.stages
         notes = PipelineModel(stages).transform(_with_words(notes))
@@ -73,20 +81,22 @@ def _notes(tables: Tables, test_from: date) -> DataFrame:
     return labelled.select("id", F.col("known_id").alias("topic_id"), split.alias("split"), "descricao")
 
 
-def _trained(notes: DataFrame, saved: _SavedPipeline) -> PipelineModel | None:
-    examples, count = materialize_counted(once_each(notes, "topic_id", "descricao"))
-    if not count:
+def _trained(notes: DataFrame) -> PipelineModel | None:
+    examples = _with_words(materialize(once_each(notes, "topic_id", "descricao")))
+    occurrences = examples.select("topic_id", F.explode_outer("words").alias("word"))
+    topics, words = occurrences.agg(F.approx_count_distinct("topic_id"), F.approx_count_distinct("word") + 1).first()
+    if not topics:
         return None
+    buckets = max(min(_BUCKETS_PER_WORD * words, _MOST_WEIGHTS // topics), 1)
     stages = [
         StringIndexer(inputCol="topic_id", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-        NaiveBayes(),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=buckets, binary=True),
+        NaiveBayes(smoothing=min(words / buckets, 1.0)),
     ]
-    pipeline = Pipeline(stages=stages).fit(_with_words(examples))
-    saved.save(pipeline)
-    return pipeline
+    return Pipeline(stages=stages).fit(examples)
 
 
 def _with_words(notes: DataFrame) -> DataFrame:
     # Going through upper case makes letters such as 'ß' and 'SS' come out alike.
-    return notes.withColumn("words", F.split(F.lower(F.upper("descricao")), r"[^\p{L}\p{M}\p{N}]+"))
+    words = F.split(lower_case(upper_case("descricao")), r"[^\p{L}\p{M}\p{N}]+")
+    return notes.withColumn("words", F.array_remove(words, ""))

@@ -16,6 +16,23 @@ MOST_EDITS = 2
 _SEGMENTS_BY_GROUP_SIZE = ((1_000_000, 6), (100_000, 5), (10_000, 4), (0, 3))
 
 
+def near_records(records: DataFrame, group: str) -> DataFrame:
+    """Every two records ``a`` < ``b`` of one ``group`` whose ``text`` is at a ``distance`` of 0, 1 or 2.
+
+    Only distinct texts are compared, and each ``record`` is attached to the matches afterwards. ``records`` is
+    read several times, so it should be a stored table.
+    """
+    spellings = materialize(records.groupBy(group, "text").count())
+    equal = spellings.where(F.col("count") > 1).select(group, "text", "text", F.lit(0))
+    pairs = materialize(near_texts(spellings.drop("count"), group).union(equal))
+    for side, spread_by in (("a", "text_b"), ("b", "a")):
+        ends = records.select(group, F.col("text").alias(f"text_{side}"), F.col("record").alias(side))
+        pairs = join_pairs(pairs, ends, [group, f"text_{side}"], spread_by=(spread_by, side))
+    a, b = F.col("a"), F.col("b")
+    once = pairs.where((F.col("distance") > 0) | (a < b))
+    return once.select(group, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), "distance")
+
+
 def near_texts(
     texts: DataFrame, group: str, segments: Sequence[tuple[int, int]] = _SEGMENTS_BY_GROUP_SIZE
 ) -> DataFrame:

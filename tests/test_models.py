@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -17,6 +18,7 @@ from dialbook.models.recommendations import service_recommendations
 from dialbook.models.segments import holder_segments
 from dialbook.models.topics import conversation_topic_model
 from dialbook.models.uplift import call_uplift_model
+from dialbook.rules import Rules
 from dialbook.sources.schemas import DEPENDENTS, HISTORY, HOLDERS
 from dialbook.sources.tables import open_tables
 from tests.support import conversation, duck, holder, rows_of, write_tables
@@ -75,6 +77,16 @@ def test_a_saved_model_is_used_without_training(spark, small, target, monkeypatc
     assert rows_of(job(spark, small, target)) == trained
 
 
+@pytest.mark.parametrize("job", [usage_propensity, conversation_topic_model])
+def test_a_model_of_later_days_is_not_used_and_training_can_be_forced(spark, small, target, monkeypatch, job):
+    job(spark, small, target)
+    monkeypatch.delattr("pyspark.ml.Estimator.fit")
+    job(spark, small, target, Rules(as_of=date(2025, 3, 31)))
+    for settings in ({"rules": Rules(as_of=date(2024, 12, 31))}, {"retrain": True}):
+        with pytest.raises(AttributeError, match="fit"):
+            job(spark, small, target, **settings)
+
+
 def test_cancellation_risk_does_not_know_the_holders_own_status(spark, medium):
     rows = cancellation_risk(spark, medium).toPandas().set_index("id")
     assert area_under_curve(rows.cancelled, rows.risk) > 0.74
@@ -105,6 +117,15 @@ def test_notes_without_any_word_still_get_a_topic(spark, tmp_path):
     assert [row.predicted_topic_id for row in conversation_topic_model(spark, source).collect()] == [2**60 + 1] * 2
 
 
+def test_rare_words_count_in_a_large_vocabulary(spark, tmp_path):
+    frequent = [" ".join(f"w{word}" for word in range(start, start + 100)) for start in range(0, 41_000, 100)] * 2
+    notes = [(1, note) for note in frequent] + [(2, " ".join(f"rare{word}" for word in range(10)))]
+    history = [conversation(id, 1, topic, datetime(2024, 1, 1), descricao=note) for id, (topic, note) in enumerate(notes)]
+    source = write_tables(tmp_path, historico_conversa=history, historico_conversa_tipo_assunto=[{"id": 1}, {"id": 2}])
+    predicted = conversation_topic_model(spark, source).select("topic_id", "predicted_topic_id")
+    assert rows_of(predicted) == {(1, 1): len(frequent), (2, 2): 1}
+
+
 def test_segments_are_compact(spark, medium):
     rows = holder_segments(spark, medium).toPandas()
     points = np.c_[rows.idade, np.log1p(rows[["tenure_days", "dependents", "uses"]])]
@@ -198,3 +219,20 @@ def test_matching_tells_second_registrations_from_relatives(spark, tmp_path):
 
     likely = {row[:4] for row in person_match_model(spark, source).where("match_probability > 0.5").collect()}
     assert likely == {("TITULAR", id, "TITULAR", 1000 + id) for id in range(0, 900, 3)}
+
+
+@pytest.mark.parametrize("field, value", [("nome", "Mira Quenaldo"), ("email", "mira@example.com")])
+def test_matching_scores_all_pairs_of_close_records(spark, tmp_path, field, value):
+    # A made-up person, registered four times and twice more with a typo.
+    values = [value] * 4 + [f"x{value}"] * 2
+    holders = [{"id": id, "data_nascimento": date(1980, 5, 5), field: each} for id, each in enumerate(values)]
+    scored = person_match_model(spark, write_tables(tmp_path, clientes=holders))
+    assert rows_of(scored.select("a_id", "b_id")) == Counter(combinations(range(6), 2))
+
+
+def test_matching_scores_every_sample_pair_with_one_tax_id(spark, medium):
+    sharers = defaultdict(list)
+    for tipo, id, key in rows_of(duck(medium, "people").select(["tipo", "id", "cpf_key"]).drop_null()):
+        sharers[key].append((tipo, id))
+    expected = {frozenset(pair) for records in sharers.values() for pair in combinations(records, 2)}
+    assert set() < expected <= {frozenset([row[:2], row[2:4]]) for row in person_match_model(spark, medium).collect()}
