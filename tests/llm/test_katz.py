@@ -94,7 +94,8 @@ def test_a_saved_model_scores_other_documents(spark, target):
 
 
 def test_held_out_sample_documents_are_likelier_than_under_unigrams(spark, medium):
-    score, base = language_model_scores(spark, medium).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    held_out = language_model_scores(spark, medium).where("held_out")
+    score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
     assert base < score < 0
 
 

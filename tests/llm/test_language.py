@@ -22,7 +22,8 @@ def test_a_mixed_text_gets_its_languages_and_their_shares(model):
     parts = {"aa": prose("aa", 300, 100), "cc": prose("cc", 100, 101)}
     (name,), (score,), (shares,) = identify([" ".join(parts.values()).encode()], model, 2.0)
     letters = {language: sum(map(str.isalpha, text)) for language, text in parts.items()}
-    assert dict(shares) == pytest.approx({key: count / sum(letters.values()) for key, count in letters.items()}, abs=0.02)
+    expected = {language: count / sum(letters.values()) for language, count in letters.items()}
+    assert dict(shares) == pytest.approx(expected, abs=0.02)
     assert (name, score) == ("aa", pytest.approx(dict(shares)["aa"]))
 
 

@@ -67,7 +67,8 @@ def test_sample_documents_are_mixed_to_the_weights(spark, medium):
     drawn = Counter()
     for row in mixing_rates(spark, medium).collect():
         drawn.update({domain: row.rate * row.n_tokens * share for domain, share in row.posteriors.items()})
-    assert {domain: tokens / drawn.total() for domain, tokens in drawn.items()} == pytest.approx(DOMAIN_WEIGHTS, abs=0.01)
+    shares = {domain: tokens / drawn.total() for domain, tokens in drawn.items()}
+    assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.01)
 
 
 def test_without_labels_or_documents(spark, model):

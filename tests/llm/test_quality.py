@@ -82,8 +82,8 @@ def test_verdicts_and_guards(spark, profiles):
 
 
 def test_sample_junk_goes_and_prose_stays(spark, medium):
-    judged = quality_verdicts(spark, medium).where("NOT base_failed").join(read_table(spark, medium, "labels"), "doc_id")
-    outcomes = rows_of(judged.select("quality", "kept"))
+    judged = quality_verdicts(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
+    outcomes = rows_of(judged.where("NOT base_failed").select("quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False] > 0
 

@@ -57,7 +57,7 @@ def test_dividing_large_subtries_loses_no_link(spark):
 
 def test_groups_equal_brute_force(spark, as_if_large):
     long = prose("aa", 1500, 0)
-    rows = ordinary_rows(5) + odd_rows() + [(50, "One", "aa"), (51, "oNE\t", "aa"), (52, "É b", "aa"), (53, "é b", "aa")]
+    rows = ordinary_rows(5) + odd_rows() + [(*row, "aa") for row in enumerate(["One", "oNE\t", "É b", "é b"], 50)]
     rows += [(100 + size, f"{long} {prose('bb', size, 1)}", "aa") for size in range(0, 60, 3)]
     prints = [plain_simhash(text) for _, text, _ in rows]
     group_of = groups(prints, all_close(prints, 2))
