@@ -1,17 +1,43 @@
 """The calls that the team has noted in its sheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.functions.dates import parse_day
-from dialbook.functions.text import clean_phone, cpf_key
+from dialbook.functions.dates import parse_day, parse_typed_day
+from dialbook.functions.text import clean_phone, cpf_key, unaccented, upper_case, usable_dial_number
 from dialbook.operators.joins import join_spread
+from dialbook.rules import Rules
 from dialbook.sources.schemas import HOLDERS
 from dialbook.sources.sheets import sheet_read
-from dialbook.sources.tables import Tables
+from dialbook.sources.tables import Source, Tables
 
-# The outcome that callers note when somebody asks not to be called again.
+# The outcomes that callers note for a request not to call again, for a wrong number, and for reaching the person.
 DO_NOT_CALL = "NAO LIGAR"
+WRONG_NUMBER = "NUMERO ERRADO"
+REACHED = ("ATENDEU", "AGENDOU")
+
+
+def noted_calls(spark: SparkSession, source: Source, rules: Rules) -> DataFrame:
+    """Every sheet row in typed form, read as leniently as hand-typed headers and days require.
+
+    A text is '' where a cell or its column is missing, and a number, tax id or day is null if there is no valid one.
+    """
+    columns = ("nome", "telefone", "cpf", "data_contato", "resultado", "observacao")
+    return sheet_read(spark, source, columns, lenient=True).fillna("").select(
+        "aba",
+        F.col("linha").alias("record_no"),
+        "nome",
+        usable_dial_number("telefone", rules.blocked_phones).alias("dial_number"),
+        cpf_key("cpf").alias("cpf_key"),
+        parse_typed_day(F.col("data_contato")).alias("call_day"),
+        upper_case(F.trim("resultado")).alias("outcome"),
+        "observacao",
+    )
+
+
+def is_refusal() -> Column:
+    """Whether the ``outcome`` asks for no more calls, with or without its accent."""
+    return unaccented("outcome") == DO_NOT_CALL.lower()
 
 
 def sheet_entries(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -20,7 +46,7 @@ def sheet_entries(spark: SparkSession, tables: Tables) -> DataFrame:
         clean_phone("telefone").alias("telefone"),
         cpf_key("cpf").alias("cpf_key"),
         parse_day(F.col("data_contato")).alias("day"),
-        F.coalesce(F.upper(F.trim("resultado")), F.lit("")).alias("outcome"),
+        F.coalesce(upper_case(F.trim("resultado")), F.lit("")).alias("outcome"),
     )
 
 

@@ -5,18 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.campaigns.calls import DO_NOT_CALL, sheet_entries
+from dialbook.campaigns.calls import is_refusal, noted_calls
 from dialbook.campaigns.effect import campaign_control_group
+from dialbook.campaigns.experiments import campaign_entries
 from dialbook.functions.numbers import quotient
 from dialbook.functions.text import cpf_key, dial_number, national_number
 from dialbook.operators.joins import join_spread
 from dialbook.operators.ordering import number_rows
-from dialbook.operators.staging import materialize
+from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.holders import contract_terms, eligible, with_plan
 from dialbook.plans.people import is_holder, members, people
-from dialbook.rules import ADULT_AGE, DEFAULT_RULES, Rules
+from dialbook.rules import ADULT_AGE, DEFAULT_RULES, OLDEST_PLAUSIBLE_AGE, Rules
+from dialbook.sinks.table import KeyedTable
 from dialbook.sources.tables import Source, Tables, open_tables
 
+_ARMS = "id BIGINT, arm STRING"
+
 
 def call_queue(
     spark: SparkSession,
@@ -25,24 +29,28 @@ def call_queue(
     callers: int = 20,
     rest_days: int = 30,
     seed: int = 0,
+    target: str | None = None,
 ) -> DataFrame:
     """Every number that may be dialled on the as-of date, with whom to ask for, its caller and its turn.
 
-    A number is spared if anybody listed under it has used the service, has refused calls or is in the
-    control group drawn with ``seed``; if it was called in the last ``rest_days``; or if no adult is
-    listed under it. Numbers compare as dialled, so another spelling does not slip through. Those called
-    least often come first, and among them those whose contract pays most.
+    A number is spared if anybody listed under it has used the service, has refused calls or is a control; if it
+    was called in the last ``rest_days``; or if no adult of a plausible age is listed under it. Numbers compare as
+    dialled, and sheets are read leniently, so another spelling does not slip through. Those called least often
+    come first, and among them those whose contract pays most.
+
+    Controls are those of a running campaign, and those drawn with ``seed``. A holder's draw is stored at ``target``
+    on the first day that they qualify, so nobody changes arm as others come and go.
     """
     tables = open_tables(spark, source)
-    entries = materialize(sheet_entries(spark, tables).withColumn("national", national_number("telefone")))
-    refuses = F.col("outcome") == DO_NOT_CALL
-    record = entries.groupBy("national").agg(
-        F.count_distinct("day").alias("earlier_calls"),
-        F.bool_or(refuses | (F.col("day") > rules.as_of - timedelta(rest_days))).alias("barred"),
+    calls = materialize(noted_calls(spark, tables, rules).select("dial_number", "cpf_key", "call_day", "outcome"))
+    record = calls.groupBy("dial_number").agg(
+        F.count_distinct("call_day").alias("earlier_calls"),
+        F.bool_or(is_refusal() | (F.col("call_day") > rules.as_of - timedelta(rest_days))).alias("barred"),
     )
+    to_call = _holders_to_call(spark, tables, rules, seed, KeyedTable(target_or_scratch(spark, target), ["id"], _ARMS))
     due = (
-        _callable_numbers(spark, tables, rules, entries.where(refuses), seed)
-        .join(record, "national", "left")
+        _callable_numbers(tables, rules, calls.where(is_refusal()), to_call)
+        .join(record, "dial_number", "left")
         .fillna({"earlier_calls": 0, "barred": False})
         .where(~F.col("barred"))
         .select("dial_number", "person.*", "earlier_calls")
@@ -56,16 +64,25 @@ def call_queue(
     )
 
 
-def _callable_numbers(spark: SparkSession, tables: Tables, rules: Rules, refusals: DataFrame, seed: int) -> DataFrame:
+def _holders_to_call(spark: SparkSession, tables: Tables, rules: Rules, seed: int, stored: KeyedTable) -> DataFrame:
+    """The day's eligible non-users outside any running campaign's control group, with their stored ``arm``."""
+    running = F.lit(rules.as_of).between(F.col("data_inicio"), F.col("data_fim"))
+    controls = campaign_entries(tables).where(running & ~F.col("called")).select(F.col("cliente_id").alias("id"))
+    drawn = campaign_control_group(spark, tables, rules, seed).select("id", "arm")
+    stored.merge(drawn.join(stored.read(), "id", "left_anti"))
+    return stored.read().join(drawn, "id", "left_semi").join(controls, "id", "left_anti")
+
+
+def _callable_numbers(tables: Tables, rules: Rules, refusals: DataFrame, arms: DataFrame) -> DataFrame:
     """The valid numbers whose contacts may all be called, with the ``person`` to ask for."""
-    arms = campaign_control_group(spark, tables, rules, seed).select("id", "arm")
     holders = with_plan(eligible(tables, rules).join(arms, "id", "left"), tables).withColumns(contract_terms())
     reachable = people(tables, rules).where("usable").withColumn("cpf_key", cpf_key("cpf"))
     refused = refusals.select("cpf_key", F.lit(True).alias("refused")).distinct()
     checked = join_spread(reachable, refused, ["cpf_key"], "left", spread_by="id")
     # Users have no arm, so only non-users outside the control group pass.
     may_call = F.col("arm").eqNullSafe("contact") & F.col("refused").isNull()
-    precedence = F.when(F.col("idade") >= ADULT_AGE, F.struct(~is_holder(), -F.col("idade"), "id"))
+    age = F.col("idade")
+    precedence = F.when(age.between(ADULT_AGE, OLDEST_PLAUSIBLE_AGE), F.struct(~is_holder(), -age, "id"))
     return (
         members(checked, holders, ["arm", "desconto_valor"], keys_like=reachable)
         .groupBy(national_number("telefone").alias("national"))

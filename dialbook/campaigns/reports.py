@@ -27,11 +27,13 @@ def usage_rate_cube(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     cube = (
         listed.select("tipo", age_band(F.col("idade")), "plano", "telefone", "used")
         .toDF(*cell, "telefone", "used")
+        .groupBy(*cell, "telefone")
+        .agg(F.count("*").alias("contacts"), F.count_if("used").alias("used"))
         .cube(*cell)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("contacts"),
-            F.count_if("used").alias("used"),
+            F.sum("contacts").alias("contacts"),
+            F.sum("used").alias("used"),
             F.count_distinct("telefone").alias("phones"),
         )
     )

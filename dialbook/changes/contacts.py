@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.changes.feed import last_changes
+from dialbook.changes.feed import last_changes, newer_than_stored
 from dialbook.operators.joins import join_spread
 from dialbook.operators.skew import fits_broadcast
 from dialbook.operators.staging import materialize, materialize_counted, target_or_scratch
@@ -22,12 +22,20 @@ def contact_list_incremental(
     A new target starts as the source's contact list. Only the households in the feed are rebuilt, and
     only rows that differ are written, so a second run with the same feed reports and alters nothing.
     The table has the list's columns and ``CLIENTE_ID``; keep to one set of ``rules`` per target.
+
+    Each holder's newest change, deletes included, is kept in ``target/_changes``, and households are rebuilt
+    from that. So the feed may come in pieces, in any order and any number of times.
     """
-    tables = open_tables(spark, source)
+    tables, folder = open_tables(spark, source), target_or_scratch(spark, target)
     changed = materialize(last_changes(tables[CHANGES]))
-    table = KeyedTable(target_or_scratch(spark, target), LIST_KEY)
+    table, newest = KeyedTable(folder, LIST_KEY), KeyedTable(folder / "_changes", ["id"])
     if not table.exists():
         table.replace(contact_list_with_households(tables, rules))
+    if newest.exists():
+        newest.merge(newer_than_stored(changed, newest))
+        changed = materialize(newest.read(matching=changed.select("id")))
+    else:
+        newest.replace(changed)
     touched = changed.select(F.col("id").alias("CLIENTE_ID"))
     old = join_spread(table.read(), touched, ["CLIENTE_ID"], "left_semi", spread_by="ID")
     new = contact_list_with_households(_narrowed_to(tables, changed.where(~F.col("deleted"))), rules)

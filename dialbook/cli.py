@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 _CONVERTERS: dict[Any, Callable[[str], Any]] = {
     int: int,
     float: float,
+    bool: lambda text: {"true": True, "false": False}[text.lower()],
     date | None: date.fromisoformat,
     timedelta: lambda minutes: timedelta(minutes=float(minutes)),
     Sequence[str]: lambda names: names.split(","),

@@ -45,15 +45,33 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. An existing file is never replaced."""
+        draft = self._draft(content)
+        if self.exists() or not self._system.rename(draft._path, self._path):
+            self._system.delete(draft._path, False)
+            raise FileExistsError(f"another run has already written {self.path}")
+
+    def update_text(self, text: str) -> None:
+        """Give this file a new content, which readers see whole or not at all."""
+        self._draft(text.encode("utf-8")).move_over(self)
+
+    def move_over(self, file: Location) -> None:
+        """Make this finished draft the content of ``file``, in one step where the file system can."""
+        jvm = self.spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._system.mkdirs(file._path.getParent())
+        files = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        files.getFileContext(self._system.getUri(), self._system.getConf()).rename(self._path, file._path, options)
+
+    def _draft(self, content: bytes) -> Location:
         draft = Location(self.spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft._path, self._path):
-            self._system.delete(draft._path, False)
-            raise FileExistsError(f"another run has already written {self.path}")
+        return draft
 
 
 class OwnFolder(Location):

@@ -54,3 +54,8 @@ def is_later_by_over(start: Column, end: Column, limit: timedelta) -> Column:
 def parse_day(text: Column) -> Column:
     """The date that the text spells exactly as yyyy-MM-dd, or null."""
     return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def parse_typed_day(text: Column) -> Column:
+    """Like ``parse_day``, but outer spaces do not matter and dd/MM/yyyy is read too."""
+    return parse_day(F.regexp_replace(F.trim(text), r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z", "$3-$2-$1"))

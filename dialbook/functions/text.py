@@ -52,6 +52,11 @@ def dial_number(national: Column) -> Column:
     return F.when(line_type(national) != "invalid", F.concat(F.lit(COUNTRY_CODE), national))
 
 
+def usable_dial_number(phone: Column | str, blocked: Sequence[str]) -> Column:
+    """The ``dial_number`` of a phone as typed; null also if it is a known dummy."""
+    return F.when(is_usable_phone(clean_phone(phone), blocked), dial_number(national_number(phone)))
+
+
 def upper_case(text: Column | str) -> Column:
     """Upper case by Unicode's rules. Spark's plain ``upper`` follows the locale of the JVM."""
     return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")

@@ -1,9 +1,12 @@
 """Every job, by the name under which the command line runs it."""
 
 from dialbook.campaigns.call_lists import dial_numbers, household_contacts, non_user_call_list, opt_out_suppression
+from dialbook.campaigns.call_log import call_sheet_import, phone_corrections
 from dialbook.campaigns.effect import campaign_control_group, campaign_conversion
+from dialbook.campaigns.experiments import campaign_lift
 from dialbook.campaigns.queue import call_queue
 from dialbook.campaigns.reports import district_coverage, plan_revenue, usage_rate_cube
+from dialbook.changes.backfill import contact_list_backfill
 from dialbook.changes.contacts import contact_list_incremental
 from dialbook.changes.holders import holder_state_history, holders_merge
 from dialbook.linkage.families import linked_contract_groups, referral_distance
@@ -23,6 +26,7 @@ from dialbook.plans.service_use import usage_counts, usage_flags
 from dialbook.publishing.publish import contact_list_publish, sheet_render_publish
 from dialbook.publishing.stored_query import stored_query_publish
 from dialbook.publishing.tabs import contact_list_by_city, contact_list_tabs
+from dialbook.publishing.workbook import stored_query_batch, workbook_tab_refresh
 from dialbook.quality.duplicates import duplicate_people, shared_phones
 from dialbook.quality.exclusions import contact_rejects, eligibility_rule_overlap
 from dialbook.quality.lateness import late_arrival_report
@@ -62,6 +66,8 @@ JOBS = {
         sheet_render_publish,
         contact_list_tabs,
         contact_list_by_city,
+        workbook_tab_refresh,
+        stored_query_batch,
         sheet_read,
         source_snapshot,
         source_validation,
@@ -72,6 +78,9 @@ JOBS = {
         campaign_control_group,
         call_queue,
         campaign_conversion,
+        campaign_lift,
+        call_sheet_import,
+        phone_corrections,
         usage_rate_cube,
         plan_revenue,
         district_coverage,
@@ -96,6 +105,7 @@ JOBS = {
         holders_merge,
         holder_state_history,
         contact_list_incremental,
+        contact_list_backfill,
         stream_history_ingest,
         stream_usage_flags,
         stream_holder_contacts,

@@ -15,7 +15,7 @@ from dialbook.plans.service_use import usage_counts
 from dialbook.rules import DEFAULT_RULES, OLDEST_PLAUSIBLE_AGE, Rules
 from dialbook.sources.tables import Source, open_tables
 
-_HOLDERS_PER_PARTITION = 1_000_000
+_HOLDERS_PER_PARTITION = 50_000
 
 # Sums over partitions differ in their last bits from run to run; rounded means do not.
 _DECIMALS = 8

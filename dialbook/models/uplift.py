@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.campaigns.calls import holder_calls
+from dialbook.campaigns.calls import WRONG_NUMBER, holder_calls, is_refusal, noted_calls
+from dialbook.campaigns.experiments import campaign_entries
 from dialbook.functions.dates import days_until
+from dialbook.functions.text import clean_phone, cpf_key, is_usable_phone, usable_dial_number
 from dialbook.models.features import HOLDER_INPUTS, holder_features
 from dialbook.models.logistic import LogisticModel, feature_array
-from dialbook.operators.staging import materialize
-from dialbook.plans.holders import is_eligible
+from dialbook.operators.joins import join_spread
+from dialbook.operators.staging import materialize, materialize_counted
+from dialbook.plans.holders import eligible, is_eligible
 from dialbook.plans.people import with_dependent_count
-from dialbook.plans.service_use import service_conversations
+from dialbook.plans.service_use import service_conversations, user_ids
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.schemas import HOLDERS
-from dialbook.sources.tables import Source, open_tables
+from dialbook.sources.tables import Source, Tables, open_tables
 
 _RIDGE = 10
 _STAND_IN_DAYS = 100
@@ -22,37 +25,64 @@ _STAND_IN_DAYS = 100
 def call_uplift_model(
     spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES, within_days: int = 30
 ) -> DataFrame:
-    """For each eligible non-user, the chance of a first use ``within_days`` with and without a call.
-
-    ``uplift`` is the difference; calling in its order wins the most users per call. The model learns
-    from one episode per holder who had not used the service when the episode began. A called holder's
-    begins at the first call, and an uncalled holder's on a day drawn from the days of those calls, so
-    that both face the same seasons. Each feature has one weight of its own and one for its effect on
-    the call. Past calls were not assigned at random, so the estimate is causal only as far as these
-    features explain who was called; ``campaign_control_group`` makes it so for future campaigns.
+    """For each eligible non-user who can be called, the chance of using the service with and without a call.
+
+    ``uplift`` is the difference; calling in its order wins the most users per call. Holders without a usable
+    phone or with a refusal under their number or tax id are left out. Each feature has one weight of its own and
+    one for its effect on the call.
+
+    The model learns from the entries of closed campaigns, whose arms were drawn at random. Until there are any,
+    it learns from use ``within_days`` of the first call in the sheets, wrong numbers aside. Those calls were not
+    assigned at random, so that estimate is causal only as far as the features explain who was called.
     """
     tables = open_tables(spark, source)
-    holder = F.col("cliente_id").alias("id")
-    first_calls = holder_calls(spark, tables).groupBy(holder).agg(F.min("day").alias("first_call"))
-    first_uses = service_conversations(tables, rules).groupBy(holder).agg(
-        F.to_date(F.min("data_conversa")).alias("first_use"), F.lit(True).alias("used")
-    )
     holders = materialize(
-        with_dependent_count(tables[HOLDERS], tables)
-        .select("id", *HOLDER_INPUTS, is_eligible(rules).alias("eligible"))
-        .join(first_calls, "id", "left")
-        .join(first_uses, "id", "left")
+        with_dependent_count(tables[HOLDERS], tables).select("id", *HOLDER_INPUTS, is_eligible(rules).alias("eligible"))
     )
-    model = LogisticModel.fit(_episodes(holders, rules, within_days), _RIDGE)
+    examples, count = materialize_counted(_campaign_examples(holders, tables, rules))
+    if not count:
+        examples = _episodes(materialize(_with_firsts(spark, holders, tables, rules)), rules, within_days)
+    model = LogisticModel.fit(examples, _RIDGE)
     if_called, if_not = (model.probability(_features(F.lit(rules.as_of), F.lit(called))) for called in (True, False))
-    candidates = holders.where(F.col("eligible") & F.col("used").isNull())
+    candidates = holders.join(_callable_non_users(spark, tables, rules), "id", "left_semi")
     return candidates.select("id", if_called.alias("use_if_called"), if_not.alias("use_if_not_called")).withColumn(
         "uplift", F.col("use_if_called") - F.col("use_if_not_called")
     )
 
 
+def _callable_non_users(spark: SparkSession, tables: Tables, rules: Rules) -> DataFrame:
+    reachable = eligible(tables, rules).where(is_usable_phone(clean_phone("telefone"), rules.blocked_phones))
+    keys = {"dial_number": usable_dial_number("telefone", rules.blocked_phones), "cpf_key": cpf_key("cpf")}
+    willing = keyed = reachable.withColumns(keys)
+    refusals = materialize(noted_calls(spark, tables, rules).where(is_refusal()).select(*keys))
+    for key in keys:
+        refused = refusals.select(key).distinct()
+        willing = join_spread(willing, refused, [key], "left_anti", spread_by="id", keys_like=keyed)
+    return willing.join(user_ids(tables, rules), "id", "left_anti")
+
+
+def _campaign_examples(holders: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    """A holder has one entry per campaign, so the number of campaigns bounds the busiest key."""
+    entries = campaign_entries(tables).where(F.col("data_fim") < rules.as_of).withColumnRenamed("cliente_id", "id")
+    features = _features(F.col("data_inicio"), F.col("called"))
+    return entries.join(holders, "id").select(F.col("used").alias("label"), features.alias("features"))
+
+
+def _with_firsts(spark: SparkSession, holders: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
+    holder, calls = F.col("cliente_id").alias("id"), holder_calls(spark, tables).where(F.col("outcome") != WRONG_NUMBER)
+    first_calls = calls.groupBy(holder).agg(F.min("day").alias("first_call"))
+    first_uses = service_conversations(tables, rules).groupBy(holder).agg(
+        F.to_date(F.min("data_conversa")).alias("first_use"), F.lit(True).alias("used")
+    )
+    return holders.join(first_calls, "id", "left").join(first_uses, "id", "left")
+
+
 def _episodes(holders: DataFrame, rules: Rules, within_days: int) -> DataFrame:
-    """The episodes that have run their full course by the as-of date."""
+    """One episode per holder who had not used the service when it began, if it has ended by the as-of date.
+
+    A called holder's begins at the first call, and an uncalled holder's on a day drawn from the days of those
+    calls, so that both face the same seasons.
+    """
     day, first_call = F.col("day"), F.col("first_call")
     shares = [(step + 0.5) / _STAND_IN_DAYS for step in range(_STAND_IN_DAYS)]
     finished = holders.where(days_until(first_call, rules.as_of) >= within_days)

@@ -9,6 +9,7 @@ from dialbook.plans.contacts import contact_list
 from dialbook.publishing.render import render_text
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.sheet import Sheet
+from dialbook.sinks.workbook import WorkbookTab
 from dialbook.sources.sheets import sheet_read
 from dialbook.sources.tables import Source
 
@@ -39,11 +40,11 @@ def publish(rows: DataFrame, target: str | None = None) -> DataFrame:
     return sheet.read() if sheet.exists() else text.limit(0)
 
 
-def refresh(sheet: Sheet, text: DataFrame, *, tabbed: bool = False, order_by: str | None = None) -> int:
-    """``Sheet.replace``, with what happened written to the log."""
-    rows = sheet.replace(text, tabbed=tabbed, order_by=order_by)
+def refresh(sheet: Sheet | WorkbookTab, text: DataFrame, **layout: bool | str) -> int:
+    """``replace`` on a sheet or a workbook's tab, with what happened written to the log."""
+    rows = sheet.replace(text, **layout)
     if rows:
-        header = ", ".join(sheet.current()["header"])
+        header = ", ".join(sheet.current()["header"] if layout else text.columns)
         log.info("Published %d rows to %s with the columns %s", rows, sheet.location.path, header)
     else:
         log.warning("There are no rows to publish; %s stays as it was", sheet.location.path)

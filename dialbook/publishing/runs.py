@@ -76,7 +76,7 @@ def read_run_log(spark: SparkSession, run_log: str) -> DataFrame:
 def _attempt(spark: SparkSession, settings: Settings) -> RunResult:
     settings.check()
     if settings.query_file:
-        rows = stored_query(spark, settings.source, settings.query_file)
+        rows = stored_query(spark, settings.source, settings.query_file, settings.rules and settings.rules.as_of)
     else:
         rows = contact_list(spark, settings.source, settings.rules)
     count = refresh(Sheet(Location(spark, settings.target)), render_text(rows))

@@ -1,6 +1,7 @@
 """Publishing the result of a query that an analyst keeps in a file."""
 
 import re
+from datetime import date
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -9,43 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.files import Location
 from dialbook.publishing.publish import publish
+from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.schemas import SCHEMAS
 from dialbook.sources.tables import Source, open_tables
 
+# A local path, a URL, or a file or folder of this package.
+QueryPath = str | Traversable
+
 DEPENDENTS_WITH_HOLDERS = resources.files(__package__) / "dependents_with_holders.sql"
+DAILY_QUERIES = resources.files(__package__) / "daily_queries"
+
+# Quoted text and comments, which stay, or else a semicolon that only comments follow.
+_COMMENT = r"--[^\n]*+|/\*(?>.*?\*/)"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_KEPT_OR_END = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[\s;]|{_COMMENT})*+\Z", re.DOTALL)
 
 
 def stored_query_publish(
     spark: SparkSession,
     source: Source,
     target: str | None = None,
-    query_file: str | Traversable = DEPENDENTS_WITH_HOLDERS,
+    query_file: QueryPath = DEPENDENTS_WITH_HOLDERS,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Publish a stored query's result under its own column names, and return what the sheet then holds.
 
     Columns named like the contact list's dates and price are formatted like them.
     """
-    return publish(stored_query(spark, source, query_file), target)
+    return publish(stored_query(spark, source, query_file, rules.as_of), target)
 
 
-def stored_query(spark: SparkSession, source: Source, query_file: str | Traversable) -> DataFrame:
-    """The result of the Spark SQL query in a UTF-8 file, given as a local path or a URL.
+def stored_query(spark: SparkSession, source: Source, query_file: QueryPath, as_of: date | None = None) -> DataFrame:
+    """The result of the Spark SQL query in a UTF-8 file. It may name the as-of date as ``:as_of``.
 
-    The query sees the source tables under their names. They are bound for this one statement, so the
-    session's own views stay as they are and the file cannot hold anything but a query.
+    The query sees the source tables under their names, with their columns in upper case. They are bound for this
+    one statement, so the session's own views stay as they are and the file cannot hold anything but a query.
     """
-    text = _read(spark, query_file).rstrip("; \t\r\n")
+    text = _KEPT_OR_END.sub(lambda found: found[1] or "", _read(spark, query_file))
     words = set(re.findall(r"\w+", text.lower()))
     tables = open_tables(spark, source)
-    used = {name: tables[name] for name in SCHEMAS if name in words}
+    used = {name: tables[name].toDF(*map(str.upper, tables[name].columns)) for name in SCHEMAS if name in words}
     if not used:
         raise ValueError(f"the query in {query_file} reads none of the source tables")
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in used)
     literal_text = text.replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} ({literal_text}\n)", **used)
+    return spark.sql(f"WITH {bindings} ({literal_text}\n)", {"as_of": as_of} if as_of else None, **used)
+
+
+def query_files(spark: SparkSession, folder: QueryPath) -> dict[str, QueryPath]:
+    """The files ``NAME.sql`` in a folder, by name."""
+    if isinstance(folder, str) and "://" in folder:
+        if not Location(spark, folder).exists():
+            raise FileNotFoundError(f"there is no query folder {folder}")
+        files = {name: f"{folder}/{name}" for name in Location(spark, folder).names()}
+    else:
+        files = {file.name: file for file in (Path(folder) if isinstance(folder, str) else folder).iterdir()}
+    return {name.removesuffix(".sql"): files[name] for name in sorted(files) if name.endswith(".sql")}
 
 
-def _read(spark: SparkSession, query_file: str | Traversable) -> str:
+def _read(spark: SparkSession, query_file: QueryPath) -> str:
     if not isinstance(query_file, str):
         return query_file.read_text(encoding="utf-8-sig")
     return Location(spark, query_file).read_text() if "://" in query_file else _read(spark, Path(query_file))

@@ -7,7 +7,7 @@ from dialbook.files import Location
 from dialbook.functions.numbers import quotient
 from dialbook.functions.text import unaccented
 from dialbook.operators.ordering import number_rows
-from dialbook.operators.staging import target_or_scratch
+from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.contacts import LIST_COLUMNS, contact_list
 from dialbook.publishing.publish import refresh
 from dialbook.publishing.render import render_text
@@ -33,7 +33,9 @@ def contact_list_tabs(
     if tab_size < 1:
         raise ValueError("tab_size must be at least 1")
     order = [F.asc_nulls_last(name) for name in ("CIDADE", "NOME", "TIPO", "ID")]
-    numbered, position = number_rows(contact_list(spark, source, rules), order, "position"), F.col("position")
+    # Sorting samples its input first, so the list is stored instead of being built twice.
+    contacts, position = materialize(contact_list(spark, source, rules)), F.col("position")
+    numbered = number_rows(contacts, order, "position")
     placed = numbered.select(
         *LIST_COLUMNS,
         (quotient(position, tab_size) + 1).alias(TAB),

@@ -6,13 +6,16 @@ expected AS (
                                    'DATA_CONTATO', 'RESULTADO', 'OBSERVACAO']) AS column_name
     FROM tab
 ),
-typed AS (SELECT aba, unnest(header) AS cell, generate_subscripts(header, 1) AS place FROM tab)
+typed AS (
+    SELECT *, regexp_replace(upper(strip_accents(cell)), '[^A-Z]', '', 'g') AS letters
+    FROM (SELECT aba, unnest(header) AS cell, generate_subscripts(header, 1) AS place FROM tab)
+)
 SELECT expected.aba, column_name,
        CASE WHEN count(cell) = 0 THEN 'missing' WHEN bool_or(cell = column_name) THEN 'repeated' ELSE 'misspelt' END
            AS fault,
-       arg_min(cell, place) AS typed_as, row_count
+       arg_min(cell, (letters <> replace(column_name, '_', ''), place)) AS typed_as, row_count
 FROM expected
 LEFT JOIN typed ON typed.aba = expected.aba
-    AND regexp_replace(upper(strip_accents(cell)), '[^A-Z]', '', 'g') = replace(column_name, '_', '')
+    AND levenshtein(letters, replace(column_name, '_', '')) <= 1
 GROUP BY expected.aba, column_name, row_count
 HAVING count(*) FILTER (cell = column_name) <> 1

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.functions.text import folded_name
@@ -15,13 +15,19 @@ def sheet_header_audit(spark: SparkSession, source: Source, columns: Sequence[st
     """The expected columns that a tab lacks, misspells or repeats, and how many rows that affects.
 
     ``sheet_read`` takes only the first exact header, so such a fault hides cells without any error,
-    requests not to be called among them. ``typed_as`` is the first header cell with the same letters.
+    requests not to be called among them. ``typed_as`` is the first header cell with the same letters, or else
+    the first whose letters are one edit away.
     """
     rows = open_tables(spark, source)[SHEET_ROWS]
     tabs = rows.groupBy("aba").agg(F.min_by("celulas", "linha").alias("header"), (F.count("*") - 1).alias("row_count"))
     name = F.col("column_name")
     exact = F.size(F.filter("header", lambda cell: cell == name))
-    lookalike = F.get(F.filter("header", lambda cell: folded_name(cell) == folded_name(name)), 0)
+
+    def first_within(edits: int) -> Column:
+        close = F.filter("header", lambda cell: F.levenshtein(folded_name(cell), folded_name(name), edits) >= 0)
+        return F.get(close, 0)
+
+    lookalike = F.coalesce(first_within(0), first_within(1))
     fault = F.when(exact > 1, "repeated").when(lookalike.isNull(), "missing").otherwise("misspelt")
     return (
         tabs.withColumn("column_name", F.explode(F.lit([column.upper() for column in columns])))

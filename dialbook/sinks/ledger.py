@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
 from secrets import randbelow
 
 from pyspark.sql import Column, DataFrame, Row
@@ -11,43 +12,53 @@ from pyspark.sql.types import StructType
 from dialbook.files import Location
 from dialbook.operators.skew import broadcast_limit
 from dialbook.sinks.table import no_rows
+from dialbook.sinks.versions import VersionedOutput
 
 BATCH = "batch_no"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _BYTES_PER_KEY = 16
+_MOST_LOOSE_BATCHES = 8
 
 
 class Ledger:
-    """A plain Parquet table, partitioned by a date column, in which each row notes its ``BATCH``.
+    """A plain Parquet table, partitioned by a date column and then by the ``BATCH`` that brought each row.
 
     A copy may arrive any time after the original, so no watermark could ever release it from stream
     state. The table is the memory instead. A copy has its original's date, so a batch is compared only
-    with the key columns of the partitions and the key range that it touches itself.
+    with the keys of the periods and the key range that it touches itself.
+
+    So that this costs the same however old the stream is, a period's keys and its ``recalled`` columns are
+    packed together every few batches. An index names each period's packs and its batches since then.
     """
 
-    def __init__(self, location: Location, schema: StructType, keys: Sequence[str], period: str):
+    def __init__(
+        self, location: Location, schema: StructType, keys: Sequence[str], period: str, recalled: Sequence[str] = ()
+    ):
         self.location = location
         self.keys = list(keys)
         self.period = period
         self._schema = StructType([*schema]).add(BATCH, "long")
-
-    def read(self, periods: Iterable[date | None] | None = None) -> DataFrame:
-        """All rows, or those of the given periods without listing the files of any other."""
-        spark, root = self.location.spark, self.location.path
-        if periods is None:
-            paths = [root] if self.location.exists() else []
-        else:
-            wanted = {f"{self.period}={period or _NULL_PARTITION}" for period in periods}
-            paths = [f"{root}/{name}" for name in self.location.names() if name in wanted]
-        if not paths:
-            return no_rows(spark, self._schema)
-        stored = spark.read.schema(self._schema).option("basePath", root).parquet(*paths)
-        return stored.select(*self._schema.names)
+        self._recalled = StructType([self._schema[name] for name in (*keys, *recalled, period, BATCH)])
+        self._index = _PackIndex(location / "_packs")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._schema, self.location.path, [self.location.path] if self.location.exists() else [])
+
+    def recall(self, periods: Iterable[date | None]) -> DataFrame:
+        """The keys and recalled columns of some periods, from a few files each and without listing any others."""
+        stored, packs, loose = self._index.periods(), {}, []
+        for name in stored.keys() & map(self._folder, periods):
+            loose += [f"{name}/{BATCH}={batch}" for batch in stored[name]["loose"]]
+            for pack, _ in stored[name]["packs"]:
+                packs.setdefault(pack, []).append(name)
+        parts = map(self._packed, packs, packs.values())
+        return reduce(DataFrame.union, parts, self._batches(loose).select(*self._recalled.names))
 
     def unseen(self, rows: DataFrame, period: Column) -> DataFrame:
         """The ``rows`` whose key is not in the ledger; ``period`` says where each of them would be."""
-        return self._without_stored(rows, self._spans(rows, period)) if self.location.exists() else rows
+        return self._without_stored(rows, self._spans(rows, period)) if self._index.exists() else rows
 
     def append(self, rows: DataFrame, batch: int) -> list[date | None]:
         """Add the rows whose key is new, and return the periods of all ``rows``.
@@ -55,17 +66,60 @@ class Ledger:
         Repeating a call that was stopped adds just the rows that are still missing.
         """
         spans = self._spans(rows, F.col(self.period))
+        periods = [span.period for span in spans]
         if spans:
-            fresh = self._without_stored(rows, spans).withColumn(BATCH, F.lit(batch).cast("long"))
-            writer = fresh.hint("rebalance", self.period).write.partitionBy(self.period).mode("append")
+            self._announce(periods, batch)
+            fresh = self._without_stored(rows.dropDuplicates(self.keys), spans).withColumn(BATCH, F.lit(batch))
+            writer = fresh.hint("rebalance", self.period).write.partitionBy(self.period, BATCH).mode("append")
             # With an attempt number of its own, this write cannot adopt files that a killed one left.
             attempt = 1 + randbelow(2**30)
             writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.location.path)
-        return [span.period for span in spans]
+        return periods
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """``append`` the rows and return those first seen in this batch, also when it is replayed."""
-        return self.read(self.append(rows, batch)).where(F.col(BATCH) == batch).drop(BATCH)
+        return self._batches([f"{self._folder(period)}/{BATCH}={batch}" for period in self.append(rows, batch)])
+
+    def _announce(self, periods: list[date | None], batch: int) -> None:
+        """Enter a batch in the index before it writes, after packing the periods that have enough earlier ones."""
+        stored, merged = self._index.periods(), []
+        for period in periods:
+            entry = stored.setdefault(self._folder(period), {"packs": [], "loose": []})
+            if batch not in entry["loose"]:
+                if len(entry["loose"]) == _MOST_LOOSE_BATCHES:
+                    merged.append(self._take_for_packing(self._folder(period), entry))
+                entry["loose"].append(batch)
+        packed = reduce(DataFrame.union, merged).hint("rebalance", self.period) if merged else None
+        self._index.update(stored, packed and packed.sortWithinPartitions(self.period, *self.keys), self.period)
+
+    def _take_for_packing(self, name: str, entry: dict[str, list]) -> DataFrame:
+        """A period's loose batches and the packs that are no larger, so that each packing doubles a row's pack."""
+        rows = self._batches([f"{name}/{BATCH}={batch}" for batch in entry["loose"]]).select(*self._recalled.names)
+        size, entry["loose"] = len(entry["loose"]), []
+        while entry["packs"] and entry["packs"][-1][1] <= size:
+            pack, batches = entry["packs"].pop()
+            rows, size = rows.union(self._packed(pack, [name])), size + batches
+        entry["packs"].append([None, size])
+        return rows
+
+    def _packed(self, pack: str, names: list[str]) -> DataFrame:
+        root = f"{self._index.location.path}/{pack}"
+        return self._scan(self._recalled, root, [f"{root}/{name}" for name in names])
+
+    def _batches(self, names: list[str]) -> DataFrame:
+        """The rows in those of the named batch folders that have been written."""
+        periods = set(self.location.names())
+        folders = (self.location / name for name in names if name.partition("/")[0] in periods)
+        return self._scan(self._schema, self.location.path, [folder.path for folder in folders if folder.exists()])
+
+    def _scan(self, schema: StructType, root: str, paths: list[str]) -> DataFrame:
+        spark = self.location.spark
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
+
+    def _folder(self, period: date | None) -> str:
+        return f"{self.period}={period or _NULL_PARTITION}"
 
     def _spans(self, rows: DataFrame, period: Column) -> list[Row]:
         """The range of keys and the number of rows in each period; the calendar bounds this list."""
@@ -76,8 +130,26 @@ class Ledger:
         if not spans:
             return rows
         periods, lowest, highest, sizes = zip(*spans)
-        stored = self.read(periods).select(*self.keys).where(F.col(self.keys[0]).between(min(lowest), max(highest)))
+        stored = self.recall(periods).select(*self.keys).where(F.col(self.keys[0]).between(min(lowest), max(highest)))
         if sum(sizes) * len(self.keys) * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
             # A small batch picks its keys out of the stored ones, so those are scanned but not shuffled.
             stored = stored.join(F.broadcast(rows.select(*self.keys)), self.keys, "left_semi")
-        return rows.distinct().join(stored, self.keys, "left_anti")
+        return rows.join(stored, self.keys, "left_anti")
+
+
+class _PackIndex(VersionedOutput):
+    """For each period, its ``packs`` as pairs of a folder and a number of batches, and its ``loose`` batches."""
+
+    def periods(self) -> dict[str, dict[str, list]]:
+        return self.current()["periods"] if self.exists() else {}
+
+    def update(self, periods: dict[str, dict[str, list]], packed: DataFrame | None, period: str) -> None:
+        """Store ``periods``. The rows of their packs that have no folder yet are ``packed``."""
+        packs = [pack for entry in periods.values() for pack in entry["packs"]]
+        if packed is not None:
+            with self._new_folder() as folder:
+                packed.write.partitionBy(period).parquet(folder.path)
+            for pack in packs:
+                pack[0] = pack[0] or folder.name
+        self._commit(self.version + 1, sorted({name for name, _ in packs}), periods=periods)
+        self._discard_own_leftovers()

@@ -1,5 +1,7 @@
 """A published sheet: header-first CSV files that any spreadsheet program opens."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -7,13 +9,17 @@ from dialbook.sinks.versions import VersionedOutput
 from dialbook.sources.csv_files import CSV_DIALECT, read_text_table
 
 TAB = "tab"
+CURRENT = "CURRENT"
 
 # A file with line breaks inside its cells cannot be split for reading, so files are kept moderate.
 _ROWS_PER_FILE = 1_000_000
 
 
 class Sheet(VersionedOutput):
-    """A table of text, optionally divided into tabs with a folder each."""
+    """A table of text, optionally divided into tabs with a folder each.
+
+    For readers without Spark, the file ``CURRENT`` holds the name of the folder with the current CSV files.
+    """
 
     def replace(self, text: DataFrame, *, tabbed: bool = False, order_by: str | None = None) -> int:
         """Replace the sheet by ``text`` and return its number of rows; without rows, change nothing.
@@ -22,19 +28,13 @@ class Sheet(VersionedOutput):
         rows of a file; neither is written as a cell. The rows are counted while they are written, so
         guarding against an empty list does not cost a second pass.
         """
-        version, counted = self.version + 1, Observation()
-        tabs = [TAB] if tabbed else []
-        text = text.observe(counted, F.count("*").alias("rows"))
-        if order_by:
-            text = text.sortWithinPartitions(*tabs, order_by).drop(order_by)
+        version, tabs = self.version + 1, [TAB] if tabbed else []
         with self._new_folder() as folder:
-            text.write.partitionBy(*tabs).options(
-                **CSV_DIALECT, lineSep="\n", quoteAll=True, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE
-            ).csv(folder.path)
-            rows = counted.get["rows"]
+            rows = write_csv(text, folder.path, tabs, order_by)
         if rows:
-            header = [name for name in text.columns if name not in tabs]
+            header = [name for name in text.columns if name not in (*tabs, order_by)]
             self._commit(version, [folder.name], header=header, rows=rows)
+            (self.location / CURRENT).update_text(f"{folder.name}\n")
         else:
             folder.discard()
         return rows
@@ -45,3 +45,14 @@ class Sheet(VersionedOutput):
         folder = self._path(*current["folders"])
         path = folder if tab is None else f"{folder}/{TAB}={tab}"
         return read_text_table(self.spark, path, current["header"], line_end="\n")
+
+
+def write_csv(text: DataFrame, path: str, tabs: Sequence[str] = (), order_by: str | None = None) -> int:
+    """Write a table of text to a new folder as header-first CSV files, and return its number of rows."""
+    counted = Observation()
+    text = text.observe(counted, F.count("*").alias("rows"))
+    if order_by:
+        text = text.sortWithinPartitions(*tabs, order_by).drop(order_by)
+    writer = text.write.partitionBy(*tabs).options(**CSV_DIALECT, lineSep="\n", quoteAll=True, emptyValue="")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
+    return counted.get["rows"]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ DELETE = "_delete"
 _MOST_UPDATE_FOLDERS = 8
 _MOST_UPDATE_SHARE = 0.25
 
+# More keys than this are spread over most pages of a file anyway.
+_MOST_PUSHED_KEYS = 2_000
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -50,11 +53,11 @@ class KeyedTable(StoredTable):
     """A table with one row per key that takes inserts, updates and deletes.
 
     A merge writes only the rows that change, so it costs little however large the table is. Reading
-    lays these updates over the base. When there are many they are folded into one, and the base is
-    rewritten only once they have reached a quarter of its size.
+    lays these updates over the base. When there are many, the newest ones of like size are folded into
+    one, and the base is rewritten only once all together have reached a quarter of its size.
 
     With a ``schema``, the table reads as empty before its first write. Files are kept ``sorted_by`` a
-    column if one is named, so that a filter on that column skips most of their pages.
+    column, by default the first key, so that a lookup or a filter on it skips most of their pages.
     """
 
     def __init__(
@@ -63,7 +66,7 @@ class KeyedTable(StoredTable):
         super().__init__(location)
         self.keys = list(keys)
         self._schema = schema
-        self._sorted_by = sorted_by
+        self._sorted_by = sorted_by or self.keys[0]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its key columns."""
@@ -89,21 +92,23 @@ class KeyedTable(StoredTable):
             folders = self._compacted({**current, "folders": folders})
         batch = max(batch, current.get("batch", -1))
         self._commit(current["version"] + 1, folders, schema=current["schema"], batch=batch)
+        self._discard_own_leftovers()
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch of a stream has already been merged."""
         return self.exists() and self.current().get("batch", -1) >= batch
 
     def _write(self, rows: DataFrame) -> str:
-        return super()._write(rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows)
+        return super()._write(rows.sortWithinPartitions(self._sorted_by))
 
     def _parts(self, record: dict[str, Any], matching: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the newest update of each key if there are updates."""
+        at_scan = F.lit(True) if matching is None else _among_keys(matching, self._sorted_by)
 
         def wanted(rows: DataFrame) -> DataFrame:
             if matching is None:
                 return rows
-            return join_on(rows, matching, matching.columns, "left_semi", null_safe=True)
+            return join_on(rows.where(at_scan), matching, matching.columns, "left_semi", null_safe=True)
 
         base_folder, *update_folders = record["folders"]
         base = wanted(self._scan(base_folder, StructType.fromJson(record["schema"])))
@@ -120,9 +125,25 @@ class KeyedTable(StoredTable):
 
     def _compacted(self, record: dict[str, Any]) -> list[str]:
         base, updates = self._parts(record, None)
-        if input_bytes(updates) < _MOST_UPDATE_SHARE * input_bytes(base):
-            return [record["folders"][0], self._write(updates)]
-        return [self._write(self._overlay(base, updates))]
+        if input_bytes(updates) >= _MOST_UPDATE_SHARE * input_bytes(base):
+            return [self._write(self._overlay(base, updates))]
+        base_folder, *layers = record["folders"]
+        sizes = [input_bytes(self._scan(layer, _update_schema(record))) for layer in layers]
+        kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(layers) - 2)
+        _, newest = self._parts({**record, "folders": [base_folder, *layers[kept:]]}, None)
+        return [base_folder, *layers[:kept], self._write(newest)]
+
+
+def _among_keys(matching: DataFrame, column: str) -> Column:
+    """A filter for the scan that all values of ``column`` in ``matching`` pass, if they are few numbers or times."""
+    kind = dict(matching.dtypes).get(column)
+    if kind not in ("bigint", "timestamp_ntz"):
+        return F.lit(True)
+    values = matching.select(F.col(column).cast("string")).dropna().take(_MOST_PUSHED_KEYS + 1)
+    if not 0 < len(values) <= _MOST_PUSHED_KEYS:
+        return F.lit(True)
+    listed = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in set(values))
+    return F.expr(f"{column} IN ({listed}) OR {column} IS NULL")
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

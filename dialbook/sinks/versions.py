@@ -6,6 +6,9 @@ from typing import Any
 
 from dialbook.files import Journal, Location, OwnFolder
 
+# A reader may still be at work on a replaced folder, so it stays for this many more versions.
+_VERSIONS_OF_GRACE = 4
+
 
 class VersionedOutput:
     """A folder whose content is whatever its newest version record names.
@@ -19,6 +22,7 @@ class VersionedOutput:
         self.location = location
         self.spark = location.spark
         self._journal = Journal(location / "_versions")
+        self._own: dict[OwnFolder, int] = {}
 
     @property
     def version(self) -> int:
@@ -52,6 +56,17 @@ class VersionedOutput:
         except Exception:
             folder.discard()
             raise
+        self._own[folder] = self.version
+
+    def _discard_own_leftovers(self) -> None:
+        """Remove the folders that this very object wrote and that recent versions no longer name."""
+        current = self.current()
+        for folder, last_used in list(self._own.items()):
+            if folder.name in current["folders"]:
+                self._own[folder] = current["version"]
+            elif last_used + _VERSIONS_OF_GRACE < current["version"]:
+                folder.discard()
+                del self._own[folder]
 
     def _commit(self, version: int, folders: list[str], **details: Any) -> None:
         """Make ``folders`` the content. Fails if another run has written ``version`` in the meantime."""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from dialbook.files import Location
 from dialbook.functions.dates import month_start
 from dialbook.functions.labels import usage_label
-from dialbook.operators.staging import materialize_counted, target_or_scratch
-from dialbook.plans.service_use import dated_service_conversations, user_ids
+from dialbook.operators.staging import target_or_scratch
+from dialbook.plans.service_use import dated_service_conversations, service_conversations
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sinks.table import StoredTable
 from dialbook.sources.schemas import HOLDERS
@@ -62,8 +62,9 @@ def approx_usage_flags(
     """
     tables, folder = open_tables(spark, source), target_or_scratch(spark, target)
     holders = tables[HOLDERS]
-    users, count = materialize_counted(user_ids(tables, rules))
-    words = max(count * _FILTER_BITS_PER_USER // 64, _FEWEST_FILTER_WORDS)
+    users = service_conversations(tables, rules).select(F.col("cliente_id").alias("id"))
+    # The filter is sized for all holders, whose number costs no pass over the history.
+    words = max(holders.count() * _FILTER_BITS_PER_USER // 64, _FEWEST_FILTER_WORDS)
     bloom = users.groupBy(_word(words).alias("word")).agg(F.bit_or(_bits()).alias("bits"))
     StoredTable(folder).replace(bloom.withColumn("words", F.lit(words).cast("long")))
     return flags_from_filter(holders, folder.path)

@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from dialbook.files import Location
+from dialbook.operators.ordering import total_before, with_running
+from dialbook.operators.staging import materialize
+
 # Standard CSV: quotes are doubled, and a cell keeps its outer spaces and backslashes.
 CSV_DIALECT = {
     "header": True,
@@ -12,6 +17,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
+
+_TAB_COLUMNS = ("aba", "linha", "celulas")
 
 
 def read_text_table(
@@ -27,3 +35,49 @@ def read_text_table(
     cells = [f"cell_{position}" for position in range(len(names))]
     schema = StructType([StructField(cell, StringType()) for cell in cells])
     return reader.csv(path, schema, lineSep=line_end).select(*cells).fillna("").toDF(*names)
+
+
+def tab_folder(name: Column) -> Column:
+    """The folder of a workbook that holds a tab. Any name gives plain ASCII that no file system or URL alters."""
+    escaped = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    return F.concat(F.lit("tab="), F.when(name == "", "~").otherwise(escaped))
+
+
+def read_csv_tabs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of a folder's UTF-8 CSV files: its tab ``aba``, its place ``linha`` from 1, and its ``celulas``.
+
+    A tab is a file ``NAME.csv`` or ``NAME.txt``, or a ``tab_folder`` of such files. Spark's CSV reader would
+    skip blank records, need one width for all, and give each file to one task. So files are read as lines, and a
+    line starts a record if an even number of quotes precedes it. Quotes must be standard: in quoted cells, doubled.
+    """
+    paths = [folder] if Location(spark, folder).exists() else []
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
+    lines = materialize(
+        text.select(
+            "value",
+            F.input_file_name().alias("file"),
+            F.input_file_block_start().alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+    )
+    file, order, quotes = ["file"], ["block", "line"], F.regexp_count("value", F.lit('"'))
+    quoted = with_running(lines, file, order, {"quotes": total_before(quotes)})
+    ends_record = ((F.col("quotes") + quotes) % 2 == 0).cast("int")
+    numbered = with_running(quoted, file, order, {"earlier": total_before(ends_record)}, keys_like=lines)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
+    records = numbered.groupBy("file", "earlier").agg(F.regexp_replace(whole, r"\r\z", "").alias("record"))
+    return records.select(_tab_name(F.col("file")), F.col("earlier") + 1, _cells(F.col("record"))).toDF(*_TAB_COLUMNS)
+
+
+def _tab_name(url: Column) -> Column:
+    in_folder, own = (F.regexp_extract(url, pattern, 1) for pattern in (r"/tab=([^/]+)/[^/]+\z", r"([^/]*)\.\w+\z"))
+    escaped = F.when(in_folder == "", F.replace(own, F.lit("+"), F.lit("%2B"))).when(in_folder == "~", "")
+    return F.url_decode(escaped.otherwise(F.translate(in_folder, "~", "%")))
+
+
+def _cells(record: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL)), unquoted)

@@ -1,5 +1,7 @@
 """Declared schemas of the source tables, and the check that a stored table meets its own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -26,6 +28,8 @@ HISTORY = "historico_conversa"
 TOPICS = "historico_conversa_tipo_assunto"
 CHANGES = "clientes_alteracoes"
 SHEET_ROWS = "planilha_linhas"
+CAMPAIGNS = "campanhas"
+PARTICIPANTS = "campanha_participantes"
 
 # The tables that the contact list is built from.
 LIST_TABLES = (HOLDERS, DEPENDENTS, ADDRESSES, STATUSES, PAYMENT_METHODS, PLANS, HISTORY, TOPICS)
@@ -93,8 +97,19 @@ SCHEMAS = {
         **HOLDER_ATTRIBUTES,
     ),
     SHEET_ROWS: _schema(aba=_TEXT, linha=_ID, celulas=ArrayType(_TEXT)),
+    CAMPAIGNS: _schema(id=_ID, nome=_TEXT, data_inicio=_DAY, data_fim=_DAY),
+    PARTICIPANTS: _schema(id=_ID, campanha_id=_ID, cliente_id=_ID, grupo=_TEXT, data_uso=_DAY),
+}
+
+# Only the columns that the contact list reads, for a source that has no others.
+LIST_SCHEMAS = {
+    **{name: SCHEMAS[name] for name in LIST_TABLES},
+    HISTORY: _schema(cliente_id=_ID, historico_conversa_tipo_assunto_id=_ID),
+    TOPICS: _schema(id=_ID),
 }
 
+Schemas = Mapping[str, StructType]
+
 # Stored types that may stand in for a declared one: databases keep ids as INT and days as DATETIME.
 _STAND_INS = {
     _ID: IntegralType,
@@ -109,11 +124,11 @@ class SourceError(ValueError):
     """A source table is missing or is not what the jobs rely on."""
 
 
-def check_schema(table: str, stored: StructType) -> None:
+def check_schema(table: str, stored: StructType, schemas: Schemas = SCHEMAS) -> None:
     """Fail, naming every fault, if ``stored`` lacks a declared column or has it with an unfit type."""
     found = {field.name.lower(): field.dataType for field in stored}
     faults = []
-    for field in SCHEMAS[table]:
+    for field in schemas[table]:
         kind, declared = found.get(field.name), field.dataType.simpleString()
         if kind is None:
             faults.append(f"column {field.name} is missing")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialbook.functions.text import upper_case
 from dialbook.operators.joins import join_spread
 from dialbook.sources.schemas import SHEET_ROWS
 from dialbook.sources.tables import Source, open_tables
@@ -15,15 +16,19 @@ CALL_SHEET_COLUMNS = (
 )
 
 
-def sheet_read(spark: SparkSession, source: Source, columns: Sequence[str] = CALL_SHEET_COLUMNS) -> DataFrame:
+def sheet_read(
+    spark: SparkSession, source: Source, columns: Sequence[str] = CALL_SHEET_COLUMNS, lenient: bool = False
+) -> DataFrame:
     """The rows below each tab's header, with one text column for each name in ``columns``.
 
     Every tab has its own column order. A column is found by its name in upper case, exactly as typed,
     at its first place in the header. It is null in a tab that lacks it, and '' where a row has no cell.
+    If ``lenient``, the case and the outer spaces of a header cell do not matter.
     """
     rows = open_tables(spark, source)[SHEET_ROWS]
+    titles = F.transform("celulas", lambda cell: upper_case(F.trim(cell))) if lenient else F.col("celulas")
     # Aggregating positions instead of the header's cells keeps the shuffle to a few numbers per tab.
-    layouts = rows.groupBy("aba").agg(
+    layouts = rows.withColumn("celulas", titles).groupBy("aba").agg(
         F.min("linha").alias("_header_row"),
         *(F.min_by(F.array_position("celulas", name.upper()), "linha").cast("int").alias(name) for name in columns),
     )

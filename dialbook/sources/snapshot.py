@@ -6,9 +6,8 @@ from operator import add
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialbook.operators.concurrency import map_concurrently
 from dialbook.operators.staging import target_or_scratch
-from dialbook.sinks.table import StoredTable
+from dialbook.sinks.snapshot import Snapshot
 from dialbook.sources.schemas import LIST_TABLES
 from dialbook.sources.tables import Source, open_tables
 
@@ -16,15 +15,13 @@ from dialbook.sources.tables import Source, open_tables
 def source_snapshot(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Copy the contact list's tables unchanged to ``target``, and return totals to reconcile them by.
 
-    ``target`` then serves as the source of any job that reads only these tables. A run after a stopped
-    one copies just the tables that it did not reach; a run after a complete one refreshes all.
+    ``target`` then serves as the source of any job that reads only these tables. All are copied before any
+    becomes visible, so a stopped run leaves the previous snapshot whole, and the next run copies all again.
     """
     tables, folder = open_tables(spark, source), target_or_scratch(spark, target)
-    copies = {name: StoredTable(folder / name) for name in LIST_TABLES}
-    complete = min(copy.version for copy in copies.values())
-    due = {name: tables.as_stored(name) for name, copy in copies.items() if copy.version == complete}
-    map_concurrently(spark, lambda name: copies[name].replace(due[name]), due)
-    return reduce(DataFrame.union, (_totals(name, copy.read()) for name, copy in copies.items()))
+    Snapshot(folder).replace({name: tables.as_stored(name) for name in LIST_TABLES})
+    copies = open_tables(spark, folder.path)
+    return reduce(DataFrame.union, (_totals(name, copies.as_stored(name)) for name in LIST_TABLES))
 
 
 def _totals(name: str, table: DataFrame) -> DataFrame:

@@ -9,21 +9,23 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.files import Location
-from dialbook.sinks.table import StoredTable
+from dialbook.sinks.snapshot import Snapshot
+from dialbook.sources.csv_files import read_csv_tabs
 from dialbook.sources.database import Database
-from dialbook.sources.schemas import SCHEMAS, SourceError, check_schema
+from dialbook.sources.schemas import SCHEMAS, SHEET_ROWS, Schemas, SourceError, check_schema
 
 
 class Tables:
     """The source tables. Each is opened when first asked for and checked against its declared schema."""
 
-    def __init__(self, load: Callable[[str], DataFrame | None]):
+    def __init__(self, load: Callable[[str], DataFrame | None], schemas: Schemas = SCHEMAS):
         self._load = load
+        self._schemas = schemas
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table with exactly its declared columns and types."""
-        return as_declared(self.as_stored(name), name)
+        return as_declared(self.as_stored(name), name, self._schemas)
 
     def as_stored(self, name: str) -> DataFrame:
         """The table with the source's own columns, order and types."""
@@ -31,27 +33,37 @@ class Tables:
             table = self._load(name)
             if table is None:
                 raise SourceError(f"the source has no table {name}")
-            check_schema(name, table.schema)
+            check_schema(name, table.schema, self._schemas)
             self._opened[name] = table
         return self._opened[name]
 
     def replacing(self, replacements: Mapping[str, DataFrame]) -> Tables:
         """These tables, but with other rows for some of them."""
-        return Tables(lambda name: replacements[name] if name in replacements else self.as_stored(name))
+        return Tables(lambda name: replacements[name] if name in replacements else self.as_stored(name), self._schemas)
+
+    def declaring(self, schemas: Schemas) -> Tables:
+        """These tables, checked against other declared schemas."""
+        return Tables(lambda name: self._opened[name] if name in self._opened else self._load(name), schemas)
 
 
 Source = str | PathLike | Database | Mapping[str, DataFrame] | Tables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """Open a folder of ``NAME.parquet`` tables, a snapshot, a database, or DataFrames by table name."""
+def open_tables(spark: SparkSession, source: Source, schemas: Schemas | None = None) -> Tables:
+    """Open a folder of ``NAME.parquet`` tables, a snapshot, a database, or DataFrames by table name.
+
+    A folder may hold the call sheets as exported CSV files instead, in a subfolder named like their table.
+    """
+    if schemas:
+        return open_tables(spark, source).declaring(schemas)
     if isinstance(source, Tables):
         return source
     if isinstance(source, Database):
         return Tables(partial(source.read, spark))
     if isinstance(source, Mapping):
         return Tables(source.get)
-    return Tables(partial(_read_parquet, spark, source))
+    snapshot = Snapshot(Location(spark, source))
+    return Tables(partial(_read_files, spark, snapshot.current_folders()[0] if snapshot.exists() else source))
 
 
 def table_path(folder: str | PathLike, name: str) -> str:
@@ -59,18 +71,17 @@ def table_path(folder: str | PathLike, name: str) -> str:
     return f"{fspath(folder).rstrip('/')}/{name}.parquet"
 
 
-def as_declared(rows: DataFrame, name: str) -> DataFrame:
+def as_declared(rows: DataFrame, name: str, schemas: Schemas = SCHEMAS) -> DataFrame:
     """``rows`` with exactly the columns and types declared for table ``name``."""
-    if rows.schema == SCHEMAS[name]:
+    if rows.schema == schemas[name]:
         return rows
-    return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[name]))
+    return rows.select(*(rows[field.name].cast(field.dataType).alias(field.name) for field in schemas[name]))
 
 
-def _read_parquet(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame | None:
+def _read_files(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame | None:
     # The stored schema is read and then checked: imposing the declared one would turn a missing
     # column into nulls without a word.
-    path = table_path(folder, name)
+    path, exports = table_path(folder, name), Location(spark, folder) / name
     if Location(spark, path).exists():
         return spark.read.parquet(path)
-    snapshot = StoredTable(Location(spark, folder) / name)
-    return snapshot.read() if snapshot.exists() else None
+    return read_csv_tabs(spark, exports.path) if name == SHEET_ROWS and exports.exists() else None

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from itertools import chain
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,15 +45,18 @@ def stream_cancellation_contacts(
     """
     tables, state = open_streams(spark, source, pace, CHANGES, HISTORY), target_or_scratch(spark, target)
     events = _events(tables, cancelled_status)
-    sides = {side: Ledger(state / side, events.drop("side").schema, ["id"], "month") for side in _SIDES}
+    details = ["cliente_id", "moment", "topic_id", "day"]
+    sides = {side: Ledger(state / side, events.drop("side").schema, ["id"], "month", details) for side in _SIDES}
     matches = Ledger(state / "matches", StructType.fromDDL(_MATCH_SCHEMA), ["alteracao_id", "conversation_id"], "month")
 
     def match(rows: DataFrame, batch: int) -> None:
-        def remember(side: str) -> list[date]:
-            return sides[side].append(rows.where(F.col("side") == side).drop("side"), batch)
+        def remember(side: str) -> None:
+            sides[side].append(rows.where(F.col("side") == side).drop("side"), batch)
 
-        months = _months_near(chain(*map_concurrently(spark, remember, sides)), lead_up)
-        cancellations, talks = (sides[side].read(months) for side in _SIDES)
+        map_concurrently(spark, remember, sides)
+        days = _days_near((row.day for row in rows.select("day").distinct().collect()), lead_up)
+        months = {day.replace(day=1) for day in days}
+        cancellations, talks = (sides[side].recall(months).where(_on_days(days)) for side in _SIDES)
         is_new = F.col(BATCH) == batch
         # Once stored, the new cancellations have a known size, and a few meet the history without a shuffle.
         with materialized(cancellations.where(is_new)) as new_cancellations:
@@ -73,14 +78,20 @@ def _events(tables: Tables, cancelled_status: int) -> DataFrame:
         cancellations.select(F.lit(_SIDES[0]), "alteracao_id", "cliente_id", "alterado_em", F.lit(None))
         .union(talks.select(F.lit(_SIDES[1]), "id", "cliente_id", "data_conversa", "topic_id"))
         .toDF("side", "id", "cliente_id", "moment", "topic_id")
-        .withColumn("month", month_start("moment"))
+        .withColumns({"day": F.to_date("moment"), "month": month_start("moment")})
     )
 
 
-def _months_near(months: Iterable[date], reach: timedelta) -> set[date]:
-    """Every month that can hold a time within ``reach`` of one of ``months``."""
-    days = {month.toordinal() + step for month in months for step in range(-reach.days - 1, reach.days + 32)}
-    return {date.fromordinal(day).replace(day=1) for day in days if 1 <= day <= date.max.toordinal()}
+def _days_near(days: Iterable[date], reach: timedelta) -> set[date]:
+    """Every day that can hold a time within ``reach`` of one of ``days``; the calendar bounds both."""
+    near = {day.toordinal() + step for day in days for step in range(-reach.days - 1, reach.days + 2)}
+    return {date.fromordinal(day) for day in near if 1 <= day <= date.max.toordinal()}
+
+
+def _on_days(days: set[date]) -> Column:
+    """A filter that reaches the scan and keeps, of each month, the days from its first to its last in ``days``."""
+    months = (list(of_month) for _, of_month in groupby(sorted(days), lambda day: day.replace(day=1)))
+    return reduce(or_, (F.col("day").between(month[0], month[-1]) for month in months), F.lit(False))
 
 
 def _matches(cancellations: DataFrame, talks: DataFrame, lead_up: timedelta) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from dialbook.files import Location
+from dialbook.operators.staging import materialized
 from dialbook.sources.schemas import SCHEMAS, SourceError, check_schema
 from dialbook.sources.tables import Tables, as_declared, open_tables, table_path
 
@@ -16,11 +17,13 @@ class Pace:
     """How a stream takes its input.
 
     Without an ``interval`` the job handles all files that have arrived and returns, which suits a
-    scheduler. With one, such as '1 minute', it keeps running until it is stopped.
+    scheduler. With one, such as '1 minute', it keeps running until it is stopped. A backlog is taken in
+    batches of ``files_per_batch``, or else of about ``bytes_per_batch``, so that a failure repeats little.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    bytes_per_batch: int = 32 << 30
 
 
 CATCH_UP = Pace()
@@ -32,13 +35,21 @@ def open_streams(spark: SparkSession, folder: str, pace: Pace, *streamed: str) -
 
 
 def run_stream(stream: DataFrame, state: Location, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch and its number to ``apply``, which may see its last batch again after a stop."""
+    """Hand each batch and its number to ``apply``, which may see its last batch again after a stop.
+
+    The batch is stored first, so the source is read once however often ``apply`` looks at it.
+    """
     checkpoint, started = state / "checkpoint", state / "_started"
     if started.exists() and not checkpoint.exists():
         # Batches would be numbered from 0 again, and the tables would skip them as already merged.
         raise FileNotFoundError(f"{checkpoint.path} is gone; start over with a new target")
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+
+    def stage(rows: DataFrame, batch: int) -> None:
+        with materialized(rows) as staged:
+            apply(staged, batch)
+
+    query = stream.writeStream.foreachBatch(stage).trigger(**trigger).start(checkpointLocation=checkpoint.path)
     try:
         if not started.exists():
             started.create_text(query.id)
@@ -57,5 +68,6 @@ def _read_stream(spark: SparkSession, folder: str, name: str, pace: Pace) -> Dat
         check_schema(name, schema)
     # A file stream takes a folder or a pattern, so a table in a single file is named by a pattern.
     path = re.sub(r"[^/]+$", r"{\g<0>}", table.path) if table.is_file() else table.path
-    stream = spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=pace.files_per_batch or 2**31 - 1)
+    limit = {"maxFilesPerTrigger": pace.files_per_batch} if pace.files_per_batch else {}
+    stream = spark.readStream.load(path, "parquet", schema, **limit or {"maxBytesPerTrigger": pace.bytes_per_batch})
     return as_declared(stream, name)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialbook.functions.dates import month_start
+from dialbook.operators.staging import materialize
 from dialbook.plans.service_use import dated_service_conversations
 from dialbook.rules import DEFAULT_RULES, Rules
 from dialbook.sources.tables import Source, open_tables
@@ -25,8 +26,9 @@ def monthly_user_flow(spark: SparkSession, source: Source, rules: Rules = DEFAUL
     active = uses.distinct().withColumn(
         "gap", serial - F.lag(serial).over(Window.partitionBy("cliente_id").orderBy(month))
     )
+    counts = materialize(active.groupBy(month, gap).count())
     # Each count is entered twice: in its own month, and in the next as the users that it may lose.
-    entries = active.groupBy(month, gap).count().withColumn("ahead", F.explode(F.lit([0, 1])))
+    entries = counts.withColumn("ahead", F.explode(F.lit([0, 1])))
 
     def users(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -40,7 +42,7 @@ def monthly_user_flow(spark: SparkSession, source: Source, rules: Rules = DEFAUL
         users(now & (gap > 1)).alias("returning_users"),
         (users(~now) - retained).alias("lost_users"),
     )
-    return _calendar(uses, "usage_month", "MONTH").join(flow, "usage_month", "left").fillna(0)
+    return _calendar(counts, "usage_month", "MONTH").join(flow, "usage_month", "left").fillna(0)
 
 
 def daily_usage_trend(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,7 +54,7 @@ def daily_usage_trend(spark: SparkSession, source: Source, rules: Rules = DEFAUL
     uses = dated_service_conversations(open_tables(spark, source), rules).withColumnRenamed("day", "usage_day")
     day, ahead = F.col("usage_day"), F.col("ahead")
     next_use = F.lead(day).over(Window.partitionBy("cliente_id").orderBy(day))
-    spans = (
+    spans = materialize(
         uses.groupBy("cliente_id", day)
         .agg(F.count_distinct("id").alias("conversations"))
         .withColumn("span", F.least(F.datediff(next_use, day), F.lit(_REACH_DAYS)))
@@ -73,7 +75,7 @@ def daily_usage_trend(spark: SparkSession, source: Source, rules: Rules = DEFAUL
             within(F.col("span"), "holders").alias("holders_30_days"),
         )
     )
-    return _calendar(uses, "usage_day", "DAY").join(trend, "usage_day", "left").fillna(0)
+    return _calendar(spans, "usage_day", "DAY").join(trend, "usage_day", "left").fillna(0)
 
 
 def _calendar(rows: DataFrame, period: str, unit: str) -> DataFrame:

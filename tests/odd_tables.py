@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
-from tests.support import conversation
+from tests.support import conversation, sheet_tab
 
 COMPANY = 7
 
@@ -89,7 +89,17 @@ def odd_tables(seed=1):
             *dice.tab("no outcome", 1, ["CPF", "DATA_CONTATO"], 20),
             *dice.tab("only a header", 1, _HEADER, 0),
             *dice.tab("", 2**40, [], 3),
+            *sheet_tab(
+                "a/b=c%2F ~ção*+",
+                [" cpf", "Telefone ", "data_contato", "Resultado"],
+                *(dice.reported_number() for _ in range(60)),
+            ),
         ],
+        "campanhas": [
+            {"id": id, "data_inicio": end - timedelta(59), "data_fim": end}
+            for id, end in enumerate([date(2024, 3, 10), date(2024, 3, 11), date(2025, 2, 28), date(2020, 1, 1)])
+        ],
+        "campanha_participantes": [dice.participant(number) for number in range(600)] * 2,
     }
 
 
@@ -174,6 +184,19 @@ class _Dice(Random):
             "alterado_em": self.time(),
         }
 
+    def reported_number(self):
+        day = self.choice(["2024-03-01", " 01/03/2024", "02/03/2024", "30/02/2024"])
+        return [self.tax_id(), self.phone(), day, self.choice(["numero errado", "ATENDEU", "AGENDOU", "OCUPADO"])]
+
+    def participant(self, number):
+        return {
+            "id": number,
+            "campanha_id": self.mostly(0, [None, 9], self.randrange(3)),
+            "cliente_id": self.holder_id(),
+            "grupo": self.mostly("CONTATO", [None, "", " contato ", "OUTRO"], self.choice(["Controle ", "CONTATO"])),
+            "data_uso": self.choice([None, self.time().date()]),
+        }
+
     def tab(self, name, first_row, header, size):
         rows = [header]
         for _ in range(size):

@@ -29,6 +29,11 @@ def change(number, holder_id, time, operation="U", **values):
     return {**row, "alteracao_id": number, "cliente_id": holder_id, "operacao": operation, "alterado_em": time}
 
 
+def sheet_tab(name, *rows):
+    """The rows of one call sheet tab, the first of which is its header."""
+    return [{"aba": name, "linha": line, "celulas": list(cells)} for line, cells in enumerate(rows, 1)]
+
+
 def write_rows(path, table, rows):
     """Write rows of a source table as one file; columns that a row leaves out are null."""
     Path(path).parent.mkdir(parents=True, exist_ok=True)

@@ -1,6 +1,5 @@
 """The control group and the call queue, which depend on a draw that no SQL statement can repeat."""
 
-import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -9,7 +8,7 @@ import pytest
 from dialbook.campaigns.effect import campaign_control_group
 from dialbook.campaigns.queue import call_queue
 from dialbook.sources.tables import open_tables
-from tests.support import assert_matches_sql, duck, holder, rows_of, write_tables
+from tests.support import assert_matches_sql, duck, holder, rows_of, sheet_tab, write_tables
 
 
 def test_exactly_a_tenth_of_each_plan_is_held_back(spark, odd, as_if_large):
@@ -48,16 +47,17 @@ def test_call_queue_by_brute_force(spark, request, as_if_large, tables):
     listed, call_days, refused = defaultdict(list), defaultdict(set), set()
     for contact in stated("dial_numbers"):
         listed[contact["dial_number"]].append(persons[contact["TIPO"], contact["ID"]])
-    for entry in stated("sheet_entries"):
-        typed = re.sub("[^0-9]", "", entry["phone"] or "").lstrip("0")
-        number = typed if len(typed) > 11 else f"55{typed}"
-        call_days[number] |= {entry["day"]} - {None}
-        if entry["outcome"] == "NAO LIGAR":
-            refused |= {number, entry["cpf_key"]} - {None}
+    for call in stated("noted_calls"):
+        call_days[call["dial_number"]] |= {call["call_day"]} - {None}
+        if call["outcome"] in ("NAO LIGAR", "NÃO LIGAR"):
+            refused |= {call["dial_number"], call["cpf_key"]} - {None}
+    for entry in stated("campaign_entries"):
+        if entry["data_fim"] >= date(2025, 2, 28) and not entry["called"]:
+            arms[entry["cliente_id"]] = "control"
 
     due = []
     for number, sharers in listed.items():
-        adults = [person for person in sharers if (person["idade"] or 0) >= 18]
+        adults = [person for person in sharers if 18 <= (person["idade"] or 0) <= 120]
         willing = all(arms.get(one["cliente_id"]) == "contact" and one["cpf_key"] not in refused for one in sharers)
         rested = all(day <= date(2025, 1, 29) for day in call_days[number])
         if number and number not in refused and adults and willing and rested:
@@ -69,3 +69,28 @@ def test_call_queue_by_brute_force(spark, request, as_if_large, tables):
     assert rows_of(call_queue(spark, source, callers=3)) == Counter(
         (place % 3 + 1, place // 3 + 1, *call) for place, call in enumerate(due)
     )
+
+
+def test_call_queue_reads_sloppy_sheets_and_ignores_implausible_ages(spark, tmp_path):
+    # Made-up tax ids. Holder 5 shares the phone of holder 4, whose stored age is a placeholder.
+    holders = [holder(id, cpf=f"1{id:010d}") for id in (1, 2, 3)]
+    holders += [holder(4, idade=999), holder(5, telefone=holder(4)["telefone"]), holder(6, idade=999)]
+    sheet = sheet_tab(
+        "calls",
+        ["CPF ", "telefone", "DATA_CONTATO", "Resultado"],
+        ["10000000001", "", "", "não ligar"],
+        ["", holder(2)["telefone"], " 30/01/2025", "ATENDEU"],
+        ["", holder(3)["telefone"], "29/01/2025", "ATENDEU"],
+    )
+    queue = call_queue(spark, write_tables(tmp_path, clientes=holders, planilha_linhas=sheet), callers=1)
+    assert sorted(queue.select("turn", "id", "earlier_calls").collect()) == [(1, 5, 0), (2, 3, 1)]
+
+
+def test_a_stored_draw_keeps_holders_in_their_arm(spark, tmp_path, target):
+    def queued(name, ids):
+        source = write_tables(tmp_path / name, clientes=list(map(holder, ids)))
+        return {row.id for row in call_queue(spark, source, target=target).collect()}
+
+    called = queued("ten", range(10))
+    (control,) = set(range(10)) - called
+    assert queued("fewer", [control, min(called), 10]) == {min(called), 10}

@@ -1,15 +1,18 @@
 """Applying the change feed in pieces, out of order and more than once."""
 
+from datetime import date, datetime
+
 from pyspark.sql import functions as F
 
+from dialbook.changes.backfill import archived_list, contact_list_backfill
 from dialbook.changes.contacts import contact_list_incremental
 from dialbook.changes.holders import holders_merge
 from dialbook.files import Location
 from dialbook.plans.contacts import LIST_COLUMNS, LIST_KEY, contact_list
 from dialbook.sinks.table import KeyedTable
-from dialbook.sources.schemas import CHANGES, HOLDERS
+from dialbook.sources.schemas import CHANGES, HISTORY, HOLDERS, TOPICS
 from dialbook.sources.tables import open_tables
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, change, conversation, holder, rows_of, write_tables
 
 
 def test_pieces_in_any_order_give_the_same_holders(spark, odd, target):
@@ -27,3 +30,45 @@ def test_updated_list_equals_a_rebuilt_one_and_then_stays(spark, odd, target):
     assert rows_of(stored.read().select(*LIST_COLUMNS)) == rebuilt
     assert contact_list_incremental(spark, odd, target).isEmpty()
     assert rows_of(stored.read().select(*LIST_COLUMNS)) == rebuilt
+
+
+def test_an_update_replayed_after_a_later_delete_changes_nothing(spark, tmp_path, target):
+    update, delete = change(1, 1, datetime(2025, 3, 1), nome="renamed"), change(2, 1, datetime(2025, 3, 2), "D")
+    reported = []
+    for run, piece in enumerate([update, delete, update]):
+        source = write_tables(tmp_path / str(run), **{HOLDERS: [holder(1), holder(2)], CHANGES: [piece]})
+        reported.append([row.change_type for row in contact_list_incremental(spark, source, target).collect()])
+    assert reported == [["changed"], ["removed"], []]
+    assert KeyedTable(Location(spark, target), LIST_KEY).read().select("ID").collect() == [(2,)]
+
+
+def test_past_lists_follow_the_feed_and_the_history(spark, tmp_path, target):
+    september, october = date(2024, 9, 30), date(2024, 10, 31)
+    last_moment, first_moment = datetime(2024, 9, 30, 23, 59, 59), datetime(2024, 10, 1)
+    rows = {
+        HOLDERS: [holder(id, nome="stored", data_inicio_plano=date(2024, 9, 20)) for id in range(1, 6)],
+        CHANGES: [
+            change(1, 2, first_moment, "I", nome="new"),
+            change(2, 3, first_moment, nome="later"),
+            change(4, 4, last_moment, "D"),
+            change(3, 4, last_moment, nome="loses the tie"),
+            change(5, 6, last_moment, nome="gone since"),
+            change(6, 6, first_moment, "D"),
+            change(7, 5, datetime(2025, 3, 1), "I"),
+        ],
+        HISTORY: [conversation(1, 1, 1, first_moment), conversation(2, 3, 1, None), conversation(3, 6, 1, last_moment)],
+        TOPICS: [{"id": 1}],
+    }
+    source = write_tables(tmp_path / "source", **rows)
+    lists = contact_list_backfill(spark, source, target, first=september, last=october)
+    assert sorted(lists.select("as_of", "ID", "NOME", "TEMPO_DE_CASA", "USO").collect()) == [
+        (september, 1, "stored", "10 Dias", "N.USOU"),
+        (september, 3, "stored", "10 Dias", "USOU"),
+        (september, 6, "gone since", " Meses", "USOU"),
+        (october, 1, "stored", "2 Meses", "USOU"),
+        (october, 2, "new", " Meses", "N.USOU"),
+        (october, 3, "later", " Meses", "USOU"),
+    ]
+    other = write_tables(tmp_path / "other", clientes=[holder(9)])
+    contact_list_backfill(spark, other, target, first=october, last=october)
+    assert [archived_list(spark, target, day).count() for day in (september, october)] == [3, 1]

@@ -27,6 +27,17 @@ def test_phone_loses_only_its_mask(check):
     check(text.clean_phone, "STRING", {"+55 51 3333.4444": "+55513333.4444", "51\t9": "51\t9"})
 
 
+def test_letter_case_does_not_follow_the_locale(spark, check):
+    locale = getattr(spark._jvm, "java.util.Locale")
+    usual = locale.getDefault()
+    locale.setDefault(locale("tr", "TR"))
+    try:
+        check(text.place_name, "STRING", {"são luis": "SÃO LUIS"})
+        check(text.lower_trimmed, "STRING", {"SÃO LUIS ": "são luis"})
+    finally:
+        locale.setDefault(usual)
+
+
 def test_missing_and_dummy_phones_are_unusable(check):
     expected = {**dict.fromkeys([*BLOCKED_PHONES, "", None], False), "0": True, "51999998888": True}
     check(lambda phone: text.is_usable_phone(phone, BLOCKED_PHONES), "STRING", expected)

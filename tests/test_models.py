@@ -31,7 +31,7 @@ FIXED_PARTS = {
     "holder_segments": "segment_inputs",
     "service_recommendations": "recommendation_places",
     "conversation_volume_forecast": "actual_volume",
-    "call_uplift_model": "eligible_non_users",
+    "call_uplift_model": "callable_non_users",
 }
 
 
@@ -120,7 +120,8 @@ def test_notes_without_any_word_still_get_a_topic(spark, tmp_path):
 def test_rare_words_count_in_a_large_vocabulary(spark, tmp_path):
     frequent = [" ".join(f"w{word}" for word in range(start, start + 100)) for start in range(0, 41_000, 100)] * 2
     notes = [(1, note) for note in frequent] + [(2, " ".join(f"rare{word}" for word in range(10)))]
-    history = [conversation(id, 1, topic, datetime(2024, 1, 1), descricao=note) for id, (topic, note) in enumerate(notes)]
+    time = datetime(2024, 1, 1)
+    history = [conversation(id, 1, topic, time, descricao=note) for id, (topic, note) in enumerate(notes)]
     source = write_tables(tmp_path, historico_conversa=history, historico_conversa_tipo_assunto=[{"id": 1}, {"id": 2}])
     predicted = conversation_topic_model(spark, source).select("topic_id", "predicted_topic_id")
     assert rows_of(predicted) == {(1, 1): len(frequent), (2, 2): 1}
@@ -193,6 +194,25 @@ def test_uplift_finds_whom_calls_sway(spark, tmp_path):
     assert uplift == pytest.approx({True: 0.3, False: 0.0}, abs=0.04)
 
 
+def test_uplift_learns_from_closed_campaigns(spark, tmp_path):
+    # Made-up campaigns. In the closed one a call sways only card payers, by 0.3; the running one has no uses yet.
+    dice, entries = Random(0), []
+    for id in range(8000):
+        called = dice.random() < 0.6
+        entry = {"id": id, "campanha_id": 1, "cliente_id": id, "grupo": "CONTATO" if called else "CONTROLE"}
+        use = date(2022, 1, 9) if dice.random() < 0.1 + 0.3 * called * (id % 2 == 0) else None
+        entries += [{**entry, "data_uso": use}, {**entry, "id": -1 - id, "campanha_id": 2}]
+    ends = {1: date(2022, 3, 1), 2: date(2025, 3, 1)}
+    source = write_tables(
+        tmp_path,
+        clientes=[holder(id, forma_pagamento_id=13 + id % 2) for id in range(8000)],
+        campanhas=[{"id": id, "data_inicio": date(2022, 1, 1), "data_fim": end} for id, end in ends.items()],
+        campanha_participantes=entries,
+    )
+    uplift = dict(call_uplift_model(spark, source).groupBy(F.col("id") % 2 == 0).avg("uplift").collect())
+    assert uplift == pytest.approx({True: 0.3, False: 0.0}, abs=0.04)
+
+
 def test_matching_tells_second_registrations_from_relatives(spark, tmp_path):
     # Made-up people. Each holder has a relative at the same phone and address; every third is registered
     # again with a typo and perhaps a new phone. Half of the tax ids are withheld to test on.

@@ -170,8 +170,9 @@ def test_a_chain_over_many_blocks_takes_far_fewer_exchanges_than_hops(spark, as_
     nodes, exchanges, relaxed = Random(0).sample(range(10**9), 3001), [], paths._relaxed
     monkeypatch.setattr(paths, "_relaxed", lambda blocks, offers: exchanges.append(blocks) or relaxed(blocks, offers))
     links = [(nodes[step + side], f"hub {step}") for step in range(3000) for side in (0, 1)]
+    graph, start = frame(spark, links, "node BIGINT, hub STRING"), frame(spark, [nodes[:1]], "node BIGINT")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        found = nearest_sources(frame(spark, links, "node BIGINT, hub STRING"), frame(spark, [nodes[:1]], "node BIGINT"))
+        found = nearest_sources(graph, start)
     assert rows_of(found) == Counter((node, hops, nodes[0]) for hops, node in enumerate(nodes))
     assert exchanges[0].select("block").distinct().count() == 3 <= len(exchanges) < 30
 

@@ -17,7 +17,7 @@ from dialbook.publishing.stored_query import stored_query_publish
 from dialbook.publishing.tabs import contact_list_by_city, contact_list_tabs, read_city
 from dialbook.rules import Rules
 from dialbook.sinks.sheet import Sheet
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, holder, rows_of, write_tables
 
 NOBODY = Rules(payment_methods=())
 ONLY_THE_OLD = Rules(minimum_age=75)
@@ -70,6 +70,13 @@ def test_any_stored_query_is_published(spark, small, tmp_path, as_url):
     assert published.toArrow().to_pylist() == [{"a.b": "{ação}", "DESCONTO_VALOR": "12,50", "count(1)": "1"}]
 
 
+def test_a_stored_query_sees_upper_case_columns_and_the_as_of_date(spark, tmp_path):
+    source, file = write_tables(tmp_path, clientes=[holder(1, data_nascimento=date(2023, 1, 13))]), tmp_path / "q.sql"
+    file.write_text("SELECT *, :as_of AS DAY, '; -- :as_of' AS TEXT FROM clientes; -- that's all;\n/* ; */")
+    published = stored_query_publish(spark, source, query_file=file, rules=Rules(as_of=date(2024, 5, 6)))
+    assert published.select("DATA_NASCIMENTO", "DAY", "TEXT").collect() == [("13/01/2023", "2024-05-06", "; -- :as_of")]
+
+
 def test_a_stored_query_must_exist_and_be_a_query(spark, small, tmp_path, target):
     file = tmp_path / "query.sql"
     with pytest.raises(FileNotFoundError):

@@ -116,3 +116,22 @@ def test_ledger_ignores_the_task_output_of_a_killed_write(place, deliveries):
     copytree(f"{place.path}/day=2024-05-01", f"{place.path}/_temporary/0/task_1_0001_m_000000/day=2024-05-02")
     ledger.append(deliveries(5), 1)
     assert ledger.read().count() == 2
+
+
+def test_a_ledger_reads_few_files_however_many_batches_it_has_taken(place, deliveries, monkeypatch):
+    monkeypatch.setattr("dialbook.sinks.ledger._MOST_LOOSE_BATCHES", 2)
+    ledger, files = Ledger(place, deliveries().schema, ["id"], "day"), []
+    for batch in range(14):
+        ledger.append(deliveries(0, 3 * batch, 3 * batch + 2), batch)
+        files.append(len(ledger.recall([None]).inputFiles()))
+    assert max(files) <= 4
+    assert sorted(row.id for row in ledger.recall([None]).collect()) == list(range(0, 42, 3))
+    assert ledger.read().count() == 28
+    assert len(list(Path(place.path).glob("_packs/data-*"))) < 6
+
+
+def test_the_current_sheet_is_found_without_spark(spark, place):
+    for size in (5, 2):
+        Sheet(place).replace(spark.range(size, numPartitions=1).select(F.col("id").cast("string")))
+    (file,) = Path(place.path, Path(place.path, "CURRENT").read_text().strip()).glob("*.csv")
+    assert file.read_text() == '"id"\n"0"\n"1"\n'

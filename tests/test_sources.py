@@ -1,9 +1,11 @@
 """Reading, checking and copying the source tables."""
 
+import csv
 import json
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +13,14 @@ from pyspark.sql import functions as F
 from dialbook.files import Location
 from dialbook.plans.contacts import contact_list
 from dialbook.sinks.table import StoredTable
-from dialbook.sources.csv_files import read_text_table
+from dialbook.sources.csv_files import read_csv_tabs, read_text_table
 from dialbook.sources.schemas import LIST_TABLES, SourceError
+from dialbook.sources.sheets import sheet_read
 from dialbook.sources.snapshot import source_snapshot
 from dialbook.sources.tables import open_tables
 from dialbook.sources.validation import source_validation
-from tests.support import assert_matches_sql, holder, rows_of, write_tables
+from tests.odd_tables import AWKWARD_TEXTS
+from tests.support import assert_matches_sql, holder, rows_of, session_settings, write_tables
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -60,13 +64,38 @@ def test_snapshot_is_an_exact_copy_and_a_source(spark, odd, target):
     assert_matches_sql(contact_list(spark, target), odd, "contact_list")
 
 
-def test_stopped_snapshot_is_completed(spark, small, target):
-    tables = open_tables(spark, small)
-    failing = tables.replacing({"planos": tables["planos"].where(F.raise_error("connection lost").isNull())})
+def test_a_stopped_snapshot_is_unseen_and_the_next_equals_the_changed_source(spark, tmp_path, target):
+    sources = [write_tables(tmp_path / str(size), clientes=list(map(holder, range(size)))) for size in (1, 2, 3)]
+    source_snapshot(spark, sources[0], target)
+    tables = open_tables(spark, sources[1])
+    fee = F.raise_error("connection lost").cast("int")
+    fees = {"mensalidade_carne": fee, "mensalidade_cartao_credito": fee}
+    failing = tables.replacing({"planos": tables["clientes"].select("id", "nome").withColumns(fees)})
     with pytest.raises(Exception, match="connection lost"):
         source_snapshot(spark, failing, target)
-    assert_matches_sql(source_snapshot(spark, tables, target), small, "source_snapshot")
-    assert len(list(Path(target, "clientes").glob("data-*"))) == 1
+    opened_before = open_tables(spark, target)
+    assert_matches_sql(source_snapshot(spark, sources[2], target), sources[2], "source_snapshot")
+    assert (opened_before["clientes"].count(), open_tables(spark, target)["clientes"].count()) == (1, 3)
+
+
+def test_exported_tabs_keep_every_record_even_if_a_file_is_split(spark, tmp_path, as_if_large):
+    # Made-up exports, with damaged text.
+    dice = Random(0)
+    records = [dice.choices(AWKWARD_TEXTS, k=dice.randrange(1, 5)) for _ in range(400)]
+    with (tmp_path / "big one+.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows(records)
+    (tmp_path / "small.csv").write_text("A,B\n\n,\nlast")
+    (tmp_path / "notes.pdf").write_text("no tab")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = rows_of(read_csv_tabs(spark, str(tmp_path)))
+    tabs = {"big one+": records, "small": [["A", "B"], [""], ["", ""], ["last"]]}
+    assert read == Counter((tab, line, tuple(cells)) for tab in tabs for line, cells in enumerate(tabs[tab], 1))
+
+
+def test_a_source_may_hold_its_call_sheets_as_csv_files(spark, tmp_path):
+    (tmp_path / "planilha_linhas").mkdir()
+    (tmp_path / "planilha_linhas" / "May.csv").write_text("CPF,NOME\n007,Lia\n")
+    assert sheet_read(spark, tmp_path, ["nome", "cpf"]).collect() == [("May", 2, "Lia", "007")]
 
 
 def test_every_dangling_row_is_quarantined(spark, odd, target, as_if_large):

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from dialbook.files import Location
 from dialbook.jobs import JOBS
@@ -68,6 +69,21 @@ def test_result_survives_cuts_copies_and_a_stop_after_every_write(spark, tmp_pat
     assert_matches_sql(result, source, name)
 
 
+@pytest.mark.parametrize("name", ["stream_history_ingest", "stream_topic_hourly"])
+def test_a_backlog_is_cut_by_size_and_each_row_is_read_once(spark, tmp_path, target, monkeypatch, name):
+    source, rows_read, stop = write_tables(tmp_path / "source"), [], StreamingQuery.stop
+    for first in (0, 10):
+        deliver(source, HISTORY, [conversation(id, 1, 1, NOON) for id in range(first, first + 10)])
+
+    def note_and_stop(query):
+        rows_read.extend(progress.numInputRows for progress in query.recentProgress)
+        stop(query)
+
+    monkeypatch.setattr(StreamingQuery, "stop", note_and_stop)
+    JOBS[name](spark, source, target, pace=Pace(bytes_per_batch=1))
+    assert [rows for rows in rows_read if rows] == [10, 10]
+
+
 def test_a_late_conversation_joins_two_sessions(spark, tmp_path, target):
     def at(minutes):
         return NOON + timedelta(minutes=minutes)
