@@ -78,7 +78,8 @@ class Ledger:
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """``append`` the rows and return those first seen in this batch, also when it is replayed."""
-        return self._batches([f"{self._folder(period)}/{BATCH}={batch}" for period in self.append(rows, batch)])
+        periods = self.append(rows, batch)
+        return self._batches([f"{self._folder(period)}/{BATCH}={batch}" for period in periods]).drop(BATCH)
 
     def _announce(self, periods: list[date | None], batch: int) -> None:
         """Enter a batch in the index before it writes, after packing the periods that have enough earlier ones."""
