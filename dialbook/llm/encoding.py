@@ -22,6 +22,7 @@ from dialbook.llm.byte_bpe import ByteBpe
 from dialbook.llm.chunks import ChunkCodec, cut_chunks
 from dialbook.llm.tasks import Batches, map_batches, slices, text_bytes, with_computed
 from dialbook.operators.joins import join_spread
+from dialbook.operators.skew import heavy_keys
 from dialbook.operators.staging import materialize
 
 ID_TYPE = np.dtype("<u4")
@@ -52,16 +53,22 @@ def encode_documents(
     # The key only routes encoded chunks to a row, which matches them by content. A collision is harmless.
     texts = documents.select(F.col(id_column).alias("id"), text_bytes(text).alias("text"))
     keyed = texts.withColumn("key", F.xxhash64("id", "text"))
-    listed = materialize(step(keyed.drop("id"), ["text"], _Worker.digests, "digests array<long>"))
-    uses = listed.select(_never_null("key"), F.explode("digests").alias("digest"))
-    holders = uses.groupBy("digest").agg(F.count("*").alias("holders"), F.min("key").alias("key"))
+    rows = materialize(step(keyed.drop("id"), ["text"], _Worker.digests, "digests array<long>"))
+    listed = materialize(rows.groupBy("key").agg(F.collect_set("digests").alias("digests"), F.count("*").alias("rows")))
+    uses = listed.select(_never_null("key"), "rows", F.explode(F.flatten("digests")).alias("digest"))
+    holders = uses.groupBy("digest").agg(F.sum("rows").alias("holders"), F.min("key").alias("key"))
     duties = holders.where("holders > 1").groupBy(_never_null("key")).agg(F.collect_list("digest").alias("duty"))
 
     # Texts cross the network once, compressed: both joins below read the same exchange.
     packed = step(keyed, ["text"], _Worker.compress, "packed binary")
-    encoded = step(packed.join(duties, "key"), ["packed", "duty"], _Worker.encode_duty, _ENCODED_CHUNKS)
-    supplies = join_spread(uses, encoded.select(F.inline("chunks")), ["digest"], spread_by="key")
-    supplied = packed.join(supplies.groupBy("key").agg(F.collect_set("ids").alias("supply")), "key", "left")
+    if heavy_keys(rows, ["key"]):
+        # Nothing but their places tells the copies of a much repeated row apart, and only stored places are stable.
+        packed = materialize(packed)
+    on_duty = packed.join(duties, "key").dropDuplicates(["key"])
+    encoded = step(on_duty, ["packed", "duty"], _Worker.encode_duty, _ENCODED_CHUNKS)
+    supplies = join_spread(uses.drop("rows"), encoded.select(F.inline("chunks")), ["digest"], spread_by="key")
+    by_row = supplies.groupBy("key").agg(F.collect_list("ids").alias("supply"))
+    supplied = join_spread(packed, by_row, ["key"], "left", spread_by=F.monotonically_increasing_id(), keys_like=rows)
 
     outputs = "token_ids binary, shared_bytes long" + ", decoded string" * with_decoded
     assembled = step(supplied.drop("key"), ["packed", "supply"], _Worker.assemble, outputs)

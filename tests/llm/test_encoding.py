@@ -1,9 +1,11 @@
 import json
+import re
 import struct
 from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from dialbook.llm.byte_bpe import ByteBpe
 from dialbook.llm.chunks import ChunkCodec, cut_chunks
@@ -52,6 +54,20 @@ def test_only_text_that_documents_share_is_counted_as_shared(spark, bpe):
     assert shared[3] == 0
 
 
+def test_a_heavily_repeated_row_is_spread_over_tasks(spark, as_if_large, bpe, tokenizer):
+    text = prose("aa", 300, 6)
+    encoded = encode_documents(documents(spark, [(None, text, None)] * 400), bpe)
+    found = rows_of(encoded.select("token_ids", "shared_bytes", F.spark_partition_id()))
+    assert {row[:2] for row in found} == {(packed(tokenizer.encode(text).ids), len(text))}
+    assert found.total() == 400 and max(found.values()) < 150
+
+
+def test_texts_are_shuffled_once(spark, small, as_if_large, bpe):
+    encoded = encode_documents(read_table(spark, small, "documents"), bpe)
+    encoded.collect()
+    assert re.search(r"ReusedExchange \[[^]]*packed", encoded._jdf.queryExecution().executedPlan().toString())
+
+
 def test_decoding_ids_that_no_text_gave(spark, bpe, tokenizer):
     sequences = [[], [50256, 15496], [187, 188, 8582], [15496, 99_999], tokenizer.encode("😀").ids[:1]]
     table = frame(spark, [(None,), *((packed(ids),) for ids in sequences)], "token_ids binary")
