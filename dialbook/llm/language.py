@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
+# Characters are looked up in steps of this many likelihoods, however long a text is and however many languages.
+_CELLS_PER_STEP = 1 << 18
 
 _MOST_ITERATIONS = 50
 _SETTLED = 2e-3
@@ -121,8 +123,14 @@ def _select_languages(likelihoods: np.ndarray, sizes: np.ndarray, alone: np.ndar
 
 def _word_likelihoods(words: Words, model: ClassModel) -> np.ndarray:
     """Each word's likelihood in each language, relative to its likeliest one."""
-    of_characters = sum(model.log_likelihoods.take(buckets, axis=0) for buckets in _grams(words.codes))
-    sums = np.ascontiguousarray(np.add.reduceat(of_characters, words.starts).T)
+    sums, step = np.zeros((len(model.names), len(words.starts)), np.float32), _CELLS_PER_STEP // len(model.names)
+    for start in range(0, len(words.codes), step):
+        lead = min(start, _LONGEST_GRAM - 1)
+        grams = _grams(words.codes[start - lead : start + step])
+        of_characters = sum(model.log_likelihoods.take(buckets[lead:], axis=0) for buckets in grams)
+        begun, ended = np.searchsorted(words.starts, [start + 1, start + step])
+        within = slice(max(begun - 1, 0), ended)
+        sums[:, within] += np.add.reduceat(of_characters, (words.starts[within] - start).clip(0)).T
     # Each character ends an n-gram of every length, so its evidence is counted that many times over.
     return np.exp(np.maximum((sums - sums.max(axis=0)) / _LONGEST_GRAM, -30))
 

@@ -33,6 +33,13 @@ def test_the_penalty_keeps_a_stray_word_from_adding_a_language(model):
     assert [name for name, _ in identify([text], model, 0.1)[2][0]] == ["aa", "cc"]
 
 
+def test_the_step_size_does_not_matter(model, monkeypatch):
+    texts = [f"     {prose('aa', 30, 1)} {prose('bb', 20, 2)}".encode(), b"ka" * 50]
+    scores = identify(texts, model, 2.0)[1]
+    monkeypatch.setattr("dialbook.llm.language._CELLS_PER_STEP", 13)
+    assert identify(texts, model, 2.0)[1] == pytest.approx(scores, abs=1e-5)
+
+
 def test_proportions_maximise_the_likelihood():
     likelihoods = np.random.default_rng(0).random((2, 500), np.float32) ** 4
     _, fits = estimate_proportions(likelihoods, np.array([200, 300]), np.ones((2, 2)))
