@@ -8,7 +8,6 @@ document's set only if it raises the log-likelihood by more than a penalty (afte
 from collections.abc import Iterator
 
 import numpy as np
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +26,6 @@ _CELLS_PER_STEP = 1 << 18
 _MOST_ITERATIONS = 50
 _SETTLED = 2e-3
 
-_LETTER = regex.compile(r"\p{L}")
-
 
 def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang") -> ClassModel:
     """Learn n-gram likelihoods from all documents whose language is not null."""
@@ -57,7 +54,7 @@ def keep_identified(documents: DataFrame, model: ClassModel, text: str = "text",
 def identify(texts: list[bytes], model: ClassModel, penalty: float) -> tuple[list, list, list]:
     """The leading language, the score and the language shares of each text."""
     names, scores, mixtures = [UNDETERMINED] * len(texts), [0.0] * len(texts), [[] for _ in texts]
-    judged = [row for row, text in enumerate(texts) if _LETTER.search(text.decode(errors="replace"))]
+    judged = [row for row, text in enumerate(texts) if any(map(str.isalpha, text.decode(errors="replace")))]
     if not judged or not model.names:
         return names, scores, mixtures
 

@@ -58,6 +58,11 @@ def test_odd_rows(spark, model):
     assert rows_of(kept.select("score")) == {("theirs",): 7}
 
 
+def test_marks_and_characters_that_python_does_not_know_are_no_letters(model):
+    texts = ["\N{COMBINING ACUTE ACCENT}".encode(), "\U000e0fff".encode(), b"\xff"]
+    assert identify(texts, model, 2.0)[:2] == (["und"] * 3, [0.0] * 3)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = fit_languages(documents(spark, []))
     assert with_languages(documents(spark, []), nothing).collect() == []
