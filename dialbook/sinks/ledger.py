@@ -90,8 +90,7 @@ class Ledger:
                 if len(entry["loose"]) == _MOST_LOOSE_BATCHES:
                     merged.append(self._take_for_packing(self._folder(period), entry))
                 entry["loose"].append(batch)
-        packed = reduce(DataFrame.union, merged).hint("rebalance", self.period) if merged else None
-        self._index.update(stored, packed and packed.sortWithinPartitions(self.period, *self.keys), self.period)
+        self._index.update(stored, merged, self.period, self.keys)
 
     def _take_for_packing(self, name: str, entry: dict[str, list]) -> DataFrame:
         """A period's loose batches and the packs that are no larger, so that each packing doubles a row's pack."""
@@ -141,15 +140,16 @@ class Ledger:
 class _PackIndex(VersionedOutput):
     """For each period, its ``packs`` as pairs of a folder and a number of batches, and its ``loose`` batches."""
 
-    def periods(self) -> dict[str, dict[str, list]]:
+    def periods(self) -> dict[str, dict]:
         return self.current()["periods"] if self.exists() else {}
 
-    def update(self, periods: dict[str, dict[str, list]], packed: DataFrame | None, period: str) -> None:
+    def update(self, periods: dict[str, dict], packed: list[DataFrame], period: str, keys: list[str]) -> None:
         """Store ``periods``. The rows of their packs that have no folder yet are ``packed``."""
         packs = [pack for entry in periods.values() for pack in entry["packs"]]
-        if packed is not None:
+        if packed:
+            rows = reduce(DataFrame.union, packed).hint("rebalance", period).sortWithinPartitions(period, *keys)
             with self._new_folder() as folder:
-                packed.write.partitionBy(period).parquet(folder.path)
+                rows.write.partitionBy(period).parquet(folder.path)
             for pack in packs:
                 pack[0] = pack[0] or folder.name
         self._commit(self.version + 1, sorted({name for name, _ in packs}), periods=periods)

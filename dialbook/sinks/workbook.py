@@ -1,11 +1,13 @@
 """A workbook: named tabs of header-first CSV, each at a place that never changes."""
 
+from itertools import chain, count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.files import Location, OwnFolder
 from dialbook.sinks.sheet import write_csv
-from dialbook.sources.csv_files import read_text_table, tab_folder
+from dialbook.sources.csv_files import TABLE_SUFFIXES, read_text_table, tab_folder
 
 
 class WorkbookTab:
@@ -20,24 +22,17 @@ class WorkbookTab:
         self._workbook = workbook
         self.location = workbook / workbook.spark.range(1).select(tab_folder(F.lit(name))).first()[0]
 
-    def exists(self) -> bool:
-        return bool(_csv_files(self.location))
-
     def replace(self, text: DataFrame) -> int:
         """Replace the tab's content by ``text`` and return its number of rows; without rows, change nothing."""
-        files, draft = len(_csv_files(self.location)), OwnFolder(self._workbook, "_draft")
-        if [name for name in self.location.names() if name[0] not in "._"] != list(map(_file_name, range(files))):
-            raise FileExistsError(f"{self.location.path} holds files that no refresh has written")
+        names, draft = _table_files(self.location), OwnFolder(self._workbook, "_draft")
         try:
-            rows, ready = write_csv(text, (draft / "first").path), draft / "first"
-            if rows and len(_csv_files(ready)) < files:
-                # Readers may know every file by its name, so a shorter list is dealt out over as many as before.
-                dealt = read_text_table(text.sparkSession, ready.path, text.columns, "\n").repartition(files)
-                write_csv(dealt, (ready := draft / "dealt").path)
-                for number in range(len(_csv_files(ready)), files):
-                    (ready / f"unfilled-{number}.csv").create_text(_header_line(text.columns))
-            for number, name in enumerate(_csv_files(ready) if rows else []):
-                (ready / name).move_over(self.location / _file_name(number))
+            ready = draft / "whole"
+            rows = write_csv(text, ready.path)
+            if rows and len(_table_files(ready)) < len(names):
+                ready = _dealt_out(ready, draft / "dealt", text.columns, len(names))
+            new_names = (name for name in map("part-{:05d}.csv".format, count()) if name not in names)
+            for part, name in zip(_table_files(ready) if rows else [], chain(names, new_names)):
+                (ready / part).move_over(self.location / name)
             return rows
         finally:
             draft.discard()
@@ -46,13 +41,14 @@ class WorkbookTab:
         return read_text_table(self.location.spark, self.location.path, line_end="\n")
 
 
-def _file_name(number: int) -> str:
-    return f"part-{number:05d}.csv"
-
-
-def _csv_files(folder: Location) -> list[str]:
-    return [name for name in folder.names() if name.endswith(".csv")]
+def _table_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if name.endswith(TABLE_SUFFIXES) and name[0] not in "._"]
 
 
-def _header_line(names: list[str]) -> str:
-    return ",".join('"' + name.replace('"', '""') + '"' for name in names) + "\n"
+def _dealt_out(whole: Location, folder: Location, header: list[str], files: int) -> Location:
+    """Readers may know every file by its name, so a shorter list is dealt out over as many files as before."""
+    write_csv(read_text_table(whole.spark, whole.path, header, "\n").repartition(files), folder.path)
+    header_line = ",".join('"' + name.replace('"', '""') + '"' for name in header)
+    for number in range(len(_table_files(folder)), files):
+        (folder / f"unfilled-{number}.csv").create_text(f"{header_line}\n")
+    return folder

@@ -19,6 +19,7 @@ CSV_DIALECT = {
 }
 _CELL = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+TABLE_SUFFIXES = (".csv", ".txt")
 _TAB_COLUMNS = ("aba", "linha", "celulas")
 
 
@@ -51,7 +52,8 @@ def read_csv_tabs(spark: SparkSession, folder: str) -> DataFrame:
     line starts a record if an even number of quotes precedes it. Quotes must be standard: in quoted cells, doubled.
     """
     paths = [folder] if Location(spark, folder).exists() else []
-    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.{csv,txt}")
+    table_files = "*{" + ",".join(TABLE_SUFFIXES) + "}"
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=table_files)
     lines = materialize(
         text.select(
             "value",

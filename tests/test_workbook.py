@@ -39,12 +39,12 @@ def test_a_tab_keeps_its_files_and_only_the_last_rows(spark, target):
     assert all_rows(target) == sorted(map(list, tab.read().collect())) == [["50"], ["51"]]
 
 
-def test_a_tab_with_other_peoples_files_is_refused(spark, target):
-    (Path(target) / "tab=LISTA").mkdir(parents=True)
-    (Path(target) / "tab=LISTA" / "mine.csv").write_text("A\n1\n")
-    with pytest.raises(FileExistsError):
-        WorkbookTab(Location(spark, target), "LISTA").replace(spark.range(1).select(F.lit("x")))
-    assert all_rows(target) == [["1"]]
+def test_a_tab_that_another_program_exported_keeps_its_file_name(spark, target):
+    exported = Path(target, "tab=LISTA", "export.csv")
+    exported.parent.mkdir(parents=True)
+    exported.write_text("A\n1\n")
+    WorkbookTab(Location(spark, target), "LISTA").replace(spark.range(1, numPartitions=1).select(F.lit("x")))
+    assert (list(Path(target).rglob("*.csv")), all_rows(target)) == ([exported], [["x"]])
 
 
 def test_the_list_needs_only_its_own_columns_and_leaves_other_tabs_alone(spark, tmp_path, target):
