@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from dialbook.llm.words import MULTIPLIER, scrambled
+from dialbook.llm.words import scrambled
 
 # Counts above this are reliable and stay as they are.
 MOST_DISCOUNTED = 5
@@ -23,9 +23,9 @@ SUMS = ("total", "spared", "shorter")
 
 def gram_keys(grams: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each n-gram, by which it is found within a shard."""
-    keys = np.full(grams.shape[1], len(grams), np.uint64)
-    for words in grams:
-        keys = scrambled(keys * MULTIPLIER + words.view(np.uint64))
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for words, factor in zip(grams, scrambled(np.arange(1, len(grams) + 1, dtype=np.uint64)) | 1):
+        keys += (words.view(np.uint64) + 1) * factor
     return keys.view(np.int64)
 
 
@@ -152,8 +152,17 @@ class ShardModel:
         """The stored value of each n-gram, or else its context's weight plus the value of its shorter form."""
         if len(grams) == 1:
             return np.zeros(grams.shape[1])
-        lifts = self._lifts[len(grams)].reindex(gram_keys(grams)).to_numpy(copy=True)
-        unseen = grams.compress(np.isnan(lifts), axis=1)
-        weights = self._weights[len(grams)].reindex(gram_keys(unseen[:-1]), fill_value=0).to_numpy()
-        lifts[np.isnan(lifts)] = weights + self.lifts(unseen[1:])
+        lifts = _looked_up(self._lifts[len(grams)], grams, np.nan)
+        places = np.flatnonzero(np.isnan(lifts))
+        unseen = grams.take(places, axis=1)
+        lifts[places] = _looked_up(self._weights[len(grams)], unseen[:-1], 0.0) + self.lifts(unseen[1:])
         return lifts
+
+    def weights(self, contexts: np.ndarray) -> np.ndarray:
+        """The lift of a word that backs off all the way from each context."""
+        return sum(_looked_up(table, contexts[1 - order :], 0.0) for order, table in self._weights.items())
+
+
+def _looked_up(table: pd.Series, grams: np.ndarray, missing: float) -> np.ndarray:
+    places = table.index.get_indexer(gram_keys(grams))
+    return pd.api.extensions.take(table.to_numpy(), places, allow_fill=True, fill_value=missing)

@@ -3,14 +3,16 @@
 N-grams are sharded by the word before the predicted one, which every order above the first shares, so a token's
 whole chain of backoffs is in one shard (after Brants et al., 2007). A frequent word is divided over several shards
 by the word that follows it, and only the sums of such contexts are exchanged between shards. To score, batches of
-documents send their n-grams to the shards and get one partial sum per document back.
-No part of the model is broadcast.
+documents send their n-grams to the shards and get one partial sum per document back. No part of the model is
+broadcast.
 """
 
 import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from functools import reduce
+from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -22,14 +24,18 @@ from dialbook.files import Location
 from dialbook.llm import backoff
 from dialbook.llm.backoff import MOST_DISCOUNTED, SUMS, OrderCounts, ShardModel, Smoothing
 from dialbook.llm.blocks import BLOCK_ROWS, block_rows, pack, places_by_shard, unpack_each
-from dialbook.llm.tasks import Batches, map_batches
+from dialbook.llm.tasks import Batches, map_batches, slices
 from dialbook.llm.vocabulary import BEGIN, UNKNOWN, NumberedBatch, Vocabulary, word_batches
-from dialbook.llm.words import run_sums, scrambled
+from dialbook.llm.words import MULTIPLIER, run_sums
 from dialbook.operators.joins import join_spread
 from dialbook.operators.staging import materialize, materialized
 
 # Partial sums travel as whole multiples of this, so that their total does not depend on the order of arrival.
 _SCORE_UNIT = 2.0**-28
+
+# Shards are asked in this many waves, so that only a part of all questions is on disk at a time.
+_WAVES = 2
+
 _TABLE_ROWS = "shard long, order int, block binary"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -135,23 +141,23 @@ class _Router:
 
     def shard_of(self, word: np.ndarray, neighbour: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         """A word's pieces lie in consecutive shards, and its neighbour picks one."""
-        first, pick = ((scrambled(numbers.view(np.uint64)) >> 2).view(np.int64) for numbers in (word, neighbour))
-        return (first + pick % pieces) % self.shards
+        first, pick = ((numbers.view(np.uint64) * MULTIPLIER >> 32).view(np.int64) for numbers in (word, neighbour))
+        shard = (first * self.shards >> 32) + (pick * pieces >> 32)
+        return shard - shard // self.shards * self.shards
 
-    def questions(self, batch: NumberedBatch) -> tuple[np.ndarray, ...]:
-        """What a batch asks of the model, in document order: the shard, document, n-gram and whether it is relative.
+    def routes(self, grams: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard of every question about ``grams``, and its number: twice its token's, plus one for a second.
 
         After an unknown word only the unigram applies, so nothing is asked. The weight of a long context that ends in
-        a divided word is not in every piece. Such a token asks its own piece for its lift relative to a word that
-        never follows, and asks for that word's lift in the piece that the context's previous word picks.
+        a divided word is not in every piece. Such a token asks its own piece for its lift beyond the weights, and
+        asks for the weights in the piece that the context's previous word picks.
         """
-        grams, pieces = self.grams(batch), self.pieces(batch)
-        twice = (pieces > 1) & (self.order > 2)
-        token = np.repeat(np.arange(len(pieces)), np.where(grams[-2] == UNKNOWN, 0, 1 + twice))
-        grams, second = grams.take(token, axis=1), np.diff(token, prepend=-1) == 0
-        grams[-1, second] = BEGIN
-        shards = self.shard_of(grams[-2], np.where(second, grams[-3:][0], grams[-1]), pieces[token])
-        return shards, batch.owners()[token], grams, twice[token] & ~second
+        once, twice = np.flatnonzero(grams[-2] != UNKNOWN), np.flatnonzero(self.asks_twice(pieces))
+        second_shards = self.shard_of(grams[-2][twice], grams[-3:][0][twice], pieces[twice])
+        return np.append(self.shard_of(*grams[-2:], pieces)[once], second_shards), np.append(2 * once, 2 * twice + 1)
+
+    def asks_twice(self, pieces: np.ndarray) -> np.ndarray:
+        return (pieces > 1) & (self.order > 2)
 
 
 def _count_grams(corpus: DataFrame, router: _Router) -> DataFrame:
@@ -230,7 +236,8 @@ def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFram
         F.collect_list("shard").alias("needing"),
     )
     homes = F.transform(F.sequence("home", F.col("home") + F.col("homes") - 1), lambda home: home % router.shards)
-    delivered = summed.select("key", "order", "suffix", *SUMS, F.explode(F.array_union("needing", homes)).alias("shard"))
+    receiver = F.explode(F.array_union("needing", homes))
+    delivered = summed.select("key", "order", "suffix", *SUMS, receiver.alias("shard"))
     return counts.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(tables, _TABLE_ROWS)
 
 
@@ -264,31 +271,58 @@ def _scores(corpus: DataFrame, model: KatzModel) -> DataFrame:
 
 def _lifts(corpus: DataFrame, model: KatzModel) -> DataFrame:
     """By how much the longer n-grams change the unigram score of the document at each ``place`` of a ``batch``."""
-    router, smoothing = _Router.of(model.settings, model.vocabulary), model.smoothing
+    router = _Router.of(model.settings, model.vocabulary)
 
     def loads(batch: NumberedBatch) -> pa.RecordBatch:
-        shards, tokens = np.unique(router.questions(batch)[0], return_counts=True)
-        return pa.record_batch({"shard": shards, "load": tokens})
+        shards, questions = np.unique(router.routes(router.grams(batch), router.pieces(batch))[0], return_counts=True)
+        return pa.record_batch({"shard": shards, "load": questions})
+
+    # A shard that a very common phrase makes busy is copied, and the batches take turns among the copies.
+    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), "shard long, load long")
+    copies = F.ceil(F.sum("load") / (3 * model.settings.tokens_per_shard)).alias("copies")
+    busy = materialize(met.groupBy("shard").agg(copies).where("copies > 1"))
+
+    size = ceil(router.shards / _WAVES)
+    waves = (range(first, first + size) for first in range(0, router.shards, size))
+    parts = [materialize(_ask(corpus, model, wave, busy)) for wave in waves]
+    return reduce(DataFrame.union, parts).groupBy("batch", "place").agg(F.sum("lift").alias("lift"))
+
+
+def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> DataFrame:
+    """The part of ``_lifts`` that the shards of one ``wave`` know."""
+    router, smoothing = _Router.of(model.settings, model.vocabulary), model.smoothing
 
     def asked(batch: NumberedBatch) -> Iterator[tuple[int, int, bytes]]:
-        shards, owners, grams, relative = router.questions(batch)
-        for shard, at in places_by_shard(shards):
-            yield batch.batch, shard, pack([np.diff(owners[at], prepend=0), relative[at], *grams[:, at]])
-
-    def partial_sums(shard: ShardModel, gaps: np.ndarray, relative: np.ndarray, *words: np.ndarray) -> bytes:
-        lifts, never_seen = shard.lifts(np.array(words)), np.array(words).compress(relative, axis=1)
-        never_seen[-1] = BEGIN
-        lifts[relative == 1] -= shard.lifts(never_seen)
-        starts = np.append(0, np.flatnonzero(gaps[1:]) + 1)
-        sums = np.rint(np.add.reduceat(lifts, starts) / _SCORE_UNIT)
-        return pack([gaps[starts], sums < 0, np.abs(sums)])
+        grams, pieces = router.grams(batch), router.pieces(batch)
+        shards, numbers = router.routes(grams, pieces)
+        ordered = np.sort((shards << 32 | numbers)[(wave.start <= shards) & (shards < wave.stop)])
+        token, is_first = (ordered & 0xFFFFFFFF) >> 1, 1 - (ordered & 1)
+        owners, grams = batch.owners()[token], grams.take(token, axis=1)
+        relative = router.asks_twice(pieces)[token] & is_first
+        # The padding never follows a word, so its lift is the sum of the weights.
+        grams[-1] = np.where(is_first, grams[-1], BEGIN)
+        starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1)).tolist()
+        for own in map(slice, starts, [*starts[1:], None]):
+            block = pack([np.diff(owners[own], prepend=0), relative[own], *grams[:, own]])
+            yield batch.batch, ordered[own.start] >> 32, block
+
+    def partial_sums(shard: ShardModel, blocks: pa.Array) -> Iterator[bytes]:
+        gaps, relative, *words = zip(*unpack_each(blocks))
+        grams, relative = np.array(list(map(np.concatenate, words))), np.flatnonzero(np.concatenate(relative))
+        lifts = shard.lifts(grams)
+        lifts[relative] -= shard.weights(grams[:-1].take(relative, axis=1))
+        for own_gaps, own in zip(gaps, np.split(lifts, np.cumsum(list(map(len, gaps))))):
+            starts = np.append(0, np.flatnonzero(own_gaps[1:] > 0) + 1)
+            sums = np.rint(np.add.reduceat(own, starts) / _SCORE_UNIT)
+            yield pack([own_gaps[starts], sums < 0, np.abs(sums)])
 
     def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
-        if not len(tables):
+        if not len(tables) or not len(questions):
             return pa.table(block_rows([]))
         shard = ShardModel(list(unpack_each(tables.sort_by("order")["block"])), smoothing)
-        blocks = zip(questions["batch"].to_pylist(), unpack_each(questions["block"]))
-        return pa.table(block_rows((batch, None, partial_sums(shard, *columns)) for batch, columns in blocks))
+        blocks = questions["block"].combine_chunks()
+        sums = (block for part in slices(blocks) for block in partial_sums(shard, blocks[part]))
+        return pa.table(block_rows(zip(questions["batch"].to_pylist(), repeat(None), sums)))
 
     def add_up(answers: pa.Table) -> pa.Table:
         parts = [(gaps.cumsum(), np.where(minus, -size, size)) for gaps, minus, size in unpack_each(answers["block"])]
@@ -296,18 +330,14 @@ def _lifts(corpus: DataFrame, model: KatzModel) -> DataFrame:
         batch = pa.repeat(answers["batch"][0], len(lifts))
         return pa.table({"batch": batch, "place": np.arange(len(lifts)), "lift": lifts})
 
-    # A shard that a very common phrase makes busy is copied, and the batches take turns among the copies.
-    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), "shard long, load long")
-    copies = F.ceil(F.sum("load") / (2 * model.settings.tokens_per_shard)).alias("copies")
-    busy = materialize(met.groupBy("shard").agg(copies).where("copies > 1"))
-
     def by_copy(rows: DataFrame, copy: Callable[[Column], Column]) -> GroupedData:
         counted = join_spread(rows, busy, ["shard"], "left", spread_by="block")
         return counted.withColumn("copy", copy(F.coalesce("copies", F.lit(1)))).drop("copies").groupBy("shard", "copy")
 
     questions = map_batches(corpus, lambda rows: map(block_rows, map(asked, NumberedBatch.each(rows))), BLOCK_ROWS)
+    tables = model.tables.where(F.col("shard").between(wave[0], wave[-1]))
     to_one = by_copy(questions, lambda count: F.pmod(F.xxhash64("batch"), count))
-    to_all = by_copy(model.tables, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+    to_all = by_copy(tables, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
     answers = to_one.cogroup(to_all).applyInArrow(answer, BLOCK_ROWS)
     return answers.groupBy("batch").applyInArrow(add_up, "batch long, place long, lift double")
 
