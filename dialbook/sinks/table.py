@@ -1,7 +1,9 @@
 """Parquet tables that are replaced whole or updated by key."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,12 @@ DELETE = "_delete"
 _MOST_UPDATE_FOLDERS = 8
 _MOST_UPDATE_SHARE = 0.25
 
-# More keys than this are spread over most pages of a file anyway.
+# The partition column of a large folder, and the file there that says how the folder was divided.
+_PART, _DIVISION = "_part", "_division.json"
+_PART_BYTES = 64 << 20
+_FEWEST_PARTS = 4
+
+# Of more keys than this, only the lowest and the highest are given to the scan.
 _MOST_PUSHED_KEYS = 2_000
 
 
@@ -56,23 +63,32 @@ class KeyedTable(StoredTable):
     lays these updates over the base. When there are many, the newest ones of like size are folded into
     one, and the base is rewritten only once all together have reached a quarter of its size.
 
-    With a ``schema``, the table reads as empty before its first write. Files are kept ``sorted_by`` a
-    column, by default the first key, so that a lookup or a filter on it skips most of their pages.
+    With a ``schema``, the table reads as empty before its first write. Rows are ``sorted_by`` a column, by
+    default the first key, so that a lookup or a filter on it skips most pages. They are ``divided_by`` a hash of
+    some columns, by default all keys, into partitions of about ``part_bytes``; a lookup opens only those it needs.
     """
 
     def __init__(
-        self, location: Location, keys: Sequence[str], schema: str | None = None, sorted_by: str | None = None
+        self,
+        location: Location,
+        keys: Sequence[str],
+        schema: str | None = None,
+        sorted_by: str | None = None,
+        divided_by: Sequence[str] = (),
+        part_bytes: int = _PART_BYTES,
     ):
         super().__init__(location)
         self.keys = list(keys)
         self._schema = schema
         self._sorted_by = sorted_by or self.keys[0]
+        self._divided_by = list(divided_by or keys)
+        self._part_bytes = part_bytes
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table, or only the rows that agree with a row of ``matching`` in its key columns."""
         if self._schema and not self.exists():
             return no_rows(self.spark, self._schema)
-        base, updates = self._parts(self.current(), matching)
+        base, updates = self._layers(self.current(), matching)
         return base if updates is None else self._overlay(base, updates)
 
     def merge(self, changes: DataFrame, batch: int = -1) -> None:
@@ -99,9 +115,33 @@ class KeyedTable(StoredTable):
         return self.exists() and self.current().get("batch", -1) >= batch
 
     def _write(self, rows: DataFrame) -> str:
-        return super()._write(rows.sortWithinPartitions(self._sorted_by))
-
-    def _parts(self, record: dict[str, Any], matching: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
+        """Only stored rows have a known size, so those that turn out to fill several parts are written again."""
+        with self._new_folder() as whole:
+            rows.sortWithinPartitions(self._sorted_by).write.parquet(whole.path)
+        stored = self._scan(whole.name, rows.schema)
+        count = ceil(input_bytes(stored) / self._part_bytes)
+        if count < _FEWEST_PARTS:
+            return whole.name
+        parts = stored.withColumn(_PART, _part_number(rows.schema, self._divided_by, count)).repartition(count, _PART)
+        with self._new_folder() as divided:
+            parts.sortWithinPartitions(_PART, self._sorted_by).write.partitionBy(_PART).parquet(divided.path)
+            (divided / _DIVISION).create_text(json.dumps({"columns": self._divided_by, "count": count}))
+        whole.discard()
+        return divided.name
+
+    def _scan(self, folder: str, schema: StructType, matching: DataFrame | None = None) -> DataFrame:
+        """A folder's rows, leaving out the parts in which no row of ``matching`` can have a partner."""
+        home = self.location / folder
+        if matching is not None and (home / _DIVISION).exists():
+            division = json.loads((home / _DIVISION).read_text())
+            if set(division["columns"]) <= set(matching.columns):
+                # No more numbers are collected than the folder has parts.
+                numbers = matching.select(_part_number(schema, **division)).distinct().collect()
+                parts = (home / f"{_PART}={number}" for (number,) in numbers)
+                return self.spark.read.schema(schema).parquet(*(part.path for part in parts if part.exists()))
+        return super()._scan(folder, schema).drop(_PART)
+
+    def _layers(self, record: dict[str, Any], matching: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
         """The base, and the newest update of each key if there are updates."""
         at_scan = F.lit(True) if matching is None else _among_keys(matching, self._sorted_by)
 
@@ -111,8 +151,8 @@ class KeyedTable(StoredTable):
             return join_on(rows.where(at_scan), matching, matching.columns, "left_semi", null_safe=True)
 
         base_folder, *update_folders = record["folders"]
-        base = wanted(self._scan(base_folder, StructType.fromJson(record["schema"])))
-        layers = [self._scan(folder, _update_schema(record)) for folder in update_folders]
+        base = wanted(self._scan(base_folder, StructType.fromJson(record["schema"]), matching))
+        layers = [self._scan(folder, _update_schema(record), matching) for folder in update_folders]
         if len(layers) < 2:
             return base, wanted(layers[0]) if layers else None
         numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
@@ -124,24 +164,31 @@ class KeyedTable(StoredTable):
         return untouched.unionByName(_surviving(updates))
 
     def _compacted(self, record: dict[str, Any]) -> list[str]:
-        base, updates = self._parts(record, None)
+        base, updates = self._layers(record, None)
         if input_bytes(updates) >= _MOST_UPDATE_SHARE * input_bytes(base):
             return [self._write(self._overlay(base, updates))]
         base_folder, *layers = record["folders"]
         sizes = [input_bytes(self._scan(layer, _update_schema(record))) for layer in layers]
         kept = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(layers) - 2)
-        _, newest = self._parts({**record, "folders": [base_folder, *layers[kept:]]}, None)
+        _, newest = self._layers({**record, "folders": [base_folder, *layers[kept:]]}, None)
         return [base_folder, *layers[:kept], self._write(newest)]
 
 
+def _part_number(schema: StructType, columns: Sequence[str], count: int) -> Column:
+    return F.pmod(F.xxhash64(*(F.col(name).cast(schema[name].dataType) for name in columns)), F.lit(count))
+
+
 def _among_keys(matching: DataFrame, column: str) -> Column:
-    """A filter for the scan that all values of ``column`` in ``matching`` pass, if they are few numbers or times."""
+    """A filter for the scan that all values of ``column`` in ``matching`` pass, if they are numbers or times."""
     kind = dict(matching.dtypes).get(column)
     if kind not in ("bigint", "timestamp_ntz"):
         return F.lit(True)
     values = matching.select(F.col(column).cast("string")).dropna().take(_MOST_PUSHED_KEYS + 1)
-    if not 0 < len(values) <= _MOST_PUSHED_KEYS:
-        return F.lit(True)
+    if not values:
+        return F.col(column).isNull()
+    if len(values) > _MOST_PUSHED_KEYS:
+        ends = matching.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+        return F.col(column).between(*(F.lit(end).cast(kind) for end in ends)) | F.col(column).isNull()
     listed = ", ".join(f"CAST('{value}' AS {kind})" for (value,) in set(values))
     return F.expr(f"{column} IN ({listed}) OR {column} IS NULL")
 

@@ -29,7 +29,9 @@ def stream_conversation_sessions(
     A late conversation takes its place in time, and may extend a stored session or join two into one.
     """
     tables, state = open_streams(spark, source, pace, HISTORY), target_or_scratch(spark, target)
-    sessions = KeyedTable(state / "sessions", ["cliente_id", "session_start"], _SCHEMA, sorted_by="session_end")
+    sessions = KeyedTable(
+        state / "sessions", ["cliente_id", "session_start"], _SCHEMA, sorted_by="session_end", divided_by=["cliente_id"]
+    )
 
     def changed_sessions(pieces: DataFrame) -> DataFrame:
         # Sessions that ended well before this batch's earliest conversation need not even be read.

@@ -135,3 +135,27 @@ def test_the_current_sheet_is_found_without_spark(spark, place):
         Sheet(place).replace(spark.range(size, numPartitions=1).select(F.col("id").cast("string")))
     (file,) = Path(place.path, Path(place.path, "CURRENT").read_text().strip()).glob("*.csv")
     assert file.read_text() == '"id"\n"0"\n"1"\n'
+
+
+def test_a_lookup_opens_only_the_parts_of_its_keys(spark, target):
+    table = KeyedTable(Location(spark, target), ["id"], part_bytes=20_000)
+    table.merge(spark.range(20_000).selectExpr("NULLIF(id, 0) AS id", "xxhash64(id) AS value"))
+    table.merge(spark.range(10_000, 30_000).selectExpr("id", "-id AS value", f"id % 2 = 1 AS {DELETE}"))
+    assert len(list(Path(target).glob("data-*"))) == 2
+
+    reopened = KeyedTable(Location(spark, target), ["id"])
+    keys = [None, 5, 10_002, 10_003, 25_000, 99_999]
+    whole, found = reopened.read(), reopened.read(frame(spark, [(key,) for key in keys], "id INT"))
+    everything = dict(whole.collect())
+    assert len(everything) == 20_000 and everything[10_002] == -10_002
+    assert dict(found.collect()) == {key: everything[key] for key in (None, 5, 10_002, 25_000)}
+    assert len(found.inputFiles()) <= 2 * len(keys) < len(whole.inputFiles())
+    assert reopened.read(frame(spark, [], "id BIGINT")).collect() == []
+
+
+def test_the_range_of_many_keys_reaches_the_scan(spark, target):
+    table = KeyedTable(Location(spark, target), ["id"])
+    table.merge(spark.range(10_000).selectExpr("NULLIF(id, 0) AS id"))
+    found = table.read(spark.range(6_000, 9_000).selectExpr("NULLIF(id, 7000) AS id"))
+    assert {row.id for row in found.collect()} == {None, *range(6_000, 9_000)} - {7_000}
+    assert "GreaterThanOrEqual(id,6000)" in found._jdf.queryExecution().executedPlan().toString()
