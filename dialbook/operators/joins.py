@@ -1,6 +1,7 @@
 """Equi-joins that broadcast only after a size check and otherwise salt their heavy keys."""
 
 from collections.abc import Sequence
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from dialbook.operators.skew import fits_broadcast, heavy_keys, heavy_pairings,
 _LOOKUP_BYTES = 8 << 20
 _LOOKUP_ROWS = 10_000
 
+# One task makes this many pairs sooner than a search for heavy keys would end.
+_HARMLESS_PAIRS = 100_000
+
 
 def join_spread(
     many: DataFrame,
@@ -42,13 +46,19 @@ def join_spread(
 
 
 def join_pairs(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *, spread_by: tuple[Column | str, Column | str]
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: tuple[Column | str, Column | str],
+    pairs_per_key: float = inf,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on either side, or make many pairs from both.
 
     Such a key is joined as a grid of tasks, each side being dealt out along one edge by its own ``spread_by``.
+    A caller who knows that no key exceeds a few ``pairs_per_key`` saves the search; the result is the same.
     """
-    grids = heavy_pairings(left, right, on)
+    grids = heavy_pairings(left, right, on) if pairs_per_key > _HARMLESS_PAIRS else {}
     if not grids:
         return left.join(right, list(on))
     left, right = _salt(left, right, on, {key: grid[0] for key, grid in grids.items()}, spread_by[0], "_row")

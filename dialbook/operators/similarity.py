@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_pairs, join_spread
-from dialbook.operators.staging import materialize
+from dialbook.operators.staging import materialize, materialize_measured
 
 MOST_EDITS = 2
 
@@ -22,12 +22,15 @@ def near_records(records: DataFrame, group: str) -> DataFrame:
     Only distinct texts are compared, and each ``record`` is attached to the matches afterwards. ``records`` is
     read several times, so it should be a stored table.
     """
-    spellings = materialize(records.groupBy(group, "text").count())
+    spellings, most_copies = materialize_measured(records.groupBy(group, "text").count(), _largest_count())
     equal = spellings.where(F.col("count") > 1).select(group, "text", "text", F.lit(0))
-    pairs = materialize(near_texts(spellings.drop("count"), group).union(equal))
+    sized, most_texts = _with_group_sizes(spellings.drop("count"), group)
+    pairs = materialize(_matches(sized, group, _SEGMENTS_BY_GROUP_SIZE, most_texts).union(equal))
+    # At worst a text matches all of its group, and each of them has as many records as any.
+    per_text = most_texts * most_copies**2
     for side, spread_by in (("a", "text_b"), ("b", "a")):
         ends = records.select(group, F.col("text").alias(f"text_{side}"), F.col("record").alias(side))
-        pairs = join_pairs(pairs, ends, [group, f"text_{side}"], spread_by=(spread_by, side))
+        pairs = join_pairs(pairs, ends, [group, f"text_{side}"], spread_by=(spread_by, side), pairs_per_key=per_text)
     a, b = F.col("a"), F.col("b")
     once = pairs.where((F.col("distance") > 0) | (a < b))
     return once.select(group, F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), "distance")
@@ -43,14 +46,27 @@ def near_texts(
     segments, and only texts that share a signature are compared. The number of signatures does not
     grow with a text's length. This extends Pass-Join (Li, Deng, Wang and Feng, 2011).
     """
+    sized, most_texts = _with_group_sizes(texts, group)
+    return _matches(sized, group, segments, most_texts)
+
+
+def _with_group_sizes(texts: DataFrame, group: str) -> tuple[DataFrame, int]:
+    """The texts that are not alone in their group, stored with its ``count``, and the largest such count."""
     sizes = texts.groupBy(group).count().where(F.col("count") > 1)
-    sized = materialize(join_spread(texts, sizes, [group], spread_by="text"))
+    return materialize_measured(join_spread(texts, sizes, [group], spread_by="text"), _largest_count())
+
+
+def _largest_count() -> Column:
+    return F.coalesce(F.max("count"), F.lit(1))
+
+
+def _matches(sized: DataFrame, group: str, segments: Sequence[tuple[int, int]], most_texts: int) -> DataFrame:
     # Spark's estimate overlooks that signing multiplies the rows, so it must not choose a broadcast.
     shorter = _signed(sized, group, segments, most_extra=0).withColumnRenamed("text", "text_a").hint("merge")
     longer = _signed(sized, group, segments, most_extra=MOST_EDITS).withColumnRenamed("text", "text_b")
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        join_pairs(shorter, longer, ["signature", group], spread_by=("text_a", "text_b"))
+        join_pairs(shorter, longer, ["signature", group], spread_by=("text_a", "text_b"), pairs_per_key=most_texts**2)
         .where((F.length(a) < F.length(b)) | (a < b))
         .select(group, a, b, F.levenshtein(a, b, MOST_EDITS).alias("distance"))
         .where(F.col("distance") > 0)

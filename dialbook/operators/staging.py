@@ -3,10 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.files import Location, OwnFolder
@@ -40,8 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows taken from the same pass."""
-    counted = Observation()
-    return materialize(rows.observe(counted, F.count("*").alias("rows"))), counted.get["rows"]
+    return materialize_measured(rows, F.count("*"))
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, with the value of an aggregate taken from the same pass."""
+    observed = Observation()
+    return materialize(rows.observe(observed, measure.alias("value"))), observed.get["value"]
 
 
 @contextmanager
