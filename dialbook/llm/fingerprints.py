@@ -8,6 +8,8 @@ If this peeling gets stuck, the versions differ too much for the table, and a la
 A table is held as the array of its non-empty cells, so that a large one costs no more than its contents.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,6 +130,26 @@ def with_changes(versions: DataFrame, old: str, new: str) -> DataFrame:
     return unwrapped(compared, {name: F.col(name) for name in compared.columns[1:]})
 
 
+def with_comparisons(documents: DataFrame, others: Sequence[str], text: str = "text") -> DataFrame:
+    """Add the text's ``fingerprint``, and ``comparisons`` with a field for each of the text columns ``others``.
+
+    Such a field has the other text's ``fingerprint`` and the fields of ``compare``. Each text is sketched once, a
+    null text has no paragraphs, and each row is compared by itself. Columns with the two added names are replaced.
+    """
+    # Generators keep Spark from copying a costly struct into each place that uses it.
+    versions = F.transform(F.array(*map(whole_text, [text, *others])), lambda each: version(each))
+    sketched = documents.select(whole_row(documents).alias("row"), F.explode(F.array(versions)).alias("versions"))
+    own = F.col("versions")[0]
+
+    def comparison(other: Column) -> Column:
+        return let(compare(own, other), lambda changes: changes.withField("fingerprint", fingerprint(other["table"])))
+
+    in_order = F.transform(F.slice("versions", 2, len(others)), comparison)
+    compared = sketched.select("row", own["table"].alias("table"), F.explode(F.array(in_order)).alias("in_order"))
+    by_name = F.struct(*(F.col("in_order")[place].alias(name) for place, name in enumerate(others)))
+    return unwrapped(compared, {"fingerprint": fingerprint(F.col("table")), "comparisons": by_name})
+
+
 def _cell(cell: Column, count: Column, digest: Column, checksum: Column) -> Column:
     return F.struct(cell.alias("cell"), count.alias("count"), digest.alias("digest"), checksum.alias("checksum"))
 

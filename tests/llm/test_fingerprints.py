@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64
 
-from dialbook.llm.fingerprints import parse_fingerprint, peel_difference, with_changes, with_fingerprints
+from dialbook.llm.fingerprints import (
+    parse_fingerprint,
+    peel_difference,
+    with_changes,
+    with_comparisons,
+    with_fingerprints,
+)
 from tests.llm.corpus import documents, odd_rows, python_nodes, with_clashing_columns
 from tests.support import frame
 
@@ -42,6 +48,17 @@ def test_stored_fingerprints_alone_show_a_small_edit_of_a_long_text(spark):
     assert (set(small.removed), set(small.added)) == (digests(paragraphs([0, 1])), digests(paragraphs([3000])))
 
 
+def test_one_text_is_compared_with_several_versions(spark):
+    rows = [("a\nb\nc", "a\nb\nd", "c\nb\na"), (None, "", "a"), (None, "", "a")]
+    versions = with_clashing_columns(frame(spark, rows, "text string, draft string, final string"))
+    edited, blank, repeated = with_comparisons(versions, ["draft", "final"]).collect()
+    draft, final = edited.comparisons.draft, edited.comparisons.final
+    assert (set(draft.removed), set(draft.added), draft.likeness) == (digests("c"), digests("d"), 0.5)
+    assert draft.fingerprint != edited.fingerprint == final.fingerprint and final.likeness == 1
+    assert [each.likeness for each in blank.comparisons] == [1, 0] and blank == repeated and blank.row == "theirs"
+    assert with_comparisons(versions.limit(0), ["draft"]).collect() == []
+
+
 def test_odd_rows(spark):
     stored = with_fingerprints(with_clashing_columns(documents(spark, odd_rows()))).collect()
     by_paragraphs = {(frozenset(digests(row.text)), row.fingerprint) for row in stored}
