@@ -1,21 +1,29 @@
 """Columns of integers packed into one binary value, so that a shuffle row carries thousands of n-grams.
 
 As rows of their own, n-grams would take five times the space of the text that they come from.
+
+The larger a corpus, the more shards a batch is dealt out to and the shorter its blocks get. Short blocks are
+written and read all at once, as plain lists of numbers, so the work follows the n-grams and not the blocks.
 """
 
 import struct
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from numpy.typing import ArrayLike
 
 # Blocks travel between a batch of documents and a shard of a table.
 BLOCK_ROWS = "batch long, shard long, block binary"
 
 _HEADER = struct.Struct("<qB")
 
+# A block of fewer values is listed instead. It then begins with a zero byte, as no compressed block does.
+_FEWEST_COMPRESSED = 1024
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress arrays of integers, of any lengths. Each byte position goes apart, so small numbers cost little."""
@@ -47,16 +55,102 @@ def unpack_each(blocks: pa.Array | pa.ChunkedArray) -> Iterator[list[np.ndarray]
     return (unpack(block.as_py()) for block in blocks)
 
 
-def places_by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, in ascending order, with the places where it does."""
+def pack_runs(columns: Sequence[np.ndarray], sizes: ArrayLike) -> pa.Array:
+    """A block for each run of the columns. ``sizes`` has the runs' lengths: one row for all columns, or one each."""
+    sizes = np.broadcast_to(sizes, (len(columns), np.shape(sizes)[-1]))
+    ends, long = sizes.cumsum(axis=1), sizes.sum(axis=0) >= _FEWEST_COMPRESSED
+    cuts = list(zip(columns, ends - sizes, ends))
+    packed = [pack([column[start[run] : end[run]] for column, start, end in cuts]) for run in np.flatnonzero(long)]
+    short = [column[_ranges(start[~long], (end - start)[~long])] for column, start, end in cuts]
+    blocks = pa.concat_arrays([_listed(short, sizes[:, ~long]), pa.array(packed, pa.binary())])
+    return blocks.take(np.argsort(long, kind="stable").argsort(kind="stable"))
+
+
+def unpack_runs(blocks: pa.Array, column_count: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns of all blocks, end to end, and for each column the sizes of its runs."""
+    short = pc.starts_with(blocks, "\0").to_numpy(zero_copy_only=False)
+    sizes = np.zeros((column_count, len(blocks)), np.int64)
+    listed, sizes[:, short] = _unlisted(blocks.filter(short), column_count)
+    unpacked = dict(zip(np.flatnonzero(~short), unpack_each(blocks.filter(~short))))
+    for run, own in unpacked.items():
+        sizes[:, run] = list(map(len, own))
+    columns = [np.empty(total, np.int64) for total in sizes.sum(axis=1)]
+    for place, (column, starts) in enumerate(zip(columns, sizes.cumsum(axis=1) - sizes)):
+        column[_ranges(starts[short], sizes[place, short])] = listed[place]
+        for run, own in unpacked.items():
+            column[starts[run] : starts[run] + len(own[place])] = own[place]
+    return columns, sizes
+
+
+def runs_by_shard(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that sorts by shard, each shard that occurs, and the size of its run in that order."""
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(shards[order], prepend=-1))
-    return zip(shards[order[starts]].tolist(), np.split(order, starts[1:]))
+    return order, *runs_of(shards[order])
+
+
+def runs_of(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a sorted array of numbers from 0, and how often each occurs."""
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
+def to_gaps(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places that ascend within each run as their differences, which are smaller numbers. No run may be empty."""
+    gaps, firsts = np.diff(places, prepend=0), sizes.cumsum() - sizes
+    gaps[firsts] = places[firsts]
+    return gaps
+
+
+def from_gaps(gaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    totals, firsts = gaps.cumsum(), sizes.cumsum() - sizes
+    return totals - np.repeat(totals[firsts] - gaps[firsts], sizes)
+
+
+def block_rows(batch: ArrayLike, shard: ArrayLike, blocks: pa.Array) -> pa.RecordBatch:
+    """Blocks as ``BLOCK_ROWS``; ``batch`` and ``shard`` are one number for all, or one for each."""
+    batches, shards = (np.full(len(blocks), numbers, np.int64) for numbers in (batch, shard))
+    return pa.record_batch({"batch": batches, "shard": shards, "block": blocks})
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - (sizes.cumsum() - sizes), sizes) + np.arange(sizes.sum())
+
+
+def _listed(columns: Sequence[np.ndarray], sizes: np.ndarray) -> pa.Array:
+    """Blocks of a zero, their columns' sizes and their values, as LEB128 numbers of seven bits per byte."""
+    bounds = np.append(0, (1 + len(columns) + sizes.sum(axis=0)).cumsum())
+    numbers, at = np.zeros(bounds[-1], np.int64), bounds[:-1] + 1 + len(columns)
+    for place, (column, own) in enumerate(zip(columns, sizes), 1):
+        numbers[bounds[:-1] + place], numbers[_ranges(at, own)] = own, column
+        at += own
+
+    rest, limits = numbers.view(np.uint64), np.uint64(1) << np.arange(7, 64, 7, dtype=np.uint64)
+    offsets = np.append(0, (1 + np.searchsorted(limits, rest, side="right")).cumsum()).astype(np.int32)
+    content, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(rest):
+        goes_on = rest > 0x7F
+        content[at] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        rest, at = rest[goes_on] >> 7, at[goes_on] + 1
+    buffers = [None, pa.py_buffer(offsets[bounds]), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
 
+def _unlisted(blocks: pa.Array, column_count: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns and sizes that ``_listed`` was given. ``blocks`` is an array of its own, not a slice."""
+    offsets = np.append(0, pc.binary_length(blocks).to_numpy().cumsum())
+    content = np.frombuffer(blocks.buffers()[2] or b"", np.uint8, offsets[-1])
+    starts = np.flatnonzero(np.roll(content <= 0x7F, 1))
+    numbers = (content[starts] & 0x7F).astype(np.int64)
+    unfinished, digit = np.flatnonzero(content[starts] > 0x7F), 1
+    while len(unfinished):
+        following = content[starts[unfinished] + digit]
+        numbers[unfinished] |= (following & 0x7F).astype(np.int64) << 7 * digit
+        unfinished, digit = unfinished[following > 0x7F], digit + 1
 
-def block_rows(rows: Iterable[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    schema = pa.schema({"batch": pa.int64(), "shard": pa.int64(), "block": pa.binary()})
-    return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    heads = np.searchsorted(starts, offsets[:-1]) + 1
+    sizes = numbers[heads + np.arange(column_count)[:, None]]
+    firsts = heads + column_count + sizes.cumsum(axis=0) - sizes
+    return [numbers[_ranges(at, own)] for at, own in zip(firsts, sizes)], sizes
 
 
 @cache

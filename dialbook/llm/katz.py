@@ -3,16 +3,15 @@
 N-grams are sharded by the word before the predicted one, which every order above the first shares, so a token's
 whole chain of backoffs is in one shard (after Brants et al., 2007). A frequent word is divided over several shards
 by the word that follows it, and only the sums of such contexts are exchanged between shards. To score, batches of
-documents send their n-grams to the shards and get one partial sum per document back. No part of the model is
-broadcast.
+documents send their n-grams to the shards and get one partial sum per document back. A shard that a very common
+phrase makes busy has several copies, for counting and for scoring. No part of the model is broadcast.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
-from itertools import repeat
 from math import ceil
 
 import numpy as np
@@ -23,7 +22,18 @@ from pyspark.sql import functions as F
 from dialbook.files import Location
 from dialbook.llm import backoff
 from dialbook.llm.backoff import MOST_DISCOUNTED, SUMS, OrderCounts, ShardModel, Smoothing
-from dialbook.llm.blocks import BLOCK_ROWS, block_rows, pack, places_by_shard, unpack_each
+from dialbook.llm.blocks import (
+    BLOCK_ROWS,
+    block_rows,
+    from_gaps,
+    pack,
+    pack_runs,
+    runs_by_shard,
+    runs_of,
+    to_gaps,
+    unpack_each,
+    unpack_runs,
+)
 from dialbook.llm.tasks import Batches, map_batches, slices
 from dialbook.llm.vocabulary import BEGIN, UNKNOWN, NumberedBatch, Vocabulary, word_batches
 from dialbook.llm.words import MULTIPLIER, run_sums
@@ -70,7 +80,8 @@ class KatzModel:
         with _dropping_shuffle_files(documents.sparkSession):
             with materialized(word_batches(documents, id_column, text, F.lit(False))) as batches:
                 corpus = self.vocabulary.number(batches)
-            return _scores(corpus, self).withColumnRenamed("id", id_column)
+            busy = _busy_shards(corpus, self.settings, self.vocabulary)
+            return _scores(corpus, self, busy).withColumnRenamed("id", id_column)
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder. The description comes last, so a stopped run leaves no usable model."""
@@ -108,11 +119,11 @@ def fit_and_score(
         with materialized(word_batches(documents, id_column, text, training)) as batches:
             words = Vocabulary.count(batches, settings.tokens_per_shard)
             corpus = words.number(batches)
-        router = _Router.of(settings, words)
-        with materialized(_count_grams(corpus, router)) as counts:
+        router, busy = _Router.of(settings, words), _busy_shards(corpus, settings, words)
+        with _gram_counts(corpus, router, busy) as counts:
             smoothing = _estimate_discounts(counts, words, settings)
             model = KatzModel(settings, words, smoothing, materialize(_weigh(counts, smoothing, router)))
-        return model, _scores(corpus, model).withColumnRenamed("id", id_column)
+        return model, _scores(corpus, model, busy).withColumnRenamed("id", id_column)
 
 
 @dataclass(frozen=True)
@@ -160,32 +171,75 @@ class _Router:
         return (pieces > 1) & (self.order > 2)
 
 
-def _count_grams(corpus: DataFrame, router: _Router) -> DataFrame:
+def _busy_shards(corpus: DataFrame, settings: KatzSettings, words: Vocabulary) -> DataFrame:
+    """Each ``shard`` that too many of the corpus's n-grams go to, with the ``copies`` that share its work."""
+    router = _Router.of(settings, words)
+
+    def loads(batch: NumberedBatch) -> pa.RecordBatch:
+        shards, questions = np.unique(router.routes(router.grams(batch), router.pieces(batch))[0], return_counts=True)
+        return pa.record_batch({"shard": shards, "load": questions})
+
+    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), "shard long, load long")
+    copies = F.ceil(F.sum("load") / (3 * settings.tokens_per_shard)).alias("copies")
+    return materialize(met.groupBy("shard").agg(copies).where("copies > 1"))
+
+
+def _by_copy(rows: DataFrame, busy: DataFrame, *, to_all: bool = False) -> GroupedData:
+    """Blocks grouped by the copy of their shard. Batches take turns among the copies, unless blocks go to all."""
+    copies = F.col("copies")
+    copy = F.explode(F.sequence(F.lit(0), copies - 1)) if to_all else F.pmod(F.xxhash64("batch"), copies)
+    counted = join_spread(rows, busy, ["shard"], "left", spread_by="block").fillna({"copies": 1})
+    return counted.withColumn("copy", copy).groupBy("shard", "copy")
+
+
+@contextmanager
+def _gram_counts(corpus: DataFrame, router: _Router, busy: DataFrame) -> Iterator[DataFrame]:
     """For each shard, a block of its longest n-grams for ``counts_by_order``, and each order's count of counts."""
 
-    def dealt(batch: NumberedBatch) -> Iterator[tuple[int, int, bytes]]:
+    def dealt(batch: NumberedBatch) -> pa.RecordBatch:
         trained = np.flatnonzero(np.repeat(batch.training, batch.lengths))
         grams, word_counts, pieces = router.grams(batch), batch.counts[batch.tokens], router.pieces(batch)
         numbers, places = backoff.distinct(grams.take(trained, axis=1))
         order = _by_last_words(grams.take(trained[places], axis=1))
         counts, places = np.bincount(numbers)[order], trained[places[order]]
-        for shard, own in places_by_shard(router.shard_of(*grams[-2:], pieces)[places]):
-            at = places[own]
-            yield batch.batch, shard, pack([*grams[:, at], counts[own], word_counts[at], pieces[at]])
-
-    def total(blocks: pa.Table) -> pa.Table:
-        *words, counts, word_counts, pieces = map(np.concatenate, zip(*unpack_each(blocks["block"])))
-        numbers, places = backoff.distinct(np.array(words))
-        grams = np.array([position[places] for position in words])
-        order = _by_last_words(grams)
-        grams, counts, places = grams.take(order, axis=1), np.bincount(numbers, counts)[order], places[order]
+        order, shards, sizes = runs_by_shard(router.shard_of(*grams[-2:], pieces)[places])
+        at = places[order]
+        columns = [*grams.take(at, axis=1), counts[order], word_counts[at], pieces[at]]
+        return block_rows(batch.batch, shards, pack_runs(columns, sizes))
+
+    def total(arriving: Batches) -> Batches:
+        """Counts are added up as they arrive, so memory follows a shard's different n-grams and not their uses."""
+        held = []
+        for rows in arriving:
+            address = {name: rows[name][:1].to_pylist() for name in ("shard", "copies")}
+            for part in slices(rows["block"]):
+                held.append(unpack_runs(rows["block"][part], router.order + 3)[0])
+                merged, *waiting = (len(columns[0]) for columns in held)
+                if sum(waiting) > max(merged, 4 * router.tokens_per_piece):
+                    held = [_added_up(held)]
+        columns = _added_up(held)
+        grams, counts = np.array(columns[:-3]), columns[-3]
         shorter = (np.bincount(backoff.distinct(grams[-length:])[0], counts) for length in range(2, router.order))
         having = [backoff.count_of_counts(of_order) for of_order in (*shorter, counts)]
-        block = pack([*grams, counts, word_counts[places], pieces[places]])
-        return pa.table({"shard": blocks["shard"][:1], "having": [np.concatenate(having)], "block": [block]})
+        yield pa.record_batch({**address, "having": [np.concatenate(having)], "block": [pack(columns)]})
 
-    blocks = map_batches(corpus, lambda rows: map(block_rows, map(dealt, NumberedBatch.each(rows))), BLOCK_ROWS)
-    return blocks.groupBy("shard").applyInArrow(total, "shard long, having array<long>, block binary")
+    schema = "shard long, copies long, having array<long>, block binary"
+    blocks = map_batches(corpus, lambda rows: map(dealt, NumberedBatch.each(rows)), BLOCK_ROWS)
+    with (
+        materialized(_by_copy(blocks, busy).applyInArrow(total, schema)) as of_copies,
+        materialized(of_copies.where("copies > 1").groupBy("shard").applyInArrow(total, schema)) as of_busy,
+    ):
+        yield of_copies.where("copies = 1").union(of_busy).drop("copies")
+
+
+def _added_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """The columns of several blocks of n-grams as those of one, in which each n-gram has its whole count."""
+    *words, counts, word_counts, pieces = map(np.concatenate, zip(*parts))
+    numbers, places = backoff.distinct(np.array(words))
+    grams = np.array([position[places] for position in words])
+    order = _by_last_words(grams)
+    counts, places = np.bincount(numbers, counts).astype(np.int64)[order], places[order]
+    return [*grams.take(order, axis=1), counts, word_counts[places], pieces[places]]
 
 
 def _estimate_discounts(counts: DataFrame, words: Vocabulary, settings: KatzSettings) -> Smoothing:
@@ -241,7 +295,7 @@ def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFram
     return counts.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(tables, _TABLE_ROWS)
 
 
-def _scores(corpus: DataFrame, model: KatzModel) -> DataFrame:
+def _scores(corpus: DataFrame, model: KatzModel, busy: DataFrame) -> DataFrame:
     smoothing, base_total = model.smoothing, model.vocabulary.tokens + 0.1 * (model.vocabulary.size + 1)
 
     def by_unigrams(batch: NumberedBatch) -> pa.RecordBatch:
@@ -265,23 +319,13 @@ def _scores(corpus: DataFrame, model: KatzModel) -> DataFrame:
         " n_tokens long, n_known long, base_score double, score double"
     )
     documents = map_batches(corpus, lambda rows: map(by_unigrams, NumberedBatch.each(rows)), schema)
-    lifted = documents.join(_lifts(corpus, model), ["batch", "place"], "left")
+    lifted = documents.join(_lifts(corpus, model, busy), ["batch", "place"], "left")
     return lifted.withColumn("score", F.col("score") + F.coalesce("lift", F.lit(0))).drop("batch", "place", "lift")
 
 
-def _lifts(corpus: DataFrame, model: KatzModel) -> DataFrame:
+def _lifts(corpus: DataFrame, model: KatzModel, busy: DataFrame) -> DataFrame:
     """By how much the longer n-grams change the unigram score of the document at each ``place`` of a ``batch``."""
     router = _Router.of(model.settings, model.vocabulary)
-
-    def loads(batch: NumberedBatch) -> pa.RecordBatch:
-        shards, questions = np.unique(router.routes(router.grams(batch), router.pieces(batch))[0], return_counts=True)
-        return pa.record_batch({"shard": shards, "load": questions})
-
-    # A shard that a very common phrase makes busy is copied, and the batches take turns among the copies.
-    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), "shard long, load long")
-    copies = F.ceil(F.sum("load") / (3 * model.settings.tokens_per_shard)).alias("copies")
-    busy = materialize(met.groupBy("shard").agg(copies).where("copies > 1"))
-
     size = ceil(router.shards / _WAVES)
     waves = (range(first, first + size) for first in range(0, router.shards, size))
     parts = [materialize(_ask(corpus, model, wave, busy)) for wave in waves]
@@ -292,7 +336,7 @@ def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> D
     """The part of ``_lifts`` that the shards of one ``wave`` know."""
     router, smoothing = _Router.of(model.settings, model.vocabulary), model.smoothing
 
-    def asked(batch: NumberedBatch) -> Iterator[tuple[int, int, bytes]]:
+    def asked(batch: NumberedBatch) -> pa.RecordBatch:
         grams, pieces = router.grams(batch), router.pieces(batch)
         shards, numbers = router.routes(grams, pieces)
         ordered = np.sort((shards << 32 | numbers)[(wave.start <= shards) & (shards < wave.stop)])
@@ -301,44 +345,39 @@ def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> D
         relative = router.asks_twice(pieces)[token] & is_first
         # The padding never follows a word, so its lift is the sum of the weights.
         grams[-1] = np.where(is_first, grams[-1], BEGIN)
-        starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1)).tolist()
-        for own in map(slice, starts, [*starts[1:], None]):
-            block = pack([np.diff(owners[own], prepend=0), relative[own], *grams[:, own]])
-            yield batch.batch, ordered[own.start] >> 32, block
-
-    def partial_sums(shard: ShardModel, blocks: pa.Array) -> Iterator[bytes]:
-        gaps, relative, *words = zip(*unpack_each(blocks))
-        grams, relative = np.array(list(map(np.concatenate, words))), np.flatnonzero(np.concatenate(relative))
+        shards, sizes = runs_of(ordered >> 32)
+        return block_rows(batch.batch, shards, pack_runs([to_gaps(owners, sizes), relative, *grams], sizes))
+
+    def partial_sums(shard: ShardModel, blocks: pa.Array) -> pa.Array:
+        (gaps, relative, *words), sizes = unpack_runs(blocks, router.order + 2)
+        grams, relative = np.array(words), np.flatnonzero(relative)
         lifts = shard.lifts(grams)
         lifts[relative] -= shard.weights(grams[:-1].take(relative, axis=1))
-        for own_gaps, own in zip(gaps, np.split(lifts, np.cumsum(list(map(len, gaps))))):
-            starts = np.append(0, np.flatnonzero(own_gaps[1:] > 0) + 1)
-            sums = np.rint(np.add.reduceat(own, starts) / _SCORE_UNIT)
-            yield pack([own_gaps[starts], sums < 0, np.abs(sums)])
+        block_starts, new_document = sizes[0].cumsum() - sizes[0], gaps > 0
+        new_document[block_starts] = True
+        starts = np.flatnonzero(new_document)
+        sums = np.rint(np.add.reduceat(lifts, starts) / _SCORE_UNIT)
+        documents = np.add.reduceat(new_document, block_starts, dtype=np.int64)
+        return pack_runs([gaps[starts], sums < 0, np.abs(sums)], documents)
 
     def answer(questions: pa.Table, tables: pa.Table) -> pa.Table:
+        askers = questions.select(["batch", "shard", "block"])
         if not len(tables) or not len(questions):
-            return pa.table(block_rows([]))
+            return askers.slice(0, 0)
         shard = ShardModel(list(unpack_each(tables.sort_by("order")["block"])), smoothing)
         blocks = questions["block"].combine_chunks()
-        sums = (block for part in slices(blocks) for block in partial_sums(shard, blocks[part]))
-        return pa.table(block_rows(zip(questions["batch"].to_pylist(), repeat(None), sums)))
+        sums = pa.concat_arrays([partial_sums(shard, blocks[part]) for part in slices(blocks)])
+        return askers.set_column(2, "block", sums)
 
     def add_up(answers: pa.Table) -> pa.Table:
-        parts = [(gaps.cumsum(), np.where(minus, -size, size)) for gaps, minus, size in unpack_each(answers["block"])]
-        lifts = np.bincount(*map(np.concatenate, zip(*parts))) * _SCORE_UNIT
+        (gaps, minus, size), sizes = unpack_runs(answers["block"].combine_chunks(), 3)
+        lifts = np.bincount(from_gaps(gaps, sizes[0]), np.where(minus, -size, size)) * _SCORE_UNIT
         batch = pa.repeat(answers["batch"][0], len(lifts))
         return pa.table({"batch": batch, "place": np.arange(len(lifts)), "lift": lifts})
 
-    def by_copy(rows: DataFrame, copy: Callable[[Column], Column]) -> GroupedData:
-        counted = join_spread(rows, busy, ["shard"], "left", spread_by="block")
-        return counted.withColumn("copy", copy(F.coalesce("copies", F.lit(1)))).drop("copies").groupBy("shard", "copy")
-
-    questions = map_batches(corpus, lambda rows: map(block_rows, map(asked, NumberedBatch.each(rows))), BLOCK_ROWS)
+    questions = map_batches(corpus, lambda rows: map(asked, NumberedBatch.each(rows)), BLOCK_ROWS)
     tables = model.tables.where(F.col("shard").between(wave[0], wave[-1]))
-    to_one = by_copy(questions, lambda count: F.pmod(F.xxhash64("batch"), count))
-    to_all = by_copy(tables, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
-    answers = to_one.cogroup(to_all).applyInArrow(answer, BLOCK_ROWS)
+    answers = _by_copy(questions, busy).cogroup(_by_copy(tables, busy, to_all=True)).applyInArrow(answer, BLOCK_ROWS)
     return answers.groupBy("batch").applyInArrow(add_up, "batch long, place long, lift double")
 
 

@@ -16,7 +16,18 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from dialbook.llm.backoff import count_of_counts
-from dialbook.llm.blocks import BLOCK_ROWS, block_rows, pack, places_by_shard, unpack, unpack_each
+from dialbook.llm.blocks import (
+    BLOCK_ROWS,
+    block_rows,
+    from_gaps,
+    pack,
+    pack_runs,
+    runs_by_shard,
+    to_gaps,
+    unpack,
+    unpack_each,
+    unpack_runs,
+)
 from dialbook.llm.tasks import Batches, map_batches, slices, text_bytes
 from dialbook.operators.staging import materialize
 
@@ -90,8 +101,8 @@ class NumberedBatch:
             for batch, ids, packed, answers in zip(*rows.columns):
                 training, lengths, tokens = unpack(packed.as_py())
                 words = np.zeros((2, tokens.max() + 1), np.int64)
-                for gaps, numbers, counts in unpack_each(answers.values):
-                    words[:, gaps.cumsum()] = numbers, counts
+                (gaps, numbers, counts), sizes = unpack_runs(answers.values, 3)
+                words[:, from_gaps(gaps, sizes[0])] = numbers, counts
                 yield cls(batch.as_py(), ids.values, training == 1, lengths, tokens, *words)
 
     def owners(self) -> np.ndarray:
@@ -129,22 +140,25 @@ def _batch(ids: pa.Array, training: pa.Array, texts: pa.Array) -> pa.RecordBatch
 def _spellings(batches: DataFrame, shards: int) -> DataFrame:
     """Each batch's words by vocabulary shard: their spellings, training counts, and the gaps between their places."""
 
-    def dealt(batch: int, letters: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    def dealt(batch: int, letters: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         words = np.array(_parted(letters), object)
-        for shard, places in places_by_shard(np.fromiter(map(xxh32_intdigest, words), np.int64) % shards):
-            yield batch, shard, pack([_joined(words[places]), counts[places], np.diff(places, prepend=0)])
+        order, homes, sizes = runs_by_shard(np.fromiter(map(xxh32_intdigest, words), np.int64) % shards)
+        letters = _joined(words[order])
+        letter_counts = np.diff(np.flatnonzero(letters == ord(" "))[sizes.cumsum() - 1], prepend=-1)
+        blocks = pack_runs([letters, counts[order], to_gaps(order, sizes)], [letter_counts, sizes, sizes])
+        return block_rows(batch, homes, blocks)
 
     def deal(stored: Batches) -> Batches:
         for rows in stored:
             for batch, columns in zip(rows["batch"].to_pylist(), unpack_each(rows["words"])):
-                yield block_rows(dealt(batch, *columns))
+                yield dealt(batch, *columns)
 
     return map_batches(batches.select("batch", "words"), deal, BLOCK_ROWS)
 
 
 def _total(spellings: pa.Table) -> pa.Table:
-    words, counts, _ = _arrived(spellings)
-    totals = pa.table({"word": words, "n": np.concatenate(counts)}).group_by("word", use_threads=False)
+    words, counts, *_ = _arrived(spellings)
+    totals = pa.table({"word": words, "n": counts}).group_by("word", use_threads=False)
     ranked = totals.aggregate([("n", "sum")]).filter(pc.field("n_sum") > 0)
     ranked = ranked.sort_by([("n_sum", "descending"), ("word", "ascending")])
     counts = ranked["n_sum"].to_numpy()
@@ -155,23 +169,21 @@ def _total(spellings: pa.Table) -> pa.Table:
 def _look_up(spellings: pa.Table, stored: pa.Table, shards: int) -> pa.Table:
     """A word's number follows from its rank in its shard, so frequent words have small numbers."""
     letters, counts = next(unpack_each(stored["block"]), np.empty((2, 0), np.int64))
-    words, _, gaps = _arrived(spellings)
+    words, _, gaps, sizes = _arrived(spellings)
     ranks = pc.index_in(words, pa.array(_parted(letters), pa.binary())).fill_null(-1).to_numpy().astype(np.int64)
-    of_batches = np.split(ranks, np.cumsum(list(map(len, gaps)), dtype=int))
-    answers, counts = [], np.append(counts, 0)
-    for asker, own_gaps, own in zip(spellings.drop_columns("block").to_pylist(), gaps, of_batches):
-        numbers = np.where(own < 0, UNKNOWN, _FIRST_WORD + own * shards + asker["shard"])
-        answers.append((asker["batch"], asker["shard"], pack([own_gaps, numbers, counts[own]])))
-    return pa.table(block_rows(answers))
+    askers, shard = spellings["batch"].to_numpy(), spellings["shard"].to_numpy()
+    numbers = np.where(ranks < 0, UNKNOWN, _FIRST_WORD + ranks * shards + np.repeat(shard, sizes))
+    return pa.table(block_rows(askers, shard, pack_runs([gaps, numbers, np.append(counts, 0)[ranks]], sizes)))
 
 
-def _arrived(spellings: pa.Table) -> tuple[pa.ChunkedArray, list[np.ndarray], list[np.ndarray]]:
-    words, counts, gaps = [], [], []
-    for letters, own_counts, own_gaps in unpack_each(spellings["block"]):
+def _arrived(spellings: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, counts and gaps of all blocks, and the number of words in each block."""
+    blocks, words, numbers = spellings["block"].combine_chunks(), [], [np.empty((3, 0), np.int64)]
+    for part in slices(blocks):
+        (letters, counts, gaps), sizes = unpack_runs(blocks[part], 3)
         words.append(pa.array(_parted(letters), pa.binary()))
-        counts.append(own_counts)
-        gaps.append(own_gaps)
-    return pa.chunked_array(words, pa.binary()), counts, gaps
+        numbers.append((counts, gaps, sizes[1]))
+    return pa.chunked_array(words, pa.binary()), *map(np.concatenate, zip(*numbers))
 
 
 def _joined(words: Iterable[bytes]) -> np.ndarray:
