@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_on
-from dialbook.operators.skew import heavy_keys, key_hash
+from dialbook.operators.skew import heavy_keys, key_hash, shuffle_tasks
 from dialbook.operators.staging import materialize
 
 
@@ -99,6 +100,30 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
 
 
+def in_whole_pages(rows: DataFrame, order: Sequence[str], page_size: int, name: str) -> DataFrame:
+    """Add each row's position, counted from 0, and leave every page of ``page_size`` rows whole in one task.
+
+    ``order`` ascends with nulls last and has no ties. Only its columns go through the distributed sort, which finds
+    the row that each task begins with. All other columns are shuffled once, and every task gets equally many pages.
+    """
+    place = F.struct(*(F.struct(F.col(column).isNull(), column) for column in order))
+    numbered = number_rows(rows.select(*order), [F.asc_nulls_last(column) for column in order], name)
+    pages = max(1, ceil(rows.count() / page_size))
+    pages_per_task = ceil(pages / shuffle_tasks(rows.sparkSession))
+    tasks, task_size = ceil(pages / pages_per_task), pages_per_task * page_size
+    # One row per shuffle partition, which bounds the array that every task receives.
+    firsts = numbered.where(F.col(name) % task_size == 0).agg(F.sort_array(F.collect_list(place)))
+
+    def advanced(task: Column, stride: Column) -> Column:
+        return F.when(F.get("_firsts", task + stride) <= place, task + stride).otherwise(task)
+
+    strides = F.lit([1 << bit for bit in reversed(range(tasks.bit_length()))])
+    searched = F.aggregate(strides, F.lit(0), advanced).alias("_task")
+    dealt = rows.withColumn("_firsts", firsts.scalar()).select(*rows.columns, searched).repartitionById(tasks, "_task")
+    within = F.row_number().over(Window.partitionBy("_task").orderBy(*map(F.asc_nulls_last, order))) - 1
+    return dealt.select(*rows.columns, (F.col("_task").cast("long") * task_size + within).alias(name))
+
+
 def nth_smallest(
     rows: DataFrame,
     keys: Sequence[str],

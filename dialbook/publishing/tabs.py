@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialbook.files import Location
 from dialbook.functions.numbers import quotient
 from dialbook.functions.text import unaccented
-from dialbook.operators.ordering import number_rows
+from dialbook.operators.ordering import in_whole_pages
 from dialbook.operators.staging import materialize, target_or_scratch
 from dialbook.plans.contacts import LIST_COLUMNS, contact_list
 from dialbook.publishing.publish import refresh
@@ -32,16 +32,15 @@ def contact_list_tabs(
     """
     if tab_size < 1:
         raise ValueError("tab_size must be at least 1")
-    order = [F.asc_nulls_last(name) for name in ("CIDADE", "NOME", "TIPO", "ID")]
-    # Sorting samples its input first, so the list is stored instead of being built twice.
+    # The cuts between tabs are found in a pass of their own, so the list is stored instead of being built again.
     contacts, position = materialize(contact_list(spark, source, rules)), F.col("position")
-    numbered = number_rows(contacts, order, "position")
+    numbered = in_whole_pages(contacts, ["CIDADE", "NOME", "TIPO", "ID"], tab_size, "position")
     placed = numbered.select(
         *LIST_COLUMNS,
         (quotient(position, tab_size) + 1).alias(TAB),
         (position % tab_size + _FIRST_DATA_ROW).cast("int").alias("sheet_row"),
     )
-    text = render_text(placed.repartition(TAB)).withColumn("sheet_row", F.col("sheet_row").cast("int"))
+    text = render_text(placed).withColumn("sheet_row", F.col("sheet_row").cast("int"))
     refresh(Sheet(target_or_scratch(spark, target)), text, tabbed=True, order_by="sheet_row")
     return placed.select("TIPO", "ID", "CIDADE", "NOME", F.col(TAB).alias("tab_no"), "sheet_row")
 

@@ -12,7 +12,15 @@ from dialbook.operators import paths
 from dialbook.operators.graphs import connected_components
 from dialbook.operators.itemsets import frequent_sets
 from dialbook.operators.joins import join_lookup, join_on, join_pairs, join_spread
-from dialbook.operators.ordering import first_after, last_before, nth_smallest, number_rows, total_before, with_running
+from dialbook.operators.ordering import (
+    first_after,
+    in_whole_pages,
+    last_before,
+    nth_smallest,
+    number_rows,
+    total_before,
+    with_running,
+)
 from dialbook.operators.paths import nearest_sources
 from dialbook.operators.similarity import near_texts
 from dialbook.operators.skew import heavy_keys
@@ -207,3 +215,16 @@ def test_frequent_sets_by_brute_force(spark):
 def test_stages_lie_in_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()[5:]) in file
+
+
+@pytest.mark.parametrize(("count", "page_size"), [(500, 7), (5, 100), (0, 3)])
+def test_pages_stay_whole_and_other_columns_are_shuffled_once(spark, count, page_size):
+    rows = [([None, "", "B", "B", "É"][number % 5], number, f"note {number}") for number in range(count)]
+    paged = in_whole_pages(frame(spark, rows, "city STRING, id INT, note STRING"), ["city", "id"], page_size, "at")
+    plan = paged._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    found = sorted(paged.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.at)
+    assert [row.at for row in found] == list(range(count))
+    assert [row[:3] for row in found] == sorted(rows, key=lambda row: (row[0] is None, row[0] or "", row[1]))
+    assert len({(row.at // page_size, row.task) for row in found}) == -(-count // page_size)
+    assert len({row.task for row in found}) == min(8, -(-count // page_size))
