@@ -16,7 +16,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialbook.files import Location
@@ -34,10 +34,10 @@ from dialbook.llm.blocks import (
     unpack_each,
     unpack_runs,
 )
+from dialbook.llm.busy_shards import LOAD_ROWS, busy_shards, by_copy, load_rows
 from dialbook.llm.tasks import Batches, map_batches, slices
 from dialbook.llm.vocabulary import BEGIN, UNKNOWN, NumberedBatch, Vocabulary, word_batches
 from dialbook.llm.words import MULTIPLIER, run_sums
-from dialbook.operators.joins import join_spread
 from dialbook.operators.staging import materialize, materialized
 
 # Partial sums travel as whole multiples of this, so that their total does not depend on the order of arrival.
@@ -79,7 +79,7 @@ class KatzModel:
         """The result of ``fit_and_score`` for documents that this model has not learned from."""
         with _dropping_shuffle_files(documents.sparkSession):
             with materialized(word_batches(documents, id_column, text, F.lit(False))) as batches:
-                corpus = self.vocabulary.number(batches)
+                corpus = self.vocabulary.number(batches, self.settings.tokens_per_shard)
             busy = _busy_shards(corpus, self.settings, self.vocabulary)
             return _scores(corpus, self, busy).withColumnRenamed("id", id_column)
 
@@ -117,8 +117,7 @@ def fit_and_score(
     """
     with _dropping_shuffle_files(documents.sparkSession):
         with materialized(word_batches(documents, id_column, text, training)) as batches:
-            words = Vocabulary.count(batches, settings.tokens_per_shard)
-            corpus = words.number(batches)
+            words, corpus = Vocabulary.count_and_number(batches, settings.tokens_per_shard)
         router, busy = _Router.of(settings, words), _busy_shards(corpus, settings, words)
         with _gram_counts(corpus, router, busy) as counts:
             smoothing = _estimate_discounts(counts, words, settings)
@@ -172,24 +171,14 @@ class _Router:
 
 
 def _busy_shards(corpus: DataFrame, settings: KatzSettings, words: Vocabulary) -> DataFrame:
-    """Each ``shard`` that too many of the corpus's n-grams go to, with the ``copies`` that share its work."""
+    """The ``busy_shards`` that too many of the corpus's n-grams go to."""
     router = _Router.of(settings, words)
 
     def loads(batch: NumberedBatch) -> pa.RecordBatch:
-        shards, questions = np.unique(router.routes(router.grams(batch), router.pieces(batch))[0], return_counts=True)
-        return pa.record_batch({"shard": shards, "load": questions})
+        return load_rows(router.routes(router.grams(batch), router.pieces(batch))[0])
 
-    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), "shard long, load long")
-    copies = F.ceil(F.sum("load") / (3 * settings.tokens_per_shard)).alias("copies")
-    return materialize(met.groupBy("shard").agg(copies).where("copies > 1"))
-
-
-def _by_copy(rows: DataFrame, busy: DataFrame, *, to_all: bool = False) -> GroupedData:
-    """Blocks grouped by the copy of their shard. Batches take turns among the copies, unless blocks go to all."""
-    copies = F.col("copies")
-    copy = F.explode(F.sequence(F.lit(0), copies - 1)) if to_all else F.pmod(F.xxhash64("batch"), copies)
-    counted = join_spread(rows, busy, ["shard"], "left", spread_by="block").fillna({"copies": 1})
-    return counted.withColumn("copy", copy).groupBy("shard", "copy")
+    met = map_batches(corpus, lambda rows: map(loads, NumberedBatch.each(rows)), LOAD_ROWS)
+    return busy_shards(met, settings.tokens_per_shard)
 
 
 @contextmanager
@@ -226,7 +215,7 @@ def _gram_counts(corpus: DataFrame, router: _Router, busy: DataFrame) -> Iterato
     schema = "shard long, copies long, having array<long>, block binary"
     blocks = map_batches(corpus, lambda rows: map(dealt, NumberedBatch.each(rows)), BLOCK_ROWS)
     with (
-        materialized(_by_copy(blocks, busy).applyInArrow(total, schema)) as of_copies,
+        materialized(by_copy(blocks, busy).applyInArrow(total, schema)) as of_copies,
         materialized(of_copies.where("copies > 1").groupBy("shard").applyInArrow(total, schema)) as of_busy,
     ):
         yield of_copies.where("copies = 1").union(of_busy).drop("copies")
@@ -377,7 +366,7 @@ def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> D
 
     questions = map_batches(corpus, lambda rows: map(asked, NumberedBatch.each(rows)), BLOCK_ROWS)
     tables = model.tables.where(F.col("shard").between(wave[0], wave[-1]))
-    answers = _by_copy(questions, busy).cogroup(_by_copy(tables, busy, to_all=True)).applyInArrow(answer, BLOCK_ROWS)
+    answers = by_copy(questions, busy).cogroup(by_copy(tables, busy, to_all=True)).applyInArrow(answer, BLOCK_ROWS)
     return answers.groupBy("batch").applyInArrow(add_up, "batch long, place long, lift double")
 
 

@@ -1,11 +1,13 @@
 """Turning a corpus into batches of word numbers, through a vocabulary that is too large to broadcast.
 
 A batch spells each of its different words once and refers to them by place. Only those spellings visit the
-vocabulary's shards, so a word costs the same however often it is used.
+vocabulary's shards, so a word costs the same however often it is used. The shards of words that most batches have
+are counted and asked through several copies.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -28,6 +30,7 @@ from dialbook.llm.blocks import (
     unpack_each,
     unpack_runs,
 )
+from dialbook.llm.busy_shards import LOAD_ROWS, busy_shards, by_copy, load_rows
 from dialbook.llm.tasks import Batches, map_batches, slices, text_bytes
 from dialbook.operators.staging import materialize
 
@@ -35,6 +38,7 @@ from dialbook.operators.staging import materialize
 BEGIN, UNKNOWN, _FIRST_WORD = range(3)
 
 _BATCH_BYTES = 4 << 20
+_TABLE_ROWS = "shard long, size long, having array<long>, block binary"
 
 
 def word_batches(documents: DataFrame, id_column: str, text: str, training: Column) -> DataFrame:
@@ -55,6 +59,16 @@ def word_batches(documents: DataFrame, id_column: str, text: str, training: Colu
     return batches.withColumn("batch", F.monotonically_increasing_id())
 
 
+def busy_word_shards(batches: DataFrame, shards: int, words_per_shard: int) -> DataFrame:
+    """The ``busy_shards`` that too many of the batches' spellings go to."""
+
+    def loads(stored: Batches) -> Batches:
+        for rows in stored:
+            yield from (load_rows(_homes(_parted(letters), shards)) for letters, _ in unpack_each(rows["words"]))
+
+    return busy_shards(map_batches(batches.select("words"), loads, LOAD_ROWS), words_per_shard)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``size`` different training words in ``table``, one row for each of the ``shards``, most frequent first."""
@@ -66,18 +80,24 @@ class Vocabulary:
     texts: int
 
     @classmethod
-    def count(cls, batches: DataFrame, words_per_shard: int) -> "Vocabulary":
+    def count_and_number(cls, batches: DataFrame, words_per_shard: int) -> tuple["Vocabulary", DataFrame]:
+        """The vocabulary of the batches' training texts, and what its ``number`` gives for these batches."""
         totals = batches.agg(F.sum("n_words"), F.sum("n_trained"), F.sum("n_trained_texts")).first()
         spellings, tokens, texts = (total or 0 for total in totals)
         shards = max(1, ceil(spellings / words_per_shard))
-        by_shard = _spellings(batches, shards).groupBy("shard")
-        table = materialize(by_shard.applyInArrow(_total, "shard long, size long, having array<long>, block binary"))
-        return cls(table, shards, table.agg(F.sum("size")).first()[0] or 0, tokens, texts)
+        busy = busy_word_shards(batches, shards, words_per_shard)
+        subtotals = by_copy(_spellings(batches, shards), busy).applyInArrow(_subtotal, "shard long, block binary")
+        table = materialize(subtotals.groupBy("shard").applyInArrow(_total, _TABLE_ROWS))
+        words = cls(table, shards, table.agg(F.sum("size")).first()[0] or 0, tokens, texts)
+        return words, words._numbered(batches, busy)
 
-    def number(self, batches: DataFrame) -> DataFrame:
+    def number(self, batches: DataFrame, words_per_shard: int) -> DataFrame:
         """The batches, stored, with the number and the training count of each word in place of its spelling."""
+        return self._numbered(batches, busy_word_shards(batches, self.shards, words_per_shard))
+
+    def _numbered(self, batches: DataFrame, busy: DataFrame) -> DataFrame:
         shards = self.shards
-        asked = _spellings(batches, shards).groupBy("shard").cogroup(self.table.groupBy("shard"))
+        asked = by_copy(_spellings(batches, shards), busy).cogroup(by_copy(self.table, busy, to_all=True))
         answers = asked.applyInArrow(lambda spellings, stored: _look_up(spellings, stored, shards), BLOCK_ROWS)
         gathered = answers.groupBy("batch").agg(F.collect_list("block").alias("numbers"))
         return materialize(batches.select("batch", "ids", "tokens").join(gathered.hint("merge"), "batch"))
@@ -142,7 +162,7 @@ def _spellings(batches: DataFrame, shards: int) -> DataFrame:
 
     def dealt(batch: int, letters: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         words = np.array(_parted(letters), object)
-        order, homes, sizes = runs_by_shard(np.fromiter(map(xxh32_intdigest, words), np.int64) % shards)
+        order, homes, sizes = runs_by_shard(_homes(words, shards))
         letters = _joined(words[order])
         letter_counts = np.diff(np.flatnonzero(letters == ord(" "))[sizes.cumsum() - 1], prepend=-1)
         blocks = pack_runs([letters, counts[order], to_gaps(order, sizes)], [letter_counts, sizes, sizes])
@@ -156,14 +176,34 @@ def _spellings(batches: DataFrame, shards: int) -> DataFrame:
     return map_batches(batches.select("batch", "words"), deal, BLOCK_ROWS)
 
 
-def _total(spellings: pa.Table) -> pa.Table:
+def _homes(words: Iterable[bytes], shards: int) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, words), np.int64) % shards
+
+
+def _subtotal(spellings: pa.Table) -> pa.Table:
     words, counts, *_ = _arrived(spellings)
+    return pa.table({"shard": spellings["shard"][:1], "block": [_ranked(words, counts)]})
+
+
+def _total(subtotals: pa.Table) -> pa.Table:
+    """A shard's row of the table. Its copies are added one at a time, so memory follows its different words."""
+    block = reduce(_merged, (each.as_py() for each in subtotals["block"]))
+    counts = unpack(block)[1]
+    having = count_of_counts(counts)
+    return pa.table({"shard": subtotals["shard"][:1], "size": [len(counts)], "having": [having], "block": [block]})
+
+
+def _merged(*blocks: bytes) -> bytes:
+    letters, counts = map(np.concatenate, zip(*map(unpack, blocks)))
+    return _ranked(pa.array(_parted(letters), pa.binary()), counts)
+
+
+def _ranked(words: pa.Array | pa.ChunkedArray, counts: np.ndarray) -> bytes:
+    """A block of the different training words and their total counts, most frequent first."""
     totals = pa.table({"word": words, "n": counts}).group_by("word", use_threads=False)
     ranked = totals.aggregate([("n", "sum")]).filter(pc.field("n_sum") > 0)
     ranked = ranked.sort_by([("n_sum", "descending"), ("word", "ascending")])
-    counts = ranked["n_sum"].to_numpy()
-    having, block = count_of_counts(counts), pack([_joined(ranked["word"].to_numpy()), counts])
-    return pa.table({"shard": spellings["shard"][:1], "size": [len(ranked)], "having": [having], "block": [block]})
+    return pack([_joined(ranked["word"].to_numpy()), ranked["n_sum"].to_numpy()])
 
 
 def _look_up(spellings: pa.Table, stored: pa.Table, shards: int) -> pa.Table:
