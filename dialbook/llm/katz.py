@@ -52,13 +52,14 @@ _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class KatzSettings:
-    """N-grams of three or more words seen fewer than ``fewest_long`` times back off, as Katz advises for singletons.
+    """By default every n-gram keeps its Good-Turing count, also one that was seen only once.
 
+    A ``fewest_long`` above 1 prunes the model: n-grams of three or more words seen fewer times than that back off.
     ``tokens_per_shard`` sizes the work of a task and has no effect on the scores.
     """
 
     order: int = 3
-    fewest_long: int = 2
+    fewest_long: int = 1
     tokens_per_shard: int = 600_000
 
     def __post_init__(self):

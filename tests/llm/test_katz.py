@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from functools import cache
 from math import log10
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,6 @@ def plain_katz(texts, order):
 
     def discounted(count, context):
         n = having[len(context)]
-        if len(context) >= 2 and count < 2:
-            return 0
         ratio = ((count + 1) * n[count + 1] / (count * n[count]) - 6 * n[6] / n[1]) / (1 - 6 * n[6] / n[1])
         return count * ratio if count <= 5 and 0 < ratio < 1 else count
 
@@ -93,6 +92,14 @@ def test_a_saved_model_scores_other_documents(spark, target):
     assert [row.score for row in sorted(scores.collect())] == pytest.approx(expected)
 
 
+def test_trigrams_seen_once_count_in_the_reported_scores(spark, target):
+    rows = ordinary_rows(30)
+    documents(spark, rows).write.parquet(f"{target}/documents.parquet")
+    probability, _ = plain_katz([text for number, text, _ in rows if crc32(str(number).encode()) % 10], 3)
+    expected = [sum(log10(probability(gram)) for gram in grams_of(text, 3)) for _, text, _ in rows]
+    assert [row.score for row in sorted(language_model_scores(spark, target).collect())] == pytest.approx(expected)
+
+
 def test_held_out_sample_documents_are_likelier_than_under_unigrams(spark, medium):
     held_out = language_model_scores(spark, medium).where("held_out")
     score, base = held_out.agg(F.sum("score"), F.sum("base_score")).first()
