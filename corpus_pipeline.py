@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix. Repeated rows share their draw, and without labels all documents have one rate."""
+    """Draw the training mix, repeating scarce domains. Equal rows share their draw; without labels all rows stay."""
     model = fit_labelled_domains(docs, read_table(spark, sf_dir, "labels"))
     return mix_documents(docs, model, DOMAIN_WEIGHTS, **MIX_SETTINGS)
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
+from warnings import warn
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ from dialbook.operators.staging import materialize
 # Rates are stored after this many steps, so that a step does not replay all before it.
 _STEPS_BETWEEN_STORES = 8
 
+# A domain whose tokens miss its target by more than this share of the whole mix is reported.
+_NOTABLE_MISS = 0.01
+
 
 def fit_domains(
     documents: DataFrame,
@@ -88,8 +92,9 @@ def fit_mixture(
 
     Weights are scaled to sum to 1 over the ``domains``, and a domain without one gets none. If no domain has a
     weight, or there are no tokens, all documents keep the same rate. A target that rates up to ``highest_rate``
-    cannot meet is approached as closely as they allow, which ``expected_tokens`` shows. The descent ends when no
-    domain's tokens move by more than ``tolerance`` of what it has.
+    cannot meet is approached as closely as they allow, which ``expected_tokens`` shows, with a warning if the miss
+    is over a hundredth of the mix. The descent ends when no domain's tokens move by more than ``tolerance`` of what
+    it has.
     """
     if min([token_share, highest_rate, *weights.values()]) < 0:
         raise ValueError("weights, the token share and the highest rate must not be negative")
@@ -112,6 +117,8 @@ def fit_mixture(
         before, expected = expected, _domain_tokens(moved, len(domains))
         if (np.abs(expected - before) <= tolerance * scale).all():
             break
+    if missed := [name for name, miss in zip(domains, expected - targets) if abs(miss) > _NOTABLE_MISS * targets.sum()]:
+        warn(f"the mix misses the targets of {missed}", stacklevel=2)
     by_domain = (dict(zip(domains, tokens.tolist())) for tokens in (targets, expected))
     return Mixture(start, highest_rate, steps, *by_domain)
 

@@ -4,6 +4,8 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars) and ``label
 Each report has one row per document. Where a model is learned, a fold of the ids is held out and marked.
 """
 
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,11 @@ SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 CONTEXT_TOKENS = 1024
 
-# The training mix: good text by language, and a little of the rest. It takes this share of the tokens, none twice.
+# The training mix: good text by language, and a little of the rest. It has as many tokens as the corpus, and
+# a scarce domain is repeated as often as its weight calls for.
 LOW_QUALITY = "low quality"
 DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.19, "fr": 0.19, "es": 0.12, LOW_QUALITY: 0.02}
-MIX_SETTINGS = {"token_share": 0.6, "highest_rate": 1.0}
+MIX_SETTINGS = {"highest_rate": inf}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -3,8 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import encode, mix_domains
 from dialbook.llm.mixing import fit_domains, fit_mixture, mix_documents, with_domains, with_rates
-from dialbook.llm.queries import DOMAIN_WEIGHTS, mixing_rates
+from dialbook.llm.queries import DOMAIN_WEIGHTS, mixing_rates, read_table
+from dialbook.operators.staging import materialize
 from tests.llm.corpus import documents, odd_rows, ordinary_rows, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -41,7 +43,8 @@ def test_expected_tokens_meet_the_targets(soft):
 
 
 def test_targets_out_of_reach_leave_rates_at_their_bounds(soft):
-    mixture = fit_mixture(soft, DOMAINS, {"z": 1}, highest_rate=1.5, most_steps=10)
+    with pytest.warns(UserWarning, match="misses the targets of .*'z'"):
+        mixture = fit_mixture(soft, DOMAINS, {"z": 1}, highest_rate=1.5, most_steps=10)
     rates = [row.rate for row in with_rates(soft, mixture).collect()]
     assert (min(rates), max(rates)) == (0, 1.5)
     assert mixture.expected_tokens["z"] < mixture.target_tokens["z"]
@@ -71,6 +74,22 @@ def test_sample_documents_are_mixed_to_the_weights(spark, medium):
     assert shares == pytest.approx(DOMAIN_WEIGHTS, abs=0.01)
 
 
+def test_the_weights_hold_when_copies_are_a_third_and_a_domain_is_scarce(spark, target):
+    languages = [("aa", "en")] * 280 + [("bb", "de")] * 100 + [("cc", "fr")] * 20
+    rows = [(number, prose(language, 60, number), name) for number, (language, name) in enumerate(languages)]
+    labels = frame(spark, [(number, 1) for number, _, _ in rows], "doc_id long, quality int")
+    rows += [(number, *rows[0][1:]) for number in range(400, 600)]
+    documents(spark, rows).selectExpr("*", "lang AS source").write.parquet(f"{target}/documents.parquet")
+    labels.write.parquet(f"{target}/labels.parquet")
+    weights = {name: DOMAIN_WEIGHTS[name] for name in ("en", "de", "fr")}
+    wanted = {name: len(rows) * weight / sum(weights.values()) for name, weight in weights.items()}
+
+    assert dict(mixing_rates(spark, target).groupBy("domain").sum("rate").collect()) == pytest.approx(wanted, rel=0.01)
+    mixed = materialize(mix_domains(spark, read_table(spark, target, "documents"), target))
+    assert dict(mixed.groupBy("lang").count().collect()) == pytest.approx(wanted, rel=0.1)
+    assert rows_of(encode(spark, mixed, target).select("doc_id")) == rows_of(mixed.select("doc_id"))
+
+
 def test_without_labels_or_documents(spark, model):
     table = documents(spark, ordinary_rows(5))
     unlearned = fit_domains(table, frame(spark, [], "doc_id long, domain string"))
