@@ -39,6 +39,10 @@ class QualityRules:
 
     A short text strays from its profile by chance, so a squared distance limit is raised by ``noise_allowance``
     times the divergence to be expected of a random sample of that many words.
+
+    The common words are only a part of a language, so even a text without any is not far from the profile. They are
+    therefore also counted together: a text needs ``fewest_common_percent`` of the number that its language's share
+    gives for its length, unless it is within ``common_deviations`` standard deviations of that number.
     """
 
     fewest_words: int = 10
@@ -49,6 +53,8 @@ class QualityRules:
     judged_characters: int = 200
     judged_words: int = 50
     profile_words: int = 1_000
+    fewest_common_percent: int = 10
+    common_deviations: float = 3.0
 
 
 def language_profiles(
@@ -94,8 +100,9 @@ def with_quality(
     lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside a run of five that occurs
     twice. ``base_failed`` says that there are too few words or too many repeated ones. ``character_distance`` and
     ``word_distance`` are null where a guard holds or the language is null or has no profile; a null distance
-    rejects nothing, nor does one exactly at its limit. Null and empty texts count 0 everywhere and fail. Texts of
-    any length are read whole, and each row is judged by itself.
+    rejects nothing, nor does one exactly at its limit. A text with a ``word_distance`` is also rejected if it has
+    hardly any common words. Null and empty texts count 0 everywhere and fail. Texts of any length are read whole, and
+    each row is judged by itself.
     """
     rows = documents.select(
         whole_row(documents).alias("row"),
@@ -115,6 +122,7 @@ def with_quality(
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < rules.fewest_words) | (100 * repeated > rules.most_repeated_percent * words)
     diverges = F.coalesce(F.col("by_class_shares.diverges") | F.col("by_word_counts.diverges"), F.lit(False))
+    lacking = F.col("by_word_counts").isNotNull() & _lacks_common_words(rules)
     added = {
         "n_words": words,
         "word_chars": F.col("word_chars"),
@@ -122,7 +130,7 @@ def with_quality(
         "n_dup_lines": F.col("n_dup_lines"),
         "n_repeat_words": repeated,
         "base_failed": base_failed,
-        "kept": ~base_failed & ~diverges,
+        "kept": ~base_failed & ~diverges & ~lacking,
         "character_distance": F.col("by_class_shares.distance"),
         "word_distance": F.col("by_word_counts.distance"),
     }
@@ -252,5 +260,13 @@ def _judge(counts: Column, profile: str, fewest: int, limit: float, rules: Quali
     return F.when(judged, let(jensen_shannon(counts, F.col(profile)), verdict)).alias(f"by_{profile}")
 
 
+def _lacks_common_words(rules: QualityRules) -> Column:
+    """Whether a text has far fewer common words than its language's share, and fewer than chance explains."""
+    other_share = F.try_divide(F.element_at("word_counts", -1), _total(F.col("word_counts")))
+    found, expected = F.col("n_words") - F.element_at("commons", -1), F.col("n_words") * (1 - other_share)
+    beyond_chance = expected - found > rules.common_deviations * F.sqrt(expected * other_share)
+    return (100 * found < rules.fewest_common_percent * expected) & beyond_chance
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

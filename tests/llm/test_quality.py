@@ -81,6 +81,26 @@ def test_verdicts_and_guards(spark, profiles):
     assert rows_of(judged.where("kept").select("doc_id")) == {(n,): 1 for n, case in enumerate(cases) if case[2]}
 
 
+def test_gibberish_without_common_words_is_rejected_from_the_guard_on(spark):
+    # Made up for the test: words of random letters, and a language in which every fifth word is a common one.
+    rng, common = random.Random(0), [f"the{letter}s" for letter in "abcdefghijklmnop"]
+
+    def gibberish(size):
+        return ["".join(rng.choices("aeioulmnrs", k=5)) for _ in range(size)]
+
+    def fluent(size):
+        return [word if place % 5 else rng.choice(common) for place, word in enumerate(gibberish(size))]
+
+    def table(texts):
+        return documents(spark, [(number, " ".join(words), "dd") for number, words in enumerate(texts)])
+
+    rejected = [gibberish(50), gibberish(100), gibberish(300), gibberish(99) + common[:1]]
+    kept = [gibberish(49), fluent(50), fluent(100), fluent(300), gibberish(95) + common[:5]]
+    judged = sorted(with_quality(table(rejected + kept), language_profiles(table([fluent(5000)]))).collect())
+    assert all(not row.base_failed and row.character_distance < 0.01 for row in judged)
+    assert [row.kept for row in judged] == [False] * len(rejected) + [True] * len(kept)
+
+
 def test_sample_junk_goes_and_prose_stays(spark, medium):
     judged = quality_verdicts(spark, medium).join(read_table(spark, medium, "labels"), "doc_id")
     outcomes = rows_of(judged.where("NOT base_failed").select("quality", "kept"))
