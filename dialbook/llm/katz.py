@@ -35,7 +35,7 @@ from dialbook.llm.blocks import (
     unpack_runs,
 )
 from dialbook.llm.busy_shards import LOAD_ROWS, busy_shards, by_copy, load_rows
-from dialbook.llm.tasks import Batches, map_batches, slices
+from dialbook.llm.tasks import Batches, map_batches, release_memory, slices
 from dialbook.llm.vocabulary import BEGIN, UNKNOWN, NumberedBatch, Vocabulary, word_batches
 from dialbook.llm.words import MULTIPLIER, run_sums
 from dialbook.operators.staging import materialize, materialized
@@ -43,11 +43,21 @@ from dialbook.operators.staging import materialize, materialized
 # Partial sums travel as whole multiples of this, so that their total does not depend on the order of arrival.
 _SCORE_UNIT = 2.0**-28
 
-# Shards are asked in this many waves, so that only a part of all questions is on disk at a time.
+# Shards are weighed and asked in this many waves, so that only a part of each shuffle is on disk at a time.
 _WAVES = 2
 
 _TABLE_ROWS = "shard long, order int, block binary"
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_STEP_SETTINGS = {
+    # Every step stores its result, so Spark may drop the step's shuffle files when it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A row can be a block of megabytes. Buffers that wait for hundreds of rows would hold a task's whole input.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "1",
+    # Blocks are compressed already.
+    "spark.sql.parquet.compression.codec": "uncompressed",
+}
 
 
 @dataclass(frozen=True)
@@ -78,7 +88,7 @@ class KatzModel:
 
     def score(self, documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
         """The result of ``fit_and_score`` for documents that this model has not learned from."""
-        with _dropping_shuffle_files(documents.sparkSession):
+        with _bounded_steps(documents.sparkSession):
             with materialized(word_batches(documents, id_column, text, F.lit(False))) as batches:
                 corpus = self.vocabulary.number(batches, self.settings.tokens_per_shard)
             busy = _busy_shards(corpus, self.settings, self.vocabulary)
@@ -116,13 +126,13 @@ def fit_and_score(
     each count and get their result. Without training texts every word is the unknown one and all scores are 0. No
     other column of the input is returned.
     """
-    with _dropping_shuffle_files(documents.sparkSession):
+    with _bounded_steps(documents.sparkSession):
         with materialized(word_batches(documents, id_column, text, training)) as batches:
             words, corpus = Vocabulary.count_and_number(batches, settings.tokens_per_shard)
         router, busy = _Router.of(settings, words), _busy_shards(corpus, settings, words)
         with _gram_counts(corpus, router, busy) as counts:
             smoothing = _estimate_discounts(counts, words, settings)
-            model = KatzModel(settings, words, smoothing, materialize(_weigh(counts, smoothing, router)))
+            model = KatzModel(settings, words, smoothing, _weigh(counts, smoothing, router))
         return model, _scores(corpus, model, busy).withColumnRenamed("id", id_column)
 
 
@@ -170,6 +180,10 @@ class _Router:
     def asks_twice(self, pieces: np.ndarray) -> np.ndarray:
         return (pieces > 1) & (self.order > 2)
 
+    def waves(self) -> list[range]:
+        size = ceil(self.shards / _WAVES)
+        return [range(first, first + size) for first in range(0, self.shards, size)]
+
 
 def _busy_shards(corpus: DataFrame, settings: KatzSettings, words: Vocabulary) -> DataFrame:
     """The ``busy_shards`` that too many of the corpus's n-grams go to."""
@@ -244,7 +258,7 @@ def _estimate_discounts(counts: DataFrame, words: Vocabulary, settings: KatzSett
 
 
 def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFrame:
-    """The model's tables. The sums of a divided context are first added up, and sent where they will be asked for."""
+    """The model's tables, stored. A divided context's sums are added up, and sent where they will be asked for."""
 
     def shares(shard: int, counted: OrderCounts) -> pa.RecordBatch:
         divided = counted.sums["pieces"].to_numpy() > 1
@@ -268,6 +282,7 @@ def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFram
                 yield from (shares(shard, counted) for counted in backoff.counts_by_order(columns, smoothing))
 
     def tables(key: tuple, stored: pa.Table, divided: pa.Table) -> pa.Table:
+        release_memory()
         shard = next(unpack_each(stored["block"]), np.empty((router.order + 3, 0), np.int64))
         blocks = list(map(pack, backoff.model_tables(shard, smoothing, divided.to_pandas().set_index("key"))))
         orders = np.arange(1, router.order + 1, dtype=np.int32)
@@ -281,8 +296,12 @@ def _weigh(counts: DataFrame, smoothing: Smoothing, router: _Router) -> DataFram
     )
     homes = F.transform(F.sequence("home", F.col("home") + F.col("homes") - 1), lambda home: home % router.shards)
     receiver = F.explode(F.array_union("needing", homes))
-    delivered = summed.select("key", "order", "suffix", *SUMS, receiver.alias("shard"))
-    return counts.groupBy("shard").cogroup(delivered.groupBy("shard")).applyInArrow(tables, _TABLE_ROWS)
+    with materialized(summed) as sums:
+        delivered, parts = sums.select("key", "order", "suffix", *SUMS, receiver.alias("shard")), []
+        for wave in router.waves():
+            own, shared = (_of_wave(rows, wave).groupBy("shard") for rows in (counts, delivered))
+            parts.append(materialize(own.cogroup(shared).applyInArrow(tables, _TABLE_ROWS)))
+    return reduce(DataFrame.union, parts)
 
 
 def _scores(corpus: DataFrame, model: KatzModel, busy: DataFrame) -> DataFrame:
@@ -316,9 +335,7 @@ def _scores(corpus: DataFrame, model: KatzModel, busy: DataFrame) -> DataFrame:
 def _lifts(corpus: DataFrame, model: KatzModel, busy: DataFrame) -> DataFrame:
     """By how much the longer n-grams change the unigram score of the document at each ``place`` of a ``batch``."""
     router = _Router.of(model.settings, model.vocabulary)
-    size = ceil(router.shards / _WAVES)
-    waves = (range(first, first + size) for first in range(0, router.shards, size))
-    parts = [materialize(_ask(corpus, model, wave, busy)) for wave in waves]
+    parts = [materialize(_ask(corpus, model, wave, busy)) for wave in router.waves()]
     return reduce(DataFrame.union, parts).groupBy("batch", "place").agg(F.sum("lift").alias("lift"))
 
 
@@ -354,6 +371,7 @@ def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> D
         askers = questions.select(["batch", "shard", "block"])
         if not len(tables) or not len(questions):
             return askers.slice(0, 0)
+        release_memory()
         shard = ShardModel(list(unpack_each(tables.sort_by("order")["block"])), smoothing)
         blocks = questions["block"].combine_chunks()
         sums = pa.concat_arrays([partial_sums(shard, blocks[part]) for part in slices(blocks)])
@@ -366,22 +384,31 @@ def _ask(corpus: DataFrame, model: KatzModel, wave: range, busy: DataFrame) -> D
         return pa.table({"batch": batch, "place": np.arange(len(lifts)), "lift": lifts})
 
     questions = map_batches(corpus, lambda rows: map(asked, NumberedBatch.each(rows)), BLOCK_ROWS)
-    tables = model.tables.where(F.col("shard").between(wave[0], wave[-1]))
+    tables = _of_wave(model.tables, wave)
     answers = by_copy(questions, busy).cogroup(by_copy(tables, busy, to_all=True)).applyInArrow(answer, BLOCK_ROWS)
     return answers.groupBy("batch").applyInArrow(add_up, "batch long, place long, lift double")
 
 
+def _of_wave(rows: DataFrame, wave: range) -> DataFrame:
+    return rows.where(F.col("shard").between(wave[0], wave[-1]))
+
+
 def _by_last_words(grams: np.ndarray) -> np.ndarray:
     """An order that brings like n-grams together, so that they compress better."""
     return np.argsort(grams[-2] << 32 ^ grams[-1])
 
 
 @contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Every step here stores its result, so Spark may drop the step's shuffle files when it ends."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, True)
+def _bounded_steps(spark: SparkSession) -> Iterator[None]:
+    """Apply ``_STEP_SETTINGS`` for the length of a block, and then give the session its own back."""
+    before = {name: spark.conf.get(name, None) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

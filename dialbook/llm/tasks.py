@@ -63,6 +63,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work, schema)
 
 
+def release_memory() -> None:
+    """Return Arrow's freed memory to the system. A worker outlives its task, and NumPy cannot reuse that memory."""
+    pa.default_memory_pool().release_unused()
+
+
 def supply_library(spark: SparkSession) -> None:
     """Make this library importable in tasks. If it runs from an archive, ``--py-files`` has done so."""
     context, package = spark.sparkContext, Path(__file__).parents[1]

@@ -31,7 +31,7 @@ from dialbook.llm.blocks import (
     unpack_runs,
 )
 from dialbook.llm.busy_shards import LOAD_ROWS, busy_shards, by_copy, load_rows
-from dialbook.llm.tasks import Batches, map_batches, slices, text_bytes
+from dialbook.llm.tasks import Batches, map_batches, release_memory, slices, text_bytes
 from dialbook.operators.staging import materialize
 
 # The numbers of the padding before a text and of words outside the vocabulary. A text ends in the empty word.
@@ -118,6 +118,7 @@ class NumberedBatch:
     @classmethod
     def each(cls, stored: Batches) -> Iterator["NumberedBatch"]:
         for rows in stored:
+            release_memory()
             for batch, ids, packed, answers in zip(*rows.columns):
                 training, lengths, tokens = unpack(packed.as_py())
                 words = np.zeros((2, tokens.max() + 1), np.int64)
@@ -218,6 +219,7 @@ def _look_up(spellings: pa.Table, stored: pa.Table, shards: int) -> pa.Table:
 
 def _arrived(spellings: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, np.ndarray, np.ndarray]:
     """The words, counts and gaps of all blocks, and the number of words in each block."""
+    release_memory()
     blocks, words, numbers = spellings["block"].combine_chunks(), [], [np.empty((3, 0), np.int64)]
     for part in slices(blocks):
         (letters, counts, gaps), sizes = unpack_runs(blocks[part], 3)

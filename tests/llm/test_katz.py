@@ -106,6 +106,21 @@ def test_held_out_sample_documents_are_likelier_than_under_unigrams(spark, mediu
     assert base < score < 0
 
 
+def test_tasks_get_their_input_a_few_megabytes_at_a_time(spark):
+    oversized, settings = spark.sparkContext.accumulator(0), spark.conf.getAll
+
+    def watched(batches):
+        for batch in batches:
+            oversized.add(batch.nbytes > 5 << 20)
+            yield batch
+
+    table = spark.range(1200, numPartitions=1).selectExpr("id AS doc_id", "repeat('a', 10000 + id % 2) AS text")
+    _, scores = fit_and_score(table.mapInArrow(watched, table.schema), F.lit(True))
+    assert scores.where("n_known = 2").count() == 1200
+    assert oversized.value == 0
+    assert spark.conf.getAll == settings
+
+
 def test_nothing_to_learn_from(spark):
     assert fit_and_score(documents(spark, []), F.lit(True))[1].collect() == []
     _, scores = fit_and_score(documents(spark, [(1, None, None), (2, "two words", None)]), F.lit(False))
