@@ -25,6 +25,9 @@ _PART, _DIVISION = "_part", "_division.json"
 _PART_BYTES = 64 << 20
 _FEWEST_PARTS = 4
 
+# A part is written by one task for each so many stored bytes. In a shuffle they take several times that space.
+_FILE_BYTES = 16 << 20
+
 # Of more keys than this, only the lowest and the highest are given to the scan.
 _MOST_PUSHED_KEYS = 2_000
 
@@ -122,7 +125,10 @@ class KeyedTable(StoredTable):
         count = ceil(input_bytes(stored) / self._part_bytes)
         if count < _FEWEST_PARTS:
             return whole.name
-        parts = stored.withColumn(_PART, _part_number(rows.schema, self._divided_by, count)).repartition(count, _PART)
+        # Tasks are assigned by number, because a hash of so few parts would put several in one and none in others.
+        files, part = ceil(self._part_bytes / _FILE_BYTES), _part_number(rows.schema, self._divided_by, count)
+        task = F.col(_PART) * files + F.pmod(F.hash(*self.keys), F.lit(files))
+        parts = stored.withColumn(_PART, part).repartitionById(count * files, task.cast("int"))
         with self._new_folder() as divided:
             parts.sortWithinPartitions(_PART, self._sorted_by).write.partitionBy(_PART).parquet(divided.path)
             (divided / _DIVISION).create_text(json.dumps({"columns": self._divided_by, "count": count}))

@@ -153,6 +153,21 @@ def test_a_lookup_opens_only_the_parts_of_its_keys(spark, target):
     assert reopened.read(frame(spark, [], "id BIGINT")).collect() == []
 
 
+def test_no_task_writes_more_than_one_part(spark, place, target):
+    KeyedTable(place, ["id"], part_bytes=20_000).replace(spark.range(20_000).selectExpr("id", "xxhash64(id) AS value"))
+    tasks = Counter(file.name.split("-")[1] for file in Path(target).glob("data-*/_part=*/*.parquet"))
+    assert len(tasks) > 8 and set(tasks.values()) == {1}
+
+
+def test_a_large_part_is_shared_evenly_by_several_tasks(spark, place, monkeypatch):
+    monkeypatch.setattr("dialbook.sinks.table._FILE_BYTES", 15_000)
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS value")
+    stored = KeyedTable(place, ["id"], part_bytes=60_000).replace(rows)
+    sizes = [size for _, size in stored.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) >= 16 and max(sizes) < 1.5 * min(sizes)
+    assert rows_of(stored) == rows_of(rows)
+
+
 def test_the_range_of_many_keys_reaches_the_scan(spark, target):
     table = KeyedTable(Location(spark, target), ["id"])
     table.merge(spark.range(10_000).selectExpr("NULLIF(id, 0) AS id"))
