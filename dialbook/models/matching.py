@@ -22,6 +22,9 @@ from dialbook.sources.tables import Source, Tables, open_tables
 _CLOSE_EDITS = {"name": 2, "birth": 1, "cpf": 1, "phone": 1, "email": 1, "address": 1}
 _LEVELS = ("same", "close", "different")
 
+# In shuffles the first fields travel as one text, and those that are all digits at two digits a byte. None is empty.
+_ORDER_FIELDS, _DIGIT_FIELDS = ("name", "birth"), ("cpf", "phone", "address")
+
 _RIDGE = 1
 
 # A pair that the other fields make this much more likely one way than the other is taken as settled.
@@ -67,17 +70,39 @@ def _records(tables: Tables, rules: Rules) -> DataFrame:
     return housed.withColumns(cleaned).select("record", *_CLOSE_EDITS)
 
 
+def _packed() -> Column:
+    """A whole record in a compact form that sorts by name, birth date and ``record``, missing values first."""
+
+    def joined(fields: tuple[str, ...], mark: str) -> Column:
+        return F.concat_ws(mark, F.lit(""), *(F.coalesce(field, F.lit("")) for field in fields))
+
+    numbers = F.unhex(joined(_DIGIT_FIELDS, "F"))
+    return F.struct(joined(_ORDER_FIELDS, " ").alias("person"), "record", numbers.alias("numbers"), "email")
+
+
+def _unpacked(packed: Column) -> Column:
+    texts = {_ORDER_FIELDS: F.split(packed["person"], " "), _DIGIT_FIELDS: F.split(F.hex(packed["numbers"]), "F")}
+    values = (
+        F.nullif(parts[place], F.lit("")).alias(field)
+        for fields, parts in texts.items()
+        for place, field in enumerate(fields, 1)
+    )
+    return F.struct(*values, *(packed[name].alias(name) for name in ("record", "email")))
+
+
 def _block_chains(records: DataFrame) -> DataFrame:
     """Each record (``this``) with the one before it (``other``) among those that share one of its values.
 
     Such a block is lined up by name and birth date, so that lookalikes stand side by side. A block of
     any size is thus chained together with one pair per record.
     """
-    values = F.posexplode(F.array(*_CLOSE_EDITS)).alias("field", "value")
-    blocks = records.select(F.struct("*").alias("this"), values).dropna(subset="value")
-    order = ["name", "birth", "record"]
-    lined_up = blocks.select("*", *(f"this.{column}" for column in order))
-    chained = with_running(lined_up, ["field", "value"], order, {"other": last_before(F.col("this"))})
+    # All different records of one tax id are among the likely pairs, so its chain adds only those that come twice.
+    repeats = records.dropna(subset="cpf").groupBy("cpf", "record").count().where(F.col("count") > 1)
+    to_chain = materialize(repeats.select("cpf", F.col("cpf").alias("chained_cpf")).distinct())
+    marked = join_spread(records, to_chain, ["cpf"], "left", spread_by="record").withColumn("this", _packed())
+    values = F.array(*("chained_cpf" if field == "cpf" else field for field in _CLOSE_EDITS))
+    blocks = marked.select("this", F.posexplode(values).alias("field", "value")).dropna(subset="value")
+    chained = with_running(blocks, ["value", "field"], ["this"], {"other": last_before(F.col("this"))})
     by_cpf = F.col("field") == [*_CLOSE_EDITS].index("cpf")
     return chained.dropna(subset="other").select("this", "other", by_cpf.alias("by_cpf"))
 
@@ -87,15 +112,18 @@ def _likely_pairs(records: DataFrame) -> DataFrame:
     taxed = records.select("cpf", "record").dropna()
     same_tax_id = join_pairs(taxed.toDF("cpf", "a"), taxed.toDF("cpf", "b"), ["cpf"], spread_by=("a", "b"))
 
-    values = records.unpivot(["record", "birth"], ["name", "phone", "email"], "field", "text").dropna()
-    blocks = materialize(values.select(F.struct("field", "birth").alias("block"), "text", "record"))
-    allowed = F.coalesce(*(F.when(F.col("block.field") == field, edits) for field, edits in _CLOSE_EDITS.items()))
-    close = near_records(blocks, "block").where(F.col("distance") <= allowed)
+    values = (
+        F.struct(F.concat(F.lit(field), "birth").alias("block"), F.col(field).alias("text"))
+        for field in ("name", "phone", "email")
+    )
+    blocks = records.select(F.inline(F.array(*values)), "record").dropna()
+    allowed = (F.when(F.col("block").startswith(field), edits) for field, edits in _CLOSE_EDITS.items())
+    close = near_records(blocks, "block").where(F.col("distance") <= F.coalesce(*allowed))
 
     by_tax_id = same_tax_id.where("a < b").select("a", "b", F.lit(True).alias("by_cpf"))
     pairs = stored = materialize(by_tax_id.union(close.select("a", "b", F.lit(False))))
     for end, partner, name in (("a", "b", "this"), ("b", "a", "other")):
-        whole = records.select(F.col("record").alias(end), F.struct("*").alias(name))
+        whole = records.select(F.col("record").alias(end), _packed().alias(name))
         pairs = join_spread(pairs, whole, [end], spread_by=partner, keys_like=stored)
     return pairs.select("this", "other", "by_cpf")
 
@@ -104,7 +132,7 @@ def _compared(candidates: DataFrame) -> DataFrame:
     """Each candidate pair once, as records ``a`` and ``b``, with the agreement in each field."""
     this, other = F.col("this"), F.col("other")
     ends = this["record"], other["record"]
-    return candidates.groupBy(
+    return candidates.withColumns({"this": _unpacked(this), "other": _unpacked(other)}).groupBy(
         F.least(*ends).alias("a"),
         F.greatest(*ends).alias("b"),
         *(_agreement(this[field], other[field], edits).alias(field) for field, edits in _CLOSE_EDITS.items()),

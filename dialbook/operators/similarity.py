@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialbook.operators.joins import join_pairs, join_spread
@@ -15,6 +16,9 @@ MOST_EDITS = 2
 # signatures per text, but each then covers more of it and matches fewer others.
 _SEGMENTS_BY_GROUP_SIZE = ((1_000_000, 6), (100_000, 5), (10_000, 4), (0, 3))
 
+# A task searches whole groups of about this many texts in all. Only a larger group has its signatures shuffled.
+_TEXTS_PER_TASK = 50_000
+
 
 def near_records(records: DataFrame, group: str) -> DataFrame:
     """Every two records ``a`` < ``b`` of one ``group`` whose ``text`` is at a ``distance`` of 0, 1 or 2.
@@ -22,14 +26,12 @@ def near_records(records: DataFrame, group: str) -> DataFrame:
     Only distinct texts are compared, and each ``record`` is attached to the matches afterwards. ``records`` is
     read several times, so it should be a stored table.
     """
-    spellings, most_copies = materialize_measured(records.groupBy(group, "text").count(), _largest_count())
-    equal = spellings.where(F.col("count") > 1).select(group, "text", "text", F.lit(0))
-    sized, most_texts = _with_group_sizes(spellings.drop("count"), group)
-    pairs = materialize(_matches(sized, group, _SEGMENTS_BY_GROUP_SIZE, most_texts).union(equal))
-    # At worst a text matches all of its group, and each of them has as many records as any.
-    per_text = most_texts * most_copies**2
+    matches, most_records = _matches(records, group, _SEGMENTS_BY_GROUP_SIZE)
+    pairs, per_text = materialize(matches), most_records**2
+    in_pairs = pairs.select(group, F.explode(F.array("text_a", "text_b")).alias("text")).distinct()
+    matched = materialize(join_spread(records, in_pairs, [group, "text"], "left_semi", spread_by="record"))
     for side, spread_by in (("a", "text_b"), ("b", "a")):
-        ends = records.select(group, F.col("text").alias(f"text_{side}"), F.col("record").alias(side))
+        ends = matched.select(group, F.col("text").alias(f"text_{side}"), F.col("record").alias(side))
         pairs = join_pairs(pairs, ends, [group, f"text_{side}"], spread_by=(spread_by, side), pairs_per_key=per_text)
     a, b = F.col("a"), F.col("b")
     once = pairs.where((F.col("distance") > 0) | (a < b))
@@ -46,37 +48,73 @@ def near_texts(
     segments, and only texts that share a signature are compared. The number of signatures does not
     grow with a text's length. This extends Pass-Join (Li, Deng, Wang and Feng, 2011).
     """
-    sized, most_texts = _with_group_sizes(texts, group)
-    return _matches(sized, group, segments, most_texts)
-
-
-def _with_group_sizes(texts: DataFrame, group: str) -> tuple[DataFrame, int]:
-    """The texts that are not alone in their group, stored with its ``count``, and the largest such count."""
-    sizes = texts.groupBy(group).count().where(F.col("count") > 1)
-    return materialize_measured(join_spread(texts, sizes, [group], spread_by="text"), _largest_count())
+    return _matches(texts, group, segments)[0].where(F.col("distance") > 0)
+
+
+def _matches(rows: DataFrame, group: str, segments: Sequence[tuple[int, int]]) -> tuple[DataFrame, int]:
+    """The ``near_texts`` and each repeated text paired with itself, and the most rows that any group has."""
+    texts = rows.select(group, "text").dropna()
+    measures = F.array(F.max("count"), F.sum("count"))
+    sizes, measured = materialize_measured(texts.groupBy(group).count(), measures)
+    most_rows, all_rows = (number or 0 for number in measured)
+    tasks = max(ceil(all_rows / _TEXTS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    if most_rows <= _TEXTS_PER_TASK:
+        return _matches_within_tasks(texts, group, segments, tasks), most_rows
+    too_large = sizes.where(F.col("count") > _TEXTS_PER_TASK).select(group)
+    small, large = (join_spread(texts, too_large, [group], how, spread_by="text") for how in ("left_anti", "left_semi"))
+    within = _matches_within_tasks(small, group, segments, tasks)
+    return within.union(_matches_across_tasks(large, group, segments)), most_rows
+
+
+def _matches_within_tasks(texts: DataFrame, group: str, segments: Sequence[tuple[int, int]], tasks: int) -> DataFrame:
+    """Texts are shuffled once and signed afterwards. Every later key includes the task, so no signature moves."""
+    dealt = texts.withColumn("_task", F.pmod(F.hash(group), F.lit(tasks))).repartitionById(tasks, "_task")
+    keys = ["_task", group]
+    sized = _spellings(dealt, keys).withColumn("count", F.count("*").over(Window.partitionBy(*keys)))
+    shorter, longer = _signed_sides(sized, keys, segments)
+    return _verified(longer.join(shorter.hint("shuffle_hash"), [*keys, "signature"]), group)
+
+
+def _matches_across_tasks(texts: DataFrame, group: str, segments: Sequence[tuple[int, int]]) -> DataFrame:
+    spellings = materialize(_spellings(texts, [group]))
+    counted = join_spread(spellings, spellings.groupBy(group).count(), [group], spread_by="text")
+    sized, most_texts = materialize_measured(counted, F.max("count"))
+    shorter, longer = _signed_sides(sized, [group], segments)
+    # Spark's estimate overlooks that signing multiplies the rows, so it must not choose a broadcast.
+    candidates = join_pairs(
+        shorter.hint("merge"), longer, ["signature", group], spread_by=("text_a", "text_b"), pairs_per_key=most_texts**2
+    )
+    return _verified(candidates, group)
 
 
-def _largest_count() -> Column:
-    return F.coalesce(F.max("count"), F.lit(1))
+def _spellings(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return texts.groupBy(*keys, "text").agg((F.count("*") > 1).alias("repeated"))
 
 
-def _matches(sized: DataFrame, group: str, segments: Sequence[tuple[int, int]], most_texts: int) -> DataFrame:
-    # Spark's estimate overlooks that signing multiplies the rows, so it must not choose a broadcast.
-    shorter = _signed(sized, group, segments, most_extra=0).withColumnRenamed("text", "text_a").hint("merge")
-    longer = _signed(sized, group, segments, most_extra=MOST_EDITS).withColumnRenamed("text", "text_b")
+def _verified(candidates: DataFrame, group: str) -> DataFrame:
     a, b = F.col("text_a"), F.col("text_b")
     return (
-        join_pairs(shorter, longer, ["signature", group], spread_by=("text_a", "text_b"), pairs_per_key=most_texts**2)
-        .where((F.length(a) < F.length(b)) | (a < b))
+        candidates.where((F.length(a) < F.length(b)) | (a < b) | (F.col("repeated") & (a == b)))
         .select(group, a, b, F.levenshtein(a, b, MOST_EDITS).alias("distance"))
-        .where(F.col("distance") > 0)
+        .where(F.col("distance") >= 0)
         .distinct()
     )
 
 
-def _signed(texts: DataFrame, group: str, segments: Sequence[tuple[int, int]], most_extra: int) -> DataFrame:
-    """Each text with the signatures of all texts that it could match and exceed by ``most_extra`` letters."""
-    cuts = F.coalesce(*(F.when(F.col("count") >= size, _cuts(count, most_extra)) for size, count in segments))
+def _signed_sides(
+    sized: DataFrame, keys: Sequence[str], segments: Sequence[tuple[int, int]]
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``text_a`` with its own signatures, and each ``text_b`` with those of its possible shorter partners."""
+    own, edited = (_signed(sized, segments, edits) for edits in (0, MOST_EDITS))
+    return (
+        own.select(*keys, "signature", F.col("text").alias("text_a"), "repeated"),
+        edited.select(*keys, "signature", F.col("text").alias("text_b")),
+    )
+
+
+def _signed(texts: DataFrame, segments: Sequence[tuple[int, int]], edits: int) -> DataFrame:
+    """Each text with the signatures of all texts, no longer than itself, that so many ``edits`` could turn into it."""
+    cuts = F.coalesce(*(F.when(F.col("count") >= size, _cuts(count, edits)) for size, count in segments))
     text, first, second = F.col("text"), F.col("first"), F.col("second")
     length = F.col("length") - F.col("extra")
 
@@ -87,11 +125,11 @@ def _signed(texts: DataFrame, group: str, segments: Sequence[tuple[int, int]], m
     middle = text.substr(start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
     tail = F.right(text, length - start(second + 1))
     signature = F.xxhash64(length, first, second, head, middle, tail)
-    cut = texts.select(group, text, F.length(text).alias("length"), "count").select("*", F.inline(cuts))
-    return cut.select(group, text, signature.alias("signature"))
+    cut = texts.withColumn("length", F.length(text)).select("*", F.inline(cuts))
+    return cut.withColumn("signature", signature)
 
 
-def _cuts(segments: int, most_extra: int) -> Column:
+def _cuts(segments: int, edits: int) -> Column:
     """The ways to leave out two segments from a text that is ``extra`` letters longer than its partner.
 
     Segments that lie apart hold one edit each. The first edit moves the text between them by ``shift``,
@@ -100,7 +138,7 @@ def _cuts(segments: int, most_extra: int) -> Column:
     rows = ", ".join(
         f"({segments} AS segments, {first} AS first, {second} AS second, {extra} AS extra, {shift} AS shift)"
         for first, second in combinations(range(segments), 2)
-        for extra in range(most_extra + 1)
-        for shift in ([0] if second == first + 1 else range(extra - 1, 2))
+        for extra in range(edits + 1)
+        for shift in ([0] if second == first + 1 or not edits else range(extra - 1, 2))
     )
     return F.expr(f"array({rows})")

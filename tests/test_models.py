@@ -250,6 +250,14 @@ def test_matching_scores_all_pairs_of_close_records(spark, tmp_path, field, valu
     assert rows_of(scored.select("a_id", "b_id")) == Counter(combinations(range(6), 2))
 
 
+def test_matching_compares_whole_emails_and_leaves_missing_values_open(spark, tmp_path):
+    # A made-up person whose e-mail was typed with spaces.
+    emails = ["mira q a@example.com", "mira q b@example.com"]
+    holders = [{"id": id, "nome": "Mira Quenaldo", "email": email} for id, email in enumerate(emails)]
+    (pair,) = person_match_model(spark, write_tables(tmp_path, clientes=holders)).collect()
+    assert pair[4:10] == ("same", None, None, None, "close", None)
+
+
 def test_matching_scores_every_sample_pair_with_one_tax_id(spark, medium):
     sharers = defaultdict(list)
     for tipo, id, key in rows_of(duck(medium, "people").select(["tipo", "id", "cpf_key"]).drop_null()):

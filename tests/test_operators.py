@@ -22,7 +22,7 @@ from dialbook.operators.ordering import (
     with_running,
 )
 from dialbook.operators.paths import nearest_sources
-from dialbook.operators.similarity import near_texts
+from dialbook.operators.similarity import near_records, near_texts
 from dialbook.operators.skew import heavy_keys
 from dialbook.operators.staging import materialize
 from tests.support import frame, rows_of, session_settings
@@ -201,6 +201,25 @@ def test_near_texts_misses_no_pair(spark, segments):
     assert rows_of(found.select("block", F.least(a, b), F.greatest(a, b), "distance")) == rows_of(expected)
 
 
+def test_signatures_of_ordinary_groups_are_not_shuffled(spark):
+    rows = frame(spark, [(block, text) for block in range(50) for text in ("abcd", "abce")], "block INT, text STRING")
+    found = near_texts(rows, "block")
+    assert sorted(found.collect()) == [(block, "abcd", "abce", 1) for block in range(50)]
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert [line for line in plan if "Exchange" in line and "signature" in line] == []
+
+
+def test_near_records_misses_no_pair_in_a_group_too_large_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr("dialbook.operators.similarity._TEXTS_PER_TASK", 100)
+    dice = Random(0)
+    blocks = [0] * 300 + [1] * 100 + [2, 3, None] * 20
+    records = [(block, "".join(dice.choices("abc", k=dice.randrange(8))), id) for id, block in enumerate(blocks)]
+    rows = frame(spark, [*records, (0, None, -1), (1, None, -2)], "block INT, text STRING, record INT")
+    every_pair = rows.toDF("block", "x", "a").join(rows.toDF("block", "y", "b"), "block").where("a < b")
+    expected = every_pair.select("block", "a", "b", F.levenshtein("x", "y").alias("distance")).where("distance <= 2")
+    assert rows_of(near_records(rows, "block")) == rows_of(expected)
+
+
 def test_frequent_sets_by_brute_force(spark):
     dice = Random(0)
     baskets = [(sorted(dice.sample(range(9), dice.randrange(7))), dice.randrange(1, 4)) for _ in range(60)]
